@@ -9,11 +9,11 @@ cells AS (
     FROM files JOIN {{delivered_fields}} USING (entrega_id)
     WHERE len(fields) = len(names))
 SELECT entrega_id, column_no, column_name, count(value) AS n_values,
-       CASE WHEN bool_and(value ~ '[+-]?\d{1,18}') THEN 'bigint'
-            WHEN bool_and(value ~ '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?') THEN 'double'
-            WHEN bool_and(value ~ '\d{4}-\d\d-\d\d')
+       CASE WHEN bool_and(regexp_full_match(value, '[+-]?\d{1,18}')) THEN 'bigint'
+            WHEN bool_and(regexp_full_match(value, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')) THEN 'double'
+            WHEN bool_and(regexp_full_match(value, '\d{4}-\d\d-\d\d'))
                  AND count(try_cast(value AS DATE)) = count(value) THEN 'date'
-            WHEN bool_and(value ~ '\d{4}-\d\d-\d\d \d\d:\d\d:\d\d')
+            WHEN bool_and(regexp_full_match(value, '\d{4}-\d\d-\d\d \d\d:\d\d:\d\d'))
                  AND count(try_strptime(value, '%Y-%m-%d %H:%M:%S')) = count(value) THEN 'timestamp'
             ELSE 'string' END AS detected_type
 FROM headings LEFT JOIN cells USING (entrega_id, column_no)
