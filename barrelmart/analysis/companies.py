@@ -47,16 +47,28 @@ def volumes_against_brent(company_output: DataFrame, brent: DataFrame) -> DataFr
 
 
 def company_calendar_yoy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each company's yearly change in output, by the calendar and by the marts' twelve-row rule."""
+    """Each company's yearly change in output, by the calendar and by the marts' twelve-row rule.
+
+    Returns one row per company and reliable month with a volume. The two changes differ only where
+    the company skipped a month.
+    """
     return yearly_changes(read_table(spark, data_dir, COMPANY_OUTPUT))
 
 
 def company_range_position(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The historical-range gauge for every company."""
+    """The historical-range gauge for every company.
+
+    Returns one row per company with its latest reliable volume, its extremes, its peak month, and
+    its position between the extremes from 0 to 100.
+    """
     return range_gauges(read_table(spark, data_dir, COMPANY_OUTPUT))
 
 
 def company_brent_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which companies produce more when crude is dear."""
+    """Which companies produce more when crude is dear.
+
+    Returns one row per company with the correlation and slope of its monthly volume on Brent. Both
+    are null below three months or if either side never moves.
+    """
     company_output = read_table(spark, data_dir, COMPANY_OUTPUT)
     return volumes_against_brent(company_output, read_table(spark, data_dir, BRENT))

@@ -37,5 +37,8 @@ def compare_rates(history: DataFrame) -> DataFrame:
 
 
 def night_rate_gap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often, and by how much, night rates differ from day rates."""
+    """How often, and by how much, night rates differ from day rates.
+
+    Returns one row per fuel and month, over the pairs of rates that a station set at one moment.
+    """
     return compare_rates(read_table(spark, data_dir, HISTORY))

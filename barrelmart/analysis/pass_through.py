@@ -35,7 +35,8 @@ def lagged_correlations(history: DataFrame, brent: DataFrame, max_lag: int = 6)
 
     Log changes are compared instead of levels, in which inflation would drown everything else.
     """
-    fuels = filed_prices(history).groupBy("idproducto", "periodo").agg(F.avg("precio").alias("mean"))
+    prices = filed_prices(history)
+    fuels = prices.groupBy("idproducto", "periodo").agg(F.avg("precio").alias("mean"))
     fuel_changes = (
         fuels.withColumn("fuel_change", _log_change("mean", ["idproducto"]))
         .withColumn("lag_months", F.explode(F.sequence(F.lit(0), F.lit(max_lag))))
@@ -55,12 +56,20 @@ def lagged_correlations(history: DataFrame, brent: DataFrame, max_lag: int = 6)
 
 
 def pump_price_brent_asof(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Attach to every pump-price report the last Brent quote that was known on its day."""
+    """Attach to every pump-price report the last Brent quote that was known on its day.
+
+    Returns one row per report with the quote, its date and its age. A day's own quote is published
+    later, so it is never used.
+    """
     history = read_table(spark, data_dir, HISTORY)
     return with_known_quote(history, read_table(spark, data_dir, BRENT))
 
 
 def brent_pump_lag_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How strongly, and how many months later, each fuel follows Brent."""
+    """How strongly, and how many months later, each fuel follows Brent.
+
+    Returns one row per fuel and lag of 0 to 6 months. A ``pass_through`` of 0.3 means that a 10%
+    move of Brent goes with a 3% move at the pump.
+    """
     history = read_table(spark, data_dir, HISTORY)
     return lagged_correlations(history, read_table(spark, data_dir, BRENT))

@@ -81,16 +81,28 @@ def like_for_like_index(history: DataFrame) -> DataFrame:
 def province_fuel_monthly(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Replace the monthly price table of every province and fuel, and return it."""
+    """Replace the monthly price table of every province and fuel, and return it.
+
+    Writes ``province_fuel_monthly``: the mean price per filed month, its change against the same
+    month a year before, and a flag on each series' newest month.
+    """
     months = province_months(read_table(spark, data_dir, HISTORY))
     return Warehouse(spark, warehouse_dir).replace(PROVINCE_MONTHS_TABLE, months)
 
 
 def operator_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Base-100 price index of every operator and fuel, beside the national one."""
+    """Base-100 price index of every operator and fuel, beside the national one.
+
+    Returns one row per operator, fuel and filed month. Both indices start in the operator's own
+    first month, so their gap shows who has outpaced the market since.
+    """
     return operator_indices(read_table(spark, data_dir, HISTORY))
 
 
 def like_for_like_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Base-100 price index of each fuel, undistorted by which stations happen to report."""
+    """Base-100 price index of each fuel, undistorted by which stations happen to report.
+
+    Returns one row per fuel and effective month. The index is null for a month that no chain of
+    shared series connects with the fuel's first.
+    """
     return like_for_like_index(read_table(spark, data_dir, HISTORY))

@@ -1,25 +1,23 @@
-"""How long each price stood: streaks of one price, and means weighted by time in force."""
+"""When prices changed and how long each stood: streaks, waves and time-weighted means."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barrelmart.functions import ColumnOrName
+from barrelmart.functions import ColumnOrName, as_column
 from barrelmart.functions.numbers import relative_change
-from barrelmart.functions.periods import month_number, month_of, seconds_between
-from barrelmart.models.conventions import SERIES
+from barrelmart.functions.periods import day_of, month_of, seconds_between
+from barrelmart.models.conventions import SERIES, STATION
 from barrelmart.models.intermediate import one_price_per_report, station_prices
-from barrelmart.operators.ordered import has_crowded_group, runs, scan_in_order
+from barrelmart.operators.ordered import crowded_groups, runs, scan_in_order, split_crowded
 from barrelmart.operators.series import newest
 from barrelmart.sources.schemas import HISTORY
 from barrelmart.sources.tables import read_table
+from barrelmart.workspace import checkpoint
 
 
-def price_streaks(history: DataFrame) -> DataFrame:
-    """One row per run of equal prices in a series, with its change against the run before."""
-    prices = station_prices(history)
-    split = has_crowded_group(prices, SERIES)
-    streaks = runs(one_price_per_report(prices), SERIES, "fecha_vigencia", "precio", split=split)
-    return streaks.select(
+def _streaks(prices: DataFrame, *, split: bool) -> DataFrame:
+    reports = one_price_per_report(prices, split=split)
+    return runs(reports, SERIES, "fecha_vigencia", "precio", split=split).select(
         *SERIES,
         F.col("run_id").alias("streak_id"),
         "valid_from",
@@ -30,53 +28,124 @@ def price_streaks(history: DataFrame) -> DataFrame:
     )
 
 
-def _end_of_month(time: ColumnOrName) -> Column:
-    return F.add_months(month_of(time), 1).cast("timestamp_ntz")
+def price_streaks(history: DataFrame) -> DataFrame:
+    """One row per run of equal prices in a series, with its change against the run before."""
+    return split_crowded(_streaks, station_prices(history), crowded_groups(history, STATION))
+
+
+def _with_previous_price(prices: DataFrame, *, split: bool) -> DataFrame:
+    reports = one_price_per_report(prices, split=split)
+    previous = {"previous_price": "precio"}
+    return scan_in_order(reports, SERIES, ["fecha_vigencia"], split=split, previous=previous)
+
+
+def daily_repricings(history: DataFrame) -> DataFrame:
+    """Per day and fuel: the reports that changed a price, and the geometric mean of the changes."""
+    crowded = crowded_groups(history, STATION)
+    price, previous = F.col("precio"), F.col("previous_price")
+    return (
+        split_crowded(_with_previous_price, station_prices(history), crowded)
+        .where(price != previous)
+        .groupBy(day_of("fecha_vigencia").alias("fecha"), "idproducto")
+        .agg(
+            F.count_if(price > previous).alias("n_raised"),
+            F.count_if(price < previous).alias("n_cut"),
+            F.count_distinct("idempresa").alias("n_operators"),
+            F.expm1(F.avg(F.ln(price) - F.ln(previous))).alias("typical_change"),
+        )
+    )
+
+
+def _with_next_report(prices: DataFrame, *, split: bool) -> DataFrame:
+    reports = one_price_per_report(prices, split=split)
+    following = {"next_report": "fecha_vigencia"}
+    return scan_in_order(reports, SERIES, ["fecha_vigencia"], split=split, following=following)
+
+
+def _midnight(day: ColumnOrName) -> Column:
+    return as_column(day).cast("timestamp_ntz")
+
+
+def _spells_by_months(history: DataFrame, max_days: int) -> DataFrame:
+    """The spells in which prices stood, summed per fuel and month in which they start and end.
+
+    A spell has a ``head`` in its first month, a ``tail`` in its last, and fills those in between.
+    """
+    crowded = crowded_groups(history, STATION)
+    reports = split_crowded(_with_next_report, station_prices(history), crowded)
+    start, end, price = F.col("fecha_vigencia"), F.col("end"), F.col("precio")
+    first, last = F.col("first_month"), F.col("last_month")
+    expiry = start + F.make_dt_interval(F.lit(max_days))
+    head_end = F.when(first == last, end).otherwise(_midnight(F.add_months(first, 1)))
+    tail = F.when(first == last, 0.0).otherwise(seconds_between(_midnight(last), end))
+    # A series has one final spell in each month it covers, so counting those counts the series.
+    is_final = F.coalesce(month_of("next_report") > last, F.lit(True))
+    return (
+        reports.withColumn("end", F.least("next_report", expiry))
+        .withColumns({"first_month": month_of(start), "last_month": month_of(end)})
+        .withColumns({"head": seconds_between(start, head_end), "tail": tail})
+        .groupBy("idproducto", first, last)
+        .agg(
+            F.count("*").alias("n_spells"),
+            F.count_if(is_final & ((first == last) | (F.col("tail") > 0))).alias("n_final"),
+            F.sum(price).alias("price_sum"),
+            F.sum("head").alias("head_seconds"),
+            F.sum("tail").alias("tail_seconds"),
+            F.sum(price * F.col("head")).alias("head_value"),
+            F.sum(price * F.col("tail")).alias("tail_value"),
+        )
+    )
 
 
 def time_weighted_means(history: DataFrame, max_days: int = 90) -> DataFrame:
     """Monthly mean per fuel in which each price counts for the time it was in force.
 
     A price stands until its series' next report, but no longer than ``max_days``, since closed
-    stations never withdraw their last price, and not beyond the history's last month.
+    stations never withdraw their last price, and not beyond the history's last month. Spells are
+    summed before they are cut into months, so no price row is multiplied.
     """
-    prices = station_prices(history)
-    reports = scan_in_order(
-        one_price_per_report(prices),
-        SERIES,
-        ["fecha_vigencia"],
-        split=has_crowded_group(prices, SERIES),
-        following={"next_report": "fecha_vigencia"},
-    )
-    start = F.col("fecha_vigencia")
-    expiry = start + F.make_dt_interval(F.lit(max_days))
-    end = F.least("next_report", expiry, _end_of_month(newest(prices, "fecha_vigencia")))
-    months_on = F.explode(F.sequence(F.lit(0), month_number("end") - month_number(start)))
-    seconds = seconds_between(
-        F.greatest(start, F.col("periodo").cast("timestamp_ntz")), F.least("end", "month_end")
-    )
-    # A series has one last piece in each month it covers, so counting those counts the series.
-    is_last_piece = F.col("next_report").isNull() | (F.col("next_report") >= F.col("month_end"))
+    spells = checkpoint(_spells_by_months(history, max_days))
+    month, first, last = F.col("periodo"), F.col("first_month"), F.col("last_month")
+    length = seconds_between(_midnight(month), _midnight(F.add_months(month, 1)))
+
+    def in_month(head: str, tail: str, per_second: str) -> Column:
+        part = F.when(month == first, F.col(head)).when(month == last, F.col(tail))
+        return F.sum(part.otherwise(F.col(per_second) * length))
+
+    value = in_month("head_value", "tail_value", "price_sum")
+    seconds = in_month("head_seconds", "tail_seconds", "n_spells")
+    series = F.sum(F.when(month == last, F.col("n_final")).otherwise(F.col("n_spells")))
     return (
-        reports.withColumn("end", end)
-        .withColumn("months_on", months_on)
-        .withColumn("periodo", F.add_months(month_of(start), "months_on"))
-        .where(F.col("periodo").cast("timestamp_ntz") < F.col("end"))
-        .withColumn("month_end", _end_of_month("periodo"))
-        .withColumn("seconds", seconds)
+        spells.withColumn("periodo", F.explode(F.sequence(first, last, F.expr("INTERVAL 1 MONTH"))))
+        .where(month <= newest(spells, "first_month"))
         .groupBy("idproducto", "periodo")
-        .agg(
-            (F.sum(F.col("precio") * F.col("seconds")) / F.sum("seconds")).alias("mean_price"),
-            F.count_if(is_last_piece).alias("n_series"),
-        )
+        .agg(F.try_divide(value, seconds).alias("mean_price"), series.alias("n_series"))
+        .where(F.col("n_series") > 0)
     )
 
 
 def pump_price_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn every station's price series into streaks of one price."""
+    """Turn every station's price series into streaks of one price.
+
+    Stations report unchanged prices again, which would show as changes of zero. Returns one row per
+    station, fuel, rate and streak, with its validity and its change against the streak before.
+    """
     return price_streaks(read_table(spark, data_dir, HISTORY))
 
 
+def repricing_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """On which days pump prices moved, how widely and by how much.
+
+    Prices rise in waves that a monthly mean smooths away. Returns one row per day and fuel with a
+    change: the series raised and cut, the operators behind them, and the typical change.
+    """
+    return daily_repricings(read_table(spark, data_dir, HISTORY))
+
+
 def time_weighted_monthly_price(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly fuel prices that frequent reporters do not dominate."""
+    """Monthly fuel prices that frequent reporters do not dominate.
+
+    Returns one row per fuel and month. Each price weighs as much as the time it was in force, up to
+    90 days, so even a month in which nobody reported has a mean.
+    """
     return time_weighted_means(read_table(spark, data_dir, HISTORY))

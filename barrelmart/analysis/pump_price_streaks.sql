@@ -1,6 +1,6 @@
 WITH islands AS (
-    SELECT *, row_number() OVER (PARTITION BY idempresa, latitud, longitud, idproducto, idtipohorario
-                                 ORDER BY fecha_vigencia)
+    SELECT *, row_number() OVER (PARTITION BY idempresa, latitud, longitud, idproducto,
+                                              idtipohorario ORDER BY fecha_vigencia)
             - row_number() OVER (PARTITION BY idempresa, latitud, longitud, idproducto,
                                               idtipohorario, precio
                                  ORDER BY fecha_vigencia) AS island

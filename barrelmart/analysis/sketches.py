@@ -32,11 +32,12 @@ def price_bands(history: DataFrame, rank_error: float = 0.001) -> DataFrame:
 def monthly_station_sketches(history: DataFrame, precision_bits: int = 14) -> DataFrame:
     """A HyperLogLog sketch of the stations per fuel and month: at most 16 kB, within about 1%."""
     station = F.xxhash64("idempresa", unsigned_zero("latitud"), unsigned_zero("longitud"))
+    sketch = F.hll_sketch_agg(station, precision_bits).alias("sketch")
     return (
         in_history_years(history)
         .where(has_month() & has_position())
         .groupBy("idproducto", "anio", "mes")
-        .agg(F.count("*").alias("n_rows"), F.hll_sketch_agg(station, precision_bits).alias("sketch"))
+        .agg(F.count("*").alias("n_rows"), sketch)
     )
 
 
@@ -53,14 +54,22 @@ def count_stations(sketches: DataFrame, periods: Sequence[ColumnOrName]) -> Data
 
 
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Robust monthly price bands of every fuel."""
+    """Robust monthly price bands of every fuel.
+
+    Returns the 5th, 50th and 95th percentile per fuel and filed month, each within 0.1% of its
+    rank.
+    """
     return price_bands(read_table(spark, data_dir, HISTORY))
 
 
 def approx_active_stations(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Store monthly station sketches, and count from them the stations per month, year and ever."""
+    """Store monthly station sketches, and count from them the stations per month, year and ever.
+
+    Returns the estimates per fuel; a null ``mes`` marks a year, and a null ``anio`` all time. Other
+    periods can be counted from ``monthly_station_sketches`` without reading the history.
+    """
     sketches = monthly_station_sketches(read_table(spark, data_dir, HISTORY))
     stored = Warehouse(spark, warehouse_dir).replace(STATION_SKETCHES_TABLE, sketches)
     return count_stations(stored, ["anio", "mes"])

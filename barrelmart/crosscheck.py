@@ -11,6 +11,11 @@ _PACKAGE = Path(__file__).parent
 _INCLUDE = re.compile(r"\{\{(\w+)\}\}")
 
 
+def statement_names() -> set[str]:
+    """The names of all statements: those of jobs, and those that others include."""
+    return {path.stem for path in _PACKAGE.glob("*/*.sql")}
+
+
 def duckdb_sql(name: str) -> str:
     """The self-contained statement called ``name``, over views named after the raw tables."""
     path = next(_PACKAGE.glob(f"*/{name}.sql"), None)

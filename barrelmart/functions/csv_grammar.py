@@ -45,6 +45,7 @@ _MULTIPLE_OF_FOUR = r"(?:0[48]|[2468][048]|[13579][26])"
 _LEAP_YEAR = rf"(?:\d\d{_MULTIPLE_OF_FOUR}|{_MULTIPLE_OF_FOUR}00)"
 _DATE = rf"(?!0000)(?:\d{{4}}-{_DAY_OF_ANY_YEAR}|{_LEAP_YEAR}-02-29)"
 _ANY_FIELD = r'(?>"(?:[^"]++|"")*+"|[^",\r\n]*+)'
+FILLED_FIELD = r'(?>"(?:[^"]++|"")++"|[^",\r\n]++)'
 
 # How a value of each Spark type is written in a file.
 VALUE_PATTERNS = {
@@ -55,14 +56,6 @@ VALUE_PATTERNS = {
     "timestamp_ntz": rf"{_DATE} (?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d",
 }
 
-# A dump of a stored table must carry every value, so it may also hold non-finite numbers and
-# fractions of a second.
-LOSSLESS_VALUE_PATTERNS = {
-    **VALUE_PATTERNS,
-    "double": rf"(?:{DECIMAL_NUMBER}|NaN|[+-]?Infinity)",
-    "timestamp_ntz": rf"{VALUE_PATTERNS['timestamp_ntz']}(?:\.\d{{1,6}})?",
-}
-
 
 def is_text(field: StructField) -> bool:
     """True for a column that takes any text."""

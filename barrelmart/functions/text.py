@@ -39,10 +39,14 @@ def title_case(text: ColumnOrName) -> Column:
 
 
 def fold_name(text: ColumnOrName) -> Column:
-    """A form in which names that differ only in case, accents or spacing are equal."""
+    """A form in which names that differ only in case, accents or spacing are equal.
+
+    Most names come in that form already, and skip the work.
+    """
     unaccented = F.translate(text, "".join(_BASE_LETTERS), "".join(_BASE_LETTERS.values()))
     unmarked = F.regexp_replace(unaccented, r"\p{M}+", "")
-    return F.upper(F.trim(F.regexp_replace(unmarked, r"\p{IsWhite_Space}+", " ")))
+    folded = F.upper(F.trim(F.regexp_replace(unmarked, r"\p{IsWhite_Space}+", " ")))
+    return F.when(matches(text, "[A-Z.,'-]++(?: [A-Z.,'-]++)*+"), as_column(text)).otherwise(folded)
 
 
 def letters_and_digits(text: ColumnOrName) -> Column:

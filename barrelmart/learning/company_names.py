@@ -13,22 +13,16 @@ from barrelmart.functions.periods import month_number
 from barrelmart.functions.text import letters_and_digits
 from barrelmart.models.intermediate import company_months
 from barrelmart.operators.groups import most_frequent
+from barrelmart.reports.output import company_shares
 from barrelmart.sources.schemas import COMPANY_OUTPUT
 from barrelmart.sources.tables import read_table
-from barrelmart.workspace import checkpoint
+from barrelmart.workspace import broadcast_if_small, checkpoint
 
 # A name with more months than this is taken for a company, not for a slip.
 MAX_SLIP_MONTHS = 3
 MAX_VOLUME_RATIO = 2.0
 
 
-def _series_per_name(months: DataFrame) -> DataFrame:
-    """Per folded name, a map of month to volume, which the calendar bounds."""
-    volumes = months.groupBy("letters", "month").agg(F.sum("volume_m3_dia").alias("volume"))
-    entries = F.collect_list(F.struct("month", "volume"))
-    return volumes.groupBy("letters").agg(F.map_from_entries(entries).alias("series"))
-
-
 def _with_signatures(names: DataFrame) -> DataFrame:
     """A row for the name and for each way of dropping one character from it.
 
@@ -60,20 +54,34 @@ def _fills_holes(stray: Column, series: Column) -> Column:
     return F.forall(F.map_entries(stray), fits)
 
 
-def _slips(months: DataFrame) -> DataFrame:
+def _near_names(spellings: DataFrame) -> DataFrame:
+    """Each rare folded name with every established one, ``intended``, that is a keystroke away."""
+    names = spellings.groupBy("letters").agg(F.sum("n_months").alias("n_months"))
+    is_rare = F.col("n_months") <= MAX_SLIP_MONTHS
+    established = _with_signatures(names.where(~is_rare)).withColumnRenamed("letters", "intended")
+    near = _with_signatures(names.where(is_rare)).join(established, "signature")
+    return near.select("letters", "intended").distinct()
+
+
+def _slips(spellings: DataFrame, company_output: DataFrame) -> DataFrame:
     """The rare folded names that are a typing slip for exactly one established one."""
-    names = checkpoint(_series_per_name(months))
-    is_rare = F.size("series") <= MAX_SLIP_MONTHS
-    rare, established = names.where(is_rare), names.where(~is_rare)
-    candidates = (
-        _with_signatures(rare)
-        .join(_with_signatures(established).toDF("intended", "signature"), "signature")
-        .select("letters", "intended")
-        .distinct()
+    near = checkpoint(_near_names(spellings))
+    if near.isEmpty():
+        return near.limit(0)
+    involved = near.select(F.explode(F.array("letters", "intended")).alias("letters"))
+    written = spellings.join(involved, "letters", "left_semi").select("empresa", "letters")
+    # One map of month to volume per name, which the calendar bounds.
+    series = (
+        company_months(company_output)
+        .join(written, "empresa")
+        .groupBy("letters", month_number("periodo").alias("month"))
+        .agg(F.sum("volume_m3_dia").alias("volume"))
+        .groupBy("letters")
+        .agg(F.map_from_entries(F.collect_list(F.struct("month", "volume"))))
     )
     return (
-        candidates.join(rare.toDF("letters", "stray"), "letters")
-        .join(established.toDF("intended", "series"), "intended")
+        near.join(series.toDF("letters", "stray"), "letters")
+        .join(series.toDF("intended", "series"), "intended")
         .where(_fills_holes(F.col("stray"), F.col("series")))
         .groupBy("letters")
         .agg(F.when(F.count("*") == 1, F.min("intended")).alias("intended"))
@@ -94,15 +102,11 @@ def link_spellings(company_output: DataFrame) -> DataFrame:
             F.count("*").alias("n_months"),
             F.min("periodo").alias("first_period"),
             F.max("periodo").alias("last_period"),
-            F.collect_list(F.struct(month_number("periodo").alias("month"), "volume_m3_dia")).alias("months"),
         )
         .withColumn("letters", letters)
     )
-    slips = _slips(spellings.select("letters", F.inline("months")))
-    linked = checkpoint(
-        spellings.drop("months")
-        .join(slips, "letters", "left")
-        .withColumn("company", F.coalesce("intended", "letters"))
+    linked = spellings.join(_slips(spellings, company_output), "letters", "left").withColumn(
+        "company", F.coalesce("intended", "letters")
     )
     candidates = linked.withColumn("name", F.when(F.col("intended").isNull(), F.col("empresa")))
     companies = candidates.groupBy("company").agg(
@@ -124,6 +128,30 @@ def link_spellings(company_output: DataFrame) -> DataFrame:
     )
 
 
+def with_canonical_names(company_output: DataFrame) -> DataFrame:
+    """The same rows, with every spelling of a company replaced by its most used one."""
+    links = link_spellings(company_output).where(F.col("matched_by") != "canonical")
+    respelt = broadcast_if_small(links.select("empresa", "canonical_name"))
+    return (
+        company_output.join(respelt, "empresa", "left")
+        .withColumn("empresa", F.coalesce("canonical_name", "empresa"))
+        .select(*company_output.columns)
+    )
+
+
+def consolidated_company_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each producer's share and rank per reliable month, with all spellings of its name as one.
+
+    Returns the columns of ``company_share_ranking``, in which a respelt name would end one series
+    and start another.
+    """
+    return company_shares(with_canonical_names(read_table(spark, data_dir, COMPANY_OUTPUT)))
+
+
 def match_company_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Link the spellings of each producer's name, so that its series and rank are not split."""
+    """Link the spellings of each producer's name, so that its series and rank are not split.
+
+    Returns one row per spelling with the company's most used one as ``canonical_name``, how it was
+    matched, and the months in which it was used.
+    """
     return link_spellings(read_table(spark, data_dir, COMPANY_OUTPUT))

@@ -1,8 +1,8 @@
 """What each current price should be, given its fuel, month, province, brand and rate.
 
-The model is a median polish of log prices: the going rate of the fuel in that month, from the
-history and the snapshot, plus today's premium of the province, the brand and the rate. Medians
-keep the very slips that the model should expose from bending it.
+The model adds up medians of log prices: the going rate of the fuel in that month, from the history
+and the snapshot, plus today's premium of the province, the brand and the rate. Medians keep the
+very slips that the model should expose from bending it.
 
 Operators are dealt into folds, and each fold is priced by a model fitted to the others, so that no
 operator's own prices excuse it. All the models are fitted in the same passes over the data.
@@ -14,102 +14,120 @@ from pyspark.sql import functions as F
 from barrelmart.functions.periods import month_number
 from barrelmart.functions.text import fold_name
 from barrelmart.models.conventions import REPORT, has_price, in_history_years
+from barrelmart.operators.ordered import weighted_median
 from barrelmart.operators.series import nearest_known
 from barrelmart.sources.schemas import HISTORY, SNAPSHOT
 from barrelmart.sources.tables import read_table
 from barrelmart.workspace import broadcast_if_small, checkpoint
 
 FOLDS = 5
-PREMIUMS = ("province", "brand", "idtipohorario")
+FACTORS = ("province", "brand", "rate")
 
-# Log prices are counted in steps of 0.1%. A median is then taken from a histogram whose size does
+# Log prices are counted in steps of 0.25%. A median is then taken from a histogram whose size does
 # not depend on the number of rows.
-_STEPS_PER_UNIT = 1000
+_STEPS_PER_UNIT = 400
 # A premium seen on this many rows, about one station's worth, is believed by half.
 _PRIOR_ROWS = 8
+# Within this bound, an exponential is a finite positive double.
 _MAX_EXPONENT = 700.0
 
 
-def _fold(lowest: int | None, highest: int | None) -> Column:
-    """An operator's fold. Two operators are pinned apart, so a model always has data if any can."""
+def _operator_fold(current: DataFrame, all_prices: DataFrame) -> Column:
+    """An operator's fold. Two operators are pinned apart, so a model has data if any can."""
+    extremes = F.min("idempresa"), F.max("idempresa")
+    lowest, highest = current.agg(*extremes).first()
+    if lowest == highest:
+        lowest, highest = all_prices.agg(*extremes).first()
     operator = F.col("idempresa")
     dealt = F.pmod(F.xxhash64(operator), F.lit(FOLDS))
     return F.when(operator == lowest, 0).when(operator == highest, 1).otherwise(dealt)
 
 
-def _for_each_model(rows: DataFrame) -> DataFrame:
-    """A copy of each row per ``model``, with zero ``weight`` in the model that prices it."""
-    copies = rows.withColumn("model", F.explode(F.sequence(F.lit(0), F.lit(FOLDS - 1))))
-    return copies.withColumn("weight", F.when(F.col("fold") == F.col("model"), 0).otherwise(F.col("count")))
+def _for_each_model(counted: DataFrame) -> DataFrame:
+    """A copy of each counted row per ``model``, with zero ``weight`` in the one that prices it."""
+    copies = counted.withColumn("model", F.explode(F.sequence(F.lit(0), F.lit(FOLDS - 1))))
+    is_held_out = F.col("fold") == F.col("model")
+    return copies.withColumn("weight", F.when(is_held_out, 0).otherwise(F.col("count")))
 
 
-def _median(steps: Column) -> Column:
-    return F.percentile(F.round(steps), 0.5, F.col("weight"))
-
-
-def _going_rates(histogram: DataFrame) -> DataFrame:
-    """The ``estimate`` per model, fuel and month: the nearest month's median, else other fuels'."""
-    medians = (
-        _for_each_model(histogram)
-        .groupBy("model", "idproducto", "month")
-        .agg(_median(F.col("steps")).alias("median"))
-    )
-    months = medians.groupBy("model", "month").agg(F.avg("median").alias("median"))
-    any_fuel = months.select("model", "month", nearest_known("median", "month", ["model"]).alias("any"))
+def _going_rates(prices: DataFrame) -> DataFrame:
+    """Per model, fuel and month: the nearest month's median, or failing that the other fuels'."""
+    histogram = _for_each_model(prices.groupBy("fold", "idproducto", "month", "steps").count())
+    keys = ["model", "idproducto", "month"]
+    medians = checkpoint(weighted_median(histogram, keys, "steps", "weight", split=False))
+    months = medians.groupBy("model", "month").agg(F.avg("median").alias("overall"))
+    any_fuel = months.withColumn("overall", nearest_known("overall", "month", ["model"]))
     own_fuel = nearest_known("median", "month", ["model", "idproducto"])
     return medians.join(any_fuel, ["model", "month"]).select(
-        "model", "idproducto", "month", F.coalesce(own_fuel, "any").alias("estimate")
+        *keys, F.coalesce(own_fuel, "overall").alias("going_rate")
     )
 
 
-def _add_premium(cells: DataFrame, factor: str) -> DataFrame:
-    """Move each ``estimate`` by the median of what is still unexplained for its ``factor``."""
-    trust = F.sum("weight") / (F.sum("weight") + _PRIOR_ROWS)
-    premium = F.coalesce(_median(F.col("steps") - F.col("estimate")) * trust, F.lit(0.0))
-    premiums = broadcast_if_small(cells.groupBy("model", factor).agg(premium.alias("premium")))
-    return (
-        cells.join(premiums, ["model", factor])
-        .withColumn("estimate", F.col("estimate") + F.col("premium"))
-        .drop("premium")
+def _premiums(current: DataFrame, going_rates: DataFrame) -> DataFrame:
+    """Per model, ``factor`` and ``level``: the usual distance of its prices from the going rate."""
+    cells = current.groupBy("fold", "idproducto", "month", "steps", *FACTORS).count()
+    distances = (
+        _for_each_model(cells)
+        .join(going_rates, ["model", "idproducto", "month"])
+        .withColumn("distance", F.rint(F.col("steps") - F.col("going_rate")))
+        .unpivot(["model", "distance", "weight"], FACTORS, "factor", "level")
+    )
+    keys = ["model", "factor", "level"]
+    medians = weighted_median(distances, keys, "distance", "weight", split=False)
+    trust = F.col("weight") / (F.col("weight") + _PRIOR_ROWS)
+    return medians.select(*keys, (F.col("median") * trust).alias("premium"))
+
+
+def _estimates(current: DataFrame, going_rates: DataFrame, premiums: DataFrame) -> DataFrame:
+    """Add ``estimate``, in steps, from the model that left out each row's fold."""
+    rows = (
+        current.withColumnRenamed("fold", "model")
+        .join(going_rates, ["model", "idproducto", "month"])
+        .withColumnRenamed("going_rate", "estimate")
     )
+    for factor in FACTORS:
+        of_factor = premiums.where(F.col("factor") == factor).withColumnRenamed("level", factor)
+        rows = (
+            rows.join(of_factor, ["model", factor], "left")
+            .withColumn("estimate", F.col("estimate") + F.coalesce("premium", F.lit(0.0)))
+            .drop("factor", "premium")
+        )
+    return rows
 
 
 def expected_prices(snapshot: DataFrame, history: DataFrame) -> DataFrame:
     """Every usable current price with its ``expected_price`` and the ``ratio`` of the two."""
+    current = snapshot.where(has_price())
+    past = in_history_years(history).where(has_price())
+    prices = current.select(*REPORT, "precio").unionByName(past.select(*REPORT, "precio"))
     observed = {
+        "fold": _operator_fold(current, prices),
         "month": month_number("fecha_vigencia"),
         "steps": F.rint(F.ln("precio") * _STEPS_PER_UNIT),
     }
-    current = snapshot.where(has_price()).withColumns(observed)
-    past = in_history_years(history).where(has_price()).withColumns(observed)
-    shared = ["idempresa", "idproducto", *observed]
-    prices = current.select(*shared).unionByName(past.select(*shared))
-    fold = _fold(*prices.agg(F.min("idempresa"), F.max("idempresa")).first()).alias("fold")
-
-    rates = _going_rates(prices.groupBy(fold, "idproducto", "month", "steps").count())
-    described = current.select(
-        *REPORT,
-        "precio",
-        *observed,
-        fold,
-        F.coalesce(fold_name("provincia"), F.lit("")).alias("province"),
-        F.coalesce(fold_name("empresabandera"), F.lit("")).alias("brand"),
-        F.lit(1).alias("count"),
-    )
-    fitted = _for_each_model(checkpoint(described)).join(
-        broadcast_if_small(rates), ["model", "idproducto", "month"]
-    )
-    for factor in PREMIUMS:
-        fitted = _add_premium(fitted, factor)
+    levels = {
+        "province": fold_name("provincia"),
+        "brand": fold_name("empresabandera"),
+        "rate": F.col("idtipohorario").cast("string"),
+    }
+    current = current.withColumns(observed | levels)
+    going_rates = broadcast_if_small(_going_rates(prices.withColumns(observed)))
+    premiums = broadcast_if_small(_premiums(current, going_rates))
 
     exponent = F.col("estimate") / _STEPS_PER_UNIT
     expected = F.exp(F.signum(exponent) * F.least(F.abs(exponent), F.lit(_MAX_EXPONENT)))
-    return fitted.where(F.col("fold") == F.col("model")).select(
-        *REPORT, "precio", expected.alias("expected_price"), (F.col("precio") / expected).alias("ratio")
+    return (
+        _estimates(current, going_rates, premiums)
+        .select(*REPORT, "precio", expected.alias("expected_price"))
+        .withColumn("ratio", F.col("precio") / F.col("expected_price"))
     )
 
 
 def learn_expected_pump_price(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Price every current offer from other operators' prices, to spot dear or mistyped ones."""
+    """Price every current offer from other operators' prices, to spot dear or mistyped ones.
+
+    Returns each current price above zero with the price expected for its fuel, month, province,
+    brand and rate. A ``ratio`` near 10 or 0.1 points to a slipped decimal point.
+    """
     snapshot = read_table(spark, data_dir, SNAPSHOT)
     return expected_prices(snapshot, read_table(spark, data_dir, HISTORY))

@@ -18,7 +18,7 @@ from barrelmart.functions.numbers import is_finite
 from barrelmart.functions.periods import month_number
 from barrelmart.models import staging
 from barrelmart.models.intermediate import company_months
-from barrelmart.operators.series import MONTHS_PER_YEAR
+from barrelmart.operators.series import MONTHS_PER_YEAR, newest
 from barrelmart.sources.schemas import COMPANY_OUTPUT
 from barrelmart.sources.tables import read_table
 from barrelmart.sources.warehouse import Warehouse
@@ -27,13 +27,14 @@ from barrelmart.workspace import checkpoint
 log = logging.getLogger(__name__)
 
 NOWCAST_TABLE = "company_nowcast"
+BACKTEST_TABLE = "company_nowcast_backtest"
 BACKTEST_MONTHS = 12
 MIN_PRODUCING_MONTHS = 12
 MAX_SILENT_MONTHS = 3
 
 # Momentum is the mean log volume of so many latest producing months, less that of the last twelve.
-_MOMENTUM_SPANS = (1, 3, 6, 24)
-_N_FEATURES = len(_MOMENTUM_SPANS) + 3
+_MOMENTUM_SPANS = {f"momentum_{span}": span for span in (1, 3, 6, 24)}
+_FEATURES = ("constant", "season_sine", "season_cosine", *_MOMENTUM_SPANS)
 # Log differences are clipped, so that a doubled row or a shut-in well cannot steer the fit.
 _CLIP = 0.25
 _RIDGE = 1.0
@@ -43,93 +44,100 @@ def _clipped(difference: Column) -> Column:
     return F.greatest(F.least(F.coalesce(difference, F.lit(0.0)), F.lit(_CLIP)), F.lit(-_CLIP))
 
 
-def _cases(company_output: DataFrame) -> DataFrame:
-    """A row per company and month that can be predicted, described by earlier months alone."""
+def _track_records(months: DataFrame) -> DataFrame:
+    """What was known of an established company after each producing month, and what came next."""
     company = Window.partitionBy("empresa").orderBy("month")
     volume = F.col("volume_m3_dia")
-    upcoming = F.collect_list(F.struct("month", volume)).over(company.rangeBetween(1, MAX_SILENT_MONTHS))
-    producing = (
-        company_months(company_output)
-        .withColumn("month", month_number("periodo"))
-        .withColumn("upcoming", F.map_from_entries(upcoming))
-        .where((volume > 0) & ~F.isnan(volume))
-    )
 
-    def level(span: int) -> Column:
-        log_volume = F.when(is_finite(volume), F.ln(volume))
-        return F.avg(log_volume).over(company.rowsBetween(1 - span, 0))
-
-    # A producing month is the latest one for each month up to the next, within the allowed silence.
-    reach = F.least(F.lead("month").over(company) - F.col("month"), F.lit(MAX_SILENT_MONTHS))
-    known = producing.select(
-        "*",
-        F.row_number().over(company).alias("n_producing"),
-        level(MONTHS_PER_YEAR).alias("level"),
-        F.array(*map(level, _MOMENTUM_SPANS)).alias("recent"),
-        reach.alias("reach"),
-    )
-    target = F.col("month") + F.col("ahead")
-    season = target * (2 * math.pi / MONTHS_PER_YEAR)
-    momentum = [_clipped(F.col("recent")[at] - F.col("level")) for at in range(len(_MOMENTUM_SPANS))]
+    def mean_of_last(span: int) -> Column:
+        return F.avg("log_volume").over(company.rowsBetween(1 - span, 0))
+
     return (
-        known.where(F.col("n_producing") >= MIN_PRODUCING_MONTHS)
-        .withColumn("ahead", F.explode(F.sequence(F.lit(1), "reach")))
-        .select(
-            "empresa",
-            F.add_months("periodo", "ahead").alias("periodo"),
-            target.alias("month"),
-            F.try_element_at("upcoming", target).alias("reported_m3_dia"),
-            volume.alias("last_m3_dia"),
-            "level",
-            F.array(F.lit(1.0), F.sin(season), F.cos(season), *momentum).alias("features"),
+        months.where((volume > 0) & ~F.isnan(volume))
+        .withColumn("log_volume", F.when(is_finite(volume), F.ln(volume)))
+        .withColumns(
+            {
+                "n_producing": F.row_number().over(company),
+                "level": mean_of_last(MONTHS_PER_YEAR),
+                "next_month": F.lead("month").over(company),
+                "next_log_volume": F.lead("log_volume").over(company),
+                **{name: mean_of_last(span) for name, span in _MOMENTUM_SPANS.items()},
+            }
         )
+        .where(F.col("n_producing") >= MIN_PRODUCING_MONTHS)
+        .withColumns({name: _clipped(F.col(name) - F.col("level")) for name in _MOMENTUM_SPANS})
+        .drop("n_producing", "log_volume")
     )
 
 
-def _fit_per_month(cases: DataFrame, targets: range) -> list[list[float]]:
-    """The coefficients for each target month, from the cases of earlier months."""
-    outcome = F.ln("reported_m3_dia") - F.col("level")
-    terms = [*(F.col("features")[at] for at in range(_N_FEATURES)), F.col("outcome")]
-    products = [F.sum(a * b) for a, b in combinations_with_replacement(terms, 2)]
+def _aimed_at(records: DataFrame, target: Column) -> DataFrame:
+    """Add the ``target`` month that each record is to predict, and the features of its season."""
+    season = F.col("target") * (2 * math.pi / MONTHS_PER_YEAR)
+    return records.withColumn("target", target).withColumns(
+        {"constant": F.lit(1.0), "season_sine": F.sin(season), "season_cosine": F.cos(season)}
+    )
+
+
+def _fit_per_month(records: DataFrame, targets: range) -> list[list[float]]:
+    """The coefficients for each target month, from the outcomes of earlier months."""
+    terms = [*_FEATURES, "outcome"]
+    products = [f"sum({a} * {b})" for a, b in combinations_with_replacement(terms, 2)]
     # All months before the first target are summed together: one row per target is fetched.
     sums = (
-        cases.where(is_finite(outcome) & (F.col("month") < targets[-1]))
-        .withColumn("outcome", _clipped(outcome))
-        .groupBy(F.greatest("month", F.lit(targets[0] - 1)))
-        .agg(F.array(*products))
+        _aimed_at(records, F.col("next_month"))
+        .where(F.col("target") <= F.least(F.col("month") + MAX_SILENT_MONTHS, F.lit(targets[-2])))
+        .where(F.col("next_log_volume").isNotNull())
+        .withColumn("outcome", _clipped(F.col("next_log_volume") - F.col("level")))
+        .groupBy(F.greatest("target", F.lit(targets[0] - 1)))
+        .agg(F.expr(f"array({', '.join(products)})"))
         .collect()
     )
     upper = np.triu_indices(len(terms))
     coefficients = []
     for target in targets:
         moments = np.zeros((len(terms), len(terms)))
-        moments[upper] = moments.T[upper] = sum(np.array(row) for month, row in sums if month < target)
-        gram = moments[:-1, :-1] + _RIDGE * np.eye(_N_FEATURES)
+        known = sum(np.array(row) for month, row in sums if month < target)
+        moments[upper] = moments.T[upper] = known
+        gram = moments[:-1, :-1] + _RIDGE * np.eye(len(_FEATURES))
         coefficients.append(np.linalg.solve(gram, moments[:-1, -1]).tolist())
     return coefficients
 
 
 def nowcast(company_output: DataFrame) -> DataFrame:
     """Predictions for the newest month and the twelve before, for each established company."""
-    months = staging.company_output(company_output)
-    newest_month = months.agg(F.max(month_number("periodo"))).first()[0] or 0
+    dated = staging.company_output(company_output)
+    newest_month = dated.agg(month_number(F.max("periodo"))).first()[0] or 0
     targets = range(newest_month - BACKTEST_MONTHS, newest_month + 1)
-    cases = checkpoint(_cases(company_output))
-    coefficients = F.lit(_fit_per_month(cases, targets))[F.col("month") - targets[0]]
-    shift = sum(F.col("features")[at] * F.col("coefficients")[at] for at in range(_N_FEATURES))
-    predicted = F.coalesce(F.exp(F.col("level") + shift), F.lit(0.0))
+    months = company_months(company_output).withColumn("month", month_number("periodo"))
+    records = checkpoint(_track_records(months))
+    coefficients = F.lit(_fit_per_month(records, targets))[F.col("target") - targets[0]]
+
+    # A record is the latest one for each month up to the next, within the allowed silence.
+    month = F.col("month")
+    served = F.sequence(month + 1, F.least("next_month", month + MAX_SILENT_MONTHS))
+    recent = records.where(month >= targets[0] - MAX_SILENT_MONTHS)
+    reported = months.where(month >= targets[0]).select(
+        "empresa", month.alias("target"), F.col("volume_m3_dia").alias("reported_m3_dia")
+    )
+    shift = sum(F.col(name) * F.col("coefficients")[at] for at, name in enumerate(_FEATURES))
     return (
-        cases.where(F.col("month").between(targets[0], targets[-1]))
+        _aimed_at(recent, F.explode(served))
+        .where(F.col("target").between(targets[0], targets[-1]))
+        .join(reported, ["empresa", "target"], "left")
         .withColumn("coefficients", coefficients)
         .select(
-            "empresa", "periodo", "reported_m3_dia", "last_m3_dia", predicted.alias("predicted_m3_dia")
+            "empresa",
+            F.add_months("periodo", F.col("target") - month).alias("periodo"),
+            "reported_m3_dia",
+            F.col("volume_m3_dia").alias("last_m3_dia"),
+            F.coalesce(F.exp(F.col("level") + shift), F.lit(0.0)).alias("predicted_m3_dia"),
         )
     )
 
 
 def backtest(predictions: DataFrame, company_output: DataFrame) -> DataFrame:
     """One row: the median relative error of the model, and of repeating the last volume."""
-    partial_month = staging.company_output(company_output).select(F.max("periodo")).scalar()
+    partial_month = newest(staging.company_output(company_output), "periodo")
 
     def error(estimate: str) -> Column:
         return F.percentile_approx(F.abs(F.col(estimate) / F.col("reported_m3_dia") - 1), 0.5)
@@ -145,10 +153,15 @@ def backtest(predictions: DataFrame, company_output: DataFrame) -> DataFrame:
 def nowcast_company_production(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Store each company's estimated output, and log and note the back-test with the table."""
+    """Estimate each company's full output for the newest month, which arrives incomplete.
+
+    Writes and returns ``company_nowcast``: the reported, the last and the predicted volume for that
+    month and the twelve before, of each company with a year of output and some in the last three
+    months. The error over those twelve is logged and written to ``company_nowcast_backtest``.
+    """
     warehouse = Warehouse(spark, warehouse_dir)
     company_output = read_table(spark, data_dir, COMPANY_OUTPUT)
-    predictions = nowcast(company_output)
-    errors = backtest(predictions, company_output).first().asDict()
-    log.info("nowcast back-test: %s", errors)
-    return warehouse.replace(NOWCAST_TABLE, predictions, backtest=errors)
+    predictions = warehouse.replace(NOWCAST_TABLE, nowcast(company_output))
+    errors = warehouse.replace(BACKTEST_TABLE, backtest(predictions, company_output))
+    log.info("nowcast back-test: %s", errors.first().asDict())
+    return predictions

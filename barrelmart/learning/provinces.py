@@ -6,58 +6,64 @@ squares weigh far more than large ones. An operator's own votes are subtracted b
 are judged, so a chain that declares its head office's province everywhere cannot vouch for itself.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from itertools import product
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barrelmart.models.conventions import STATION
 from barrelmart.models.intermediate import declared_provinces
 from barrelmart.sources.schemas import JURISDICTIONS, SNAPSHOT
 from barrelmart.sources.tables import read_table
-from barrelmart.workspace import broadcast_if_small, checkpoint
+from barrelmart.workspace import broadcast_if_small, checkpoint, spread
 
 # (side in degrees, offset in sides). The first grid has the whole globe in one square. The others
 # come twice, half a side apart, so that a grid line between two neighbours does not part them.
-GRIDS = ((720.0, 0.5), *((side, offset) for side in (8.0, 2.0, 0.5, 0.125) for offset in (0.0, 0.5)))
+GRIDS = ((720.0, 0.5), *product((8.0, 2.0, 0.5, 0.125), (0.0, 0.5)))
+_SQUARE = ("grid", "row", "column")
+_DECLARATION = (*STATION, "provincia", "declared_id")
 
 
 def _with_squares(stations: DataFrame) -> DataFrame:
-    """A row per station and grid, with the ``square`` that holds the station."""
-    grids = [F.struct(F.lit(side).alias("side"), F.lit(by).alias("offset")) for side, by in GRIDS]
-    indices = [
-        F.floor(F.col(axis) % 360 / F.col("side") + F.col("offset")).alias(axis)
-        for axis in ("latitud", "longitud")
-    ]
-    gridded = stations.select("*", F.inline(F.array(*grids)))
-    return gridded.withColumn("square", F.struct("side", *indices))
+    """A row per station and grid, with the square that holds the station."""
+    sides, offsets = (F.lit(list(values)) for values in zip(*GRIDS))
+
+    def index(degrees: str) -> Column:
+        return F.floor(F.col(degrees) % 360 / F.col("side") + offsets[F.col("grid")])
+
+    gridded = stations.select("*", F.posexplode(sides).alias("grid", "side"))
+    return gridded.withColumns({"row": index("latitud"), "column": index("longitud")})
 
 
 def predict_provinces(snapshot: DataFrame, jurisdictions: DataFrame) -> DataFrame:
     """The declared and the predicted province of each station, and whether the two clash."""
-    stations = _with_squares(checkpoint(declared_provinces(snapshot, jurisdictions)))
-    # The sets and lists below hold one entry per province, so the catalogue bounds them.
-    ballots = stations.groupBy("square", "idempresa").agg(F.collect_set("declared_id").alias("own"))
-    tallies = broadcast_if_small(
+    stations = _with_squares(spread(checkpoint(declared_provinces(snapshot, jurisdictions))))
+    ballots = (
         stations.where(F.col("declared_id").isNotNull())
-        .groupBy("square", F.col("declared_id").alias("candidate"))
-        .agg(F.count_distinct("idempresa").alias("votes"))
+        .select(*_SQUARE, "idempresa", F.col("declared_id").alias("candidate"))
+        .distinct()
     )
-    votes = F.col("votes") - F.array_contains("own", F.col("candidate")).cast("int")
-    weight = F.sqrt(votes) / F.pow("side", 1.5)
-    declaration = [*STATION, "provincia", "declared_id"]
-    by_score = F.struct(-F.round("score", 9), "candidate")
+    tallies = broadcast_if_small(ballots.groupBy(*_SQUARE, "candidate").count())
+    votes = F.col("count") - F.coalesce("own_vote", F.lit(0))
+    # Rounded, so that the order of summing cannot decide a tie.
+    best_first = F.struct(-F.rint(F.col("score") * 1e9), "candidate")
     clashes = F.col("declared_id") != F.col("predicted_id")
     return (
-        stations.join(ballots, ["square", "idempresa"])
-        .join(tallies, "square", "left")
-        .groupBy(*declaration, "candidate")
-        .agg(F.sum(weight).alias("score"))
-        .groupBy(*declaration)
-        .agg(F.min(F.when(F.col("score") > 0, by_score))["candidate"].alias("predicted_id"))
+        stations.join(tallies, list(_SQUARE), "left")
+        .join(ballots.withColumn("own_vote", F.lit(1)), ballots.columns, "left")
+        .groupBy(*_DECLARATION, "candidate")
+        .agg(F.sum(F.sqrt(votes) / F.pow("side", 1.5)).alias("score"))
+        .groupBy(*_DECLARATION)
+        .agg(F.min(F.when(F.col("score") > 0, best_first))["candidate"].alias("predicted_id"))
         .withColumn("is_suspect", F.coalesce(clashes, F.lit(False)))
     )
 
 
 def learn_province_from_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fill in missing provinces and flag wrong ones, without any border data."""
+    """Fill in missing provinces and flag wrong ones, without any border data.
+
+    Returns one row per station and declared province, with the province that other operators'
+    stations around it point to. ``is_suspect`` is true where the two differ.
+    """
     catalogue = read_table(spark, data_dir, JURISDICTIONS)
     return predict_provinces(read_table(spark, data_dir, SNAPSHOT), catalogue)

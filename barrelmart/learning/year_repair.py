@@ -4,7 +4,7 @@ If the report's own effective time lies in a plausible year, that settles it. Ot
 day and time are tried in every year of the history, and each year is scored on three signs:
 
 - the station has another report at that very moment, as it usually reprices all fuels at once;
-- the price is near that month's median for the fuel, which inflation moves a lot between years;
+- the price is near that month's level for the fuel, which inflation moves a lot between years;
 - the station reported at all in that year.
 
 A row stays unrepaired unless one year is both well supported and clearly ahead.
@@ -30,7 +30,7 @@ from barrelmart.workspace import broadcast_if_small, checkpoint
 SAME_MOMENT_POINTS = 4.0
 PRICE_POINTS = 2.0
 SAME_YEAR_POINTS = 0.5
-# The price's points fall to nothing at this distance from the median, in natural logarithms.
+# The price's points fall to nothing at this distance from the level, in natural logarithms.
 PRICE_TOLERANCE = 0.4
 MIN_SCORE, MIN_LEAD = 1.0, 0.25
 
@@ -49,7 +49,7 @@ def _candidate_times(undated: DataFrame) -> DataFrame:
 
 
 def _with_signs(candidates: DataFrame, kept: DataFrame) -> DataFrame:
-    """Add ``same_moment`` and ``same_year``, true or null, and the fuel's ``median`` price."""
+    """Add ``same_moment`` and ``same_year``, true or null, and the fuel's mean ``log_price``."""
     stations = broadcast_if_small(candidates.select("station").distinct())
     moments = checkpoint(
         kept.join(stations, "station", "left_semi")
@@ -57,13 +57,13 @@ def _with_signs(candidates: DataFrame, kept: DataFrame) -> DataFrame:
         .distinct()
     )
     years = moments.select("station", F.year("candidate").alias("year")).distinct()
-    medians = (
+    levels = (
         kept.where(has_price())
         .groupBy("idproducto", month_of("fecha_vigencia").alias("periodo"))
-        .agg(F.percentile_approx("precio", 0.5, 100).alias("median"))
+        .agg(F.avg(F.ln("precio")).alias("log_price"))
     )
     return (
-        candidates.join(medians, ["idproducto", "periodo"], "left")
+        candidates.join(broadcast_if_small(levels), ["idproducto", "periodo"], "left")
         .join(moments.withColumn("same_moment", F.lit(True)), ["station", "candidate"], "left")
         .join(years.withColumn("same_year", F.lit(True)), ["station", "year"], "left")
     )
@@ -71,7 +71,8 @@ def _with_signs(candidates: DataFrame, kept: DataFrame) -> DataFrame:
 
 def _best_candidates(signs: DataFrame) -> DataFrame:
     """The winning time of each report, if it has a clear one, and the sign that decided."""
-    closeness = F.when(has_price(), 1 - F.abs(F.ln("precio") - F.ln("median")) / PRICE_TOLERANCE)
+    distance = F.abs(F.ln("precio") - F.col("log_price"))
+    closeness = F.when(has_price(), 1 - distance / PRICE_TOLERANCE)
     score = (
         F.when(F.col("same_moment"), SAME_MOMENT_POINTS).otherwise(0.0)
         + F.when(F.col("same_year"), SAME_YEAR_POINTS).otherwise(0.0)
@@ -95,7 +96,8 @@ def repair_years(history: DataFrame) -> DataFrame:
     """
     # As a struct, a station without coordinates still equals itself in a join.
     reports = history.select(*REPORT, "precio", "anio", "mes", F.struct(*STATION).alias("station"))
-    mistyped = checkpoint(mistyped_years(reports).withColumn("row", F.monotonically_increasing_id()))
+    row_number = F.monotonically_increasing_id()
+    mistyped = checkpoint(mistyped_years(reports).withColumn("row", row_number))
     is_dated = is_history_year(history.sparkSession, F.year("fecha_vigencia"))
     signs = _with_signs(_candidate_times(mistyped.where(~is_dated)), in_history_years(reports))
     repaired = F.when(is_dated, F.col("fecha_vigencia")).otherwise(F.col("candidate"))
@@ -112,5 +114,9 @@ def repair_years(history: DataFrame) -> DataFrame:
 
 
 def repair_mistyped_years(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Infer the intended date of the history rows that the year filter drops."""
+    """Infer the intended date of the history rows that the year filter drops.
+
+    Returns each such row with its repaired year and time and the evidence for them. A row without a
+    clear answer stays ``unresolved``. The history itself is not changed.
+    """
     return repair_years(read_table(spark, data_dir, HISTORY))

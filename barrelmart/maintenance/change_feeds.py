@@ -1,5 +1,7 @@
 """What a full reload would change, which replacing a table otherwise hides."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -64,13 +66,28 @@ def output_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
+def _against_newest_delivery(
+    spark: SparkSession, data_dir: str, table: str, compare: Callable[..., DataFrame]
+) -> DataFrame:
+    """Compare a table with its newest good delivery. Without one, nothing would change."""
+    stored = read_table(spark, data_dir, table)
+    delivered = DeliveryLog(spark, data_dir).newest_rows(table)
+    return compare(stored, stored).limit(0) if delivered is None else compare(stored, delivered)
+
+
 def snapshot_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The price series that the newest good delivery adds, removes, reprices or redates."""
-    delivered = DeliveryLog(spark, data_dir).newest_rows(SNAPSHOT)
-    return price_changes(read_table(spark, data_dir, SNAPSHOT), delivered)
+    """The price series that the newest good delivery adds, removes, reprices or redates.
+
+    Run it before the load to see what the load will overwrite. Returns one row per station, fuel
+    and rate that differs, with the old and the new price in force and their times.
+    """
+    return _against_newest_delivery(spark, data_dir, SNAPSHOT, price_changes)
 
 
 def production_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The company months that the newest good delivery adds, withdraws or revises."""
-    delivered = DeliveryLog(spark, data_dir).newest_rows(COMPANY_OUTPUT)
-    return output_changes(read_table(spark, data_dir, COMPANY_OUTPUT), delivered)
+    """The company months that the newest good delivery adds, withdraws or revises.
+
+    Returns one row per month and company that differs, with both volumes. ``was_reliable`` tells a
+    revision of a month already shown as final from the completion of the partial one.
+    """
+    return _against_newest_delivery(spark, data_dir, COMPANY_OUTPUT, output_changes)

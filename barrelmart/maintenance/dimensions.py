@@ -1,5 +1,7 @@
 """The dimensions that both price tables share: rates, fuels, brands and provinces."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,13 +28,12 @@ def _counted_labels(prices: DataFrame) -> DataFrame:
     """Row counts per label, in one pass, for every dimension whose id the table carries."""
     carried = {name: pair for name, pair in DIMENSIONS.items() if pair[0] in prices.columns}
     members = [
-        F.struct(
-            F.lit(name).alias("dimension"), F.col(key).alias("member_id"), F.col(text).alias("label")
-        )
+        F.struct(F.lit(name).alias("dimension"), F.col(key).alias("id"), F.col(text).alias("label"))
         for name, (key, text) in carried.items()
     ]
     combinations = prices.groupBy(*[column for pair in carried.values() for column in pair]).count()
-    return combinations.select(F.inline(F.array(*members)), "count")
+    stacked = combinations.select(F.inline(F.array(*members)), "count")
+    return stacked.withColumnRenamed("id", "member_id")
 
 
 def dimension_members(snapshot: DataFrame, history: DataFrame) -> DataFrame:
@@ -66,7 +67,11 @@ def unmatched_spellings(normalised: DataFrame) -> DataFrame:
 def conformed_dimensions(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Replace the rate, fuel and brand dimension tables, and return their members."""
+    """Replace the rate, fuel and brand dimension tables, and return their members.
+
+    Writes ``dim_tipo_horario``, ``dim_tipo_combustible`` and ``dim_bandera``. Each id gets its most
+    frequent label, so that both price tables show one name for it.
+    """
     warehouse = Warehouse(spark, warehouse_dir)
     snapshot, history = read_table(spark, data_dir, SNAPSHOT), read_table(spark, data_dir, HISTORY)
     members = checkpoint(dimension_members(snapshot, history))
@@ -75,14 +80,18 @@ def conformed_dimensions(
         rows = members.where(F.col("dimension") == dimension).drop("dimension")
         warehouse.replace(f"dim_{dimension}", rows)
 
-    concurrently(spark, store, list(DIMENSIONS))
+    concurrently(spark, [partial(store, dimension) for dimension in DIMENSIONS])
     return members
 
 
 def normalise_provinces(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Store the current prices with their catalogue province, and the spellings that have none."""
+    """Store the current prices with their catalogue province, and the spellings that have none.
+
+    Writes and returns ``normalised_prices``, one row per current price. Case, accents and spacing
+    are ignored; abbreviations are not guessed but listed in ``unmatched_provinces``.
+    """
     warehouse = Warehouse(spark, warehouse_dir)
     catalogue = read_table(spark, data_dir, JURISDICTIONS)
     matched = prices_by_jurisdiction(read_table(spark, data_dir, SNAPSHOT), catalogue)

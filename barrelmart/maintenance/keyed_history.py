@@ -4,61 +4,52 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barrelmart.functions.numbers import is_finite
-from barrelmart.functions.periods import month_of
-from barrelmart.models.conventions import REPORT, has_position, in_history_years
-from barrelmart.models.intermediate import one_price_per_report
+from barrelmart.models.conventions import REPORT, effective_year, has_position, in_history_years
 from barrelmart.sources.schemas import HISTORY, SNAPSHOT
 from barrelmart.sources.tables import read_table
+from barrelmart.sources.upserts import upsert
 from barrelmart.sources.warehouse import Warehouse
 
 TABLE = "keyed_price_history"
-_INCOMING = "incoming"
 
 
 def _keyed_prices(prices: DataFrame) -> DataFrame:
-    return prices.where(has_position() & is_finite("precio")).select(*REPORT, "precio")
+    """One row per report. Where rows disagree, the highest price counts."""
+    usable = prices.where(has_position() & is_finite("precio"))
+    return usable.groupBy(*REPORT).agg(F.max("precio").alias("precio"))
 
 
 def store_history(warehouse: Warehouse, history: DataFrame) -> None:
-    """Start the table from the raw history: one row per report, in monthly partitions."""
-    reports = one_price_per_report(_keyed_prices(in_history_years(history)))
+    """Start the table from the raw history: one row per report, in yearly partitions."""
+    reports = _keyed_prices(in_history_years(history))
     rows = reports.withColumns({"history_price": F.col("precio"), "outcome": F.lit("kept")})
-    warehouse.commit(warehouse.stage(TABLE, rows, month_of("fecha_vigencia")))
-
-
-def _prefer_incoming(rows: DataFrame) -> DataFrame:
-    is_incoming, offered = F.col("outcome") == _INCOMING, F.col("offered")
-    merged = rows.groupBy(*REPORT).agg(
-        F.max(F.when(is_incoming, F.col("precio"))).alias("offered"),
-        F.max(F.when(~is_incoming, F.col("precio"))).alias("stored"),
-        F.max("history_price").alias("history_price"),
-        F.bool_and(F.col("outcome") == "kept").alias("untouched"),
-    )
-    price = F.coalesce(offered, "stored")
-    outcome = (
-        F.when(F.col("untouched"), "kept")
-        .when(F.col("history_price").isNull(), "inserted")
-        .when(price == F.col("history_price"), "confirmed")
-        .otherwise("updated")
-    )
-    return merged.select(*REPORT, price.alias("precio"), "history_price", outcome.alias("outcome"))
+    warehouse.commit(warehouse.stage(TABLE, rows, effective_year()))
 
 
 def merge_snapshot(warehouse: Warehouse, snapshot: DataFrame) -> None:
-    """Upsert a snapshot, rewriting only the months it has prices for and deleting nothing.
+    """Upsert a snapshot into the stored table, deleting nothing.
 
     ``outcome`` always compares with the original history, so merging twice changes no row.
     """
-    incoming = _keyed_prices(snapshot).withColumns(
-        {"history_price": F.lit(None).cast("double"), "outcome": F.lit(_INCOMING)}
+    offered, original = F.col("new.precio"), F.col("old.history_price")
+    outcome = (
+        F.when(original.isNull(), "inserted")
+        .when(offered == original, "confirmed")
+        .otherwise("updated")
     )
-    warehouse.upsert(TABLE, incoming, _prefer_incoming, month_of("fecha_vigencia"))
+    merged = {"precio": offered, "history_price": original, "outcome": outcome}
+    upsert(warehouse, TABLE, _keyed_prices(snapshot), REPORT, merged, effective_year())
 
 
 def merge_snapshot_into_history(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Upsert the current prices into the stored history, which the first run creates."""
+    """Upsert the current prices into the stored history, which the first run creates.
+
+    The history is loaded only once and would otherwise end on the day of its backfill. Writes and
+    returns ``keyed_price_history``: one row per station, fuel, rate and effective time, whose
+    ``outcome`` says whether snapshots inserted, updated or confirmed it, or it was just kept.
+    """
     warehouse = Warehouse(spark, warehouse_dir)
     if not warehouse.has(TABLE):
         store_history(warehouse, read_table(spark, data_dir, HISTORY))

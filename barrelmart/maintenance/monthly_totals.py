@@ -13,7 +13,8 @@ from barrelmart.models.conventions import has_price, in_history_years
 from barrelmart.models.intermediate import mean_price, merged_price_totals, price_totals
 from barrelmart.sources.schemas import HISTORY
 from barrelmart.sources.tables import read_table
-from barrelmart.sources.warehouse import Warehouse, partitions_of
+from barrelmart.sources.upserts import rows_per_partition
+from barrelmart.sources.warehouse import Warehouse
 from barrelmart.workspace import checkpoint
 
 TABLE = "monthly_price_totals"
@@ -57,7 +58,7 @@ def catch_up(warehouse: Warehouse, history: DataFrame) -> DataFrame:
     due = history.where(~F.col("anio").isin(applied_batches(warehouse)))
     totals = checkpoint(batch_totals(due))
     warehouse.create_if_missing(TABLE, totals.schema)
-    for batch in sorted(map(int, partitions_of(totals, F.col("last_batch")))):
+    for batch in sorted(map(int, rows_per_partition(totals, F.col("last_batch")))):
         apply_batch(warehouse, totals, batch)
     return warehouse.read(TABLE).select(
         *_MONTH, "n_prices", mean_price(), "min_price", "max_price", "n_batches", "last_batch"
@@ -67,5 +68,9 @@ def catch_up(warehouse: Warehouse, history: DataFrame) -> DataFrame:
 def incremental_monthly_prices(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Bring the stored monthly price figures up to date, one yearly batch at a time."""
+    """Bring the stored monthly price figures up to date, one yearly batch at a time.
+
+    Maintains ``monthly_price_totals``, and returns one row per fuel and effective month with the
+    count, mean and extremes of its prices and the batches that they came from.
+    """
     return catch_up(Warehouse(spark, warehouse_dir), read_table(spark, data_dir, HISTORY))

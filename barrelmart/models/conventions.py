@@ -3,7 +3,9 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barrelmart import settings
 from barrelmart.functions import ColumnOrName, as_column
+from barrelmart.functions.geo import is_on_globe
 from barrelmart.functions.numbers import is_finite, is_finite_positive
 
 # The source has no station id, and one address can name two places, so coordinates stand in.
@@ -19,15 +21,10 @@ DAY_RATE, NIGHT_RATE = 1, 2
 # The name under which the source lists its own total among the provinces.
 NATIONAL_TOTAL = "Estado Nacional"
 
-FIRST_YEAR_SETTING, LAST_YEAR_SETTING = "spark.barrelmart.firstYear", "spark.barrelmart.lastYear"
-FIRST_YEAR, LAST_YEAR = 2016, 2026
-
 
 def history_years(spark: SparkSession) -> tuple[int, int]:
     """The first and last year that the price history covers. Any other is a typing slip."""
-    first = spark.conf.get(FIRST_YEAR_SETTING, str(FIRST_YEAR))
-    last = spark.conf.get(LAST_YEAR_SETTING, str(LAST_YEAR))
-    return int(first), int(last)
+    return settings.FIRST_YEAR.get(spark), settings.LAST_YEAR.get(spark)
 
 
 def is_history_year(spark: SparkSession, year: ColumnOrName = "anio") -> Column:
@@ -40,6 +37,11 @@ def in_history_years(history: DataFrame) -> DataFrame:
     return history.where(is_history_year(history.sparkSession))
 
 
+def effective_year() -> Column:
+    """The year in which a price took effect, by which stored reports are partitioned."""
+    return F.year("fecha_vigencia")
+
+
 def has_month() -> Column:
     """True for a price report filed under a month that exists."""
     return F.col("mes").between(1, 12)
@@ -50,6 +52,12 @@ def has_position() -> Column:
     return is_finite("latitud") & is_finite("longitud")
 
 
+def has_map_position() -> Column:
+    """True for a position on the globe other than 0/0, which is what gets typed for "unknown"."""
+    is_placeholder = (F.col("latitud") == 0) & (F.col("longitud") == 0)
+    return is_on_globe("latitud", "longitud") & ~is_placeholder
+
+
 def has_price() -> Column:
     """True for a price that somebody could have paid."""
     return is_finite_positive("precio")

@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -57,6 +58,7 @@ TIERS = (
     ),
 )
 MODELS = {model.name: model for tier in TIERS for model in tier}
+STAGING_MODELS = tuple(name for name, model in MODELS.items() if model.layer == "staging")
 
 
 class BuildFailed(Exception):
@@ -101,7 +103,7 @@ def build_models(
     needed = with_upstream(targets)
     for tier in TIERS:
         due = [model for model in tier if model.name in needed and is_ready(model)]
-        concurrently(warehouse.spark, build, due)
+        concurrently(warehouse.spark, [partial(build, model) for model in due])
     if errors:
         skipped = sorted(needed - built.keys() - errors.keys())
         raise BuildFailed(errors, skipped) from next(iter(errors.values()))

@@ -7,7 +7,9 @@ from barrelmart.functions.periods import make_period
 from barrelmart.functions.text import fold_name
 from barrelmart.models import staging
 from barrelmart.models.conventions import (
+    FUELS,
     REPORT,
+    SERIES,
     STATION,
     has_month,
     has_position,
@@ -15,6 +17,7 @@ from barrelmart.models.conventions import (
     in_history_years,
 )
 from barrelmart.operators.groups import highest_per_key
+from barrelmart.operators.ordered import one_per_time
 from barrelmart.operators.series import newest
 
 
@@ -24,14 +27,19 @@ def filed_prices(history: DataFrame) -> DataFrame:
     return usable.withColumn("periodo", make_period("anio", "mes"))
 
 
+def mapped_prices(snapshot: DataFrame) -> DataFrame:
+    """The prices that the dashboard shows. Zeros and outliers stay, as they do in the mart."""
+    return snapshot.where("latitud IS NOT NULL AND longitud IS NOT NULL AND precio IS NOT NULL")
+
+
 def station_prices(history: DataFrame) -> DataFrame:
     """The usable prices that belong to a known station, repeats included."""
     return in_history_years(history).where(has_position() & has_price()).select(*REPORT, "precio")
 
 
-def one_price_per_report(prices: DataFrame) -> DataFrame:
+def one_price_per_report(prices: DataFrame, *, split: bool) -> DataFrame:
     """One row per series and time. Where rows disagree, the highest price counts."""
-    return prices.groupBy(*REPORT).agg(F.max("precio").alias("precio"))
+    return one_per_time(prices, SERIES, "fecha_vigencia", "precio", highest=True, split=split)
 
 
 def latest_prices(prices: DataFrame, keys: tuple[str, ...]) -> DataFrame:
@@ -39,6 +47,15 @@ def latest_prices(prices: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     return highest_per_key(prices, keys, ["fecha_vigencia", "precio"])
 
 
+def latest_price_per_fuel() -> list[Column]:
+    """Aggregates that give each fuel a column with its latest price, the highest on a tie."""
+    report = F.struct("fecha_vigencia", "precio")
+    return [
+        F.max(F.when(F.col("idproducto") == fuel, report))["precio"].alias(name)
+        for fuel, name in FUELS.items()
+    ]
+
+
 def price_totals() -> list[Column]:
     """Aggregates of ``precio`` that :func:`merged_price_totals` can combine further."""
     return [

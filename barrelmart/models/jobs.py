@@ -18,95 +18,149 @@ def build_model(
 
 
 def stg_produccion(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Staging view of crude output by province, dated and without the national total."""
+    """Staging view of crude output by province, dated and without the national total.
+
+    Rows without a province go too. ``periodo`` comes from ``indice_tiempo``; text there that is no
+    month fails the query that reads it.
+    """
     return build_model(spark, data_dir, "stg_produccion")
 
 
 def stg_produccion_empresa(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Staging view of crude output by company, dated by its month."""
+    """Staging view of crude output by company, dated by its month.
+
+    Every row stays, since this source has no total row.
+    """
     return build_model(spark, data_dir, "stg_produccion_empresa")
 
 
 def stg_precios_surtidor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Staging view of current pump prices, with tidy province names."""
+    """Staging view of current pump prices, with tidy province names.
+
+    Every row stays. The brand is renamed ``bandera``, and its id and ``geojson`` are dropped.
+    """
     return build_model(spark, data_dir, "stg_precios_surtidor")
 
 
 def stg_precios_historicos(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Staging view of the price history, without mistyped years and with tidy province names."""
+    """Staging view of the price history, without mistyped years and with tidy province names.
+
+    Only ``anio`` decides which rows stay; see ``history_year_quarantine`` for the others.
+    """
     return build_model(spark, data_dir, "stg_precios_historicos")
 
 
 def stg_brent(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Staging view of the days that have a Brent quote, as numbers."""
+    """Staging view of the days that have a Brent quote, as numbers.
+
+    Days for which the source gives ``.``, other text or nothing are dropped.
+    """
     return build_model(spark, data_dir, "stg_brent")
 
 
 def fct_produccion(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Monthly crude output by province, with reliable-month flags, share and rank."""
+    """Monthly crude output by province, with reliable-month flags, share and rank.
+
+    One row per staged row. The newest month is published incomplete, so only the months before it
+    are flagged reliable. Despite its name, ``participacion_pct`` is a fraction.
+    """
     return build_model(spark, data_dir, "fct_produccion", warehouse_dir)
 
 
 def fct_produccion_empresa(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Monthly crude output by company, with reliable-month flags."""
+    """Monthly crude output by company, with reliable-month flags.
+
+    One row per staged row. The last reliable month is the table's second newest, the same for every
+    company; with a single month both flags are null.
+    """
     return build_model(spark, data_dir, "fct_produccion_empresa", warehouse_dir)
 
 
 def fct_precios_surtidor(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Current pump prices that have coordinates, as keyed facts for the map."""
+    """Current pump prices that have coordinates, as keyed facts for the map.
+
+    ``precio_id`` stands for operator, position, fuel, rate and effective time. Repeated source rows
+    stay and share it, which ``check_mart_keys`` reports.
+    """
     return build_model(spark, data_dir, "fct_precios_surtidor", warehouse_dir)
 
 
 def fct_nafta_mensual(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """National monthly mean price of regular petrol, with its yearly change."""
+    """National monthly mean price of regular petrol, with its yearly change.
+
+    One row per filed month; every report counts alike. The change is a fraction, taken against
+    twelve rows earlier, which is further back than a year if a month is missing.
+    """
     return build_model(spark, data_dir, "fct_nafta_mensual", warehouse_dir)
 
 
 def fct_brent_actual(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """The daily Brent series with the newest quote flagged."""
+    """The daily Brent series with the newest quote flagged.
+
+    One row per day with a quote. ``es_ultimo_dato`` marks the figure for the spot-price card.
+    """
     return build_model(spark, data_dir, "fct_brent_actual", warehouse_dir)
 
 
 def fct_brent_mensual(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Monthly mean Brent price, with its yearly change."""
+    """Monthly mean Brent price, with its yearly change.
+
+    One row per month with a quote, the running month included. The change is a fraction, taken
+    against twelve rows earlier.
+    """
     return build_model(spark, data_dir, "fct_brent_mensual", warehouse_dir)
 
 
 def fct_comparativa_mensual(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """National crude output, Brent and regular petrol side by side, month by month."""
+    """National crude output, Brent and regular petrol side by side, month by month.
+
+    One row per month that any of the three covers, with nulls where a series has none. Output is
+    the sum of the provinces over reliable months.
+    """
     return build_model(spark, data_dir, "fct_comparativa_mensual", warehouse_dir)
 
 
 def fct_indices_comparativos(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Base-100 indices of national crude output and Brent."""
+    """Base-100 indices of national crude output and Brent.
+
+    One row per month that has both. The earliest such month is 100, so the two can share an axis.
+    """
     return build_model(spark, data_dir, "fct_indices_comparativos", warehouse_dir)
 
 
 def fct_indices_nafta_brent(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Base-100 indices of regular petrol and Brent."""
+    """Base-100 indices of regular petrol and Brent.
+
+    One row per month that both series have. Petrol is priced in pesos and Brent in dollars, so most
+    of the gap between the indices is inflation.
+    """
     return build_model(spark, data_dir, "fct_indices_nafta_brent", warehouse_dir)
 
 
 def fct_posicion_historica(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Gauges of where Brent and national output stand within their historical ranges."""
+    """Gauges of where Brent and national output stand within their historical ranges.
+
+    One row per series, with its newest value, its extremes, and its position from 0 (the lowest
+    month ever) to 100 (the highest).
+    """
     return build_model(spark, data_dir, "fct_posicion_historica", warehouse_dir)

@@ -9,7 +9,7 @@ from barrelmart.functions.periods import day_of, make_period, month_of
 from barrelmart.models.conventions import REGULAR_PETROL
 from barrelmart.models.staging import VOLUME
 from barrelmart.operators import series
-from barrelmart.operators.ordered import has_crowded_group, scan_in_order
+from barrelmart.operators.ordered import crowded_groups, rank_and_total
 
 NATIONAL_OUTPUT = "produccion_nacional_m3_dia"
 BRENT_MEAN = "precio_promedio_usd_barril"
@@ -29,20 +29,15 @@ def _output_facts(staged: DataFrame, key: str, producer: str) -> DataFrame:
 
 def province_output_facts(staged: DataFrame) -> DataFrame:
     """Output by province and month, with its share of the month and its rank in it."""
-    ranked = scan_in_order(
-        _output_facts(staged, "produccion_id", "provincia"),
-        ["periodo"],
-        [F.desc_nulls_last(VOLUME), "provincia", "anio", "mes"],
-        split=has_crowded_group(staged, ["periodo"]),
-        running={"rank": F.lit(1)},
-        total={"month_total": VOLUME},
-    )
+    facts = _output_facts(staged, "produccion_id", "provincia")
+    order = [F.desc_nulls_last(VOLUME), "provincia", "anio", "mes"]
+    ranked = rank_and_total(facts, ["periodo"], order, VOLUME, crowded_groups(staged, ["periodo"]))
     return ranked.withColumns(
         {
-            "participacion_pct": divide_or_fail(VOLUME, "month_total", "a month's total output"),
-            "ranking_periodo": F.col("rank").cast("int"),
+            "participacion_pct": divide_or_fail(VOLUME, "total", "a month's total output"),
+            "ranking_periodo": F.col("rank"),
         }
-    ).drop("rank", "month_total")
+    ).drop("rank", "running_total", "total")
 
 
 def company_output_facts(staged: DataFrame) -> DataFrame:

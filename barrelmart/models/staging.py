@@ -7,6 +7,7 @@ from barrelmart.functions.numbers import parse_decimal
 from barrelmart.functions.periods import parse_period
 from barrelmart.functions.text import title_case
 from barrelmart.models.conventions import NATIONAL_TOTAL, in_history_years
+from barrelmart.operators.lookup import transform_distinct
 
 VOLUME = "produccion_promedio_dia_m3"
 
@@ -41,21 +42,17 @@ def brent_quotes(raw: DataFrame) -> DataFrame:
     return quotes.where(F.col("precio_usd_barril").isNotNull())
 
 
-def _tidy_names(prices: DataFrame) -> DataFrame:
-    renamed = prices.withColumnRenamed("empresabandera", "bandera")
-    return renamed.withColumn("provincia", title_case("provincia"))
-
-
 def snapshot_prices(raw: DataFrame) -> DataFrame:
     """Current pump prices, without ``geojson``, which only repeats the coordinates."""
-    operator = ("idempresa", "cuit", "empresa", "bandera")
-    place = ("direccion", "localidad", "provincia", "region")
+    operator = ("idempresa", "cuit", "empresa", F.col("empresabandera").alias("bandera"))
+    place = ("direccion", "localidad", title_case("provincia").alias("provincia"), "region")
     offer = ("idproducto", "producto", "idtipohorario", "tipohorario", "precio")
-    return _tidy_names(raw).select(
+    return raw.select(
         "fecha_vigencia", "indice_tiempo", *operator, *place, *offer, "latitud", "longitud"
     )
 
 
 def history_prices(raw: DataFrame) -> DataFrame:
     """Past pump prices, without the few that are filed under a mistyped year."""
-    return _tidy_names(in_history_years(raw))
+    renamed = in_history_years(raw).withColumnRenamed("empresabandera", "bandera")
+    return transform_distinct(renamed, "provincia", title_case)

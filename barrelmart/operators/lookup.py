@@ -1,0 +1,32 @@
+"""Working out a costly expression once per distinct value instead of once per row."""
+
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# Together these keep the broadcast table within a few megabytes.
+MAX_VALUES = 10_000
+MAX_VALUE_BYTES = 100
+
+
+def transform_distinct(
+    rows: DataFrame, column: str, function: Callable[[str], Column], max_values: int = MAX_VALUES
+) -> DataFrame:
+    """Replace a text ``column`` that has few distinct values with ``function`` of it.
+
+    The results are broadcast as a table of fixed size. A value that finds no room there is worked
+    out on its own row, so every row gets its exact result. Spark drops the join from queries that
+    do not use the column.
+    """
+    values = rows.select(F.col(column).alias("_value")).distinct()
+    known = (
+        values.where(F.octet_length("_value") <= MAX_VALUE_BYTES)
+        .limit(max_values)
+        .withColumn("_result", function("_value"))
+    )
+    return (
+        rows.join(F.broadcast(known), F.col(column) == F.col("_value"), "left")
+        .withColumn(column, F.coalesce("_result", function(column)))
+        .drop("_value", "_result")
+    )

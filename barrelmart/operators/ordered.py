@@ -1,24 +1,21 @@
 """Ordered computations within groups of any size.
 
 A Spark window sorts each group in one task, which stalls when one station or one month holds a
-large part of a table. With ``split=True`` the operators here cut the sorted table into blocks of
+large part of a table. With ``split=True`` the operators here cut the sorted rows into blocks of
 even size instead, and hand each block what it needs from its neighbours. The results are the same
-either way; :func:`has_crowded_group` tells which way to take.
+either way, but splitting costs more, so :func:`split_crowded` keeps it for the groups that need it.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from barrelmart import settings
 from barrelmart.functions import ColumnOrName, as_column
 from barrelmart.workspace import checkpoint
 
-# Groups below the first size are never split, and groups above the second always are.
-SMALL_GROUP_SETTING = "spark.barrelmart.smallGroupRows"
-SMALL_GROUP_ROWS = 50_000
-HUGE_GROUP_ROWS = 20_000_000
-
 _COUNTING_BUCKETS = 4096
 _BLOCK, _PLACE = "_block", "_place"
 _BEFORE_BLOCK, _AFTER_BLOCK = -1, 2**63 - 1
@@ -26,19 +23,47 @@ _BEFORE_BLOCK, _AFTER_BLOCK = -1, 2**63 - 1
 Columns = Mapping[str, ColumnOrName]
 
 
-def has_crowded_group(rows: DataFrame, keys: Sequence[str]) -> bool:
-    """Whether some group is more than one core's fair share of the rows.
+def crowded_groups(table: DataFrame, keys: Sequence[str]) -> Column | None:
+    """A test for the groups that hold more than one core's fair share of a table; None if none do.
 
     One scan of the key columns counts rows per hash bucket, so next to nothing is shuffled. A
     crowded group shows as the excess of its bucket over the average one.
     """
-    spark = rows.sparkSession
-    buckets = rows.groupBy(F.pmod(F.xxhash64(*keys), F.lit(_COUNTING_BUCKETS))).count()
-    counts = [bucket["count"] for bucket in buckets.collect()]
-    largest_group = max(counts, default=0) - sum(counts) / _COUNTING_BUCKETS
-    fair_share = sum(counts) / spark.sparkContext.defaultParallelism
-    small = int(spark.conf.get(SMALL_GROUP_SETTING, str(SMALL_GROUP_ROWS)))
-    return largest_group > min(max(fair_share, small), HUGE_GROUP_ROWS)
+    spark = table.sparkSession
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(_COUNTING_BUCKETS))
+    counts = dict(table.groupBy(bucket).count().collect())
+    n_rows = sum(counts.values())
+    fair_share = n_rows / spark.sparkContext.defaultParallelism
+    small, huge = settings.SMALL_GROUP_ROWS.get(spark), settings.HUGE_GROUP_ROWS.get(spark)
+    limit = min(max(fair_share, small), huge) + n_rows / _COUNTING_BUCKETS
+    crowded = [number for number, count in counts.items() if count > limit]
+    return bucket.isin(crowded) if crowded else None
+
+
+def split_crowded(
+    compute: Callable[..., DataFrame], rows: DataFrame, crowded: Column | None
+) -> DataFrame:
+    """Call ``compute(rows, split=...)``, splitting the ``crowded`` groups and no others."""
+    if crowded is None:
+        return compute(rows, split=False)
+    ordinary = compute(rows.where(~crowded), split=False)
+    return ordinary.unionByName(compute(rows.where(crowded), split=True))
+
+
+def one_per_time(
+    rows: DataFrame, keys: Sequence[str], time: str, value: str, *, highest: bool, split: bool
+) -> DataFrame:
+    """One row per key and time, with the highest or else the lowest of its non-null values.
+
+    Crowded groups are aggregated, so that copies collapse before the shuffle. Otherwise the rows
+    are picked in the very sort that a following :func:`scan_in_order` needs, which saves a shuffle.
+    """
+    if split:
+        return rows.groupBy(*keys, time).agg((F.max if highest else F.min)(value).alias(value))
+    in_order = Window.partitionBy(*keys).orderBy(time, value)
+    rival_time = (F.lead if highest else F.lag)(time).over(in_order)
+    picked = rows.select(*keys, time, value, rival_time.alias("_rival_time"))
+    return picked.where(~F.col(time).eqNullSafe(F.col("_rival_time"))).drop("_rival_time")
 
 
 def scan_in_order(
@@ -75,22 +100,25 @@ def scan_in_order(
 
     if not split:
         return rows.withColumns(over(Window.partitionBy(*keys).orderBy(*order)))
-    blocks = _sorted_blocks(rows, [*keys, *order])
+    spark = rows.sparkSession
+    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n_blocks = max(spark.sparkContext.defaultParallelism, shuffle_partitions)
+    blocks = _sorted_blocks(rows, [*keys, *order], n_blocks)
     margins = _margins(blocks, keys, list(previous), list(following), [*running, *total])
     return (
         blocks.unionByName(margins, allowMissingColumns=True)
-        .withColumns(over(Window.partitionBy(*keys, _BLOCK).orderBy(_PLACE)))
+        .repartitionById(n_blocks, _BLOCK)
+        .withColumns(over(Window.partitionBy(_BLOCK, *keys).orderBy(_PLACE)))
         .where(~F.col(_PLACE).isin(_BEFORE_BLOCK, _AFTER_BLOCK))
         .drop(_BLOCK, _PLACE)
     )
 
 
-def _sorted_blocks(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
+def _sorted_blocks(rows: DataFrame, order: Sequence[ColumnOrName], n_blocks: int) -> DataFrame:
     """Range-partition the rows, and checkpoint them so that all readers see the same cuts."""
-    ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    return checkpoint(
-        ranges.withColumns({_BLOCK: F.spark_partition_id(), _PLACE: F.monotonically_increasing_id()})
-    )
+    ranges = rows.repartitionByRange(n_blocks, *order).sortWithinPartitions(*order)
+    positions = {_BLOCK: F.spark_partition_id(), _PLACE: F.monotonically_increasing_id()}
+    return checkpoint(ranges.withColumns(positions))
 
 
 def _margins(
@@ -127,6 +155,19 @@ def _margins(
     )
 
 
+def rank_and_total(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[ColumnOrName],
+    value: str,
+    crowded: Column | None,
+) -> DataFrame:
+    """Add each row's ``rank`` in its group, and the ``running_total`` and ``total`` of a value."""
+    running = {"rank": F.lit(1), "running_total": value}
+    scan = partial(scan_in_order, keys=keys, order=order, running=running, total={"total": value})
+    return split_crowded(scan, rows, crowded).withColumn("rank", F.col("rank").cast("int"))
+
+
 def runs(rows: DataFrame, keys: Sequence[str], time: str, value: str, *, split: bool) -> DataFrame:
     """One row per longest run of one non-null ``value``, from one row per key and time.
 
@@ -172,19 +213,30 @@ def flag_middle(
 ) -> DataFrame:
     """Add ``is_middle``: true on the one or two rows whose mean is the group's median.
 
-    ``weight`` is the number of values that a row stands for.
+    ``weight`` is the number of values that a row stands for, and may be 0.
     """
     counted = scan_in_order(
         rows, keys, order, split=split, running={"_up_to": weight}, total={"_all": weight}
     )
-    up_to, half = F.col("_up_to"), F.col("_all") / 2
-    is_middle = (up_to >= half) & (up_to - as_column(weight) <= half)
+    weight, up_to, half = as_column(weight), F.col("_up_to"), F.col("_all") / 2
+    is_middle = (weight > 0) & (up_to >= half) & (up_to - weight <= half)
     return counted.withColumn("is_middle", is_middle).drop("_up_to", "_all")
 
 
-def exact_median(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """The exact ``median`` of each group's non-null values, without holding a group in memory."""
-    values = rows.where(F.col(value).isNotNull())
-    counts = values.groupBy(*keys, value).agg(F.count("*").alias("_copies"))
-    flagged = flag_middle(counts, keys, [value], "_copies", split=has_crowded_group(values, keys))
-    return flagged.where("is_middle").groupBy(*keys).agg(F.avg(value).alias("median"))
+def weighted_median(
+    rows: DataFrame, keys: Sequence[str], value: str, weight: ColumnOrName, *, split: bool
+) -> DataFrame:
+    """Per group: the exact ``median`` of a non-null ``value``, and the total ``weight``.
+
+    Equal values are merged before they are sorted, and no group is held in memory. The median of a
+    group without weight is null.
+    """
+    counts = rows.groupBy(*keys, value).agg(F.sum(weight).alias("weight"))
+    return (
+        flag_middle(counts, keys, [value], "weight", split=split)
+        .groupBy(*keys)
+        .agg(
+            F.avg(F.when(F.col("is_middle"), F.col(value))).alias("median"),
+            F.sum("weight").alias("weight"),
+        )
+    )

@@ -40,7 +40,10 @@ def period_effects(
     )
     effects = equations.groupBy("panel").applyInArrow(_solve, _EFFECTS)
     return effects.select(
-        F.col("panel").alias(group), F.date_from_unix_date("period").alias(period), "n_units", "effect"
+        F.col("panel").alias(group),
+        F.date_from_unix_date("period").alias(period),
+        "n_units",
+        "effect",
     )
 
 

@@ -3,7 +3,7 @@
 Points are filed in a grid of cubes, and each looks into the few cubes that its radius reaches. It
 is compared one by one only with the members of cubes that hold few points. A crowded cube is
 judged by its bounding box: it is skipped if the box is out of reach, taken whole if the box is
-within reach, and otherwise halved along each axis and looked at again. No pair is dropped, no
+within reach, and otherwise cut into smaller cubes and looked at again. No pair is dropped, no
 point meets more than a bounded number of others per cube, and a heap of points costs one row per
 neighbour instead of one per pair.
 """
@@ -17,13 +17,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barrelmart.functions.geo import AXES, chord_length
-from barrelmart.workspace import broadcast_if_small, checkpoint
+from barrelmart.workspace import broadcast_counted, checkpoint
 
 CUBE_CAPACITY = 512
 CUBE = ("depth", "cube_x", "cube_y", "cube_z")
 
 # Wider cubes mean fewer copies of each point in the shuffle, and more distances to work out.
 _FIRST_SIDE_IN_RADII = 4
+# A crowded cube is cut into this many parts along each axis.
+_PARTS = 4
 
 
 @dataclass(frozen=True)
@@ -55,13 +57,15 @@ def find_neighbours(
     seekers = points.select(*keys, payload.alias("point"))
     pairs, covered, heaps = [], [], []
     for depth in count():
-        side = reach * _FIRST_SIDE_IN_RADII / 2**depth
+        side = reach * _FIRST_SIDE_IN_RADII / _PARTS**depth
         members = _file_in_cubes(members, side, depth)
         seekers = _look_into_cubes(seekers, side, depth, reach)
-        crowded = broadcast_if_small(_crowded_boxes(members, cube, capacity))
-        if crowded.isEmpty():
+        crowded = checkpoint(_crowded_boxes(members, cube, capacity))
+        n_crowded = crowded.count()
+        if not n_crowded:
             pairs.append(_compare(seekers, members, keys, reach))
             break
+        crowded = broadcast_counted(crowded, n_crowded)
         sparse_seekers = seekers.join(crowded, cube, "left_anti")
         sparse_members = members.join(crowded, cube, "left_anti")
         pairs.append(_compare(sparse_seekers, sparse_members, keys, reach))
@@ -89,13 +93,15 @@ def _file_in_cubes(members: DataFrame, side: float, depth: int) -> DataFrame:
 
 
 def _look_into_cubes(seekers: DataFrame, side: float, depth: int, reach: float) -> DataFrame:
-    """A row per cube in reach; below the top, only among the halves of the seeker's last cube."""
+    """A row per cube in reach; below the top, only among the parts of the seeker's last cube."""
     for axis in AXES:
         index, position = f"cube_{axis}", F.col(f"point.{axis}")
         first, last = F.floor((position - reach) / side), F.floor((position + reach) / side)
         if depth:
-            first, last = F.greatest(first, F.col(index) * 2), F.least(last, F.col(index) * 2 + 1)
-        seekers = seekers.withColumn(index, F.explode(F.when(first <= last, F.sequence(first, last))))
+            first_part = F.col(index) * _PARTS
+            first, last = F.greatest(first, first_part), F.least(last, first_part + _PARTS - 1)
+        in_reach = F.when(first <= last, F.sequence(first, last))
+        seekers = seekers.withColumn(index, F.explode(in_reach))
     return seekers.withColumn("depth", F.lit(depth))
 
 
@@ -108,7 +114,9 @@ def _crowded_boxes(members: DataFrame, cube: Sequence[str], capacity: int) -> Da
     return boxes.where(F.col("size") > capacity)
 
 
-def _compare(seekers: DataFrame, members: DataFrame, keys: Sequence[str], reach: float) -> DataFrame:
+def _compare(
+    seekers: DataFrame, members: DataFrame, keys: Sequence[str], reach: float
+) -> DataFrame:
     near = _within(reach, lambda axis: F.col(f"point.{axis}") - F.col(f"other.{axis}"))
     return seekers.join(members, [*keys, *CUBE]).where(near).select(*keys, "point", "other")
 

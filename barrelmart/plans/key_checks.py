@@ -60,7 +60,11 @@ def require_passed(results: DataFrame) -> None:
 def check_mart_keys(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Build the three keyed marts and test that their keys are unique and never null."""
+    """Build the three keyed marts and test that their keys are unique and never null.
+
+    Writes and returns ``key_checks``: two rows per mart, counting the key values that repeat and
+    the rows without a key. From the command line, a failed check ends in exit status 1.
+    """
     warehouse = Warehouse(spark, warehouse_dir)
     marts = build_models(partial(read_table, spark, data_dir), warehouse, CHECKED_KEYS)
     return record_key_checks(marts, warehouse)

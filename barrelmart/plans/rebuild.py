@@ -29,7 +29,12 @@ def describe_model(name: str, rows: DataFrame) -> DataFrame:
 def rebuild_marts(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Build the five staging views and the ten mart tables, and report what each holds."""
+    """Build the five staging views and the ten mart tables, and report what each holds.
+
+    Returns one row per model with its row count and its first and last date. A model that fails
+    keeps its previous table, as do those built from it, and the job raises once the others are
+    done.
+    """
     built = build_models(partial(read_table, spark, data_dir), Warehouse(spark, warehouse_dir))
     descriptions = [describe_model(name, rows) for name, rows in built.items()]
     return reduce(DataFrame.unionByName, descriptions)

@@ -45,7 +45,7 @@ class Run:
 
 def newest_successful_run(deliveries: DeliveryLog) -> Run | None:
     """Walk back through the days until one has a good delivery of every required source."""
-    for day, of_day in groupby(deliveries.downloads, key=lambda one: one.received.date()):
+    for day, of_day in groupby(deliveries.entries, key=lambda one: one.received.date()):
         required = _required_deliveries(deliveries, list(of_day))
         if required is None:
             log.warning("the run of %s lacks a required source and is passed over", day)
@@ -60,12 +60,13 @@ def newest_successful_run(deliveries: DeliveryLog) -> Run | None:
 
 def _required_deliveries(deliveries: DeliveryLog, of_day: list[Delivery]) -> list[Delivery] | None:
     offers = [
-        [one for one in of_day if one.table == table and one.has_right_header]
+        [one for one in of_day if one.table == table and not one.refusal]
         for table in REQUIRED_SOURCES
     ]
     if not all(offers):
         return None
-    chosen = concurrently(deliveries.spark, deliveries.first_good, offers)
+    searches = [partial(deliveries.first_good, offered) for offered in offers]
+    chosen = concurrently(deliveries.spark, searches)
     return chosen if all(chosen) else None
 
 
@@ -81,11 +82,19 @@ def load_run(warehouse: Warehouse, deliveries: DeliveryLog, run: Run) -> None:
             log.exception("%s keeps its earlier rows", delivery.table)
             return None
 
-    for version in concurrently(warehouse.spark, stage, run.deliveries):
+    for version in concurrently(warehouse.spark, [partial(stage, one) for one in run.deliveries]):
         if version is not None:
             publish_load(warehouse, version)
 
 
+def require_newest_run(report: DataFrame, deliveries: DeliveryLog) -> None:
+    """Raise :class:`LoadFailed` unless a refresh's report is that of the last day's run."""
+    published = report.first().run_date
+    newest = deliveries.entries[0].received.date() if deliveries.entries else None
+    if published != newest:
+        raise LoadFailed(f"the run of {newest} failed; the marts hold {published or 'no run'}")
+
+
 def _count_rows(name: str, rows: DataFrame) -> DataFrame:
     layer = MODELS[name].layer if name in MODELS else "raw"
     return rows.agg(

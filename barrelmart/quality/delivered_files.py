@@ -1,27 +1,26 @@
-"""What is wrong with each downloaded file, and what its columns really hold."""
+"""What is wrong with each downloaded file."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barrelmart.functions.csv_grammar import (
-    BYTE_ORDER_MARK,
-    VALUE_PATTERNS,
-    is_record,
-    record_defect,
-    split_record,
-    unquote,
-)
-from barrelmart.functions.text import matches
-from barrelmart.sources.deliveries import all_lines, refusal, was_downloaded
+from barrelmart.functions.csv_grammar import record_defect
+from barrelmart.sources.deliveries import all_lines, refusal
 from barrelmart.sources.schemas import DELIVERED_IN, DELIVERIES, SCHEMAS
 from barrelmart.sources.tables import read_table
 from barrelmart.sources.warehouse import Warehouse
-from barrelmart.workspace import checkpoint, spread
+from barrelmart.workspace import checkpoint
 
 BAD_LINES_TABLE = "quarantine_delivery_lines"
 
-# One bit per type that a column can be given, in order of preference.
-_TYPE_BITS = {"bigint": 1, "double": 2, "date": 4, "timestamp": 8}
+
+def _line_defect() -> Column:
+    """Over lines joined to their delivery: why a line is bad. Refused deliveries go unchecked."""
+    checked_as = F.when(F.col("refusal").isNull(), F.col("fuente"))
+    defects = [
+        F.when(checked_as == table, record_defect("texto", SCHEMAS[table]))
+        for table in DELIVERED_IN
+    ]
+    return F.coalesce(*defects)
 
 
 def audit(deliveries: DataFrame, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -30,17 +29,10 @@ def audit(deliveries: DataFrame, lines: DataFrame) -> tuple[DataFrame, DataFrame
     The lines are read once: good ones collapse into a count before the shuffle.
     """
     screened = deliveries.select("entrega_id", "fuente", refusal().alias("refusal"))
-    checked_as = F.when(F.col("refusal").isNull(), F.col("fuente"))
-    reason = F.coalesce(
-        *[F.when(checked_as == name, record_defect("texto", SCHEMAS[name])) for name in DELIVERED_IN]
-    )
     is_bad = F.col("reason").isNotNull()
-    findings = checkpoint(
-        lines.join(screened, "entrega_id")
-        .withColumn("reason", reason)
-        .groupBy("entrega_id", "reason", F.when(is_bad, F.struct("linea_id", "texto")).alias("line"))
-        .count()
-    )
+    bad_line = F.when(is_bad, F.struct("linea_id", "texto")).alias("line")
+    checked = lines.join(screened, "entrega_id").withColumn("reason", _line_defect())
+    findings = checkpoint(checked.groupBy("entrega_id", "reason", bad_line).count())
     counts = findings.groupBy("entrega_id").agg(
         F.sum("count").alias("n_lines"), F.sum(F.when(is_bad, F.col("count"))).alias("n_bad")
     )
@@ -59,63 +51,16 @@ def audit(deliveries: DataFrame, lines: DataFrame) -> tuple[DataFrame, DataFrame
     return verdicts, findings.where(is_bad).select("entrega_id", "line.*", "reason")
 
 
-def _fitting_types(value: Column) -> Column:
-    """The bits of every type that can hold a value. Text is mostly told by its first character."""
-    return (
-        F.when(~F.ascii(value).between(ord("+"), ord("9")), 0)
-        .when(matches(value, r"[+-]?\d{1,18}"), _TYPE_BITS["bigint"] | _TYPE_BITS["double"])
-        .when(matches(value, VALUE_PATTERNS["double"]), _TYPE_BITS["double"])
-        .when(matches(value, VALUE_PATTERNS["date"]), _TYPE_BITS["date"])
-        .when(matches(value, VALUE_PATTERNS["timestamp_ntz"]), _TYPE_BITS["timestamp"])
-        .otherwise(0)
-    )
-
-
-def column_types(deliveries: DataFrame, lines: DataFrame) -> DataFrame:
-    """The narrowest type that holds every value of each column of each downloaded file.
-
-    All records with as many fields as the file's own header count, not a sample: a single ``.``
-    among the prices is what would break a typed load.
-    """
-    header = F.regexp_replace("encabezado", f"^{BYTE_ORDER_MARK}", "")
-    files = deliveries.where(was_downloaded() & F.col("encabezado").isNotNull()).select(
-        "entrega_id", F.split(header, ",").alias("names")
-    )
-    records = lines.join(files.select("entrega_id", F.size("names").alias("width")), "entrega_id")
-    fields = F.when(F.size("fields") == F.col("width"), F.col("fields"))
-    found = (
-        records.where(is_record("texto"))
-        .withColumn("fields", split_record("texto"))
-        .select("entrega_id", F.posexplode(fields).alias("position", "field"))
-        .where(~F.col("field").isin("", '""'))
-        .withColumn("value", unquote("field"))
-        .groupBy("entrega_id", "position")
-        .agg(F.count("*").alias("n_values"), F.bit_and(_fitting_types(F.col("value"))).alias("fit"))
-    )
-    fitting = [F.when(F.col("fit").bitwiseAND(bit) != 0, name) for name, bit in _TYPE_BITS.items()]
-    return (
-        files.select("entrega_id", F.posexplode("names").alias("position", "column_name"))
-        .join(found, ["entrega_id", "position"], "left")
-        .select(
-            "entrega_id",
-            (F.col("position") + 1).alias("column_no"),
-            "column_name",
-            F.coalesce("n_values", F.lit(0)).alias("n_values"),
-            F.coalesce(*fitting, F.lit("string")).alias("detected_type"),
-        )
-    )
-
-
 def audit_deliveries(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Say of every delivery whether it is good or why not, and quarantine its bad lines."""
+    """Say of every delivery whether it is good or why not, and quarantine its bad lines.
+
+    Returns one row per delivery, whose status is ``not_downloaded``, ``unknown_source``,
+    ``bad_header``, ``bad_lines`` or ``good``. Each bad line is written with its reason to
+    ``quarantine_delivery_lines``.
+    """
     deliveries = read_table(spark, data_dir, DELIVERIES)
     verdicts, bad_lines = audit(deliveries, all_lines(spark, data_dir))
     Warehouse(spark, warehouse_dir).replace(BAD_LINES_TABLE, bad_lines)
     return verdicts
-
-
-def detect_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Detect the column types of each downloaded file, to reveal schema drift before a load."""
-    return column_types(read_table(spark, data_dir, DELIVERIES), spread(all_lines(spark, data_dir)))

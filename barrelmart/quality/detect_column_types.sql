@@ -10,7 +10,8 @@ cells AS (
     WHERE len(fields) = len(names))
 SELECT entrega_id, column_no, column_name, count(value) AS n_values,
        CASE WHEN bool_and(regexp_full_match(value, '[+-]?\d{1,18}')) THEN 'bigint'
-            WHEN bool_and(regexp_full_match(value, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')) THEN 'double'
+            WHEN bool_and(regexp_full_match(value, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?'))
+                THEN 'double'
             WHEN bool_and(regexp_full_match(value, '\d{4}-\d\d-\d\d'))
                  AND count(try_cast(value AS DATE)) = count(value) THEN 'date'
             WHEN bool_and(regexp_full_match(value, '\d{4}-\d\d-\d\d \d\d:\d\d:\d\d'))

@@ -1,14 +1,20 @@
-"""How far each source lags behind the last run."""
+"""How far each source lags behind the last run, and how old the "current" prices are."""
 
 from collections.abc import Callable
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from barrelmart.functions.periods import day_of, try_parse_period
+from barrelmart.functions.periods import day_of, month_number, try_parse_period
 from barrelmart.models import staging
 from barrelmart.models.conventions import in_history_years
+from barrelmart.models.intermediate import (
+    mapped_prices,
+    mean_price,
+    merged_price_totals,
+    price_totals,
+)
 from barrelmart.operators.series import newest
 from barrelmart.sources.deliveries import was_downloaded
 from barrelmart.sources.schemas import (
@@ -21,6 +27,9 @@ from barrelmart.sources.schemas import (
 )
 from barrelmart.sources.tables import read_table
 
+AGEING_FROM_MONTHS = 2
+STALE_FROM_MONTHS = 12
+
 
 def freshness(raw: Callable[[str], DataFrame], deliveries: DataFrame) -> DataFrame:
     """The newest usable date of each raw table, its lag, and the table's failed downloads.
@@ -52,6 +61,49 @@ def freshness(raw: Callable[[str], DataFrame], deliveries: DataFrame) -> DataFra
     )
 
 
+def prices_by_age(snapshot: DataFrame) -> DataFrame:
+    """The dashboard's prices per fuel, by how many months before the extract they took effect."""
+    age = month_number(try_parse_period("indice_tiempo")) - F.col("month")
+    band = (
+        F.when(age.isNull(), "undated")
+        .when(age < 0, "future")
+        .when(age < AGEING_FROM_MONTHS, "current")
+        .when(age < STALE_FROM_MONTHS, "ageing")
+        .otherwise("stale")
+    )
+    fuel = Window.partitionBy("idproducto")
+    all_prices = F.sum("n_prices").over(fuel)
+    return (
+        mapped_prices(snapshot)
+        .groupBy("idproducto", "indice_tiempo", month_number("fecha_vigencia").alias("month"))
+        .agg(*price_totals())
+        .groupBy("idproducto", band.alias("age_band"))
+        .agg(*merged_price_totals())
+        .select(
+            "idproducto",
+            "age_band",
+            "n_prices",
+            mean_price(),
+            (F.col("n_prices") / all_prices).alias("share"),
+            (F.sum("price_sum").over(fuel) / all_prices).alias("national_mean_price"),
+        )
+    )
+
+
+def stale_price_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each fuel's national mean rests on prices that nobody has updated.
+
+    The snapshot keeps a station's last price however old, and with inflation an old price drags the
+    mean down. Returns one row per fuel and age band: ``current`` (this month or last), ``ageing``,
+    ``stale`` (a year or more), ``future`` or ``undated``, with its share and mean.
+    """
+    return prices_by_age(read_table(spark, data_dir, SNAPSHOT))
+
+
 def source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How old the newest data of each raw table is, and how often its downloads failed."""
+    """How old the newest data of each raw table is, and how often its downloads failed.
+
+    Returns one row per raw table. The lag is counted in days up to the newest download of any
+    source.
+    """
     return freshness(partial(read_table, spark, data_dir), read_table(spark, data_dir, DELIVERIES))

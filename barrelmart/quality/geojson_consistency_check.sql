@@ -4,8 +4,8 @@ WITH texts AS (
     FROM precios_surtidor GROUP BY idempresa, latitud, longitud, geojson),
 points AS (
     SELECT *, (shape ->> '$.type') = 'Point' AND json_array_length(shape, '$.coordinates') = 2
-              AND list_has_all(['DOUBLE', 'BIGINT', 'UBIGINT'], json_type(shape, '$.coordinates[*]'))
-                  AS readable,
+              AND list_has_all(['DOUBLE', 'BIGINT', 'UBIGINT'],
+                               json_type(shape, '$.coordinates[*]')) AS readable,
            if(readable, try_cast(shape ->> '$.coordinates[0]' AS DOUBLE), NULL) AS point_longitud,
            if(readable, try_cast(shape ->> '$.coordinates[1]' AS DOUBLE), NULL) AS point_latitud
     FROM texts)

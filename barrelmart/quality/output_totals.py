@@ -32,7 +32,8 @@ def month_completeness(company_output: DataFrame) -> DataFrame:
         F.sum("volume").alias("total_m3_dia"),
         F.max(F.struct("last_reported", "size")).alias("newest_cohort"),
     )
-    with_reports = F.when(F.col("n_companies") > 0, F.struct("periodo", "n_companies", "total_m3_dia"))
+    figures = F.struct("periodo", "n_companies", "total_m3_dia")
+    with_reports = F.when(F.col("n_companies") > 0, figures)
     carried_on = F.col("newest_cohort.last_reported") == F.col("previous.periodo")
     in_both = F.when(carried_on, F.col("newest_cohort.size")).otherwise(0)
     return (
@@ -71,11 +72,19 @@ def reconcile_totals(province_output: DataFrame, company_output: DataFrame) -> D
 
 
 def production_month_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the missing and the partly loaded months of company output."""
+    """Find the missing and the partly loaded months of company output.
+
+    The marts trust every month but the newest. This returns one row per calendar month with the
+    companies that reported, those that dropped out, and the total against the month before.
+    """
     return month_completeness(read_table(spark, data_dir, COMPANY_OUTPUT))
 
 
 def national_total_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the provinces' sum with the source's own total and with the companies' sum."""
+    """Compare the provinces' sum with the source's own total and with the companies' sum.
+
+    Returns one row per month with the three totals and two gaps. The marts use the provinces' sum,
+    so a large gap means that they disagree with the published figure.
+    """
     province_output = read_table(spark, data_dir, PROVINCE_OUTPUT)
     return reconcile_totals(province_output, read_table(spark, data_dir, COMPANY_OUTPUT))

@@ -56,12 +56,20 @@ def compare_geojson(snapshot: DataFrame) -> DataFrame:
 
 
 def address_grain_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the addresses that stand for several places, in the snapshot and in the history."""
+    """Find the addresses that stand for several places, in the snapshot and in the history.
+
+    Returns one row per table, operator and address with more than one position, and how far those
+    spread. This is why stations are told apart by their coordinates.
+    """
     current = ambiguous_addresses(read_table(spark, data_dir, SNAPSHOT), "snapshot")
     past = ambiguous_addresses(in_history_years(read_table(spark, data_dir, HISTORY)), "history")
     return current.unionByName(past)
 
 
 def geojson_consistency_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Verify that the geojson column only repeats the coordinates, since staging drops it."""
+    """Verify that the geojson column only repeats the coordinates, since staging drops it.
+
+    Returns one row per station and text, whose status is ``missing``, ``unreadable``,
+    ``only_geojson``, ``match``, ``swapped`` or ``differs``.
+    """
     return compare_geojson(read_table(spark, data_dir, SNAPSHOT))

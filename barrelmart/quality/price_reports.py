@@ -1,11 +1,13 @@
 """Slips in the hand-typed price history: repeated keys, impossible years and wild prices."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barrelmart.functions.numbers import is_finite
 from barrelmart.models.conventions import REPORT, has_price, in_history_years, is_history_year
-from barrelmart.operators.ordered import exact_median
+from barrelmart.operators.ordered import crowded_groups, split_crowded, weighted_median
 from barrelmart.sources.schemas import HISTORY
 from barrelmart.sources.tables import read_table
 from barrelmart.sources.warehouse import Warehouse
@@ -15,10 +17,16 @@ MISTYPED_YEARS_TABLE = "quarantine_history_years"
 
 
 def repeated_keys(history: DataFrame) -> DataFrame:
-    """The report keys held by several rows. It is a conflict only if their prices differ."""
+    """The report keys held by several rows. It is a conflict only if their prices differ.
+
+    Few keys repeat, so only a hash of each is shuffled to find the suspects. Their rows are then
+    compared in full, which clears any that merely share a hash.
+    """
+    located = in_history_years(history).where("latitud IS NOT NULL AND longitud IS NOT NULL")
+    hashed = located.withColumn("key_hash", F.xxhash64(*REPORT))
+    suspects = hashed.groupBy("key_hash").count().where(F.col("count") > 1).select("key_hash")
     return (
-        in_history_years(history)
-        .where("latitud IS NOT NULL AND longitud IS NOT NULL")
+        hashed.join(broadcast_if_small(suspects), "key_hash", "left_semi")
         .groupBy(*REPORT)
         .agg(
             F.count("*").alias("n_rows"),
@@ -57,7 +65,8 @@ def outliers(history: DataFrame, factor: float = 4.0) -> DataFrame:
     """
     month = ["idproducto", "anio", "mes"]
     prices = in_history_years(history).where(is_finite("precio"))
-    medians = broadcast_if_small(exact_median(prices.where(has_price()), month, "precio"))
+    median_of = partial(weighted_median, keys=month, value="precio", weight=F.lit(1))
+    medians = split_crowded(median_of, prices.where(has_price()), crowded_groups(history, month))
     price, median = F.col("precio"), F.col("median")
     reason = (
         F.when(price <= 0, "not_positive")
@@ -65,26 +74,38 @@ def outliers(history: DataFrame, factor: float = 4.0) -> DataFrame:
         .when(price > median * factor, "too_high")
     )
     return (
-        prices.join(medians, month, "left")
+        prices.join(broadcast_if_small(medians), month, "left")
         .select(*REPORT, "anio", "mes", price, median.alias("median_price"), reason.alias("reason"))
         .where(F.col("reason").isNotNull())
     )
 
 
 def history_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the history's repeated keys, and tell harmless repeats from conflicting prices."""
+    """List the history's repeated keys, and tell harmless repeats from conflicting prices.
+
+    Returns one row per station, fuel, rate and effective time that several rows hold, with the
+    number and the extremes of their prices.
+    """
     return repeated_keys(read_table(spark, data_dir, HISTORY))
 
 
 def history_year_quarantine(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Quarantine the history rows with a mistyped year, and report them per operator."""
+    """Quarantine the history rows with a mistyped year, and report them per operator.
+
+    Replaces ``quarantine_history_years`` with the rows that staging drops. Returns one row per
+    operator and wrong year, with its share of all the operator's reports.
+    """
     history = read_table(spark, data_dir, HISTORY)
     Warehouse(spark, warehouse_dir).replace(MISTYPED_YEARS_TABLE, mistyped_years(history))
     return mistyped_years_by_operator(history)
 
 
 def price_outlier_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the prices that lie so far from the going rate that they distort the monthly means."""
+    """Find the prices that lie so far from the going rate that they distort the monthly means.
+
+    Returns each report that is ``not_positive``, or ``too_low`` or ``too_high`` by more than four
+    times against the exact median of its fuel and filed month.
+    """
     return outliers(read_table(spark, data_dir, HISTORY))

@@ -58,16 +58,26 @@ def moves_since_last_change(brent: DataFrame) -> DataFrame:
 
 
 def price_scorecards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The latest Brent quote, and the latest monthly Brent and petrol prices with yearly change."""
+    """The latest Brent quote, and the latest monthly Brent and petrol prices with yearly change.
+
+    Returns one row per headline card: ``brent_spot``, ``brent_mensual`` and ``nafta_mensual``.
+    """
     return scorecards(read_table(spark, data_dir, BRENT), read_table(spark, data_dir, HISTORY))
 
 
 def brent_production_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Correlation and trend line of national crude output against Brent."""
+    """Correlation and trend line of national crude output against Brent.
+
+    Returns one row for the scatter plot of the reliable months that have both figures.
+    """
     province_output = read_table(spark, data_dir, PROVINCE_OUTPUT)
     return output_against_brent(province_output, read_table(spark, data_dir, BRENT))
 
 
 def brent_streak_variation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily Brent change against the last different price."""
+    """Daily Brent change against the last different price.
+
+    Returns one row per quote with the number of its streak of equal prices. A flat day repeats the
+    last real move instead of showing zero.
+    """
     return moves_since_last_change(read_table(spark, data_dir, BRENT))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from barrelmart.models import staging
 from barrelmart.models.intermediate import reliable_company_months
 from barrelmart.models.staging import VOLUME
-from barrelmart.operators.ordered import has_crowded_group, scan_in_order
+from barrelmart.operators.ordered import crowded_groups, rank_and_total
 from barrelmart.operators.series import MONTHS_PER_YEAR, last_reliable_period, trailing_mean
 from barrelmart.sources.schemas import COMPANY_OUTPUT, PROVINCE_OUTPUT
 from barrelmart.sources.tables import read_table
@@ -78,39 +78,49 @@ def company_shares(raw: DataFrame) -> DataFrame:
 
     Ranks compare volumes at six decimals, so that the order of summing cannot break a tie.
     """
-    ranked = scan_in_order(
-        reliable_company_months(raw).withColumn("rounded", F.round("volume_m3_dia", 6)),
-        ["periodo"],
-        [F.desc("rounded"), "empresa"],
-        split=has_crowded_group(raw, ["indice_tiempo"]),
-        running={"rank": F.lit(1), "leaders_total": "volume_m3_dia"},
-        total={"month_total": "volume_m3_dia"},
-    )
-    return ranked.select(
+    volumes = reliable_company_months(raw).withColumn("rounded", F.round("volume_m3_dia", 6))
+    crowded = crowded_groups(staging.company_output(raw), ["periodo"])
+    order = [F.desc("rounded"), "empresa"]
+    return rank_and_total(volumes, ["periodo"], order, "volume_m3_dia", crowded).select(
         "periodo",
         "empresa",
         "volume_m3_dia",
-        F.try_divide("volume_m3_dia", "month_total").alias("share"),
-        F.col("rank").cast("int").alias("volume_rank"),
-        F.try_divide("leaders_total", "month_total").alias("cumulative_share"),
+        F.try_divide("volume_m3_dia", "total").alias("share"),
+        F.col("rank").alias("volume_rank"),
+        F.try_divide("running_total", "total").alias("cumulative_share"),
     )
 
 
 def national_production_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """National crude output per reliable month, with its long-term trend."""
+    """National crude output per reliable month, with its long-term trend.
+
+    Returns one row per month but the newest, with the sum over the provinces, the number that
+    produced, and the mean of the last twelve calendar months.
+    """
     return national_trend(read_table(spark, data_dir, PROVINCE_OUTPUT))
 
 
 def province_breakdown_latest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Output, share and rank of each province in the latest reliable month."""
+    """Output, share and rank of each province in the latest reliable month.
+
+    Returns one row per province for the donut chart and the ranking. The shares add up to 1.
+    """
     return latest_province_shares(read_table(spark, data_dir, PROVINCE_OUTPUT))
 
 
 def province_output_bands(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly output of the five leading provinces and of all others, for a stacked area chart."""
+    """Monthly output of the five leading provinces and of all others, for a stacked area chart.
+
+    Returns one row per reliable month and band. The leaders are those of the latest reliable month,
+    and the band of the others has no province.
+    """
     return stacked_province_output(read_table(spark, data_dir, PROVINCE_OUTPUT))
 
 
 def company_share_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Share, rank and cumulative share of each company in every reliable month."""
+    """Share, rank and cumulative share of each company in every reliable month.
+
+    Returns one row per month and company with a volume. The cumulative share at rank 3, say, is
+    what the three largest producers hold together.
+    """
     return company_shares(read_table(spark, data_dir, COMPANY_OUTPUT))

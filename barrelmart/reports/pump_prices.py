@@ -11,6 +11,7 @@ from barrelmart.functions.text import title_case
 from barrelmart.models.conventions import STATION
 from barrelmart.models.intermediate import (
     filed_prices,
+    mapped_prices,
     mean_price,
     merged_price_totals,
     price_totals,
@@ -20,11 +21,6 @@ from barrelmart.sources.schemas import HISTORY, SNAPSHOT
 from barrelmart.sources.tables import read_table
 
 
-def _mapped_prices(snapshot: DataFrame) -> DataFrame:
-    """The rows that the map shows. Zeros and outliers stay, as they do in the price mart."""
-    return snapshot.where("latitud IS NOT NULL AND longitud IS NOT NULL AND precio IS NOT NULL")
-
-
 def _dearest_first(name: str) -> Column:
     by_price = F.round("mean_price", 6).desc(), F.asc_nulls_last(name)
     return F.row_number().over(Window.partitionBy("idproducto").orderBy(*by_price))
@@ -32,9 +28,10 @@ def _dearest_first(name: str) -> Column:
 
 def national_prices(snapshot: DataFrame) -> DataFrame:
     """Per fuel: its usual label, the prices and stations behind it, and their mean and extremes."""
-    prices = _mapped_prices(snapshot)
+    prices = mapped_prices(snapshot)
     spellings = prices.groupBy("idproducto", "producto").count()
-    labels = spellings.groupBy("idproducto").agg(most_frequent("producto", "count").alias("producto"))
+    usual_label = most_frequent("producto", "count").alias("producto")
+    labels = spellings.groupBy("idproducto").agg(usual_label)
     totals = (
         prices.groupBy("idproducto", *STATION)
         .agg(*price_totals())
@@ -49,7 +46,7 @@ def national_prices(snapshot: DataFrame) -> DataFrame:
 def rank_provinces(snapshot: DataFrame) -> DataFrame:
     """Mean price per fuel and title-cased province, dearest first."""
     return (
-        _mapped_prices(snapshot)
+        mapped_prices(snapshot)
         .groupBy("idproducto", "provincia")
         .agg(*price_totals())
         .groupBy("idproducto", title_case("provincia").alias("provincia"))
@@ -65,7 +62,7 @@ def rank_brands(snapshot: DataFrame) -> DataFrame:
     national_mean = F.sum("price_sum").over(fuel) / F.sum("n_prices").over(fuel)
     ratio = F.try_divide(mean_price(), national_mean).alias("ratio_to_national")
     return (
-        _mapped_prices(snapshot)
+        mapped_prices(snapshot)
         .groupBy("idproducto", F.col("empresabandera").alias("bandera"))
         .agg(*price_totals())
         .select("idproducto", "bandera", "n_prices", mean_price(), ratio)
@@ -97,20 +94,36 @@ def monthly_breakdowns(history: DataFrame) -> DataFrame:
 
 
 def fuel_scorecards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """National mean, lowest and highest current price of every fuel."""
+    """National mean, lowest and highest current price of every fuel.
+
+    Returns one row per fuel, over all prices with coordinates. Nothing is cleaned, so the extremes
+    are mostly typing slips; ``approx_price_quantiles`` gives robust bands.
+    """
     return national_prices(read_table(spark, data_dir, SNAPSHOT))
 
 
 def province_price_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Provinces ranked by their mean current price of each fuel."""
+    """Provinces ranked by their mean current price of each fuel.
+
+    Returns one row per fuel and declared province, dearest first. Spellings that differ only in
+    case are one province.
+    """
     return rank_provinces(read_table(spark, data_dir, SNAPSHOT))
 
 
 def brand_price_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Brands ranked by their mean current price of each fuel."""
+    """Brands ranked by their mean current price of each fuel.
+
+    Returns one row per fuel and brand, dearest first, with the ratio to the national mean. The
+    brand is the sign over the forecourt, not the operator.
+    """
     return rank_brands(read_table(spark, data_dir, SNAPSHOT))
 
 
 def price_page_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pump-price page for every past month."""
+    """The pump-price page for every past month.
+
+    Returns the count, mean and extremes of the prices per filed month and fuel: once for the
+    nation, once per province and once per brand.
+    """
     return monthly_breakdowns(read_table(spark, data_dir, HISTORY))

@@ -5,8 +5,6 @@ from collections.abc import Mapping
 from pyspark.sql import SparkSession
 
 DEFAULT_SETTINGS = {
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
     # Split a hot join key even where that costs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Sketches are kept per fuel and month: a few thousand groups, which fit in memory unsorted.
@@ -15,6 +13,14 @@ DEFAULT_SETTINGS = {
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or reuse a session. The defaults only affect speed: results hold in any session."""
-    chosen = {**DEFAULT_SETTINGS, **(settings or {})}
-    return SparkSession.builder.appName("barrelmart").config(map=chosen).getOrCreate()
+    """Start or reuse a session. The defaults only affect speed: results hold in any session.
+
+    They apply where neither ``settings`` nor ``spark-submit`` has chosen a value.
+    """
+    builder = SparkSession.builder.appName("barrelmart").config(map=dict(settings or {}))
+    spark = builder.getOrCreate()
+    chosen = spark.conf.getAll
+    for key, value in DEFAULT_SETTINGS.items():
+        if key not in chosen:
+            spark.conf.set(key, value)
+    return spark

@@ -1,13 +1,10 @@
-"""Reading CSV files strictly against a declared schema."""
+"""Reading CSV against a declared schema."""
 
-from collections.abc import Mapping
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from barrelmart.functions.csv_grammar import VALUE_PATTERNS, is_record, is_text, wrong_type
-from barrelmart.functions.text import matches
+from barrelmart.functions.csv_grammar import is_record
 
 # Spark's default escape character is the backslash; RFC 4180 doubles the quote instead.
 RFC_4180 = {"escape": '"', "encoding": "UTF-8"}
@@ -17,30 +14,26 @@ class LoadFailed(Exception):
     """A file could not be loaded. The table it was meant for is as it was."""
 
 
-def text_schema(schema: StructType) -> StructType:
-    """The same columns as text, so that values can be checked before they are converted."""
-    return StructType([StructField(name, StringType()) for name in schema.names])
-
-
-def value_defect(schema: StructType, patterns: Mapping[str, str] = VALUE_PATTERNS) -> Column:
-    """Over text columns: which value does not fit its declared type, or null if all do."""
-    defects = [
-        F.when(~matches(field.name, patterns[field.dataType.simpleString()]), wrong_type(field))
-        for field in schema
-        if not is_text(field)
-    ]
-    return F.coalesce(*defects, F.lit(None).cast("string"))
+def read_csv(spark: SparkSession, path: str, schema: StructType, multi_line: bool) -> DataFrame:
+    """Typed rows of CSV files. Writing them fails on a wrong header, field count, quote or value.
 
-
-def typed_columns(schema: StructType) -> list[Column]:
-    """Over checked text columns: the values in their declared types."""
-    return [F.col(field.name).try_cast(field.dataType).alias(field.name) for field in schema]
+    ``multi_line`` allows line breaks inside quoted fields, at the price of one task per file.
+    """
+    return spark.read.options(**RFC_4180).csv(
+        path,
+        schema,
+        header=True,
+        enforceSchema=False,
+        mode="FAILFAST",
+        unescapedQuoteHandling="RAISE_ERROR",
+        multiLine=multi_line,
+    )
 
 
 def parse_records(lines: DataFrame, column: str, schema: StructType) -> DataFrame:
-    """Rows from a column of records that are known to fit the schema."""
-    fields = F.from_csv(column, text_schema(schema).simpleString(), RFC_4180)
-    return lines.select(F.inline(F.array(fields))).select(*typed_columns(schema))
+    """Typed rows from a column of records that are known to fit the schema."""
+    # As a generator, the parse runs once per record however many later steps use its fields.
+    return lines.select(F.inline(F.array(F.from_csv(column, schema.simpleString(), RFC_4180))))
 
 
 def has_quoted_line_breaks(spark: SparkSession, path: str) -> bool:
@@ -48,52 +41,21 @@ def has_quoted_line_breaks(spark: SparkSession, path: str) -> bool:
     line, quote = F.col("value"), F.lit('"')
     opens_or_closes = is_record(F.concat(line, quote)) | is_record(F.concat(quote, line))
     kind = (
-        F.when(is_record(line), "whole")
-        .when(opens_or_closes, "edge")
+        F.when(opens_or_closes, "edge")
         .when(is_record(F.concat(quote, line, quote)), "middle")
         .otherwise("broken")
     )
-    counts = (
+    fragments = (
         spark.read.text(path)
+        .where(line.contains(quote) & ~is_record(line))
         .groupBy(F.col("_metadata.file_path").alias("file"), kind.alias("kind"))
-        .agg(F.count("*").alias("lines"))
+        .count()
     )
-    left_open = (F.col("kind") == "edge") & (F.col("lines") % 2 == 1)
-    found = counts.agg(
-        F.sum("lines").alias("lines"),
+    left_open = (F.col("kind") == "edge") & (F.col("count") % 2 == 1)
+    found = fragments.agg(
+        F.count("*").alias("n_kinds"),
         F.min(F.when(left_open | (F.col("kind") == "broken"), F.col("file"))).alias("broken_file"),
-        F.bool_or(F.col("kind") != "whole").alias("line_breaks"),
     ).first()
-    if not found.lines:
-        raise LoadFailed(f"{path} has no header")
     if found.broken_file:
         raise LoadFailed(f"{found.broken_file} has a stray quote or is cut off inside a field")
-    return found.line_breaks
-
-
-def read_csv(
-    spark: SparkSession,
-    path: str,
-    schema: StructType,
-    patterns: Mapping[str, str] = VALUE_PATTERNS,
-    multi_line: bool | None = None,
-) -> DataFrame:
-    """Typed rows of CSV files. Writing them fails on a wrong header, field count or value.
-
-    Spark can split a file over tasks only if each line is a record. Unless ``multi_line`` says
-    so, a first pass over the lines finds out.
-    """
-    if multi_line is None:
-        multi_line = has_quoted_line_breaks(spark, path)
-    text = spark.read.options(**RFC_4180).csv(
-        path,
-        text_schema(schema),
-        header=True,
-        enforceSchema=False,
-        mode="FAILFAST",
-        multiLine=multi_line,
-    )
-    defect = value_defect(schema, patterns)
-    complaint = F.concat_ws(" in ", defect, F.col("_metadata.file_path"))
-    checked = text.where(F.assert_true(defect.isNull(), complaint).isNull())
-    return checked.select(*typed_columns(schema))
+    return found.n_kinds > 0

@@ -20,22 +20,37 @@ from barrelmart.sources.csv_files import parse_records
 from barrelmart.sources.filesystem import Folder
 from barrelmart.sources.schemas import BULK_LINES, DELIVERED_IN, DELIVERIES, SCHEMAS, SERIES_LINES
 from barrelmart.sources.tables import read_table
+from barrelmart.workspace import fetch_at_most
 
 log = logging.getLogger(__name__)
 
 MAX_LOGGED_DELIVERIES = 100_000
+NOT_DOWNLOADED, UNKNOWN_SOURCE, BAD_HEADER = "not_downloaded", "unknown_source", "bad_header"
+
+# monotonically_increasing_id counts the rows of each task from a multiple of this.
 _ROW_IDS_PER_TASK = 1 << 33
 
 
 @dataclass(frozen=True)
 class Delivery:
-    """A download that brought a file for a known table."""
+    """One attempt to download a raw table, with the :func:`refusal` that applies to it, if any."""
 
     entrega_id: int
     table: str
     received: datetime
-    header: str
-    has_right_header: bool
+    header: str | None
+    refusal: str | None
+
+    def __str__(self) -> str:
+        return f"delivery {self.entrega_id} of {self.table} ({self.received})"
+
+
+@dataclass(frozen=True)
+class LineCheck:
+    """What one pass over a delivery's lines found."""
+
+    n_bad_lines: int
+    has_line_breaks: bool
 
 
 def was_downloaded() -> Column:
@@ -45,14 +60,11 @@ def was_downloaded() -> Column:
 
 def refusal() -> Column:
     """Over the delivery log: why a delivery is refused before its lines are read, else null."""
-    right_header = F.lit(False)
+    reason = F.when(~was_downloaded(), NOT_DOWNLOADED)
     for table in DELIVERED_IN:
-        right_header |= (F.col("fuente") == table) & is_header("encabezado", SCHEMAS[table])
-    return (
-        F.when(~was_downloaded(), "not_downloaded")
-        .when(~F.col("fuente").isin(*DELIVERED_IN), "unknown_source")
-        .when(~right_header, "bad_header")
-    )
+        wrong_header = F.when(~is_header("encabezado", SCHEMAS[table]), BAD_HEADER)
+        reason = reason.when(F.col("fuente") == table, wrong_header)
+    return reason.otherwise(UNKNOWN_SOURCE)
 
 
 def all_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,71 +83,71 @@ class DeliveryLog:
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
         self.data_dir = data_dir
-        self._bad_lines: dict[Delivery, int] = {}
+        self._checks: dict[Delivery, LineCheck] = {}
 
     @cached_property
-    def downloads(self) -> list[Delivery]:
-        """Every delivery that brought a file for a known table, newest first."""
-        entries = (
+    def entries(self) -> list[Delivery]:
+        """Every delivery of a known table, newest first. The log gains four a weekday."""
+        logged = (
             read_table(self.spark, self.data_dir, DELIVERIES)
-            .where(was_downloaded() & F.col("fuente").isin(*DELIVERED_IN))
-            .where(F.col("encabezado").isNotNull())
-            .select("entrega_id", "fuente", "recibido", "encabezado", refusal().isNull())
-            .take(MAX_LOGGED_DELIVERIES + 1)
+            .where(F.col("fuente").isin(*DELIVERED_IN))
+            .select("entrega_id", "fuente", "recibido", "encabezado", refusal())
         )
-        if len(entries) > MAX_LOGGED_DELIVERIES:
-            raise ValueError(f"over {MAX_LOGGED_DELIVERIES} deliveries are logged; archive some")
-        deliveries = [Delivery(*entry) for entry in entries]
+        rows = fetch_at_most(logged, MAX_LOGGED_DELIVERIES, "logged deliveries")
+        deliveries = [Delivery(*row) for row in rows]
         return sorted(deliveries, key=lambda one: (one.received, one.entrega_id), reverse=True)
 
     def of_table(self, table: str) -> list[Delivery]:
-        """The downloads of one table, newest first."""
-        return [delivery for delivery in self.downloads if delivery.table == table]
+        """The deliveries of one table, newest first."""
+        return [delivery for delivery in self.entries if delivery.table == table]
 
     def lines(self, delivery: Delivery) -> DataFrame:
         """The non-empty lines of a delivery."""
         captured = read_table(self.spark, self.data_dir, DELIVERED_IN[delivery.table])
         return captured.where((F.col("entrega_id") == delivery.entrega_id) & (F.col("texto") != ""))
 
+    def check_lines(self, delivery: Delivery) -> LineCheck:
+        """Check every line against the table's schema. The result is remembered."""
+        if delivery not in self._checks:
+            text = F.col("texto")
+            findings = self.lines(delivery).agg(
+                F.count_if(~fits_schema(text, SCHEMAS[delivery.table])),
+                F.count_if(text.contains("\n") | text.contains("\r")) > 0,
+            )
+            self._checks[delivery] = LineCheck(*findings.first())
+        return self._checks[delivery]
+
     def is_good(self, delivery: Delivery) -> bool:
-        """Whether the header and every line fit the table's schema."""
-        if not delivery.has_right_header:
+        """Whether the delivery may be loaded. If not, the reason is logged."""
+        if delivery.refusal:
+            log.warning("%s is refused: %s", delivery, delivery.refusal)
             return False
-        if delivery not in self._bad_lines:
-            unfit = self.lines(delivery).where(~fits_schema("texto", SCHEMAS[delivery.table]))
-            self._bad_lines[delivery] = count = unfit.count()
-            if count:
-                log.warning("delivery %d is refused: %d bad lines", delivery.entrega_id, count)
-        return not self._bad_lines[delivery]
+        n_bad_lines = self.check_lines(delivery).n_bad_lines
+        if n_bad_lines:
+            log.warning("%s is refused: %d bad lines", delivery, n_bad_lines)
+        return not n_bad_lines
 
     def first_good(self, deliveries: Iterable[Delivery]) -> Delivery | None:
         """The first good one among ``deliveries``; the rest are not read."""
         return next(filter(self.is_good, deliveries), None)
 
-    def newest_rows(self, table: str) -> DataFrame:
-        """What ``table`` would hold after a load: its newest good delivery, else its own rows."""
+    def newest_rows(self, table: str) -> DataFrame | None:
+        """The rows of the table's newest good delivery, without loading them; None without one."""
         delivery = self.first_good(self.of_table(table))
-        if delivery is None:
-            return read_table(self.spark, self.data_dir, table)
-        return parse_records(self.lines(delivery), "texto", SCHEMAS[table])
-
-
-def landing_path(delivery: Delivery) -> str:
-    """Where a delivery's files lie, relative to the warehouse."""
-    return f"landing/{delivery.table}/{delivery.entrega_id}.csv"
+        return parse_records(self.lines(delivery), "texto", SCHEMAS[table]) if delivery else None
 
 
 def land(delivery: Delivery, lines: DataFrame, folder: Folder) -> str:
-    """Write a delivery as CSV files, each headed by its own header line, and return their folder.
+    """Write a delivery as CSV files, each headed by its own header line, and return their path.
 
-    The folder appears only when it is complete, and a delivery that has landed is left alone.
+    They appear in ``folder`` as ``<entrega_id>.csv`` only when all are complete, and a delivery
+    that has landed is left alone.
     """
-    target = landing_path(delivery)
+    target = f"{delivery.entrega_id}.csv"
     if not folder.exists(target):
-        # Each task writes one file and counts its rows from a multiple of 2**33.
         opens_file = F.monotonically_increasing_id() % _ROW_IDS_PER_TASK == 0
         text = F.concat_ws("\n", F.when(opens_file, delivery.header), "texto")
-        draft = f"landing/{delivery.table}/draft-{uuid.uuid4().hex}"
+        draft = f"draft-{uuid.uuid4().hex}"
         lines.select(text).write.option("maxRecordsPerFile", 0).text(folder.path(draft))
         folder.rename(draft, target)
     return folder.path(target)

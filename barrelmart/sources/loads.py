@@ -12,42 +12,47 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from barrelmart.functions.csv_grammar import LOSSLESS_VALUE_PATTERNS
-from barrelmart.sources.csv_files import LoadFailed, read_csv
-from barrelmart.sources.deliveries import Delivery, DeliveryLog, land, refusal
+from barrelmart.sources.csv_files import LoadFailed, has_quoted_line_breaks, read_csv
+from barrelmart.sources.deliveries import Delivery, DeliveryLog, land
+from barrelmart.sources.filesystem import Folder
 from barrelmart.sources.schemas import (
     BRENT,
     COMPANY_OUTPUT,
-    DELIVERIES,
     HISTORY,
     PROVINCE_OUTPUT,
     SCHEMAS,
     SNAPSHOT,
 )
-from barrelmart.sources.tables import read_newest, read_table
+from barrelmart.sources.tables import read_newest
 from barrelmart.sources.warehouse import TableVersion, Warehouse
 
 log = logging.getLogger(__name__)
 
 
-def _stage(warehouse: Warehouse, table: str, rows: DataFrame, origin: str) -> TableVersion:
-    """Write strictly read rows, which validates them, and count them in the same pass."""
+def _stage_files(warehouse: Warehouse, table: str, path: str, multi_line: bool) -> TableVersion:
+    """Parse, validate, count and write the records of CSV files, all in one pass."""
     written = Observation()
     try:
+        rows = read_csv(warehouse.spark, path, SCHEMAS[table], multi_line)
         version = warehouse.stage(table, rows.observe(written, F.count("*").alias("rows")))
     except (PySparkException, Py4JJavaError) as error:
-        raise LoadFailed(f"{origin} was not loaded into {table}") from error
-    return replace(version, notes={"origin": origin, "rows": written.get["rows"]})
+        raise LoadFailed(f"{path} was not loaded into {table}: {error}") from error
+    return replace(version, notes={"origin": path, "rows": written.get["rows"]})
 
 
 def stage_delivery(
     warehouse: Warehouse, deliveries: DeliveryLog, delivery: Delivery
 ) -> TableVersion:
-    """Land a good delivery as CSV files and write its rows, without publishing them yet."""
-    path = land(delivery, deliveries.lines(delivery), warehouse.folder)
-    # Landed files are one task's worth each, so nothing is lost by not splitting them.
-    rows = read_csv(warehouse.spark, path, SCHEMAS[delivery.table], multi_line=True)
-    return _stage(warehouse, delivery.table, rows, path)
+    """Land a good delivery as CSV files and write its rows, without publishing them yet.
+
+    If the table holds this very delivery already, its rows are not written again.
+    """
+    table = delivery.table
+    landing = Folder(warehouse.spark, warehouse.folder.path(f"landing/{table}"))
+    path = land(delivery, deliveries.lines(delivery), landing)
+    if warehouse.has(table) and warehouse.current(table).notes.get("origin") == path:
+        return warehouse.current(table)
+    return _stage_files(warehouse, table, path, deliveries.check_lines(delivery).has_line_breaks)
 
 
 def publish_load(warehouse: Warehouse, version: TableVersion) -> int:
@@ -58,20 +63,17 @@ def publish_load(warehouse: Warehouse, version: TableVersion) -> int:
     return rows
 
 
-def load_csv(warehouse: Warehouse, table: str, path: str) -> int:
-    """Replace a raw table with CSV files that were downloaded elsewhere. Returns the row count."""
-    rows = read_csv(warehouse.spark, path, SCHEMAS[table])
-    return publish_load(warehouse, _stage(warehouse, table, rows, path))
-
+def load_csv(warehouse: Warehouse, table: str, path: str, multi_line: bool | None = None) -> int:
+    """Replace a raw table with a CSV file, or a folder of them. Returns the row count.
 
-def backfill_history(warehouse: Warehouse, path: str) -> int:
-    """The one-off load of the price history from a CSV dump. Returns the row count.
-
-    Nothing is filtered and no precision is lost. Running it again, after a stop or a success,
-    replaces the table with the same rows. The weekday refresh never calls it.
+    Spark can split a file over tasks only if no quoted field holds a line break. A first pass
+    finds that out and checks the quoting; a caller who knows can skip it with ``multi_line``.
     """
-    rows = read_csv(warehouse.spark, path, SCHEMAS[HISTORY], LOSSLESS_VALUE_PATTERNS)
-    return publish_load(warehouse, _stage(warehouse, HISTORY, rows, path))
+    if warehouse.spark.read.text(path).isEmpty():
+        raise LoadFailed(f"{path} is empty: it lacks even a header")
+    if multi_line is None:
+        multi_line = has_quoted_line_breaks(warehouse.spark, path)
+    return publish_load(warehouse, _stage_files(warehouse, table, path, multi_line))
 
 
 def history_control_totals(history: DataFrame) -> DataFrame:
@@ -88,16 +90,14 @@ def history_control_totals(history: DataFrame) -> DataFrame:
     )
 
 
-def _report_failed_download(spark: SparkSession, data_dir: str, table: str) -> None:
-    newest = (
-        read_table(spark, data_dir, DELIVERIES)
-        .where(F.col("fuente") == table)
-        .orderBy(F.desc("recibido"), F.desc("entrega_id"))
-        .select("recibido", refusal().alias("refusal"))
-        .first()
-    )
-    if newest and newest.refusal:
-        log.warning("the %s download of %s failed: %s", newest.recibido, table, newest.refusal)
+def backfill_history(warehouse: Warehouse, path: str, multi_line: bool | None = None) -> DataFrame:
+    """The one-off load of the price history from a CSV dump. Returns its control totals.
+
+    Nothing is filtered and no precision is lost. Running it again, after a stop or a success,
+    replaces the table with the same rows. The weekday refresh never calls it.
+    """
+    load_csv(warehouse, HISTORY, path, multi_line)
+    return history_control_totals(warehouse.read(HISTORY))
 
 
 def load_newest_delivery(
@@ -109,7 +109,6 @@ def load_newest_delivery(
     """
     warehouse = Warehouse(spark, warehouse_dir)
     deliveries = DeliveryLog(spark, data_dir)
-    _report_failed_download(spark, data_dir, table)
     delivery = deliveries.first_good(deliveries.of_table(table))
     if delivery is None:
         log.warning("%s has no good delivery and keeps its rows", table)
@@ -121,26 +120,42 @@ def load_newest_delivery(
 def load_pump_snapshot(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Replace the current pump prices with their newest good delivery."""
+    """Replace the current pump prices with their newest good delivery.
+
+    Writes and returns ``precios_surtidor``, one row per delivered line. Empty fields become null;
+    all other text stays as delivered.
+    """
     return load_newest_delivery(spark, data_dir, SNAPSHOT, warehouse_dir)
 
 
 def load_province_production(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Replace crude output by province with its newest good delivery."""
+    """Replace crude output by province with its newest good delivery.
+
+    Writes and returns ``produccion_petroleo``, one row per delivered line. The source's own total
+    rows stay, for staging to remove.
+    """
     return load_newest_delivery(spark, data_dir, PROVINCE_OUTPUT, warehouse_dir)
 
 
 def load_company_production(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Replace crude output by company with its newest good delivery."""
+    """Replace crude output by company with its newest good delivery.
+
+    Writes and returns ``produccion_petroleo_empresa``, one row per delivered line. The source
+    revises past months, which is why the table is replaced and not appended to.
+    """
     return load_newest_delivery(spark, data_dir, COMPANY_OUTPUT, warehouse_dir)
 
 
 def load_brent_daily(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Replace the Brent quotes with their newest good delivery; a failed download is no error."""
+    """Replace the Brent quotes with their newest good delivery; a failed download is no error.
+
+    Writes and returns ``precio_brent``. The quote stays text, because the source writes ``.`` on
+    days without one.
+    """
     return load_newest_delivery(spark, data_dir, BRENT, warehouse_dir)

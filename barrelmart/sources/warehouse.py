@@ -8,89 +8,96 @@ writer at a time.
 
 import json
 import uuid
-from collections.abc import Callable, Collection
-from dataclasses import asdict, dataclass, field, replace
+from collections.abc import Collection
+from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from barrelmart.sources.filesystem import Folder
 from barrelmart.workspace import scratch_folder
 
-MAX_PARTITIONS = 120_000
-_PART = "part"
-_WHOLE_TABLE = "all"
+_PARTITION_COLUMN = "part"
+
+
+class NoSuchTable(LookupError):
+    """No version of the table was ever committed."""
 
 
 @dataclass(frozen=True)
 class TableVersion:
-    """Written rows: their schema, the folder of each partition, and the writer's own notes."""
+    """Written rows: their schema, their folders within the warehouse, and the writer's notes."""
 
     table: str
     schema: dict
-    folders: dict[str, str]
+    folders: list[str]
     notes: dict = field(default_factory=dict)
 
 
+def _partition_of(folder: str) -> str:
+    return folder.partition(f"/{_PARTITION_COLUMN}=")[2]
+
+
 class Warehouse:
-    """A folder of tables. Without ``root`` it is a new one inside the cluster's shared folder."""
+    """A folder of tables. Without ``root`` it is a new one inside the cluster's shared folder.
+
+    Where a method takes a ``partition``, that is a whole-number expression over the rows, such as
+    a year, and each of its values gets a folder of its own.
+    """
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.folder = Folder(spark, root or scratch_folder(spark, "warehouse"))
 
+    def tables(self) -> list[str]:
+        """The names of all tables, in order."""
+        return [name for name in self.folder.names("") if self.has(name)]
+
     def has(self, table: str) -> bool:
+        """Whether a version of the table was ever committed."""
         return bool(self._commits(table))
 
     def current(self, table: str) -> TableVersion:
         """The version that readers see."""
         commits = self._commits(table)
         if not commits:
-            raise LookupError(f"no table {table} in {self.folder.root}")
+            raise NoSuchTable(f"no table {table} in {self.folder.root}")
         return TableVersion(**json.loads(self.folder.read_text(f"{table}/commits/{commits[-1]}")))
 
     def read(self, table: str, partitions: Collection[str] | None = None) -> DataFrame:
         """The current rows of a table, or of some of its partitions."""
         version = self.current(table)
-        schema = StructType.fromJson(version.schema)
         paths = [
             self.folder.path(folder)
-            for partition, folder in version.folders.items()
-            if partitions is None or partition in partitions
+            for folder in version.folders
+            if partitions is None or _partition_of(folder) in partitions
         ]
-        if not paths:
-            columns = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
-            return self.spark.range(1).select(*columns).limit(0)
-        return self.spark.read.schema(schema).parquet(*paths)
+        rows = self.spark.read.schema(StructType.fromJson(version.schema)).parquet(*paths)
+        # The limit tells the optimiser that there are no rows, so it drops joins against them.
+        return rows if paths else rows.limit(0)
 
     def stage(self, table: str, rows: DataFrame, partition: Column | None = None) -> TableVersion:
         """Write rows where no reader looks yet. :meth:`commit` makes them the table."""
-        folder = f"{table}/data/{uuid.uuid4().hex}"
+        folder = self._new_folder(table)
         if partition is None:
             rows.write.parquet(self.folder.path(folder))
-            return TableVersion(table, rows.schema.jsonValue(), {_WHOLE_TABLE: folder})
-        # Rebalancing gathers a small partition into one file and splits a large one over tasks.
-        balanced = rows.withColumn(_PART, partition).hint("rebalance", _PART)
-        balanced.write.partitionBy(_PART).parquet(self.folder.path(folder))
-        folders = {
-            name.removeprefix(f"{_PART}="): f"{folder}/{name}"
-            for name in self.folder.names(folder)
-            if name.startswith(f"{_PART}=")
-        }
-        return TableVersion(table, rows.schema.jsonValue(), folders)
+            return TableVersion(table, rows.schema.jsonValue(), [folder])
+        labelled = rows.withColumn(_PARTITION_COLUMN, partition)
+        labelled.write.partitionBy(_PARTITION_COLUMN).parquet(self.folder.path(folder))
+        written = (f"{folder}/{name}" for name in self.folder.names(folder))
+        return TableVersion(table, rows.schema.jsonValue(), list(filter(_partition_of, written)))
 
     def commit(self, version: TableVersion, **notes) -> None:
         """Switch readers to ``version``. The notes become visible in the same step."""
         commits = self._commits(version.table)
         number = int(commits[-1].removesuffix(".json")) + 1 if commits else 1
-        record = json.dumps(asdict(replace(version, notes={**version.notes, **notes})))
-        self.folder.create_text(f"{version.table}/commits/{number:010d}.json", record)
+        record = {**asdict(version), "notes": {**version.notes, **notes}}
+        self.folder.create_text(f"{version.table}/commits/{number:010d}.json", json.dumps(record))
 
     def create_if_missing(self, table: str, schema: StructType) -> None:
         """Make an empty table unless there is one already."""
         if not self.has(table):
-            self.commit(TableVersion(table, schema.jsonValue(), {}))
+            self.commit(TableVersion(table, schema.jsonValue(), []))
 
     def replace(
         self, table: str, rows: DataFrame, partition: Column | None = None, **notes
@@ -99,50 +106,31 @@ class Warehouse:
         self.commit(self.stage(table, rows, partition), **notes)
         return self.read(table)
 
-    def replace_partitions(
-        self, table: str, rows: DataFrame, partition: Column, emptied: Collection[str] = ()
-    ) -> set[str]:
-        """Replace the partitions that ``rows`` fall in, and return their names.
-
-        Those named in ``emptied`` are dropped if ``rows`` has nothing for them. All others stay.
-        """
-        stored = self.current(table).folders if self.has(table) else {}
-        kept = {name: folder for name, folder in stored.items() if name not in emptied}
-        staged = self.stage(table, rows, partition)
-        self.commit(replace(staged, folders={**kept, **staged.folders}))
-        return set(staged.folders)
-
-    def upsert(
-        self,
-        table: str,
-        batch: DataFrame,
-        combine: Callable[[DataFrame], DataFrame],
-        partition: Column,
-    ) -> set[str]:
-        """Merge ``batch`` into a table, rewriting only the partitions it touches.
-
-        ``combine`` gets stored and new rows together and reduces them to one per key.
-        ``partition`` must be a date or a number that depends on the key alone. Returns the names
-        of the rewritten partitions.
-        """
-        if self.has(table) and self.current(table).folders:
-            batch = self.read(table, partitions_of(batch, partition)).unionByName(batch)
-        return self.replace_partitions(table, combine(batch), partition)
+    def append(
+        self, table: str, rows: DataFrame, partition: Column, replacing: Collection[str] = ()
+    ) -> None:
+        """Add rows to a table. The partitions in ``replacing`` lose their earlier rows."""
+        self._commit_beside_stored(self.stage(table, rows, partition), replacing)
+
+    def put_partition(self, table: str, name: str, rows: DataFrame) -> None:
+        """Store rows as the partition ``name``, so that a repeated step does not double them."""
+        folder = f"{self._new_folder(table)}/{_PARTITION_COLUMN}={name}"
+        rows.write.parquet(self.folder.path(folder))
+        self._commit_beside_stored(TableVersion(table, rows.schema.jsonValue(), [folder]), [name])
 
     def unused_folders(self, table: str) -> list[str]:
         """Folders of superseded or abandoned writes, for the owner's retention policy."""
-        used = {folder.split("/")[2] for folder in self.current(table).folders.values()}
+        used = {folder.split("/")[2] for folder in self.current(table).folders}
         names = self.folder.names(f"{table}/data")
         return [self.folder.path(f"{table}/data/{name}") for name in names if name not in used]
 
-    def _commits(self, table: str) -> list[str]:
-        return [name for name in self.folder.names(f"{table}/commits") if name.endswith(".json")]
+    def _commit_beside_stored(self, staged: TableVersion, replacing: Collection[str]) -> None:
+        stored = self.current(staged.table).folders if self.has(staged.table) else []
+        kept = [folder for folder in stored if _partition_of(folder) not in replacing]
+        self.commit(TableVersion(staged.table, staged.schema, kept + staged.folders))
 
+    def _new_folder(self, table: str) -> str:
+        return f"{table}/data/{uuid.uuid4().hex}"
 
-def partitions_of(rows: DataFrame, partition: Column) -> set[str]:
-    """The names of the partitions that ``rows`` fall in."""
-    values = rows.select(partition.alias(_PART)).distinct()
-    names = values.select(F.col(_PART).cast("string")).take(MAX_PARTITIONS + 1)
-    if len(names) > MAX_PARTITIONS:
-        raise ValueError(f"rows fall in more than {MAX_PARTITIONS} partitions")
-    return {name for (name,) in names}
+    def _commits(self, table: str) -> list[str]:
+        return [name for name in self.folder.names(f"{table}/commits") if name.endswith(".json")]

@@ -46,6 +46,10 @@ def locate_stations(snapshot: DataFrame, jurisdictions: DataFrame) -> DataFrame:
 
 
 def station_province_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check each station's coordinates against the border of the province it declares."""
+    """Check each station's coordinates against the border of the province it declares.
+
+    Returns one row per station and declared province, whose status is ``outside`` every border,
+    ``undeclared``, ``match`` or ``mismatch``.
+    """
     catalogue = read_table(spark, data_dir, JURISDICTIONS)
     return locate_stations(read_table(spark, data_dir, SNAPSHOT), catalogue)

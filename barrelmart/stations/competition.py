@@ -3,9 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barrelmart.functions.geo import cartesian, is_on_globe
+from barrelmart.functions.geo import cartesian
 from barrelmart.functions.text import title_case
-from barrelmart.models.conventions import DAY_RATE, STATION, has_position, has_price
+from barrelmart.models.conventions import (
+    DAY_RATE,
+    STATION,
+    has_map_position,
+    has_position,
+    has_price,
+)
 from barrelmart.models.intermediate import latest_prices, merged_price_totals, price_totals
 from barrelmart.operators.groups import top_per_group
 from barrelmart.operators.proximity import CUBE, CUBE_CAPACITY, Neighbours, find_neighbours
@@ -53,9 +59,8 @@ def _rivals_by_the_cube(neighbours: Neighbours) -> DataFrame:
     cube = ["idproducto", *CUBE]
     members = neighbours.members.select(*cube, "other.*")
     by_operator = checkpoint(members.groupBy(*cube, "idempresa").agg(*price_totals()))
-    totals = by_operator.groupBy(*cube).agg(
-        *merged_price_totals(), F.min(F.struct("min_price", "idempresa"))["idempresa"].alias("leader")
-    )
+    cheapest_operator = F.min(F.struct("min_price", "idempresa"))["idempresa"].alias("leader")
+    totals = by_operator.groupBy(*cube).agg(*merged_price_totals(), cheapest_operator)
     is_leader = F.col("idempresa") == F.col("leader")
     runner_up = (
         by_operator.join(totals.select(*cube, "leader"), cube)
@@ -82,12 +87,8 @@ def _rivals_by_the_cube(neighbours: Neighbours) -> DataFrame:
 def rival_prices(
     snapshot: DataFrame, radius_m: float = 2000.0, cube_capacity: int = CUBE_CAPACITY
 ) -> DataFrame:
-    """Each station's price of each fuel beside those of other operators within ``radius_m``.
-
-    Position 0/0 is what gets typed for "unknown", so stations there are nobody's neighbours.
-    """
-    is_placeholder = (F.col("latitud") == 0) & (F.col("longitud") == 0)
-    mapped = _day_rates(snapshot).where(is_on_globe("latitud", "longitud") & ~is_placeholder)
+    """Each station's price of each fuel beside those of other operators within ``radius_m``."""
+    mapped = _day_rates(snapshot).where(has_map_position())
     offers = checkpoint(latest_prices(mapped, _OFFER).withColumns(cartesian("latitud", "longitud")))
     neighbours = find_neighbours(offers, ["idproducto"], radius_m, cube_capacity)
     # Every offer is its own neighbour, so one without rivals still has a row here.
@@ -102,10 +103,18 @@ def rival_prices(
 
 
 def cheapest_stations_by_locality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three cheapest stations for each fuel in every town."""
+    """The three cheapest stations for each fuel in every town.
+
+    Each station competes with its latest day rate. Returns up to three rows per town and fuel, with
+    the number of stations that competed.
+    """
     return cheapest_in_town(read_table(spark, data_dir, SNAPSHOT))
 
 
 def nearby_competitor_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each station's current prices against other operators' within two kilometres."""
+    """Each station's current prices against other operators' within two kilometres.
+
+    Returns one row per station and fuel with its day rate, and the number, lowest price and mean
+    price of its rivals. Stations off the globe or at 0/0 are left out.
+    """
     return rival_prices(read_table(spark, data_dir, SNAPSHOT))

@@ -14,6 +14,10 @@ from barrelmart.sources.tables import read_table
 from barrelmart.workspace import checkpoint
 
 _BITS_PER_AXIS = 21
+# A node is full if this many of its kind would crowd a cube of the neighbour search.
+_FULL_NODES_PER_CUBE = 32
+# A search over three radii uses cubes twelve radii wide, which span 22 nodes at most.
+_MAX_DELEGATES_PER_CUBE = 22**3
 
 
 def _node(radius_m: float) -> Column:
@@ -38,6 +42,27 @@ def _links(neighbours: Neighbours) -> DataFrame:
     return links.unionByName(spokes.select(*links.columns))
 
 
+def _deciding_points(points: DataFrame, radius_m: float, cube_capacity: int) -> DataFrame:
+    """Enough of the points to find every connection between nodes; all, unless some node is full.
+
+    Where points lie thick, one per node already connects the area. The others can only add a link
+    if their node lies near one that is not yet connected with it, so only there are they needed.
+    """
+    nodes = points.groupBy("idempresa", "node")
+    if nodes.count().where(F.col("count") > cube_capacity // _FULL_NODES_PER_CUBE).isEmpty():
+        return points
+    first_point = F.min(F.struct(*AXES)).alias("first")
+    delegates = checkpoint(nodes.agg(first_point).select("idempresa", "node", "first.*"))
+    links = _links(find_neighbours(delegates, ["idempresa"], radius_m, cube_capacity))
+    provisional = checkpoint(with_component(delegates, links, ["idempresa"]))
+    # Two linked points and their nodes' delegates form a path of three radii at most.
+    around = find_neighbours(provisional, ["idempresa"], 3.01 * radius_m, _MAX_DELEGATES_PER_CUBE)
+    apart = around.pairs.where(F.col("point.component") != F.col("other.component"))
+    contested = apart.select("idempresa", "point.node")
+    needed = points.join(contested, contested.columns, "left_semi")
+    return checkpoint(delegates.unionByName(needed))
+
+
 def group_into_sites(
     history: DataFrame, radius_m: float = 100.0, cube_capacity: int = CUBE_CAPACITY
 ) -> DataFrame:
@@ -53,7 +78,7 @@ def group_into_sites(
         .withColumns(cartesian("latitud", "longitud"))
         .withColumn("node", _node(radius_m))
     )
-    points = positions.select("idempresa", "node", *AXES)
+    points = _deciding_points(positions.select("idempresa", "node", *AXES), radius_m, cube_capacity)
     links = _links(find_neighbours(points, ["idempresa"], radius_m, cube_capacity))
     labelled = checkpoint(with_component(positions.drop(*AXES), links, ["idempresa"]))
     site = ["idempresa", "component"]
@@ -69,5 +94,9 @@ def group_into_sites(
 
 
 def station_identity_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group each operator's positions within 100 metres of one another into sites."""
+    """Group each operator's positions within 100 metres of one another into sites.
+
+    The source has no station id, and a retyped position would pass for a new station. Returns one
+    row per operator and position, with the position that names its site and the site's size.
+    """
     return group_into_sites(read_table(spark, data_dir, HISTORY))

@@ -1,12 +1,19 @@
 """Each station over time: its brands, its rhythm of reporting and its fuels side by side."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barrelmart.functions.periods import day_of, month_of, seconds_between
 from barrelmart.models.conventions import DAY_RATE, FUELS, STATION, has_position, in_history_years
-from barrelmart.models.intermediate import station_prices
-from barrelmart.operators.ordered import flag_middle, has_crowded_group, runs, scan_in_order
+from barrelmart.models.intermediate import latest_price_per_fuel, station_prices
+from barrelmart.operators.ordered import (
+    crowded_groups,
+    flag_middle,
+    one_per_time,
+    runs,
+    scan_in_order,
+    split_crowded,
+)
 from barrelmart.operators.series import newest
 from barrelmart.sources.schemas import HISTORY
 from barrelmart.sources.tables import read_table
@@ -16,11 +23,10 @@ BRAND_PERIODS_TABLE = "dim_station_brand"
 _SECONDS_PER_HOUR = 3600
 
 
-def brand_periods(history: DataFrame) -> DataFrame:
-    """A row per period in which a station carried one brand; periods neither overlap nor gape."""
-    branded = in_history_years(history).where(has_position() & F.col("empresabandera").isNotNull())
-    brands = branded.groupBy(*STATION, "fecha_vigencia").agg(F.min("empresabandera").alias("bandera"))
-    split = has_crowded_group(branded, STATION)
+def _brand_runs(mentions: DataFrame, *, split: bool) -> DataFrame:
+    brands = one_per_time(
+        mentions, STATION, "fecha_vigencia", "bandera", highest=False, split=split
+    )
     return runs(brands, STATION, "fecha_vigencia", "bandera", split=split).select(
         *STATION,
         "valid_from",
@@ -31,36 +37,36 @@ def brand_periods(history: DataFrame) -> DataFrame:
     )
 
 
-def reporting_cadence(history: DataFrame) -> DataFrame:
-    """The usual and the longest gap between a station's reports, and the days since its last."""
-    located = in_history_years(history).where(has_position()).select(*STATION, "fecha_vigencia")
-    split = has_crowded_group(located, STATION)
-    times = scan_in_order(
-        located.distinct(),
-        STATION,
-        ["fecha_vigencia"],
-        split=split,
-        previous={"previous_time": "fecha_vigencia"},
-    )
+def brand_periods(history: DataFrame) -> DataFrame:
+    """A row per period in which a station carried one brand; periods neither overlap nor gape."""
+    branded = in_history_years(history).where(has_position() & F.col("empresabandera").isNotNull())
+    mentions = branded.select(*STATION, "fecha_vigencia", F.col("empresabandera").alias("bandera"))
+    return split_crowded(_brand_runs, mentions.distinct(), crowded_groups(history, STATION))
+
+
+def _gap_statistics(moments: DataFrame, *, split: bool) -> DataFrame:
+    previous = {"previous_time": "fecha_vigencia"}
+    times = scan_in_order(moments, STATION, ["fecha_vigencia"], split=split, previous=previous)
     gap = seconds_between("previous_time", "fecha_vigencia") / _SECONDS_PER_HOUR
     is_gap = F.col("gap").isNotNull().cast("int")
     gaps = flag_middle(
         times.withColumn("gap", gap), STATION, ["gap", "fecha_vigencia"], is_gap, split=split
     )
-    stations = gaps.groupBy(*STATION).agg(
+    return gaps.groupBy(*STATION).agg(
         F.count("*").alias("n_times"),
         F.min("fecha_vigencia").alias("first_time"),
         F.max("fecha_vigencia").alias("last_time"),
         F.avg(F.when(F.col("is_middle"), F.col("gap"))).alias("median_gap_hours"),
         F.max("gap").alias("max_gap_hours"),
     )
-    last_day = day_of(newest(located, "fecha_vigencia"))
-    return stations.withColumn("silent_days", F.datediff(last_day, day_of("last_time")))
 
 
-def _closing_price(fuel: int) -> Column:
-    report = F.struct("fecha_vigencia", "precio")
-    return F.max(F.when(F.col("idproducto") == fuel, report))["precio"]
+def reporting_cadence(history: DataFrame) -> DataFrame:
+    """The usual and the longest gap between a station's reports, and the days since its last."""
+    located = in_history_years(history).where(has_position()).select(*STATION, "fecha_vigencia")
+    stations = split_crowded(_gap_statistics, located.distinct(), crowded_groups(history, STATION))
+    last_day = day_of(newest(located, "fecha_vigencia"))
+    return stations.withColumn("silent_days", F.datediff(last_day, day_of("last_time")))
 
 
 def fuels_side_by_side(history: DataFrame) -> DataFrame:
@@ -69,7 +75,7 @@ def fuels_side_by_side(history: DataFrame) -> DataFrame:
         station_prices(history)
         .where((F.col("idtipohorario") == DAY_RATE) & F.col("idproducto").isin(*FUELS))
         .groupBy(*STATION, month_of("fecha_vigencia").alias("periodo"))
-        .agg(*[_closing_price(fuel).alias(name) for fuel, name in FUELS.items()])
+        .agg(*latest_price_per_fuel())
         .withColumn("premium_ratio", F.col("nafta_3") / F.col("nafta_2"))
     )
 
@@ -77,16 +83,27 @@ def fuels_side_by_side(history: DataFrame) -> DataFrame:
 def station_brand_history(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Replace the station dimension, which says what brand each carried when, and return it."""
+    """Replace the station dimension, which says what brand each carried when, and return it.
+
+    Writes ``dim_station_brand``: one row per station and period, valid from ``valid_from`` until
+    just before ``valid_to``, which is null for the current brand.
+    """
     periods = brand_periods(read_table(spark, data_dir, HISTORY))
     return Warehouse(spark, warehouse_dir).replace(BRAND_PERIODS_TABLE, periods)
 
 
 def station_reporting_cadence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How regularly each station reports and how long it has been silent."""
+    """How regularly each station reports and how long it has been silent.
+
+    Returns one row per station with its median and longest gap in hours, and the days between its
+    last report and the history's. A long silence means that its prices cannot be trusted.
+    """
     return reporting_cadence(read_table(spark, data_dir, HISTORY))
 
 
 def station_fuels_aligned(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each station's five fuels month by month, with the premium-to-regular ratio."""
+    """Each station's five fuels month by month, with the premium-to-regular ratio.
+
+    Returns one row per station and effective month, with the month's last day rate of each fuel.
+    """
     return fuels_side_by_side(read_table(spark, data_dir, HISTORY))

@@ -3,13 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barrelmart.functions.periods import day_of, month_of
+from barrelmart.functions.periods import day_of
 from barrelmart.models.conventions import REPORT, has_price, in_history_years
 from barrelmart.models.intermediate import with_jurisdiction
 from barrelmart.sources.schemas import JURISDICTIONS
 from barrelmart.sources.tables import read_table
+from barrelmart.sources.upserts import rows_per_partition
 from barrelmart.sources.warehouse import Warehouse
 from barrelmart.streaming.runner import report_stream, run_into_table
+from barrelmart.workspace import broadcast_counted, checkpoint
 
 TABLE = "daily_province_prices"
 SEEN_TABLE = "daily_province_reports"
@@ -17,8 +19,7 @@ SEEN_TABLE = "daily_province_reports"
 
 def daily_figures(reports: DataFrame) -> DataFrame:
     """Count, mean and extremes of distinct reports per day, province and fuel."""
-    day = day_of("fecha_vigencia").alias("fecha")
-    return reports.groupBy(day, "jurisdiccion_id", "idproducto").agg(
+    return reports.groupBy("fecha", "jurisdiccion_id", "idproducto").agg(
         F.count("*").alias("n_reports"),
         F.avg("precio").alias("mean_price"),
         F.min("precio").alias("min_price"),
@@ -26,33 +27,54 @@ def daily_figures(reports: DataFrame) -> DataFrame:
     )
 
 
-def maintain_daily_prices(
-    reports: DataFrame, jurisdictions: DataFrame, warehouse: Warehouse
-) -> DataFrame:
-    """Add each batch to the distinct reports of its months, then recompute just those months.
+def _distinct_reports(prices: DataFrame, jurisdictions: DataFrame) -> DataFrame:
+    placed = with_jurisdiction(prices, jurisdictions).select(*REPORT, "precio", "jurisdiccion_id")
+    return placed.distinct().withColumn("fecha", day_of("fecha_vigencia"))
+
 
-    A copy has the same effective time as its original, so it is found however late it arrives.
+def _add_batch(warehouse: Warehouse, batch: DataFrame, jurisdictions: DataFrame) -> None:
+    """Append the reports that are new, then recompute the days that the batch touches.
+
+    A copy has the same effective day as its original, so only those days are searched for it.
     """
-    usable = in_history_years(reports).where(has_price())
-    placed = with_jurisdiction(usable, jurisdictions).select(*REPORT, "precio", "jurisdiccion_id")
-    warehouse.create_if_missing(TABLE, daily_figures(placed).schema)
+    year = F.year("fecha")
+    days = checkpoint(batch.select(day_of("fecha_vigencia").alias("fecha")).distinct())
+    years = rows_per_partition(days, year)
+    days = broadcast_counted(days, sum(years.values()))
 
-    def update(batch: DataFrame, _batch_id: int) -> None:
-        months = warehouse.upsert(SEEN_TABLE, batch, _distinct, month_of("fecha_vigencia"))
-        figures = daily_figures(warehouse.read(SEEN_TABLE, months))
-        warehouse.replace_partitions(TABLE, figures, month_of("fecha"))
+    def seen_on_those_days() -> DataFrame:
+        seen = warehouse.read(SEEN_TABLE, years)
+        return seen.join(days, "fecha", "left_semi").select(*seen.columns)
+
+    unseen = _distinct_reports(batch, jurisdictions).subtract(seen_on_those_days())
+    warehouse.append(SEEN_TABLE, unseen, year)
+    other_days = warehouse.read(TABLE).join(days, "fecha", "left_anti")
+    warehouse.replace(TABLE, other_days.unionByName(daily_figures(seen_on_those_days())))
 
-    return run_into_table(placed, warehouse, TABLE, update)
 
+def maintain_daily_prices(
+    reports: DataFrame, jurisdictions: DataFrame, warehouse: Warehouse
+) -> DataFrame:
+    """Keep the daily figures of a stream of reports, however late a report or its copy comes."""
+    prices = in_history_years(reports).where(has_price()).select(*REPORT, "precio", "provincia")
+    seen = _distinct_reports(prices, jurisdictions)
+    warehouse.create_if_missing(SEEN_TABLE, seen.schema)
+    warehouse.create_if_missing(TABLE, daily_figures(seen).schema)
 
-def _distinct(reports: DataFrame) -> DataFrame:
-    return reports.distinct()
+    def update(batch: DataFrame, _batch_id: int) -> None:
+        _add_batch(warehouse, batch, jurisdictions)
+
+    return run_into_table(prices, warehouse, TABLE, update)
 
 
 def stream_daily_province_prices(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Bring the daily prices per province up to date with the reports that have arrived."""
+    """Bring the daily prices per province up to date with the reports that have arrived.
+
+    Maintains and returns ``daily_province_prices``: the number, mean and extremes of the distinct
+    reports per effective day, catalogue province and fuel. Unknown provinces share a null id.
+    """
     catalogue = read_table(spark, data_dir, JURISDICTIONS)
     warehouse = Warehouse(spark, warehouse_dir)
     return maintain_daily_prices(report_stream(spark, data_dir), catalogue, warehouse)

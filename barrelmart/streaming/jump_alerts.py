@@ -1,57 +1,93 @@
 """Alerts for reports that more than double or halve a price, which are mostly typing slips.
 
-A report is compared with the one before it in time, not in arrival, so a late report can raise an
-alert on its successor or withdraw one.
+A report is compared with the one before it in time, not in arrival. While reports come in order,
+each series' latest one is all that this needs. A late report can raise an alert on its successor
+or withdraw one, so its series, and only that, is judged anew from the archive of all reports.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barrelmart.functions.periods import month_of
-from barrelmart.models.conventions import SERIES
+from barrelmart.models.conventions import SERIES, STATION
 from barrelmart.models.intermediate import one_price_per_report, station_prices
-from barrelmart.operators.ordered import has_crowded_group, scan_in_order
+from barrelmart.operators.ordered import crowded_groups, scan_in_order, split_crowded
 from barrelmart.sources.warehouse import Warehouse
 from barrelmart.streaming.runner import report_stream, run_into_table
 from barrelmart.workspace import broadcast_if_small
 
 TABLE = "price_jump_alerts"
-REPORTS_TABLE = "price_jump_reports"
+ARCHIVE_TABLE = "price_jump_archive"
+# The jumps and each series' latest report share a table, so that they change in one step.
+STATE_TABLE = "price_jump_state"
 JUMP_FACTOR = 2.0
 
 
-def price_jumps(reports: DataFrame, *, split: bool) -> DataFrame:
-    """From one row per series and time: those too far above or below the report before."""
+def _is_jump() -> Column:
+    price, previous = F.col("precio"), F.col("previous_price")
+    return (price > previous * JUMP_FACTOR) | (price < previous / JUMP_FACTOR)
+
+
+def _jumps_and_latest(prices: DataFrame, *, split: bool) -> DataFrame:
+    """The reports that jump or end their series, each beside the report before it."""
     compared = scan_in_order(
-        reports,
+        one_price_per_report(prices, split=split),
         SERIES,
         ["fecha_vigencia"],
         split=split,
         previous={"previous_time": "fecha_vigencia", "previous_price": "precio"},
+        following={"next_time": "fecha_vigencia"},
     )
-    price, previous = F.col("precio"), F.col("previous_price")
-    jumps = compared.where((price > previous * JUMP_FACTOR) | (price < previous / JUMP_FACTOR))
-    return jumps.withColumn("ratio", price / previous)
+    flagged = compared.withColumn("is_latest", F.col("next_time").isNull()).drop("next_time")
+    return flagged.where(_is_jump() | F.col("is_latest"))
 
 
-def maintain_jump_alerts(reports: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Store each batch's reports, then judge anew the series that it touched."""
-    prices = station_prices(reports)
-    warehouse.create_if_missing(TABLE, price_jumps(prices, split=False).schema)
+def _alerts(state: DataFrame) -> DataFrame:
+    ratio = F.col("precio") / F.col("previous_price")
+    return state.where(_is_jump()).drop("is_latest").withColumn("ratio", ratio)
+
 
-    def update(batch: DataFrame, _batch_id: int) -> None:
-        warehouse.upsert(REPORTS_TABLE, batch, one_price_per_report, month_of("fecha_vigencia"))
-        touched = broadcast_if_small(batch.select(*SERIES).distinct())
-        affected = warehouse.read(REPORTS_TABLE).join(touched, list(SERIES), "left_semi")
-        standing = warehouse.read(TABLE).join(touched, list(SERIES), "left_anti")
-        judged = price_jumps(affected, split=has_crowded_group(affected, SERIES))
-        warehouse.replace(TABLE, standing.unionByName(judged))
+def _series_with_late_reports(arrived: DataFrame, latest: DataFrame) -> DataFrame:
+    earliest = arrived.groupBy(*SERIES).agg(F.min("fecha_vigencia").alias("earliest"))
+    overlapping = F.col("earliest") <= F.col("fecha_vigencia")
+    return earliest.join(latest, list(SERIES)).where(overlapping).select(*SERIES)
 
-    return run_into_table(prices, warehouse, TABLE, update)
+
+def _add_batch(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
+    warehouse.put_partition(ARCHIVE_TABLE, str(batch_id), batch)
+    arrived = warehouse.read(ARCHIVE_TABLE, [str(batch_id)])
+    state = warehouse.read(STATE_TABLE)
+    latest = state.where("is_latest").select(*arrived.columns)
+    standing = state.where(_is_jump()).withColumn("is_latest", F.lit(False))
+
+    prices = arrived.unionByName(latest)
+    reopened = broadcast_if_small(_series_with_late_reports(arrived, latest))
+    if not reopened.isEmpty():
+        archived = warehouse.read(ARCHIVE_TABLE).join(reopened, list(SERIES), "left_semi")
+        prices = prices.unionByName(archived)
+        standing = standing.join(reopened, list(SERIES), "left_anti")
+
+    judged = split_crowded(_jumps_and_latest, prices, crowded_groups(prices, STATION))
+    state = warehouse.replace(STATE_TABLE, standing.unionByName(judged))
+    warehouse.replace(TABLE, _alerts(state))
+
+
+def maintain_jump_alerts(reports: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Keep the table of alerts for a stream of reports that may come in any order."""
+    prices = station_prices(reports)
+    state = _jumps_and_latest(prices, split=False)
+    warehouse.create_if_missing(STATE_TABLE, state.schema)
+    warehouse.create_if_missing(TABLE, _alerts(state).schema)
+    return run_into_table(prices, warehouse, TABLE, partial(_add_batch, warehouse))
 
 
 def stream_price_jump_alerts(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Bring the table of price jumps up to date with the reports that have arrived."""
+    """Bring the table of price jumps up to date with the reports that have arrived.
+
+    Maintains and returns ``price_jump_alerts``: each report above twice or below half the one
+    before it in its series, with that report and their ratio. A late report may withdraw an alert.
+    """
     return maintain_jump_alerts(report_stream(spark, data_dir), Warehouse(spark, warehouse_dir))

@@ -3,33 +3,29 @@
 Spark records which files belong to which batch and, after a stop, repeats the unfinished batch.
 Every update in this package gives the same table when it is repeated, so a restart neither loses
 nor doubles rows. Reports can be months late, so none of them sets a watermark: what they must
-remember about single reports lies in partitioned tables instead of executor state.
+remember about single reports lies in stored tables instead of executor state.
 """
 
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
+from barrelmart import settings
 from barrelmart.sources.schemas import HISTORY, SCHEMAS
 from barrelmart.sources.warehouse import Warehouse
 
-FILES_PER_BATCH_SETTING = "spark.barrelmart.stream.filesPerBatch"
-FILES_PER_BATCH = 10_000
-# With an interval such as "5 minutes" a stream keeps running. Without, it catches up and stops.
-INTERVAL_SETTING = "spark.barrelmart.stream.interval"
 
-
-def files_per_batch(spark: SparkSession) -> int:
-    """The most files that one batch takes; the rest wait for the next."""
-    return int(spark.conf.get(FILES_PER_BATCH_SETTING, str(FILES_PER_BATCH)))
+def arriving_files(spark: SparkSession) -> DataStreamReader:
+    """A stream reader that takes a bounded number of new files per batch."""
+    return spark.readStream.option("maxFilesPerTrigger", settings.FILES_PER_BATCH.get(spark))
 
 
 def report_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price history of a data folder, file by file as the files arrive."""
     # A pattern, unlike a plain path, may match a single file as well as a folder of files.
     pattern = f"{data_dir}/{{{HISTORY}.parquet}}"
-    reader = spark.readStream.schema(SCHEMAS[HISTORY])
-    return reader.option("maxFilesPerTrigger", files_per_batch(spark)).parquet(pattern)
+    return arriving_files(spark).schema(SCHEMAS[HISTORY]).parquet(pattern)
 
 
 def run_into_table(
@@ -40,7 +36,7 @@ def run_into_table(
     output_mode: str = "append",
 ) -> DataFrame:
     """Call ``update`` for each batch that ``table`` has not seen yet, then return the table."""
-    interval = warehouse.spark.conf.get(INTERVAL_SETTING, None)
+    interval = settings.STREAM_INTERVAL.get(warehouse.spark)
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     query = (
         stream.writeStream.outputMode(output_mode)

@@ -1,151 +1,153 @@
 """One growing table of every pump price that any delivery has held.
 
 The daily load replaces the snapshot, and with it each price that has changed since the day before.
-This stream reads the same landed files and keeps them all. As it adds rows instead of replacing a
+This stream reads the same deliveries and keeps them all. As it adds rows instead of replacing a
 table, a bad line costs only itself and not its whole delivery.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-
-from barrelmart.functions.csv_grammar import BROKEN_QUOTING, WRONG_FIELD_COUNT, is_header, is_record
-from barrelmart.functions.periods import month_of
-from barrelmart.models.conventions import REPORT
-from barrelmart.sources.csv_files import RFC_4180, text_schema, typed_columns, value_defect
-from barrelmart.sources.deliveries import DeliveryLog, land, landing_path
-from barrelmart.sources.schemas import DELIVERED_IN, DELIVERIES, SCHEMAS, SNAPSHOT
+from pyspark.sql.types import StructType
+
+from barrelmart.functions.csv_grammar import is_header, record_defect
+from barrelmart.models.conventions import REPORT, effective_year
+from barrelmart.sources.csv_files import RFC_4180
+from barrelmart.sources.deliveries import BAD_HEADER, NOT_DOWNLOADED, DeliveryLog, land
+from barrelmart.sources.filesystem import Folder
+from barrelmart.sources.schemas import DELIVERIES, SCHEMAS, SNAPSHOT
 from barrelmart.sources.tables import read_table
+from barrelmart.sources.upserts import upsert
 from barrelmart.sources.warehouse import Warehouse
-from barrelmart.streaming.runner import files_per_batch, run_into_table
+from barrelmart.streaming.runner import arriving_files, run_into_table
 from barrelmart.workspace import broadcast_if_small, checkpoint, concurrently
 
 TABLE = "pump_price_reports"
 BAD_LINES_TABLE = "quarantine_streamed_lines"
-REFUSED_FILES_TABLE = "refused_streamed_files"
 
-_SCHEMA = SCHEMAS[SNAPSHOT]
-_UNPARSED = "unparsed"
+_FILE_SCHEMA = SCHEMAS[SNAPSHOT]
+_TABLE_COLUMNS = """
+    idempresa bigint, latitud double, longitud double, idproducto bigint, idtipohorario bigint,
+    fecha_vigencia timestamp_ntz, precio double,
+    first_seen timestamp_ntz, last_seen timestamp_ntz, deliveries array<bigint>"""
+
+
+def inbox(warehouse: Warehouse) -> Folder:
+    """Where the stream looks for files, or folders of files, named ``<entrega_id>.csv``."""
+    return Folder(warehouse.spark, warehouse.folder.path(f"inbox/{SNAPSHOT}"))
 
 
 def land_new_deliveries(deliveries: DeliveryLog, warehouse: Warehouse) -> None:
-    """Land each downloaded pump-price file that has not landed yet, whatever its header.
+    """Put each downloaded pump-price file into the inbox, unchecked, unless it is there already.
 
-    Lines with broken quoting go straight to the quarantine: inside a file, an open quote would
-    swallow the good lines after it.
+    The stream takes each line for a record, so that an open quote cannot swallow the good lines
+    after it. A line feed inside a record therefore travels as a carriage return.
     """
-    new = [
-        delivery
+    one_line = F.replace("texto", F.lit("\n"), F.lit("\r")).alias("texto")
+    landings = [
+        partial(land, delivery, deliveries.lines(delivery).select(one_line), inbox(warehouse))
         for delivery in deliveries.of_table(SNAPSHOT)
-        if not warehouse.folder.exists(landing_path(delivery))
+        if delivery.refusal != NOT_DOWNLOADED and delivery.header is not None
     ]
-    if not new:
-        return
-    broken = (
-        read_table(deliveries.spark, deliveries.data_dir, DELIVERED_IN[SNAPSHOT])
-        .where(F.col("entrega_id").isin([one.entrega_id for one in new]) & ~is_record("texto"))
-        .select("entrega_id", "texto", F.lit(BROKEN_QUOTING).alias("reason"))
-    )
-    warehouse.replace_partitions(BAD_LINES_TABLE, broken, F.concat(F.lit("landing-"), "entrega_id"))
-    concurrently(
-        warehouse.spark,
-        lambda one: land(one, deliveries.lines(one).where(is_record("texto")), warehouse.folder),
-        new,
-    )
+    concurrently(warehouse.spark, landings)
 
 
-def landed_records(warehouse: Warehouse) -> DataFrame:
-    """A stream of the landed files' records, header lines included, each with its ``reason``."""
-    text = (
-        warehouse.spark.readStream.options(**RFC_4180)
-        .option("maxFilesPerTrigger", files_per_batch(warehouse.spark))
-        .csv(
-            warehouse.folder.path(f"landing/{SNAPSHOT}/*.csv"),
-            text_schema(_SCHEMA).add(_UNPARSED, "string"),
-            multiLine=True,
-            columnNameOfCorruptRecord=_UNPARSED,
-        )
-    )
-    reason = F.when(F.col(_UNPARSED).isNotNull(), WRONG_FIELD_COUNT).otherwise(value_defect(_SCHEMA))
-    as_written = {**RFC_4180, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-    line = F.coalesce(_UNPARSED, F.to_csv(F.struct(*_SCHEMA.names), as_written))
+def _checked_records(lines: DataFrame) -> DataFrame:
+    """Each line's place in its file, and either its values or the ``reason`` why it has none."""
+    is_bad = F.col("reason").isNotNull()
+    record = F.when(~is_bad, F.from_csv("value", _FILE_SCHEMA.simpleString(), RFC_4180))
     return (
-        text.withColumn("reason", reason)
+        lines.withColumn("reason", record_defect("value", _FILE_SCHEMA))
+        .withColumn("record", record)
         .select(
-            F.col("_metadata.file_path").alias("file"),
+            "file",
+            # A task reads its split of a file in order, so the lowest of these is the first line.
+            F.when(F.col("split_start") == 0, F.monotonically_increasing_id()).alias("place"),
             "reason",
-            F.when(F.col("reason").isNotNull(), line).alias("texto"),
-            *typed_columns(_SCHEMA),
+            F.when(is_bad, F.col("value")).alias("texto"),
+            *[f"record.{name}" for name in (*REPORT, "precio")],
         )
-        .select("file", "reason", "texto", *REPORT, "precio")
     )
 
 
 def _describe_files(records: DataFrame, delivery_log: DataFrame) -> DataFrame:
-    """Per file: its delivery, the place of its first record, and whether that is the header."""
+    """Per file: its delivery, the place of its first line, and whether that is the header."""
     files = records.groupBy("file").agg(
         F.min("place").alias("first_place"),
-        F.min(F.when(is_header("texto", _SCHEMA), F.col("place"))).alias("header_place"),
+        F.min_by(is_header("texto", _FILE_SCHEMA), "place").alias("accepted"),
     )
     delivery = F.regexp_extract("file", r"/(-?\d+)\.csv(?:/[^/]*)?$", 1).try_cast("bigint")
+    arrivals = delivery_log.select("entrega_id", "recibido")
+    return files.withColumn("entrega_id", delivery).join(arrivals, "entrega_id", "left")
+
+
+def _sightings(records: DataFrame) -> DataFrame:
     return (
-        files.withColumn("entrega_id", delivery)
-        .withColumn("accepted", F.col("first_place").eqNullSafe(F.col("header_place")))
-        .join(delivery_log.select("entrega_id", "recibido"), "entrega_id", "left")
+        records.dropna(subset=REPORT)
+        .groupBy(*REPORT)
+        .agg(
+            F.max(F.struct("recibido", "precio"))["precio"].alias("precio"),
+            F.min("recibido").alias("first_seen"),
+            F.max("recibido").alias("last_seen"),
+            F.collect_set("entrega_id").alias("deliveries"),
+        )
     )
 
 
-def _sightings(deliveries: Column) -> list[Column]:
-    return [
-        F.max(F.struct("last_seen", "precio"))["precio"].alias("precio"),
-        F.min("first_seen").alias("first_seen"),
-        F.max("last_seen").alias("last_seen"),
-        F.sort_array(deliveries).alias("deliveries"),
-    ]
+def _merged_sightings() -> dict[str, Column]:
+    """The deliveries, one a weekday, are kept as a set, so seeing one twice changes nothing."""
+    newest = F.greatest(
+        F.struct("old.last_seen", "old.precio"), F.struct("new.last_seen", "new.precio")
+    )
+    deliveries = F.array_union(F.coalesce("old.deliveries", "new.deliveries"), "new.deliveries")
+    return {
+        "precio": newest["precio"],
+        "first_seen": F.least("old.first_seen", "new.first_seen"),
+        "last_seen": newest["last_seen"],
+        "deliveries": F.sort_array(deliveries),
+    }
 
 
-def _merge_sightings(rows: DataFrame) -> DataFrame:
-    """One row per report. Its deliveries are kept as a set, so seeing one twice changes nothing."""
-    single = rows.withColumn("delivery", F.explode("deliveries"))
-    return single.groupBy(*REPORT).agg(*_sightings(F.collect_set("delivery")))
+def _add_batch(warehouse: Warehouse, data_dir: str, lines: DataFrame, batch_id: int) -> None:
+    """Upsert the good records. Quarantine the bad ones, and the header of each refused file."""
+    checked = checkpoint(_checked_records(lines))
+    files = _describe_files(checked, read_table(warehouse.spark, data_dir, DELIVERIES))
+    records = checked.join(broadcast_if_small(files), "file")
 
+    accepted, reason = F.col("accepted"), F.col("reason")
+    is_first = F.col("place").eqNullSafe(F.col("first_place"))
+    set_aside = records.where(F.when(is_first, ~accepted).otherwise(accepted & reason.isNotNull()))
+    why = F.when(is_first, BAD_HEADER).otherwise(reason).alias("reason")
+    quarantined = set_aside.select("entrega_id", "file", "texto", why)
+    warehouse.put_partition(BAD_LINES_TABLE, str(batch_id), quarantined)
 
-def _as_sightings(lines: DataFrame) -> DataFrame:
-    return lines.dropna(subset=REPORT).select(
-        *REPORT,
-        "precio",
-        F.col("recibido").alias("first_seen"),
-        F.col("recibido").alias("last_seen"),
-        F.array("entrega_id").alias("deliveries"),
-    )
+    sightings = _sightings(records.where(accepted & reason.isNull()))
+    upsert(warehouse, TABLE, sightings, REPORT, _merged_sightings(), effective_year())
 
 
 def ingest_landed_files(warehouse: Warehouse, data_dir: str) -> DataFrame:
-    """Upsert the landed files that are new into the fact table, and return the table."""
-    records = landed_records(warehouse)
-    logged = {field.name: F.lit(None).cast(field.dataType) for field in SCHEMAS[DELIVERIES]}
-    warehouse.create_if_missing(TABLE, _as_sightings(records.withColumns(logged)).schema)
-
-    def update(batch: DataFrame, batch_id: int) -> None:
-        # One task reads a whole file in order, so these ids rise with the line number.
-        numbered = checkpoint(batch.withColumn("place", F.monotonically_increasing_id()))
-        delivery_log = read_table(warehouse.spark, data_dir, DELIVERIES)
-        files = broadcast_if_small(_describe_files(numbered, delivery_log))
-        lines = numbered.join(files, "file").where("accepted AND place > first_place")
-        bad = lines.where(F.col("reason").isNotNull()).select("entrega_id", "texto", "reason")
-        refused = files.where(~F.col("accepted")).select("entrega_id", "file")
-        warehouse.replace_partitions(BAD_LINES_TABLE, bad, F.lit(f"batch-{batch_id}"))
-        warehouse.replace_partitions(REFUSED_FILES_TABLE, refused, F.lit(f"batch-{batch_id}"))
-        sightings = _as_sightings(lines.where(F.col("reason").isNull()))
-        warehouse.upsert(TABLE, sightings, _merge_sightings, month_of("fecha_vigencia"))
-
-    stored = run_into_table(records, warehouse, TABLE, update)
+    """Upsert the files that are new in the inbox into the fact table, and return the table."""
+    warehouse.create_if_missing(TABLE, StructType.fromDDL(_TABLE_COLUMNS))
+    lines = (
+        arriving_files(warehouse.spark)
+        .text(inbox(warehouse).path("*.csv"), lineSep="\n")
+        .where(F.col("value") != "")
+        .selectExpr("value", "_metadata.file_path file", "_metadata.file_block_start split_start")
+    )
+    stored = run_into_table(lines, warehouse, TABLE, partial(_add_batch, warehouse, data_dir))
     return stored.withColumn("n_deliveries", F.size("deliveries").cast("long")).drop("deliveries")
 
 
 def stream_snapshot_ingest(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Land the new pump-price deliveries and add their reports to the growing fact table."""
+    """Land the new pump-price deliveries and add their reports to the growing fact table.
+
+    Maintains and returns ``pump_price_reports``: one row per station, fuel, rate and effective
+    time, with the price of the newest delivery that held it, and when and how often it was seen.
+    Bad lines and the headers of refused files go to ``quarantine_streamed_lines``.
+    """
     warehouse = Warehouse(spark, warehouse_dir)
     land_new_deliveries(DeliveryLog(spark, data_dir), warehouse)
     return ingest_landed_files(warehouse, data_dir)

@@ -2,17 +2,16 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-MAX_BROADCAST_ROWS = 1_000_000
+from barrelmart import settings
 
-Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 
@@ -43,15 +42,31 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Compute a narrow lookup table once, and mark it for broadcast if its row count allows.
+def broadcast_counted(rows: DataFrame, n_rows: int) -> DataFrame:
+    """Mark a narrow table for broadcast if its known row count allows.
+
+    Beyond the limit the join shuffles, and adaptive execution splits its hot keys.
+    """
+    is_small = n_rows <= settings.MAX_BROADCAST_ROWS.get(rows.sparkSession)
+    return F.broadcast(rows) if is_small else rows
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Compute a narrow lookup table once, count it, and mark it for broadcast if it is small.
 
     Spark cannot know that an aggregate of a huge table is small before it has shuffled the other
-    side of the join. Beyond ``max_rows`` the join shuffles, and adaptive execution splits its hot
-    keys.
+    side of the join.
     """
     rows = checkpoint(rows)
-    return F.broadcast(rows) if rows.count() <= max_rows else rows
+    return broadcast_counted(rows, rows.count())
+
+
+def fetch_at_most(rows: DataFrame, limit: int, what: str) -> list[Row]:
+    """All rows of a small list that steers a job. One that outgrows ``limit`` is an error."""
+    fetched = rows.take(limit + 1)
+    if len(fetched) > limit:
+        raise ValueError(f"there are more than {limit} {what}")
+    return fetched
 
 
 def spread(scan: DataFrame) -> DataFrame:
@@ -63,10 +78,8 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
 
 
-def concurrently(
-    spark: SparkSession, action: Callable[[Item], Result], items: list[Item]
-) -> list[Result]:
+def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
     """Run a few independent Spark actions side by side, so that small ones share the cluster."""
-    with ThreadPoolExecutor(max_workers=max(len(items), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+    with ThreadPoolExecutor(max_workers=settings.CONCURRENT_STEPS.get(spark)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in running]
