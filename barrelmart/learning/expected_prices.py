@@ -1,8 +1,8 @@
-"""What each current price should be, given its fuel, month, province, brand and rate.
+"""What each current price should be, given its fuel, month, province and brand.
 
-The model adds up medians of log prices: the going rate of the fuel in that month, from the history
-and the snapshot, plus today's premium of the province, the brand and the rate. Medians keep the
-very slips that the model should expose from bending it.
+The model is a median polish of log prices: the going rate of the fuel in that month, from the
+history and the snapshot, plus today's premium of the province and then of the brand. Medians keep
+the very slips that the model should expose from bending it.
 
 Operators are dealt into folds, and each fold is priced by a model fitted to the others, so that no
 operator's own prices excuse it. All the models are fitted in the same passes over the data.
@@ -21,7 +21,7 @@ from barrelmart.sources.tables import read_table
 from barrelmart.workspace import broadcast_if_small, checkpoint
 
 FOLDS = 5
-FACTORS = ("province", "brand", "rate")
+FACTORS = ("province", "brand")
 
 # Log prices are counted in steps of 0.25%. A median is then taken from a histogram whose size does
 # not depend on the number of rows.
@@ -59,40 +59,21 @@ def _going_rates(prices: DataFrame) -> DataFrame:
     any_fuel = months.withColumn("overall", nearest_known("overall", "month", ["model"]))
     own_fuel = nearest_known("median", "month", ["model", "idproducto"])
     return medians.join(any_fuel, ["model", "month"]).select(
-        *keys, F.coalesce(own_fuel, "overall").alias("going_rate")
+        *keys, F.coalesce(own_fuel, "overall").alias("estimate")
     )
 
 
-def _premiums(current: DataFrame, going_rates: DataFrame) -> DataFrame:
-    """Per model, ``factor`` and ``level``: the usual distance of its prices from the going rate."""
-    cells = current.groupBy("fold", "idproducto", "month", "steps", *FACTORS).count()
-    distances = (
-        _for_each_model(cells)
-        .join(going_rates, ["model", "idproducto", "month"])
-        .withColumn("distance", F.rint(F.col("steps") - F.col("going_rate")))
-        .unpivot(["model", "distance", "weight"], FACTORS, "factor", "level")
-    )
-    keys = ["model", "factor", "level"]
-    medians = weighted_median(distances, keys, "distance", "weight", split=False)
+def _add_premium(rows: DataFrame, factor: str) -> DataFrame:
+    """Move each ``estimate`` by the median of what is still unexplained for its ``factor``."""
+    unexplained = rows.withColumn("rest", F.rint(F.col("steps") - F.col("estimate")))
+    medians = weighted_median(unexplained, ["model", factor], "rest", "weight", split=False)
     trust = F.col("weight") / (F.col("weight") + _PRIOR_ROWS)
-    return medians.select(*keys, (F.col("median") * trust).alias("premium"))
-
-
-def _estimates(current: DataFrame, going_rates: DataFrame, premiums: DataFrame) -> DataFrame:
-    """Add ``estimate``, in steps, from the model that left out each row's fold."""
-    rows = (
-        current.withColumnRenamed("fold", "model")
-        .join(going_rates, ["model", "idproducto", "month"])
-        .withColumnRenamed("going_rate", "estimate")
+    premium = F.coalesce(F.col("median") * trust, F.lit(0.0)).alias("premium")
+    return (
+        rows.join(broadcast_if_small(medians.select("model", factor, premium)), ["model", factor])
+        .withColumn("estimate", F.col("estimate") + F.col("premium"))
+        .drop("premium")
     )
-    for factor in FACTORS:
-        of_factor = premiums.where(F.col("factor") == factor).withColumnRenamed("level", factor)
-        rows = (
-            rows.join(of_factor, ["model", factor], "left")
-            .withColumn("estimate", F.col("estimate") + F.coalesce("premium", F.lit(0.0)))
-            .drop("factor", "premium")
-        )
-    return rows
 
 
 def expected_prices(snapshot: DataFrame, history: DataFrame) -> DataFrame:
@@ -106,18 +87,19 @@ def expected_prices(snapshot: DataFrame, history: DataFrame) -> DataFrame:
         "steps": F.rint(F.ln("precio") * _STEPS_PER_UNIT),
     }
     levels = {
-        "province": fold_name("provincia"),
-        "brand": fold_name("empresabandera"),
-        "rate": F.col("idtipohorario").cast("string"),
+        "province": F.coalesce(fold_name("provincia"), F.lit("")),
+        "brand": F.coalesce(F.upper("empresabandera"), F.lit("")),
     }
-    current = current.withColumns(observed | levels)
     going_rates = broadcast_if_small(_going_rates(prices.withColumns(observed)))
-    premiums = broadcast_if_small(_premiums(current, going_rates))
+    described = current.withColumns({**observed, **levels, "count": F.lit(1)})
+    fitted = _for_each_model(described).join(going_rates, ["model", "idproducto", "month"])
+    for factor in FACTORS:
+        fitted = _add_premium(fitted, factor)
 
     exponent = F.col("estimate") / _STEPS_PER_UNIT
     expected = F.exp(F.signum(exponent) * F.least(F.abs(exponent), F.lit(_MAX_EXPONENT)))
     return (
-        _estimates(current, going_rates, premiums)
+        fitted.where(F.col("fold") == F.col("model"))
         .select(*REPORT, "precio", expected.alias("expected_price"))
         .withColumn("ratio", F.col("precio") / F.col("expected_price"))
     )
@@ -126,8 +108,8 @@ def expected_prices(snapshot: DataFrame, history: DataFrame) -> DataFrame:
 def learn_expected_pump_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price every current offer from other operators' prices, to spot dear or mistyped ones.
 
-    Returns each current price above zero with the price expected for its fuel, month, province,
-    brand and rate. A ``ratio`` near 10 or 0.1 points to a slipped decimal point.
+    Returns each current price above zero with the price expected for its fuel, month, province and
+    brand. A ``ratio`` near 10 or 0.1 points to a slipped decimal point.
     """
     snapshot = read_table(spark, data_dir, SNAPSHOT)
     return expected_prices(snapshot, read_table(spark, data_dir, HISTORY))

@@ -4,7 +4,7 @@ If the report's own effective time lies in a plausible year, that settles it. Ot
 day and time are tried in every year of the history, and each year is scored on three signs:
 
 - the station has another report at that very moment, as it usually reprices all fuels at once;
-- the price is near that month's level for the fuel, which inflation moves a lot between years;
+- the price is what that station would have asked that month, which inflation moves a lot;
 - the station reported at all in that year.
 
 A row stays unrepaired unless one year is both well supported and clearly ahead.
@@ -49,23 +49,31 @@ def _candidate_times(undated: DataFrame) -> DataFrame:
 
 
 def _with_signs(candidates: DataFrame, kept: DataFrame) -> DataFrame:
-    """Add ``same_moment`` and ``same_year``, true or null, and the fuel's mean ``log_price``."""
+    """Add ``same_moment`` and ``same_year``, true or null, and the ``log_price`` to be expected.
+
+    That is the fuel's level in the month plus the station's usual premium over such levels.
+    """
+    month = ["idproducto", "periodo"]
+    log_price = F.when(has_price(), F.ln("precio"))
+    dated = kept.withColumn("periodo", month_of("fecha_vigencia"))
+    levels = broadcast_if_small(dated.groupBy(*month).agg(F.avg(log_price).alias("level")))
     stations = broadcast_if_small(candidates.select("station").distinct())
-    moments = checkpoint(
-        kept.join(stations, "station", "left_semi")
-        .select("station", F.col("fecha_vigencia").alias("candidate"))
-        .distinct()
-    )
-    years = moments.select("station", F.year("candidate").alias("year")).distinct()
-    levels = (
-        kept.where(has_price())
-        .groupBy("idproducto", month_of("fecha_vigencia").alias("periodo"))
-        .agg(F.avg(F.ln("precio")).alias("log_price"))
+    premium = log_price - F.col("level")
+    visits = checkpoint(
+        dated.join(stations, "station", "left_semi")
+        .join(levels, month)
+        .groupBy("station", F.col("fecha_vigencia").alias("candidate"))
+        .agg(F.avg(F.when(F.abs(premium) < PRICE_TOLERANCE, premium)).alias("premium"))
     )
+    moments = visits.select("station", "candidate", F.lit(True).alias("same_moment"))
+    years = visits.select("station", F.year("candidate").alias("year")).distinct()
+    premiums = visits.groupBy("station").agg(F.avg("premium").alias("premium"))
     return (
-        candidates.join(broadcast_if_small(levels), ["idproducto", "periodo"], "left")
-        .join(moments.withColumn("same_moment", F.lit(True)), ["station", "candidate"], "left")
+        candidates.join(levels, month, "left")
+        .join(moments, ["station", "candidate"], "left")
         .join(years.withColumn("same_year", F.lit(True)), ["station", "year"], "left")
+        .join(premiums, "station", "left")
+        .withColumn("log_price", F.col("level") + F.coalesce("premium", F.lit(0.0)))
     )
 
 

@@ -1,5 +1,6 @@
 """Reading CSV against a declared schema."""
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -36,6 +37,16 @@ def parse_records(lines: DataFrame, column: str, schema: StructType) -> DataFram
     return lines.select(F.inline(F.array(F.from_csv(column, schema.simpleString(), RFC_4180))))
 
 
+def require_content(spark: SparkSession, path: str) -> None:
+    """Refuse a path without so much as a header, which would read as a table without rows."""
+    try:
+        lines = spark.read.text(path)
+    except AnalysisException as error:
+        raise LoadFailed(f"{path} cannot be read: {error}") from error
+    if lines.where(F.col("value").rlike(r"\S")).isEmpty():
+        raise LoadFailed(f"{path} is empty")
+
+
 def has_quoted_line_breaks(spark: SparkSession, path: str) -> bool:
     """Whether any record of the files spans lines. Refuses files whose quoting is broken."""
     line, quote = F.col("value"), F.lit('"')

@@ -12,7 +12,12 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from barrelmart.sources.csv_files import LoadFailed, has_quoted_line_breaks, read_csv
+from barrelmart.sources.csv_files import (
+    LoadFailed,
+    has_quoted_line_breaks,
+    read_csv,
+    require_content,
+)
 from barrelmart.sources.deliveries import Delivery, DeliveryLog, land
 from barrelmart.sources.filesystem import Folder
 from barrelmart.sources.schemas import (
@@ -69,8 +74,7 @@ def load_csv(warehouse: Warehouse, table: str, path: str, multi_line: bool | Non
     Spark can split a file over tasks only if no quoted field holds a line break. A first pass
     finds that out and checks the quoting; a caller who knows can skip it with ``multi_line``.
     """
-    if warehouse.spark.read.text(path).isEmpty():
-        raise LoadFailed(f"{path} is empty: it lacks even a header")
+    require_content(warehouse.spark, path)
     if multi_line is None:
         multi_line = has_quoted_line_breaks(warehouse.spark, path)
     return publish_load(warehouse, _stage_files(warehouse, table, path, multi_line))
