@@ -37,7 +37,8 @@ def range_gauges(company_output: DataFrame) -> DataFrame:
 def volumes_against_brent(company_output: DataFrame, brent: DataFrame) -> DataFrame:
     """Correlation and slope of each company's volume on Brent, where both vary over 3+ months."""
     monthly_brent = marts.monthly_brent(staging.brent_quotes(brent))
-    pairs = reliable_company_months(company_output).join(monthly_brent, "periodo")
+    # With one row per month, the calendar bounds the broadcast.
+    pairs = reliable_company_months(company_output).join(F.broadcast(monthly_brent), "periodo")
     return fit_line(pairs, ["empresa"], marts.BRENT_MEAN, "volume_m3_dia", min_pairs=3).select(
         "empresa",
         F.col("n_pairs").alias("n_months"),

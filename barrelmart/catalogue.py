@@ -47,6 +47,7 @@ GROUPS: dict[str, tuple[Job, ...]] = {
         refresh.weekday_refresh,
         rebuild.rebuild_marts,
         key_checks.check_mart_keys,
+        key_checks.mart_key_violations,
         run_log.refresh_run_log,
     ),
     "Loads": (

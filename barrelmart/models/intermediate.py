@@ -19,6 +19,7 @@ from barrelmart.models.conventions import (
 from barrelmart.operators.groups import highest_per_key
 from barrelmart.operators.ordered import one_per_time
 from barrelmart.operators.series import newest
+from barrelmart.workspace import broadcast_counted
 
 
 def filed_prices(history: DataFrame) -> DataFrame:
@@ -106,7 +107,8 @@ def with_jurisdiction(rows: DataFrame, jurisdictions: DataFrame) -> DataFrame:
         F.min_by("nombre", "jurisdiccion_id").alias("nombre"),
     )
     named = rows.withColumn("_name", fold_name("provincia"))
-    return named.join(catalogue, "_name", "left").drop("_name")
+    lookup = broadcast_counted(catalogue, jurisdictions.count())
+    return named.join(lookup, "_name", "left").drop("_name")
 
 
 def declared_provinces(snapshot: DataFrame, jurisdictions: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from barrelmart.functions.keys import surrogate_key, unsigned_zero
 from barrelmart.functions.numbers import divide_or_fail
-from barrelmart.functions.periods import day_of, make_period, month_of
+from barrelmart.functions.periods import day_of, make_period
 from barrelmart.models.conventions import REGULAR_PETROL
 from barrelmart.models.staging import VOLUME
 from barrelmart.operators import series
@@ -18,12 +18,9 @@ PETROL_MEAN = "precio_promedio_ars_litro"
 
 def _output_facts(staged: DataFrame, key: str, producer: str) -> DataFrame:
     """Key the rows and flag the months to trust: the newest is published before it is complete."""
-    reliable = series.last_reliable_period(staged, "periodo")
-    return staged.select(
-        surrogate_key("periodo", producer).alias(key),
-        "*",
-        (F.col("periodo") == reliable).alias("es_ultimo_periodo_confiable"),
-        (F.col("periodo") <= reliable).alias("es_periodo_confiable"),
+    keyed = staged.select(surrogate_key("periodo", producer).alias(key), "*")
+    return series.flag_reliable(
+        keyed, "periodo", last_flag="es_ultimo_periodo_confiable", flag="es_periodo_confiable"
     )
 
 
@@ -74,9 +71,7 @@ def with_yearly_change(monthly: DataFrame, mean: str) -> DataFrame:
 
 def monthly_brent(quotes: DataFrame) -> DataFrame:
     """Mean Brent per month with a quote, the unfinished newest month included."""
-    means = quotes.groupBy(month_of("fecha").alias("periodo")).agg(
-        F.avg("precio_usd_barril").alias(BRENT_MEAN)
-    )
+    means = series.monthly_mean(quotes, "fecha", "precio_usd_barril", "periodo", BRENT_MEAN)
     keyed = means.select(surrogate_key("periodo").alias("brent_mensual_id"), "*")
     return with_yearly_change(keyed, BRENT_MEAN)
 

@@ -29,11 +29,11 @@ def period_effects(
     ``observations`` has one row per bigint ``group``, ``unit`` and date ``period``. The effect is
     null for a period that no chain of shared units connects with the first.
     """
-    units = observations.groupBy(F.col(group).alias("panel"), *unit).agg(
-        F.collect_list(F.struct(F.unix_date(period).alias("period"), value)).alias("seen")
-    )
+    # A unit's list is bounded by the calendar. Partial lists would not make the shuffle smaller.
+    seen = F.collect_list(F.struct(F.unix_date(period).alias("period"), value)).alias("seen")
+    units = observations.repartition(group, *unit).groupBy(group, *unit).agg(seen)
     equations = (
-        units.select("panel", "seen")
+        units.select(F.col(group).alias("panel"), "seen")
         .mapInArrow(_equation_shares, _EQUATIONS)
         .groupBy("panel", "row", "column")
         .agg(*[F.sum(name).alias(name) for name in ("weight", "target", "units")])

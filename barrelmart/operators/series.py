@@ -1,8 +1,8 @@
 """Operators over periodic series.
 
-Apart from the flags, which take any table, these expect at most one row per key and day or month.
-The calendar then bounds every window here, however large the table that was aggregated into it.
-For groups without such a bound see :mod:`barrelmart.operators.ordered`.
+The flags and the monthly mean take any table. The others expect at most one row per key and day or
+month. The calendar then bounds every window here, however large the table that was aggregated into
+it. For groups without such a bound see :mod:`barrelmart.operators.ordered`.
 """
 
 from collections.abc import Mapping, Sequence
@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barrelmart.functions.numbers import divide_or_fail, relative_change
-from barrelmart.functions.periods import month_number
+from barrelmart.functions.periods import month_number, month_of
 
 MONTHS_PER_YEAR = 12
 
@@ -33,6 +33,21 @@ def last_reliable_period(rows: DataFrame, period: str, unreliable: int = 1) -> C
     return periods.offset(unreliable).limit(1).scalar()
 
 
+def flag_reliable(
+    rows: DataFrame, period: str, last_flag: str, flag: str, unreliable: int = 1
+) -> DataFrame:
+    """Flag the rows of the :func:`last_reliable_period`, and those of all periods up to it."""
+    last = last_reliable_period(rows, period, unreliable)
+    return rows.withColumns({last_flag: F.col(period) == last, flag: F.col(period) <= last})
+
+
+def monthly_mean(
+    rows: DataFrame, time: str, value: str, period: str, mean: str, keys: Sequence[str] = ()
+) -> DataFrame:
+    """Resample to one row per key and month that has any, with the month's first day as period."""
+    return rows.groupBy(*keys, month_of(time).alias(period)).agg(F.avg(value).alias(mean))
+
+
 def change_over_rows(
     value: str, period: str, keys: Sequence[str] = (), rows_back: int = MONTHS_PER_YEAR
 ) -> Column:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barrelmart.models.graph import build_models
+from barrelmart.models.staging import VOLUME
 from barrelmart.sources.tables import read_table
 from barrelmart.sources.warehouse import Warehouse
 
@@ -18,6 +19,7 @@ CHECKED_KEYS = {
     "fct_produccion_empresa": "produccion_empresa_id",
     "fct_precios_surtidor": "precio_id",
 }
+_MEASURES = (VOLUME, "precio")
 
 
 class ChecksFailed(Exception):
@@ -41,6 +43,21 @@ def check_key(model: str, rows: DataFrame, key: str) -> DataFrame:
     )
 
 
+def key_violations(model: str, rows: DataFrame, key: str) -> DataFrame:
+    """The key values behind a failed check, with the extremes of the mart's measure under each."""
+    (measure,) = set(_MEASURES) & set(rows.columns)
+    return (
+        rows.groupBy(F.lit(model).alias("model"), F.col(key).alias("key"))
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.min(measure).alias("min_value"),
+            F.max(measure).alias("max_value"),
+        )
+        .where((F.col("n_rows") > 1) | F.col("key").isNull())
+        .withColumn("is_conflict", ~F.col("min_value").eqNullSafe(F.col("max_value")))
+    )
+
+
 def record_key_checks(marts: Mapping[str, DataFrame], warehouse: Warehouse) -> DataFrame:
     """Run every check, whether or not others fail, and store the results."""
     results = [check_key(model, marts[model], key) for model, key in CHECKED_KEYS.items()]
@@ -68,3 +85,17 @@ def check_mart_keys(
     warehouse = Warehouse(spark, warehouse_dir)
     marts = build_models(partial(read_table, spark, data_dir), warehouse, CHECKED_KEYS)
     return record_key_checks(marts, warehouse)
+
+
+def mart_key_violations(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Build the three keyed marts and list the keys that make their checks fail.
+
+    Returns one row per mart and offending key, with its number of rows and their lowest and highest
+    volume or price. ``is_conflict`` tells contradicting figures from a row that was sent twice.
+    """
+    warehouse = Warehouse(spark, warehouse_dir)
+    marts = build_models(partial(read_table, spark, data_dir), warehouse, CHECKED_KEYS)
+    violations = [key_violations(model, marts[model], key) for model, key in CHECKED_KEYS.items()]
+    return reduce(DataFrame.unionByName, violations)

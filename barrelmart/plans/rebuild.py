@@ -1,5 +1,6 @@
 """Rebuilding every model from the raw tables."""
 
+from collections.abc import Mapping
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,19 +11,35 @@ from barrelmart.models.graph import MODELS, build_models
 from barrelmart.sources.tables import read_table
 from barrelmart.sources.warehouse import Warehouse
 
-# The columns that can date a model's rows, in order of preference.
+# The columns that can date a table's rows, in order of preference.
 _DATE_COLUMNS = ("periodo", "fecha", "fecha_vigencia")
 
 
-def describe_model(name: str, rows: DataFrame) -> DataFrame:
-    """One row with a model's layer, its row count and the dates it spans."""
-    dated_by = next((column for column in _DATE_COLUMNS if column in rows.columns), F.lit(None))
-    return rows.agg(
-        F.lit(name).alias("name"),
-        F.lit(MODELS[name].layer).alias("layer"),
-        F.count("*").alias("n_rows"),
-        day_of(F.min(dated_by)).alias("first_date"),
-        day_of(F.max(dated_by)).alias("last_date"),
+def _marked_rows(number: int, rows: DataFrame) -> DataFrame:
+    dated_by = next((column for column in _DATE_COLUMNS if column in rows.columns), "NULL")
+    return rows.selectExpr(f"{number} AS number", f"{dated_by}::timestamp_ntz AS time", "1 AS row")
+
+
+def describe_tables(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """One row per model or raw table with its layer, its row count and the dates it spans.
+
+    All are read in one stage, into one small aggregation.
+    """
+    layers = [MODELS[name].layer if name in MODELS else "raw" for name in tables]
+    # An entry without a row makes sure that an empty table is listed too.
+    entries = spark.range(len(tables), numPartitions=1).selectExpr("int(id)", "NULL", "NULL")
+    marked = [_marked_rows(number, rows) for number, rows in enumerate(tables.values())]
+    return (
+        reduce(DataFrame.union, [*marked, entries])
+        .groupBy("number")
+        .agg(
+            F.get(F.lit(list(tables)), "number").alias("name"),
+            F.get(F.lit(layers), "number").alias("layer"),
+            F.count("row").alias("n_rows"),
+            day_of(F.min("time")).alias("first_date"),
+            day_of(F.max("time")).alias("last_date"),
+        )
+        .drop("number")
     )
 
 
@@ -36,5 +53,4 @@ def rebuild_marts(
     done.
     """
     built = build_models(partial(read_table, spark, data_dir), Warehouse(spark, warehouse_dir))
-    descriptions = [describe_model(name, rows) for name, rows in built.items()]
-    return reduce(DataFrame.unionByName, descriptions)
+    return describe_tables(spark, built)

@@ -8,14 +8,15 @@ Brent's server is known to time out: a run without it keeps the earlier quotes a
 import logging
 from dataclasses import dataclass
 from datetime import date
-from functools import partial, reduce
+from functools import partial
 from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barrelmart.models.graph import MODELS, build_models
+from barrelmart.models.graph import build_models
 from barrelmart.plans.key_checks import record_key_checks
+from barrelmart.plans.rebuild import describe_tables
 from barrelmart.sources.csv_files import LoadFailed
 from barrelmart.sources.deliveries import Delivery, DeliveryLog
 from barrelmart.sources.loads import publish_load, stage_delivery
@@ -95,13 +96,6 @@ def require_newest_run(report: DataFrame, deliveries: DeliveryLog) -> None:
         raise LoadFailed(f"the run of {newest} failed; the marts hold {published or 'no run'}")
 
 
-def _count_rows(name: str, rows: DataFrame) -> DataFrame:
-    layer = MODELS[name].layer if name in MODELS else "raw"
-    return rows.agg(
-        F.lit(name).alias("name"), F.lit(layer).alias("layer"), F.count("*").alias("n_rows")
-    )
-
-
 def weekday_refresh(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
@@ -124,8 +118,7 @@ def weekday_refresh(
         .select(F.col("model").alias("name"), F.col("failures").alias("repeated_keys"))
     )
 
-    tables = {name: raw(name) for name in DELIVERED_IN} | models
-    counts = reduce(DataFrame.unionByName, map(_count_rows, tables, tables.values()))
+    counts = describe_tables(spark, {name: raw(name) for name in DELIVERED_IN} | models)
     run_date = F.lit(run.day.isoformat() if run else None).cast("date")
     return counts.join(repeated_keys, "name", "left").select(
         "name", "layer", run_date.alias("run_date"), "n_rows", "repeated_keys"

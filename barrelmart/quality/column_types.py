@@ -1,8 +1,9 @@
 """What the columns of each downloaded file really hold, whatever its table declares.
 
 Every record counts, not a sample: a single ``.`` among the prices is what would break a typed load.
-Taking a record apart is costly, though, and nearly all are built like their file's first. One
-pattern match shows that, so those are merely counted, and only the others are examined by field.
+Taking a record apart is costly, though, and nearly all are built like a model record from the
+top of their file. One pattern match shows that, so those are merely counted, and only the others
+are examined field by field.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,7 +30,9 @@ _TYPE_PATTERNS = {
     "date": VALUE_PATTERNS["date"],
     "timestamp": VALUE_PATTERNS["timestamp_ntz"],
 }
-# A longer first line is no model for the others, which keeps the broadcast models small.
+# The model is the usual kind among so many first lines. A long line is no model, which keeps the
+# broadcast small. Both affect only the speed.
+_MODEL_CANDIDATES = 50
 _MAX_MODEL_BYTES = 4096
 
 
@@ -38,27 +41,34 @@ def _pattern_like(field: Column) -> Column:
     value = unquote(field)
     pattern = F.when(value == "", "")
     for spelling in _TYPE_PATTERNS.values():
-        pattern = pattern.when(matches(value, spelling), spelling)
+        pattern = pattern.when(matches(value, spelling), f'(?:{spelling}|"{spelling}")')
     return pattern.otherwise(FILLED_FIELD)
 
 
-def _counted_records(lines: DataFrame) -> DataFrame:
-    """The well-quoted records with a ``count``. A file's first stands for all that are like it."""
-    first_ids = lines.groupBy("entrega_id").agg(F.min("linea_id").alias("linea_id"))
+def _models(lines: DataFrame) -> DataFrame:
+    """Per file: a ``model`` record, and the ``pattern`` of the records that are like it."""
+    first_ids = lines.groupBy("entrega_id").agg(F.min("linea_id").alias("first_id"))
     fields = F.array_join(F.transform(split_record("texto"), _pattern_like), ",")
-    models = (
-        lines.join(broadcast_if_small(first_ids), ["entrega_id", "linea_id"], "left_semi")
+    is_fit = (F.octet_length("texto") <= _MAX_MODEL_BYTES) & is_record("texto")
+    pattern = F.when(is_fit, F.concat(F.lit(r"\A"), fields, F.lit(r"\z")))
+    return (
+        lines.join(broadcast_if_small(first_ids), "entrega_id")
+        .where(F.try_subtract("linea_id", "first_id") < _MODEL_CANDIDATES)
+        .groupBy("entrega_id", pattern.alias("pattern"))
+        .agg(F.count("*").alias("count"), F.min("texto").alias("model"))
         .groupBy("entrega_id")
-        .agg(F.min("texto").alias("texto"))
-        .where((F.octet_length("texto") <= _MAX_MODEL_BYTES) & is_record("texto"))
-        .withColumn("pattern", F.concat(F.lit(r"\A"), fields, F.lit(r"\z")))
-        .withColumnRenamed("texto", "model")
+        .agg(F.max_by(F.struct("model", "pattern"), "count").alias("usual"))
+        .select("entrega_id", "usual.*")
     )
+
+
+def _counted_records(lines: DataFrame) -> DataFrame:
+    """The well-quoted records with a ``count``. A file's model stands for all that are like it."""
     # Unlike rlike, regexp_instr compiles a pattern from a column only when it changes.
     is_like_model = F.regexp_instr("texto", F.col("pattern")) > 0
     stand_in = F.when(is_like_model, F.col("model")).otherwise(F.col("texto"))
     return (
-        lines.join(broadcast_if_small(models), "entrega_id", "left")
+        lines.join(broadcast_if_small(_models(lines)), "entrega_id", "left")
         .groupBy("entrega_id", stand_in.alias("texto"))
         .count()
         .select("entrega_id", "count", F.when(is_record("texto"), F.col("texto")).alias("record"))

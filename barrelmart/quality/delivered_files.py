@@ -8,7 +8,7 @@ from barrelmart.sources.deliveries import all_lines, refusal
 from barrelmart.sources.schemas import DELIVERED_IN, DELIVERIES, SCHEMAS
 from barrelmart.sources.tables import read_table
 from barrelmart.sources.warehouse import Warehouse
-from barrelmart.workspace import checkpoint
+from barrelmart.workspace import broadcast_counted, checkpoint
 
 BAD_LINES_TABLE = "quarantine_delivery_lines"
 
@@ -29,9 +29,10 @@ def audit(deliveries: DataFrame, lines: DataFrame) -> tuple[DataFrame, DataFrame
     The lines are read once: good ones collapse into a count before the shuffle.
     """
     screened = deliveries.select("entrega_id", "fuente", refusal().alias("refusal"))
+    lookup = broadcast_counted(screened, deliveries.count())
     is_bad = F.col("reason").isNotNull()
     bad_line = F.when(is_bad, F.struct("linea_id", "texto")).alias("line")
-    checked = lines.join(screened, "entrega_id").withColumn("reason", _line_defect())
+    checked = lines.join(lookup, "entrega_id").withColumn("reason", _line_defect())
     findings = checkpoint(checked.groupBy("entrega_id", "reason", bad_line).count())
     counts = findings.groupBy("entrega_id").agg(
         F.sum("count").alias("n_lines"), F.sum(F.when(is_bad, F.col("count"))).alias("n_bad")
