@@ -1,4 +1,4 @@
-"""Geometry on the sphere and in the plane."""
+"""Positions on the globe."""
 
 import math
 
@@ -35,20 +35,6 @@ def chord_length(arc_m: float) -> float:
     return 2 * EARTH_RADIUS_M * math.sin(arc_m / (2 * EARTH_RADIUS_M))
 
 
-def ring_contains(ring: ColumnOrName, latitude: ColumnOrName, longitude: ColumnOrName) -> Column:
-    """Even-odd test of a point against an array of ``(longitud, latitud)`` corners."""
-    ring, latitude, longitude = as_column(ring), as_column(latitude), as_column(longitude)
-
-    def starts_edge_east_of_point(start: Column, index: Column) -> Column:
-        end = ring[(index + 1) % F.size(ring)]
-        straddles = (start["latitud"] > latitude) != (end["latitud"] > latitude)
-        along = F.try_divide(latitude - start["latitud"], end["latitud"] - start["latitud"])
-        crossing = start["longitud"] + along * (end["longitud"] - start["longitud"])
-        return straddles & (longitude < crossing)
-
-    return F.size(F.filter(ring, starts_edge_east_of_point)) % 2 == 1
-
-
 def parse_geojson_point(text: ColumnOrName) -> Column:
     """The ``[longitude, latitude]`` of one complete GeoJSON point; null for any other text."""
     # The JSON reader stops after the first value. Reading the text as the first of two array

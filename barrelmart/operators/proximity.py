@@ -1,11 +1,11 @@
 """Exact fixed-radius neighbour search that stays cheap where points crowd together.
 
 Points are filed in a grid of cubes, and each looks into the few cubes that its radius reaches. It
-is compared one by one only with the members of cubes that hold few points. A crowded cube is
-judged by its bounding box: it is skipped if the box is out of reach, taken whole if the box is
-within reach, and otherwise cut into smaller cubes and looked at again. No pair is dropped, no
-point meets more than a bounded number of others per cube, and a heap of points costs one row per
-neighbour instead of one per pair.
+is compared one by one only with the members of cubes that hold few points. A crowded cube is cut
+into parts, and each part is judged by its bounding box: it is skipped if the box is out of reach,
+taken whole if the box is within reach, and otherwise compared one by one or cut again. No pair is
+dropped, no point meets more than a bounded number of others per cube, and a heap of points costs
+each of its neighbours one row instead of one per member.
 """
 
 from collections.abc import Callable, Sequence
@@ -17,14 +17,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barrelmart.functions.geo import AXES, chord_length
-from barrelmart.workspace import broadcast_counted, checkpoint
+from barrelmart.workspace import broadcast_counted, broadcast_if_small, checkpoint, spread
 
-CUBE_CAPACITY = 512
+CUBE_CAPACITY = 1024
 CUBE = ("depth", "cube_x", "cube_y", "cube_z")
 
 # Wider cubes mean fewer copies of each point in the shuffle, and more distances to work out.
 _FIRST_SIDE_IN_RADII = 4
-# A crowded cube is cut into this many parts along each axis.
+# A crowded cube is cut into this many parts along each axis. Points lie on a surface, so they fill
+# about the square of that many parts.
 _PARTS = 4
 
 
@@ -38,8 +39,8 @@ class Neighbours:
     """
 
     pairs: DataFrame
-    covered: DataFrame | None
-    members: DataFrame | None
+    covered: DataFrame | None = None
+    members: DataFrame | None = None
 
 
 def find_neighbours(
@@ -48,70 +49,90 @@ def find_neighbours(
     """Find the points with equal ``keys`` within a great-circle distance of each other.
 
     ``points`` needs the columns of :func:`barrelmart.functions.geo.cartesian`. It is read several
-    times, so it should be checkpointed.
+    times, so it should be checkpointed. ``capacity`` affects only the speed.
     """
-    reach = chord_length(radius_m)
-    cube = [*keys, *CUBE]
+    reach, cube = chord_length(radius_m), [*keys, *CUBE]
     payload = F.struct(*points.drop(*keys).columns)
-    members = points.select(*keys, payload.alias("other"))
-    seekers = points.select(*keys, payload.alias("point"))
-    pairs, covered, heaps = [], [], []
-    for depth in count():
-        side = reach * _FIRST_SIDE_IN_RADII / _PARTS**depth
-        members = _file_in_cubes(members, side, depth)
-        seekers = _look_into_cubes(seekers, side, depth, reach)
-        crowded = checkpoint(_crowded_boxes(members, cube, capacity))
-        n_crowded = crowded.count()
-        if not n_crowded:
-            pairs.append(_compare(seekers, members, keys, reach))
-            break
-        crowded = broadcast_counted(crowded, n_crowded)
-        sparse_seekers = seekers.join(crowded, cube, "left_anti")
-        sparse_members = members.join(crowded, cube, "left_anti")
-        pairs.append(_compare(sparse_seekers, sparse_members, keys, reach))
-        members = checkpoint(members.join(crowded, cube, "left_semi"))
-        judged = checkpoint(
-            seekers.join(crowded, cube)
-            .where(_within(reach, _to_nearest_side))
-            .select(*cube, "point", _within(reach, _to_farthest_side).alias("covers"))
-        )
-        heaps.append(members)
-        covered.append(judged.where("covers").drop("covers"))
-        seekers = judged.where(~F.col("covers")).drop("covers")
+    members = _file_in_cubes(points.select(*keys, payload.alias("other")), reach, depth=0)
+    seekers = _look_into_cubes(spread(points).select(*keys, payload.alias("point")), reach)
+
+    sizes = members.groupBy(*cube).count()
+    crowded = checkpoint(sizes.where(F.col("count") > capacity).drop("count"))
+    n_crowded = crowded.count()
+    if not n_crowded:
+        return Neighbours(_compare(seekers, members, keys, reach))
+
+    crowded = broadcast_counted(crowded, n_crowded)
+    sparse, dense = (
+        [side.join(crowded, cube, how) for side in (seekers, members)]
+        for how in ("left_anti", "left_semi")
+    )
+    found = _search_parts(*dense, keys, reach, capacity // _PARTS**2)
+    pairs = _compare(*sparse, keys, reach).unionByName(found.pairs)
+    return Neighbours(pairs, found.covered, found.members)
+
+
+def _search_parts(
+    seekers: DataFrame, members: DataFrame, keys: Sequence[str], reach: float, capacity: int
+) -> Neighbours:
+    """Cut crowded cubes again and again, but only along the edge of some seeker's radius."""
+    cube = [*keys, *CUBE]
+    is_crowded, covers = F.col("size") > capacity, F.col("covers")
+    verdicts, filings = [], []
+    for depth in count(1):
+        members = checkpoint(_file_in_cubes(members, reach, depth))
+        boxes = broadcast_if_small(_bounding_boxes(members, cube))
+        judged = checkpoint(_judge_parts(seekers, boxes, keys, reach))
+        verdicts.append(judged)
+        filings.append(members)
+        seekers = judged.where(is_crowded & ~covers)
         if seekers.isEmpty():
             break
-    return Neighbours(_union(pairs), _union(covered), _union(heaps))
+        members = members.join(boxes.where(is_crowded), cube, "left_semi")
 
+    judged, members = (reduce(DataFrame.unionByName, parts) for parts in (verdicts, filings))
+    pairs = _compare(judged.where(~is_crowded & ~covers), members, keys, reach)
+    return Neighbours(pairs, judged.where(covers).select(*cube, "point"), members)
 
-def _union(parts: list[DataFrame]) -> DataFrame | None:
-    return reduce(DataFrame.unionByName, parts) if parts else None
 
+def _cube_index(position: Column, reach: float, depth: int) -> Column:
+    return F.floor(position / (reach * _FIRST_SIDE_IN_RADII / _PARTS**depth))
 
-def _file_in_cubes(members: DataFrame, side: float, depth: int) -> DataFrame:
-    indices = {f"cube_{axis}": F.floor(F.col(f"other.{axis}") / side) for axis in AXES}
+
+def _file_in_cubes(members: DataFrame, reach: float, depth: int) -> DataFrame:
+    indices = {f"cube_{axis}": _cube_index(F.col(f"other.{axis}"), reach, depth) for axis in AXES}
     return members.withColumns({"depth": F.lit(depth), **indices})
 
 
-def _look_into_cubes(seekers: DataFrame, side: float, depth: int, reach: float) -> DataFrame:
-    """A row per cube in reach; below the top, only among the parts of the seeker's last cube."""
+def _look_into_cubes(seekers: DataFrame, reach: float) -> DataFrame:
+    """A row per seeker and uncut cube that its radius reaches."""
     for axis in AXES:
-        index, position = f"cube_{axis}", F.col(f"point.{axis}")
-        first, last = F.floor((position - reach) / side), F.floor((position + reach) / side)
-        if depth:
-            first_part = F.col(index) * _PARTS
-            first, last = F.greatest(first, first_part), F.least(last, first_part + _PARTS - 1)
-        in_reach = F.when(first <= last, F.sequence(first, last))
-        seekers = seekers.withColumn(index, F.explode(in_reach))
-    return seekers.withColumn("depth", F.lit(depth))
-
-
-def _crowded_boxes(members: DataFrame, cube: Sequence[str], capacity: int) -> DataFrame:
-    boxes = members.groupBy(*cube).agg(
+        position = F.col(f"point.{axis}")
+        ends = [_cube_index(position + step, reach, depth=0) for step in (-reach, reach)]
+        seekers = seekers.withColumn(f"cube_{axis}", F.explode(F.sequence(*ends)))
+    return seekers.withColumn("depth", F.lit(0))
+
+
+def _bounding_boxes(members: DataFrame, cube: Sequence[str]) -> DataFrame:
+    return members.groupBy(*cube).agg(
         F.count("*").alias("size"),
         *[F.min(f"other.{axis}").alias(f"low_{axis}") for axis in AXES],
         *[F.max(f"other.{axis}").alias(f"high_{axis}") for axis in AXES],
     )
-    return boxes.where(F.col("size") > capacity)
+
+
+def _judge_parts(
+    seekers: DataFrame, boxes: DataFrame, keys: Sequence[str], reach: float
+) -> DataFrame:
+    """A row per seeker and part of its cube in reach, with whether the radius ``covers`` it."""
+    parents = {f"parent_{axis}": F.floor(F.col(f"cube_{axis}") / _PARTS) for axis in AXES}
+    visited = [F.col(f"cube_{axis}").alias(f"parent_{axis}") for axis in AXES]
+    return (
+        seekers.select(*keys, *visited, "point")
+        .join(boxes.withColumns(parents), [*keys, *parents])
+        .where(_within(reach, _to_nearest_side))
+        .select(*keys, *CUBE, "point", "size", _within(reach, _to_farthest_side).alias("covers"))
+    )
 
 
 def _compare(

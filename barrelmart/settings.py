@@ -29,7 +29,7 @@ MAX_BROADCAST_ROWS = Setting("spark.barrelmart.maxBroadcastRows", 1_000_000)
 
 # A group up to the first size is always sorted by one task, and one above the second never is.
 # In between it is split if it exceeds one core's fair share of the table.
-SMALL_GROUP_ROWS = Setting("spark.barrelmart.smallGroupRows", 250_000)
+SMALL_GROUP_ROWS = Setting("spark.barrelmart.smallGroupRows", 50_000)
 HUGE_GROUP_ROWS = Setting("spark.barrelmart.hugeGroupRows", 20_000_000)
 
 # How many independent steps of a job, such as marts, are submitted at once.

@@ -1,36 +1,50 @@
-"""Whether each station lies in the province that it declares."""
+"""Whether each station lies in the province that it declares.
+
+A point is inside a border if a ray from it to the east crosses the border an odd number of times.
+Edges are filed under the bands of latitude that they span, so a station meets only the few in its
+own band, however detailed the borders are.
+"""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barrelmart.functions.geo import ring_contains
-from barrelmart.models.conventions import STATION
 from barrelmart.models.intermediate import declared_provinces
 from barrelmart.sources.schemas import JURISDICTIONS, SNAPSHOT
 from barrelmart.sources.tables import read_table
+from barrelmart.workspace import broadcast_if_small
 
-_DEGREE_LIMITS = {"latitud": 90.0, "longitud": 180.0}
+_BANDS_PER_DEGREE = 16
 
 
-def _whole_degree(value: Column, axis: str) -> Column:
-    """The grid line below a coordinate. Anything off the globe falls in the outermost square."""
-    limit = _DEGREE_LIMITS[axis]
-    return F.floor(F.greatest(F.least(value, F.lit(limit)), F.lit(-limit)))
+def _band(latitude: Column) -> Column:
+    """Anything beyond a pole falls in the outermost band."""
+    return F.floor(F.greatest(F.least(latitude, F.lit(90.0)), F.lit(-90.0)) * _BANDS_PER_DEGREE)
 
 
-def locate_stations(snapshot: DataFrame, jurisdictions: DataFrame) -> DataFrame:
-    """The province that each station declares, the one whose border holds it, and a verdict.
+def _edges_by_band(jurisdictions: DataFrame) -> DataFrame:
+    ring = F.col("limite")
 
-    A station is tested only against the borders whose bounding box reaches its one-degree square.
-    """
+    def edge_from(corner: Column, index: Column) -> Column:
+        return F.struct(corner.alias("start"), ring[(index + 1) % F.size(ring)].alias("end"))
+
+    edges = jurisdictions.select("jurisdiccion_id", F.inline(F.transform(ring, edge_from)))
+    spanned = F.sequence(_band(F.col("start.latitud")), _band(F.col("end.latitud")))
+    return edges.withColumn("band", F.explode(spanned))
+
+
+def _ray_crosses_edge() -> Column:
+    latitude, start, end = F.col("latitud"), F.col("start"), F.col("end")
+    straddles = (start["latitud"] > latitude) != (end["latitud"] > latitude)
+    along = F.try_divide(latitude - start["latitud"], end["latitud"] - start["latitud"])
+    crossing = start["longitud"] + along * (end["longitud"] - start["longitud"])
+    return (_band(latitude) == F.col("band")) & straddles & (F.col("longitud") < crossing)
+
+
+def locate_stations(snapshot: DataFrame, jurisdictions: DataFrame) -> DataFrame:
+    """The province that each station declares, the one whose border holds it, and a verdict."""
     stations = declared_provinces(snapshot, jurisdictions)
-    borders = jurisdictions.select("jurisdiccion_id", "limite")
-    for axis in _DEGREE_LIMITS:
-        corners = F.col("limite")[axis]
-        low, high = (_whole_degree(edge(corners), axis) for edge in (F.array_min, F.array_max))
-        borders = borders.withColumn(f"square_{axis}", F.explode(F.sequence(low, high)))
-        stations = stations.withColumn(f"square_{axis}", _whole_degree(F.col(axis), axis))
-    enclosing = F.when(ring_contains("limite", "latitud", "longitud"), F.col("jurisdiccion_id"))
+    edges = broadcast_if_small(_edges_by_band(jurisdictions))
+    enclosing = F.when(F.col("count") % 2 == 1, F.col("jurisdiccion_id"))
     status = (
         F.when(F.col("located_id").isNull(), "outside")
         .when(F.col("declared_id").isNull(), "undeclared")
@@ -38,8 +52,10 @@ def locate_stations(snapshot: DataFrame, jurisdictions: DataFrame) -> DataFrame:
         .otherwise("mismatch")
     )
     return (
-        stations.join(borders, [f"square_{axis}" for axis in _DEGREE_LIMITS], "left")
-        .groupBy(*STATION, "provincia", "declared_id")
+        stations.join(edges, _ray_crosses_edge(), "left")
+        .groupBy(*stations.columns, "jurisdiccion_id")
+        .count()
+        .groupBy(*stations.columns)
         .agg(F.min(enclosing).alias("located_id"))
         .withColumn("status", status)
     )

@@ -11,7 +11,7 @@ from barrelmart.operators.components import with_component
 from barrelmart.operators.proximity import CUBE, CUBE_CAPACITY, Neighbours, find_neighbours
 from barrelmart.sources.schemas import HISTORY
 from barrelmart.sources.tables import read_table
-from barrelmart.workspace import checkpoint
+from barrelmart.workspace import broadcast_if_small, checkpoint
 
 _BITS_PER_AXIS = 21
 # A node is full if this many of its kind would crowd a cube of the neighbour search.
@@ -85,7 +85,7 @@ def group_into_sites(
     sites = labelled.groupBy(*site).agg(
         F.min(F.struct("latitud", "longitud")).alias("anchor"), F.count("*").alias("n_positions")
     )
-    return labelled.join(sites, site).select(
+    return labelled.join(broadcast_if_small(sites), site).select(
         *STATION,
         F.col("anchor.latitud").alias("site_latitud"),
         F.col("anchor.longitud").alias("site_longitud"),

@@ -79,3 +79,8 @@ def test_alerts_span_batches_and_late_reports_correct_them(feed, catch_up):
     assert alerts_after((5, 100.0)) == {3: 4.0, 5: 0.25}
     assert alerts_after((2, 200.0)) == {5: 0.25}
     assert alerts_after((5, 300.0)) == {}
+
+
+def test_missing_feed_is_an_error_not_an_empty_table(catch_up):
+    with pytest.raises(FileNotFoundError, match=HISTORY):
+        catch_up(price_board.stream_current_prices)
