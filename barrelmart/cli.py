@@ -4,7 +4,6 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -23,7 +22,6 @@ from barrelmart.sources.csv_files import LoadFailed
 from barrelmart.sources.deliveries import DeliveryLog
 from barrelmart.sources.loads import backfill_history, load_csv
 from barrelmart.sources.schemas import DELIVERED_IN
-from barrelmart.sources.tables import read_newest
 from barrelmart.sources.warehouse import NoSuchTable, Warehouse
 
 log = logging.getLogger(__name__)
@@ -63,14 +61,15 @@ def load_file(args: Arguments) -> None:
 
 def backfill(args: Arguments) -> None:
     """Load the price history from its CSV dump, once, and show control totals."""
-    _present(backfill_history(_warehouse(args), args.path, args.multi_line), args)
+    totals = backfill_history(_warehouse(args), args.path, args.multi_line)
+    _present(totals.orderBy("anio", "mes"), args)
 
 
 def check_keys(args: Arguments) -> None:
     """Test the keys of the marts as they are stored."""
     warehouse = _warehouse(args)
     results = record_key_checks({name: warehouse.read(name) for name in CHECKED_KEYS}, warehouse)
-    _present(results, args)
+    _present(results.orderBy("model", "test_name"), args)
     require_passed(results)
 
 
@@ -83,13 +82,20 @@ def list_tables(args: Arguments) -> None:
             print(table, path, sep="\t")
 
 
+def compact_tables(args: Arguments) -> None:
+    """Merge the small files that streams have appended. Stop the streams first."""
+    warehouse = _warehouse(args)
+    for table in warehouse.tables():
+        warehouse.compact(table)
+
+
 def run_sql(args: Arguments) -> None:
     """Query the stored tables, and with --data-dir the staging views too."""
     warehouse = _warehouse(args)
     for table in warehouse.tables():
         warehouse.read(table).createOrReplaceTempView(table)
     if args.data_dir:
-        build_models(partial(read_newest, warehouse, args.data_dir), warehouse, STAGING_MODELS)
+        build_models(warehouse, args.data_dir, STAGING_MODELS)
     _present(warehouse.spark.sql(args.statement), args)
 
 
@@ -144,6 +150,7 @@ def build_parser() -> argparse.ArgumentParser:
     add("check", check_keys, stored, shown)
     tables = add("tables", list_tables, stored)
     tables.add_argument("--unused", action="store_true", help="list superseded folders instead")
+    add("compact", compact_tables, stored)
     sql = add("sql", run_sql, stored, shown)
     sql.add_argument("statement")
     sql.add_argument("--data-dir", help="folder of the input tables")

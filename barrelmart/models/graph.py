@@ -1,6 +1,7 @@
 """Which model is built from which, and building them in that order."""
 
 import logging
+import threading
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from functools import partial
@@ -9,12 +10,14 @@ from pyspark.sql import DataFrame
 
 from barrelmart.models import marts, staging
 from barrelmart.sources.schemas import BRENT, COMPANY_OUTPUT, HISTORY, PROVINCE_OUTPUT, SNAPSHOT
+from barrelmart.sources.tables import read_newest
 from barrelmart.sources.warehouse import Warehouse
 from barrelmart.workspace import concurrently
 
 log = logging.getLogger(__name__)
 
-RawTables = Callable[[str], DataFrame]
+# View names belong to the whole session, which jobs in other threads may share.
+_VIEW_LOCK = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -78,14 +81,16 @@ def with_upstream(names: Collection[str]) -> set[str]:
 
 
 def build_models(
-    raw: RawTables, warehouse: Warehouse, targets: Collection[str] = tuple(MODELS)
+    warehouse: Warehouse, data_dir: str, targets: Collection[str] = tuple(MODELS)
 ) -> dict[str, DataFrame]:
     """Build the target models and return them by name.
 
-    Staging models become views of the session. Target marts replace their tables in full, and
-    their dependants read those tables. A mart that is needed but is no target is computed on the
-    way and not stored. A failure stops only what depends on it, and is raised at the end.
+    Staging models become views of the session, over the raw tables that were loaded into the
+    warehouse or else those in ``data_dir``. Target marts replace their tables in full, and their
+    dependants read those tables. A mart that is needed but is no target is computed on the way and
+    not stored. A failure stops only what depends on it, and is raised at the end.
     """
+    raw = partial(read_newest, warehouse, data_dir)
     built: dict[str, DataFrame] = {}
     errors: dict[str, Exception] = {}
 
@@ -115,6 +120,7 @@ def _materialise(
 ) -> DataFrame:
     rows = model.define(*inputs)
     if model.layer == "staging":
-        rows.createOrReplaceTempView(model.name)
-        return warehouse.spark.table(model.name)
+        with _VIEW_LOCK:
+            rows.createOrReplaceTempView(model.name)
+            return warehouse.spark.table(model.name)
     return warehouse.replace(model.name, rows) if store else rows

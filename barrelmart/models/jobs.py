@@ -1,11 +1,8 @@
 """One job per model, for building it alone from the raw tables."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from barrelmart.models.graph import build_models
-from barrelmart.sources.tables import read_table
 from barrelmart.sources.warehouse import Warehouse
 
 
@@ -13,8 +10,7 @@ def build_model(
     spark: SparkSession, data_dir: str, name: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Define one staging view, or replace one mart table, and return its rows."""
-    raw = partial(read_table, spark, data_dir)
-    return build_models(raw, Warehouse(spark, warehouse_dir), [name])[name]
+    return build_models(Warehouse(spark, warehouse_dir), data_dir, [name])[name]
 
 
 def stg_produccion(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,14 +1,13 @@
 """The release test of the marts: their surrogate keys are unique and never null."""
 
 from collections.abc import Mapping
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barrelmart.models.graph import build_models
 from barrelmart.models.staging import VOLUME
-from barrelmart.sources.tables import read_table
 from barrelmart.sources.warehouse import Warehouse
 
 RESULTS_TABLE = "key_checks"
@@ -83,7 +82,7 @@ def check_mart_keys(
     the rows without a key. From the command line, a failed check ends in exit status 1.
     """
     warehouse = Warehouse(spark, warehouse_dir)
-    marts = build_models(partial(read_table, spark, data_dir), warehouse, CHECKED_KEYS)
+    marts = build_models(warehouse, data_dir, CHECKED_KEYS)
     return record_key_checks(marts, warehouse)
 
 
@@ -96,6 +95,6 @@ def mart_key_violations(
     volume or price. ``is_conflict`` tells contradicting figures from a row that was sent twice.
     """
     warehouse = Warehouse(spark, warehouse_dir)
-    marts = build_models(partial(read_table, spark, data_dir), warehouse, CHECKED_KEYS)
+    marts = build_models(warehouse, data_dir, CHECKED_KEYS)
     violations = [key_violations(model, marts[model], key) for model, key in CHECKED_KEYS.items()]
     return reduce(DataFrame.unionByName, violations)

@@ -1,14 +1,13 @@
 """Rebuilding every model from the raw tables."""
 
 from collections.abc import Mapping
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barrelmart.functions.periods import day_of
 from barrelmart.models.graph import MODELS, build_models
-from barrelmart.sources.tables import read_table
 from barrelmart.sources.warehouse import Warehouse
 
 # The columns that can date a table's rows, in order of preference.
@@ -52,5 +51,4 @@ def rebuild_marts(
     keeps its previous table, as do those built from it, and the job raises once the others are
     done.
     """
-    built = build_models(partial(read_table, spark, data_dir), Warehouse(spark, warehouse_dir))
-    return describe_tables(spark, built)
+    return describe_tables(spark, build_models(Warehouse(spark, warehouse_dir), data_dir))

@@ -48,27 +48,30 @@ def newest_successful_run(deliveries: DeliveryLog) -> Run | None:
     """Walk back through the days until one has a good delivery of every required source."""
     for day, of_day in groupby(deliveries.entries, key=lambda one: one.received.date()):
         required = _required_deliveries(deliveries, list(of_day))
-        if required is None:
-            log.warning("the run of %s lacks a required source and is passed over", day)
+        missing = [table for table, delivery in required.items() if delivery is None]
+        if missing:
+            log.warning("the run of %s is passed over for lack of %s", day, ", ".join(missing))
             continue
         quotes = (one for one in deliveries.of_table(BRENT) if one.received.date() <= day)
         brent = deliveries.first_good(quotes)
         if brent is None or brent.received.date() < day:
             log.warning("the run of %s has no Brent file and keeps earlier quotes", day)
-        return Run(day, [*required, brent] if brent else required)
+        return Run(day, [chosen for chosen in (*required.values(), brent) if chosen])
     return None
 
 
-def _required_deliveries(deliveries: DeliveryLog, of_day: list[Delivery]) -> list[Delivery] | None:
-    offers = [
-        [one for one in of_day if one.table == table and not one.refusal]
+def _required_deliveries(
+    deliveries: DeliveryLog, of_day: list[Delivery]
+) -> dict[str, Delivery | None]:
+    """The day's good delivery of each required source. If one never came, no line is read."""
+    offers = {
+        table: [one for one in of_day if one.table == table and not one.refusal]
         for table in REQUIRED_SOURCES
-    ]
-    if not all(offers):
-        return None
-    searches = [partial(deliveries.first_good, offered) for offered in offers]
-    chosen = concurrently(deliveries.spark, searches)
-    return chosen if all(chosen) else None
+    }
+    if not all(offers.values()):
+        return {table: None for table, offered in offers.items() if not offered}
+    searches = [partial(deliveries.first_good, offered) for offered in offers.values()]
+    return dict(zip(offers, concurrently(deliveries.spark, searches)))
 
 
 def load_run(warehouse: Warehouse, deliveries: DeliveryLog, run: Run) -> None:
@@ -110,15 +113,15 @@ def weekday_refresh(
     if run is not None:
         load_run(warehouse, deliveries, run)
 
-    raw = partial(read_newest, warehouse, data_dir)
-    models = build_models(raw, warehouse)
+    raw = {name: read_newest(warehouse, data_dir, name) for name in DELIVERED_IN}
+    models = build_models(warehouse, data_dir)
     repeated_keys = (
         record_key_checks(models, warehouse)
         .where(F.col("test_name") == "unique")
         .select(F.col("model").alias("name"), F.col("failures").alias("repeated_keys"))
     )
 
-    counts = describe_tables(spark, {name: raw(name) for name in DELIVERED_IN} | models)
+    counts = describe_tables(spark, raw | models)
     run_date = F.lit(run.day.isoformat() if run else None).cast("date")
     return counts.join(repeated_keys, "name", "left").select(
         "name", "layer", run_date.alias("run_date"), "n_rows", "repeated_keys"

@@ -38,5 +38,5 @@ CONCURRENT_STEPS = Setting("spark.barrelmart.concurrentSteps", 8)
 # The most files that one streaming batch takes; the rest wait for the next.
 FILES_PER_BATCH = Setting("spark.barrelmart.stream.filesPerBatch", 10_000)
 
-# With an interval such as "5 minutes" a stream keeps running. Without, it catches up and stops.
+# With an interval such as "1 hour" a stream keeps running. Without, it catches up and stops.
 STREAM_INTERVAL = Setting("spark.barrelmart.stream.interval", "")

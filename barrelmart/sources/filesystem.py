@@ -9,7 +9,7 @@ class Folder:
     """A folder on a Hadoop file system. Paths are relative to it, and nothing is ever deleted."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.root = root.rstrip("/")
+        self.root = str(root).rstrip("/")
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._files = self._hadoop_path(self.root).getFileSystem(settings)

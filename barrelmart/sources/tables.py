@@ -3,18 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from barrelmart.sources.schemas import SCHEMAS
-from barrelmart.sources.warehouse import Warehouse
+from barrelmart.sources.warehouse import NoSuchTable, Warehouse
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``name`` in ``data_dir``, with its declared schema.
 
-    The folder may hold plain ``<name>.parquet`` extracts, or be a warehouse that the loads fill.
+    A table that a load has stored in the folder goes before a plain ``<name>.parquet`` extract.
     """
-    loaded = Warehouse(spark, data_dir)
+    loaded, extract = Warehouse(spark, data_dir), f"{name}.parquet"
     if loaded.has(name):
         return loaded.read(name)
-    return spark.read.schema(SCHEMAS[name]).parquet(loaded.folder.path(f"{name}.parquet"))
+    if not loaded.folder.exists(extract):
+        raise NoSuchTable(f"no table {name} and no {extract} in {data_dir}")
+    return spark.read.schema(SCHEMAS[name]).parquet(loaded.folder.path(extract))
 
 
 def read_newest(warehouse: Warehouse, data_dir: str, name: str) -> DataFrame:

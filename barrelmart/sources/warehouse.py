@@ -7,7 +7,9 @@ writer at a time.
 """
 
 import json
+import logging
 import uuid
+from collections import Counter
 from collections.abc import Collection
 from dataclasses import asdict, dataclass, field
 
@@ -17,6 +19,8 @@ from pyspark.sql.types import StructType
 from barrelmart.sources.filesystem import Folder
 from barrelmart.workspace import scratch_folder
 
+log = logging.getLogger(__name__)
+
 _PARTITION_COLUMN = "part"
 
 
@@ -93,6 +97,7 @@ class Warehouse:
         number = int(commits[-1].removesuffix(".json")) + 1 if commits else 1
         record = {**asdict(version), "notes": {**version.notes, **notes}}
         self.folder.create_text(f"{version.table}/commits/{number:010d}.json", json.dumps(record))
+        log.info("published version %d of %s in %s", number, version.table, self.folder.root)
 
     def create_if_missing(self, table: str, schema: StructType) -> None:
         """Make an empty table unless there is one already."""
@@ -118,6 +123,12 @@ class Warehouse:
         rows.write.parquet(self.folder.path(folder))
         self._commit_beside_stored(TableVersion(table, rows.schema.jsonValue(), [folder]), [name])
 
+    def compact(self, table: str) -> None:
+        """Rewrite each partition that appends have scattered over several folders into one."""
+        for name, n_folders in Counter(map(_partition_of, self.current(table).folders)).items():
+            if n_folders > 1:
+                self.put_partition(table, name, self.read(table, [name]).hint("rebalance"))
+
     def unused_folders(self, table: str) -> list[str]:
         """Folders of superseded or abandoned writes, for the owner's retention policy."""
         used = {folder.split("/")[2] for folder in self.current(table).folders}

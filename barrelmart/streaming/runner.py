@@ -14,7 +14,7 @@ from pyspark.sql.streaming import DataStreamReader
 from barrelmart import settings
 from barrelmart.sources.filesystem import Folder
 from barrelmart.sources.schemas import HISTORY, SCHEMAS
-from barrelmart.sources.warehouse import Warehouse
+from barrelmart.sources.warehouse import NoSuchTable, Warehouse
 
 
 def arriving_files(spark: SparkSession) -> DataStreamReader:
@@ -26,7 +26,7 @@ def report_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price history of a data folder, file by file as the files arrive."""
     folder, name = Folder(spark, data_dir), f"{HISTORY}.parquet"
     if not folder.exists(name):
-        raise FileNotFoundError(f"reports are expected to arrive in {folder.path(name)}")
+        raise NoSuchTable(f"reports are expected to arrive in {folder.path(name)}")
     # A pattern, unlike a plain path, may match a single file as well as a folder of files.
     return arriving_files(spark).schema(SCHEMAS[HISTORY]).parquet(folder.path(f"{{{name}}}"))
 

@@ -24,6 +24,9 @@ def spark():
             "spark.sql.shuffle.partitions": "8",
             # Clocks there used to skip midnight, which exposes any use of the session's zone.
             "spark.sql.session.timeZone": "America/Sao_Paulo",
+            # These three cut the fixed cost of running hundreds of tiny queries.
+            "spark.sql.codegen.cache.maxEntries": "2000",
+            "spark.sql.artifact.isolation.enabled": "false",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",

@@ -1,7 +1,6 @@
 """The rules of the staging views and marts, on rows small enough to work out by hand."""
 
 from datetime import date
-from functools import partial
 
 import pytest
 
@@ -9,7 +8,6 @@ from barrelmart import settings
 from barrelmart.models import jobs
 from barrelmart.models.graph import MODELS, TIERS, BuildFailed, build_models
 from barrelmart.sources.schemas import SCHEMAS
-from barrelmart.sources.tables import read_table
 from tests.support.builders import months, output, price, quote
 from tests.support.compare import rows_of
 
@@ -105,7 +103,7 @@ def test_broken_data_fails_the_model(spark, tables, model, rows, complaint):
 def test_failed_model_keeps_its_table_and_stops_only_its_dependants(spark, tables, warehouse):
     def build(**rows):
         targets = ["fct_nafta_mensual", "fct_brent_mensual", "fct_indices_nafta_brent"]
-        build_models(partial(read_table, spark, tables(**rows)), warehouse, targets)
+        build_models(warehouse, tables(**rows), targets)
 
     build(history=[price("2020-01-01")], brent=[quote("2020-01-01", "1")])
     before = {name: warehouse.current(name) for name in warehouse.tables()}

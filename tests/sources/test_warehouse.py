@@ -48,6 +48,15 @@ def test_append_adds_to_partitions_unless_told_to_replace_them(frame, warehouse)
     assert rows_of(warehouse.read("facts", ["3"])) == []
 
 
+def test_compaction_merges_folders_and_keeps_the_rows(frame, warehouse):
+    warehouse.append("facts", frame(COLUMNS, [(1, "a", 1), (2, "a", 1)]), F.col("year"))
+    warehouse.append("facts", frame(COLUMNS, [(2, "a", 1)]), F.col("year"))
+    before = warehouse.current("facts").folders
+    warehouse.compact("facts")
+    assert [folder in before for folder in warehouse.current("facts").folders] == [True, False]
+    assert rows_of(warehouse.read("facts", ["2"])) == [(2, "a", 1)] * 2
+
+
 def test_putting_a_partition_again_does_not_double_it(spark, warehouse):
     for name in ("1", "2", "2"):
         warehouse.put_partition("facts", name, spark.range(3))

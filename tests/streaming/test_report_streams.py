@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 from barrelmart import settings
 from barrelmart.crosscheck import duckdb_sql
 from barrelmart.sources.schemas import HISTORY, JURISDICTIONS
+from barrelmart.sources.warehouse import NoSuchTable
 from barrelmart.streaming import daily_prices, jump_alerts, petrol_months, price_board
 from tests.support import awkward
 from tests.support.builders import price, write_parquet
@@ -82,5 +83,5 @@ def test_alerts_span_batches_and_late_reports_correct_them(feed, catch_up):
 
 
 def test_missing_feed_is_an_error_not_an_empty_table(catch_up):
-    with pytest.raises(FileNotFoundError, match=HISTORY):
+    with pytest.raises(NoSuchTable, match=HISTORY):
         catch_up(price_board.stream_current_prices)

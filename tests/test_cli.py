@@ -58,6 +58,11 @@ def test_key_checks_set_the_exit_status(command, tables, copies, status):
     assert command("check") == status
 
 
+def test_missing_input_table_is_named(command, tmp_path, caplog):
+    assert command("run", "fuel_scorecards", "--data-dir", tmp_path) == 1
+    assert f"no table {SNAPSHOT}" in caplog.text
+
+
 def test_checking_marts_that_were_never_built_fails(command):
     assert command("check") == 1
 

@@ -42,7 +42,7 @@ def test_ways_for_large_data_give_the_same_rows(spark, configure, awkward_dir, n
     assert_matches_sql(JOBS[name](spark, awkward_dir), duckdb_sql(name), awkward_dir)
 
 
-@pytest.mark.parametrize("name", [name for name in UNSTATED if name != "weekday_refresh"])
+@pytest.mark.parametrize("name", UNSTATED)
 def test_job_without_sql_has_no_rows_on_empty_tables(spark, empty_dir, name):
     assert JOBS[name](spark, empty_dir).collect() == []
 
