@@ -5,28 +5,32 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Together these keep the broadcast table within a few megabytes.
-MAX_VALUES = 10_000
+# Together these keep the broadcast table within a few megabytes, whatever the data.
+SLOTS = 16_384
 MAX_VALUE_BYTES = 100
 
 
 def transform_distinct(
-    rows: DataFrame, column: str, function: Callable[[str], Column], max_values: int = MAX_VALUES
+    rows: DataFrame, column: str, function: Callable[[str], Column], slots: int = SLOTS
 ) -> DataFrame:
     """Replace a text ``column`` that has few distinct values with ``function`` of it.
 
-    The results are broadcast as a table of fixed size. A value that finds no room there is worked
-    out on its own row, so every row gets its exact result. Spark drops the join from queries that
-    do not use the column.
+    The results are broadcast in a table with the commonest value of each hash slot. A value that is
+    too long, or finds its slot taken, is worked out on its own row, so every row gets its exact
+    result. Spark drops the join from queries that do not use the column.
     """
-    values = rows.select(F.col(column).alias("_value")).distinct()
+    slot = F.pmod(F.xxhash64(column), F.lit(slots))
+    short_value = F.when(F.octet_length(column) <= MAX_VALUE_BYTES, F.col(column))
     known = (
-        values.where(F.octet_length("_value") <= MAX_VALUE_BYTES)
-        .limit(max_values)
+        rows.groupBy(column)
+        .count()
+        .groupBy(slot.alias("_slot"))
+        .agg(F.max_by(short_value, "count").alias("_value"))
         .withColumn("_result", function("_value"))
     )
+    result = F.when(F.col(column) == F.col("_value"), F.col("_result")).otherwise(function(column))
     return (
-        rows.join(F.broadcast(known), F.col(column) == F.col("_value"), "left")
-        .withColumn(column, F.coalesce("_result", function(column)))
-        .drop("_value", "_result")
+        rows.join(F.broadcast(known), slot == F.col("_slot"), "left")
+        .withColumn(column, result)
+        .drop(*known.columns)
     )

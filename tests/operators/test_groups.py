@@ -38,11 +38,11 @@ def test_changes_tell_a_missing_key_from_a_null_value(frame):
     assert changes == {3: ((None,), None), 4: ((4,), (None,)), 5: (None, (5,))}
 
 
-@pytest.mark.parametrize("max_values", [0, 2, 100])
-def test_values_that_miss_the_lookup_table_are_still_transformed(frame, max_values):
+@pytest.mark.parametrize("slots", [1, 2, 100])
+def test_values_that_miss_the_lookup_table_are_still_transformed(frame, slots):
     values = ["ab", "cd", "ab", "ef", "gh" * 200, "", None]
     rows = frame("place int, text string", list(enumerate(values)))
-    transformed = transform_distinct(rows, "text", F.reverse, max_values)
+    transformed = transform_distinct(rows, "text", F.reverse, slots)
     assert rows_of(transformed) == [(at, text and text[::-1]) for at, text in enumerate(values)]
 
 
