@@ -153,6 +153,15 @@ GROUPS: dict[str, tuple[Job, ...]] = {
 }
 JOBS = {job.__name__: job for group in GROUPS.values() for job in group}
 
+_PAGE_HEAD = """\
+# Jobs
+
+Run one with `python -m barrelmart run NAME --data-dir DIR`, and add `--warehouse DIR` to keep the
+tables it writes. The one-off load of the price history takes a CSV file instead of a data folder,
+and is the command `backfill`. The terms used here are explained in [data.md](data.md).
+
+This page is the output of `python -m barrelmart jobs --markdown`."""
+
 
 def summary(job: Job) -> str:
     """What the job does, in one line."""
@@ -162,3 +171,13 @@ def summary(job: Job) -> str:
 def writes_tables(job: Job) -> bool:
     """Whether the job takes a warehouse to write to."""
     return "warehouse_dir" in inspect.signature(job).parameters
+
+
+def as_markdown() -> str:
+    """The descriptions of all jobs, as kept in ``docs/jobs.md``."""
+    sections = [_PAGE_HEAD]
+    for group, jobs in GROUPS.items():
+        sections.append(f"## {group}")
+        for job in jobs:
+            sections += [f"### `{job.__name__}`", inspect.getdoc(job).replace("``", "`")]
+    return "\n\n".join(sections)

@@ -33,11 +33,13 @@ def describe_jobs(args: Arguments) -> None:
     """List the jobs, or describe one."""
     if args.job:
         print(inspect.getdoc(catalogue.JOBS[args.job]))
-        return
-    for group, jobs in catalogue.GROUPS.items():
-        print(group)
-        for job in jobs:
-            print(f"  {job.__name__:33}{catalogue.summary(job)}")
+    elif args.markdown:
+        print(catalogue.as_markdown())
+    else:
+        for group, jobs in catalogue.GROUPS.items():
+            print(group)
+            for job in jobs:
+                print(f"  {job.__name__:33}{catalogue.summary(job)}")
 
 
 def run_job(args: Arguments) -> None:
@@ -140,7 +142,9 @@ def build_parser() -> argparse.ArgumentParser:
         command.set_defaults(handler=handler)
         return command
 
-    add("jobs", describe_jobs).add_argument("job", nargs="?", type=_job_name)
+    jobs = add("jobs", describe_jobs)
+    jobs.add_argument("job", nargs="?", type=_job_name)
+    jobs.add_argument("--markdown", action="store_true", help="describe all jobs as one page")
     run = add("run", run_job, shown)
     run.add_argument("job", type=_job_name)
     run.add_argument("--data-dir", required=True, help="folder of the input tables")

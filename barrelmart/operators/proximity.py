@@ -63,13 +63,13 @@ def find_neighbours(
         return Neighbours(_compare(seekers, members, keys, reach))
 
     crowded = broadcast_counted(crowded, n_crowded)
-    sparse, dense = (
-        [side.join(crowded, cube, how) for side in (seekers, members)]
-        for how in ("left_anti", "left_semi")
-    )
-    found = _search_parts(*dense, keys, reach, capacity // _PARTS**2)
-    pairs = _compare(*sparse, keys, reach).unionByName(found.pairs)
-    return Neighbours(pairs, found.covered, found.members)
+    sparse_seekers = seekers.join(crowded, cube, "left_anti")
+    sparse_members = members.join(crowded, cube, "left_anti")
+    pairs = _compare(sparse_seekers, sparse_members, keys, reach)
+    dense_seekers = seekers.join(crowded, cube, "left_semi")
+    dense_members = members.join(crowded, cube, "left_semi")
+    found = _search_parts(dense_seekers, dense_members, keys, reach, capacity // _PARTS**2)
+    return Neighbours(pairs.unionByName(found.pairs), found.covered, found.members)
 
 
 def _search_parts(

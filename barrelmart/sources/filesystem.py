@@ -19,6 +19,7 @@ class Folder:
         return f"{self.root}/{relative}"
 
     def exists(self, relative: str) -> bool:
+        """Whether there is a file or folder at the path."""
         return self._files.exists(self._locate(relative))
 
     def names(self, relative: str) -> list[str]:
@@ -29,6 +30,7 @@ class Folder:
         return sorted(entry.getPath().getName() for entry in entries)
 
     def read_text(self, relative: str) -> str:
+        """The content of a small file."""
         stream = self._files.open(self._locate(relative))
         try:
             return bytes(stream.readAllBytes()).decode()

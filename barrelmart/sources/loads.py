@@ -77,6 +77,8 @@ def load_csv(warehouse: Warehouse, table: str, path: str, multi_line: bool | Non
     require_content(warehouse.spark, path)
     if multi_line is None:
         multi_line = has_quoted_line_breaks(warehouse.spark, path)
+        if multi_line:
+            log.warning("%s has line breaks inside fields, so one task reads each file", path)
     return publish_load(warehouse, _stage_files(warehouse, table, path, multi_line))
 
 

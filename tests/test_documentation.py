@@ -3,22 +3,15 @@
 import inspect
 from pathlib import Path
 
-import pytest
-
 from barrelmart import settings
-from barrelmart.catalogue import JOBS
+from barrelmart.cli import main
 
 DOCS = Path(__file__).parents[1] / "docs"
 
 
-def words(text):
-    return " ".join(text.replace("`", "").split())
-
-
-@pytest.mark.parametrize("name", JOBS)
-def test_job_is_described_as_in_its_docstring(name):
-    page = (DOCS / "jobs.md").read_text(encoding="utf-8")
-    assert words(f"### {name} {inspect.getdoc(JOBS[name])}") in words(page)
+def test_job_page_is_up_to_date(capsys):
+    main(["jobs", "--markdown"])
+    assert (DOCS / "jobs.md").read_text(encoding="utf-8") == capsys.readouterr().out
 
 
 def test_every_setting_is_listed_with_its_default():
