@@ -33,7 +33,7 @@ _MAX_EXPONENT = 700.0
 
 
 def _operator_fold(current: DataFrame, all_prices: DataFrame) -> Column:
-    """An operator's fold. Two operators are pinned apart, so a model has data if any can."""
+    """An operator's fold. Two operators are pinned apart, so that never all share one fold."""
     extremes = F.min("idempresa"), F.max("idempresa")
     lowest, highest = current.agg(*extremes).first()
     if lowest == highest:

@@ -134,20 +134,18 @@ def _margins(
         *[F.min_by(name, _PLACE).alias(name) for name in following],
         *[F.sum(name).alias(name) for name in sums],
     )
-    across = Window.partitionBy(*keys).orderBy(_BLOCK)
 
-    def margin(place: int, step: int, beyond: WindowSpec) -> Column:
+    def margin(place: int, inwards: Column) -> Column:
+        across = Window.partitionBy(*keys).orderBy(inwards)
+        beyond = across.rowsBetween(Window.unboundedPreceding, -1)
         values = F.struct(
             F.lit(place).cast("long").alias(_PLACE),
-            *[F.lead(name, step).over(across).alias(name) for name in [*previous, *following]],
+            *[F.lag(name).over(across).alias(name) for name in [*previous, *following]],
             *[F.sum(name).over(beyond).alias(name) for name in sums],
         )
-        return F.when(F.lead(_BLOCK, step).over(across).isNotNull(), values)
+        return F.when(F.lag(_BLOCK).over(across).isNotNull(), values)
 
-    both = F.array(
-        margin(_BEFORE_BLOCK, -1, across.rowsBetween(Window.unboundedPreceding, -1)),
-        margin(_AFTER_BLOCK, 1, across.rowsBetween(1, Window.unboundedFollowing)),
-    )
+    both = F.array(margin(_BEFORE_BLOCK, F.asc(_BLOCK)), margin(_AFTER_BLOCK, F.desc(_BLOCK)))
     return (
         summaries.select(*keys, _BLOCK, both.alias("_margins"))
         .select(*keys, _BLOCK, F.inline("_margins"))
