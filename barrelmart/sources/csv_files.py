@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from barrelmart.functions.csv_grammar import is_record
+from barrelmart.functions.csv_grammar import is_header, is_record
+from barrelmart.operators.ordered import scan_in_order
 
 # Spark's default escape character is the backslash; RFC 4180 doubles the quote instead.
 RFC_4180 = {"escape": '"', "encoding": "UTF-8"}
@@ -31,10 +32,53 @@ def read_csv(spark: SparkSession, path: str, schema: StructType, multi_line: boo
     )
 
 
+def read_csv_in_splits(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Like :func:`read_csv`, but even one huge file with quoted line breaks is read in parallel.
+
+    A first pass checks the quoting. Only if it finds a record that spans lines are the lines
+    numbered and put back together.
+    """
+    if not has_quoted_line_breaks(spark, path):
+        return read_csv(spark, path, schema, multi_line=False)
+    is_first = F.col("line") == 1
+    wrong_header = F.raise_error(F.concat(F.lit("wrong header in "), "file"))
+    is_data = F.when(is_first & ~is_header("record", schema), wrong_header).otherwise(~is_first)
+    records = _rejoined_records(spark, path).where(is_data & (F.col("record") != ""))
+    return parse_records(records, "record", schema)
+
+
+def _rejoined_records(spark: SparkSession, path: str) -> DataFrame:
+    """Each ``record`` with its ``file`` and the ``line`` on which it starts.
+
+    A line with an odd number of quotes opens or closes a field, so a running count of such edges
+    tells which lines belong together.
+    """
+    n_quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+    lines = spark.read.text(path, lineSep="\n").select(
+        "value",
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("split_start"),
+        F.monotonically_increasing_id().alias("place"),
+        (n_quotes % 2).alias("edge"),
+    )
+    running = {"line": F.lit(1), "edges": "edge"}
+    lines = scan_in_order(lines, ["file"], ["split_start", "place"], split=True, running=running)
+    is_fragment = (F.col("edge") == 1) | (F.col("edges") % 2 == 1)
+    fragments = F.sort_array(F.collect_list(F.struct("line", "value")))["value"]
+    spanning = (
+        lines.where(is_fragment)
+        .groupBy("file", F.ceil(F.col("edges") / 2).alias("edges"))
+        .agg(F.min("line").alias("line"), F.array_join(fragments, "\n").alias("value"))
+    )
+    records = lines.where(~is_fragment).select(*spanning.columns).unionByName(spanning)
+    return records.select("file", "line", F.regexp_replace("value", r"\r\z", "").alias("record"))
+
+
 def parse_records(lines: DataFrame, column: str, schema: StructType) -> DataFrame:
-    """Typed rows from a column of records that are known to fit the schema."""
+    """Typed rows from a column of records. One that does not fit the schema fails the job."""
+    parsed = F.from_csv(column, schema.simpleString(), {**RFC_4180, "mode": "FAILFAST"})
     # As a generator, the parse runs once per record however many later steps use its fields.
-    return lines.select(F.inline(F.array(F.from_csv(column, schema.simpleString(), RFC_4180))))
+    return lines.select(F.inline(F.array(parsed)))
 
 
 def require_content(spark: SparkSession, path: str) -> None:

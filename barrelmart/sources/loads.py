@@ -12,12 +12,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from barrelmart.sources.csv_files import (
-    LoadFailed,
-    has_quoted_line_breaks,
-    read_csv,
-    require_content,
-)
+from barrelmart.sources.csv_files import LoadFailed, read_csv, read_csv_in_splits, require_content
 from barrelmart.sources.deliveries import Delivery, DeliveryLog, land
 from barrelmart.sources.filesystem import Folder
 from barrelmart.sources.schemas import (
@@ -34,11 +29,16 @@ from barrelmart.sources.warehouse import TableVersion, Warehouse
 log = logging.getLogger(__name__)
 
 
-def _stage_files(warehouse: Warehouse, table: str, path: str, multi_line: bool) -> TableVersion:
-    """Parse, validate, count and write the records of CSV files, all in one pass."""
-    written = Observation()
+def _stage_files(
+    warehouse: Warehouse, table: str, path: str, multi_line: bool | None
+) -> TableVersion:
+    """Parse, validate, count and write the records of CSV files."""
+    spark, schema, written = warehouse.spark, SCHEMAS[table], Observation()
     try:
-        rows = read_csv(warehouse.spark, path, SCHEMAS[table], multi_line)
+        if multi_line is None:
+            rows = read_csv_in_splits(spark, path, schema)
+        else:
+            rows = read_csv(spark, path, schema, multi_line)
         version = warehouse.stage(table, rows.observe(written, F.count("*").alias("rows")))
     except (PySparkException, Py4JJavaError) as error:
         raise LoadFailed(f"{path} was not loaded into {table}: {error}") from error
@@ -71,14 +71,11 @@ def publish_load(warehouse: Warehouse, version: TableVersion) -> int:
 def load_csv(warehouse: Warehouse, table: str, path: str, multi_line: bool | None = None) -> int:
     """Replace a raw table with a CSV file, or a folder of them. Returns the row count.
 
-    Spark can split a file over tasks only if no quoted field holds a line break. A first pass
-    finds that out and checks the quoting; a caller who knows can skip it with ``multi_line``.
+    By default a first pass checks the quoting, and files of any size are split over tasks. A caller
+    who knows whether fields hold line breaks saves that pass with ``multi_line``; if they do, one
+    task then reads each file, which suits a folder of many.
     """
     require_content(warehouse.spark, path)
-    if multi_line is None:
-        multi_line = has_quoted_line_breaks(warehouse.spark, path)
-        if multi_line:
-            log.warning("%s has line breaks inside fields, so one task reads each file", path)
     return publish_load(warehouse, _stage_files(warehouse, table, path, multi_line))
 
 

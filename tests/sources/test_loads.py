@@ -87,6 +87,16 @@ def test_large_file_is_split_over_tasks_without_losing_rows(warehouse, csv_file,
     assert quotes(warehouse.read(BRENT)) == sorted(f"{number}," for number in range(500))
 
 
+@pytest.mark.parametrize("ending", ["\n", "\r\n"])
+def test_records_that_span_splits_are_rejoined(warehouse, csv_file, configure, ending):
+    configure("spark.sql.files.maxPartitionBytes", 500)
+    kinds = ["plain", "two\nlines", "\n\n2026-07-02,like a record\n", 'a\r\n"b"\r\nc', "x\n" * 400]
+    texts = [f"{number} {kinds[number % len(kinds)]}" for number in range(40)]
+    lines = [HEADER, *(csv_line(BRENT, quote("2026-07-01", text)) for text in texts), "", ""]
+    assert load_csv(warehouse, BRENT, csv_file(ending.join(lines))) == len(texts)
+    assert quotes(warehouse.read(BRENT)) == sorted(texts)
+
+
 def test_loaded_warehouse_serves_as_a_data_folder(spark, warehouse, csv_file):
     load_csv(warehouse, BRENT, csv_file(f"\N{BYTE ORDER MARK}{HEADER.upper()}\n2026-07-01,.\n"))
     assert rows_of(read_table(spark, warehouse.folder.root, BRENT)) == [(date(2026, 7, 1), ".")]
@@ -104,6 +114,9 @@ def test_loaded_warehouse_serves_as_a_data_folder(spark, warehouse, csv_file):
         f"{HEADER}\n2026-02-30,1\n",
         f'{HEADER}\n2026-07-01,"cut off',
         f'{HEADER}\n2026-07-01,stray"quote\n',
+        'wrong,header\n2026-07-01,"two\nlines"\n',
+        f'{HEADER}\n2026-07-01,"two\nlines",too many\n',
+        f'{HEADER}\n2026-07-01,"two\nlines"\nno date,1\n',
     ],
 )
 def test_bad_file_is_refused_and_leaves_the_table(warehouse, csv_file, text):
