@@ -33,6 +33,7 @@ from barrelmart.workspace import concurrently
 
 log = logging.getLogger(__name__)
 
+REPORT_TABLE = "refresh_report"
 REQUIRED_SOURCES = (PROVINCE_OUTPUT, COMPANY_OUTPUT, SNAPSHOT)
 
 
@@ -104,8 +105,10 @@ def weekday_refresh(
 ) -> DataFrame:
     """Reload four sources from the newest successful run, rebuild every model and test the keys.
 
-    Returns a row per raw table and model. Failed key checks are recorded and undo nothing. The
-    outcome depends only on the deliveries, so a rerun or a restart ends with the same tables.
+    A day's run succeeds if both output files and the pump prices are good; Brent may fail and keeps
+    its earlier quotes. Writes and returns ``refresh_report``, a row per raw table and model with
+    its size and repeated keys. Failed key checks are recorded in ``key_checks`` and undo nothing. A
+    rerun or a restart ends with the same tables.
     """
     warehouse = Warehouse(spark, warehouse_dir)
     deliveries = DeliveryLog(spark, data_dir)
@@ -123,6 +126,7 @@ def weekday_refresh(
 
     counts = describe_tables(spark, raw | models)
     run_date = F.lit(run.day.isoformat() if run else None).cast("date")
-    return counts.join(repeated_keys, "name", "left").select(
+    report = counts.join(repeated_keys, "name", "left").select(
         "name", "layer", run_date.alias("run_date"), "n_rows", "repeated_keys"
     )
+    return warehouse.replace(REPORT_TABLE, report)

@@ -18,8 +18,12 @@ from barrelmart.sources.warehouse import NoSuchTable, Warehouse
 
 
 def arriving_files(spark: SparkSession) -> DataStreamReader:
-    """A stream reader that takes a bounded number of new files per batch."""
-    return spark.readStream.option("maxFilesPerTrigger", settings.FILES_PER_BATCH.get(spark))
+    """A stream reader that takes a bounded number of new files per batch, however old they are.
+
+    By default Spark would silently skip a file that is a week older than the newest one it saw.
+    """
+    per_batch = settings.FILES_PER_BATCH.get(spark)
+    return spark.readStream.options(maxFilesPerTrigger=per_batch, maxFileAge="36500d")
 
 
 def report_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """The streams over station reports: any order, any batches, and a stop in the middle."""
 
+import os
 from datetime import datetime
 from pathlib import Path
 
@@ -35,7 +36,9 @@ class Feed:
 
     def send(self, rows):
         self.n_files += 1
-        write_parquet(self.folder / f"{HISTORY}.parquet" / f"{self.n_files}.parquet", HISTORY, rows)
+        path = self.folder / f"{HISTORY}.parquet" / f"{self.n_files}.parquet"
+        write_parquet(path, HISTORY, rows)
+        return path
 
 
 @pytest.fixture
@@ -82,6 +85,14 @@ def test_alerts_span_batches_and_late_reports_correct_them(feed, catch_up):
     assert alerts_after((5, 300.0)) == {}
 
 
+def test_file_copied_in_with_an_old_timestamp_still_counts(feed, catch_up):
+    feed.send([price()])
+    catch_up(price_board.stream_current_prices)
+    long_ago = datetime(2016, 1, 1).timestamp()
+    os.utime(feed.send([price(idempresa=2)]), (long_ago, long_ago))
+    assert catch_up(price_board.stream_current_prices).count() == 2
+
+
 def test_missing_feed_is_an_error_not_an_empty_table(catch_up):
     with pytest.raises(NoSuchTable, match=HISTORY):
         catch_up(price_board.stream_current_prices)
