@@ -71,6 +71,7 @@ def incremental_monthly_prices(
     """Bring the stored monthly price figures up to date, one yearly batch at a time.
 
     Maintains ``monthly_price_totals``, and returns one row per fuel and effective month with the
-    count, mean and extremes of its prices and the batches that they came from.
+    count, mean and extremes of its prices and the batches that they came from. Each filed year is
+    applied once, so rows that are added to an applied year later are not seen.
     """
     return catch_up(Warehouse(spark, warehouse_dir), read_table(spark, data_dir, HISTORY))

@@ -21,7 +21,8 @@ def read_csv(spark: SparkSession, path: str, schema: StructType, multi_line: boo
 
     ``multi_line`` allows line breaks inside quoted fields, at the price of one task per file.
     """
-    return spark.read.options(**RFC_4180).csv(
+    # A cluster that skips corrupt files would otherwise turn a wrong header into an empty table.
+    return spark.read.options(**RFC_4180, ignoreCorruptFiles=False).csv(
         path,
         schema,
         header=True,

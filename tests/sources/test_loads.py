@@ -126,6 +126,12 @@ def test_bad_file_is_refused_and_leaves_the_table(warehouse, csv_file, text):
     assert quotes(warehouse.read(BRENT)) == ["good"]
 
 
+def test_wrong_header_fails_even_where_corrupt_files_are_skipped(warehouse, csv_file, configure):
+    configure("spark.sql.files.ignoreCorruptFiles", True)
+    with pytest.raises(LoadFailed):
+        load_csv(warehouse, BRENT, csv_file("wrong,header\n2026-07-01,1\n"))
+
+
 def test_missing_file_is_a_failed_load(warehouse, tmp_path):
     with pytest.raises(LoadFailed):
         load_csv(warehouse, BRENT, str(tmp_path / "absent.csv"))
