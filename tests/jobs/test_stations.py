@@ -41,6 +41,16 @@ def test_sites_are_exact_when_thick_areas_are_thinned(spark, crowded_dir):
     assert_matches_sql(sites, duckdb_sql("station_identity_resolution"), crowded_dir)
 
 
+@pytest.mark.parametrize("gap, n_sites", [(99.9, 1), (100.1, 2)])
+def test_two_thick_rows_of_positions_meet_only_through_their_nearest_pair(
+    spark, tables, gap, n_sites
+):
+    metres = [step / 4 + start for start in (0, 20 + gap) for step in range(81)]
+    history = [price(latitud=-38.5 + step * DEGREES_PER_METRE) for step in metres]
+    sites = group_into_sites(read_table(spark, tables(history=history), HISTORY))
+    assert sites.select("site_latitud").distinct().count() == n_sites
+
+
 def test_a_chain_of_short_steps_is_one_site_until_a_long_one(spark, tables):
     metres = [0, 99, 198, 297, 398]
     history = [price(latitud=step * DEGREES_PER_METRE, longitud=0.0) for step in metres]

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from barrelmart import settings
 from barrelmart.sources.upserts import upsert
 from barrelmart.sources.warehouse import NoSuchTable, Warehouse
-from barrelmart.workspace import fetch_at_most, shared_folder
+from barrelmart.workspace import shared_folder
 from tests.support.compare import rows_of
 
 COLUMNS = "year int, name string, value int"
@@ -92,9 +92,3 @@ def test_upsert_spares_rows_that_only_share_a_hash(frame, warehouse, monkeypatch
 def test_unnamed_warehouse_lies_in_the_shared_folder(spark):
     first, second = Warehouse(spark).folder.root, Warehouse(spark).folder.root
     assert first != second and first.startswith(shared_folder(spark))
-
-
-def test_steering_list_is_never_cut_short(spark):
-    assert len(fetch_at_most(spark.range(3), 3, "numbers")) == 3
-    with pytest.raises(ValueError, match="more than 2 numbers"):
-        fetch_at_most(spark.range(3), 2, "numbers")

@@ -1,6 +1,8 @@
 """The streams over station reports: any order, any batches, and a stop in the middle."""
 
 import os
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 from pathlib import Path
 
@@ -37,8 +39,9 @@ class Feed:
     def send(self, rows):
         self.n_files += 1
         path = self.folder / f"{HISTORY}.parquet" / f"{self.n_files}.parquet"
-        write_parquet(path, HISTORY, rows)
-        return path
+        draft = path.with_name(f".{path.name}")
+        write_parquet(draft, HISTORY, rows)
+        return draft.rename(path)
 
 
 @pytest.fixture
@@ -77,7 +80,7 @@ def test_alerts_span_batches_and_late_reports_correct_them(feed, catch_up):
     def alerts_after(*reports):
         feed.send([price(datetime(2024, 1, day), amount) for day, amount in reports])
         alerts = rows_of(catch_up(jump_alerts.stream_price_jump_alerts), "fecha_vigencia", "ratio")
-        return {time.day: ratio for time, ratio in alerts}
+        return {moment.day: ratio for moment, ratio in alerts}
 
     assert alerts_after((1, 100.0), (3, 400.0)) == {3: 4.0}
     assert alerts_after((5, 100.0)) == {3: 4.0, 5: 0.25}
@@ -93,6 +96,23 @@ def test_file_copied_in_with_an_old_timestamp_still_counts(feed, catch_up):
     assert catch_up(price_board.stream_current_prices).count() == 2
 
 
+def test_with_an_interval_the_stream_keeps_running(spark, feed, catch_up, configure):
+    configure(settings.STREAM_INTERVAL.key, "1 second")
+    feed.send([price()])
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(catch_up, petrol_months.stream_nafta_monthly)
+        while not (spark.streams.active or running.done()):
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            feed.send([price()])
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    assert rows_of(running.result(), "n_prices") == [(2,)]
+
+
 def test_missing_feed_is_an_error_not_an_empty_table(catch_up):
     with pytest.raises(NoSuchTable, match=HISTORY):
         catch_up(price_board.stream_current_prices)

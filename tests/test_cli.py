@@ -77,4 +77,5 @@ def test_files_are_loaded_or_refused(command, warehouse, tmp_path):
     dump.write_text(f"{header_of(HISTORY)}\n{csv_line(HISTORY, price())}\n")
     assert command("backfill", dump) == 0
     assert command("load", dump, "--table", BRENT) == 1
+    assert command("compact") == 0
     assert warehouse.tables() == [HISTORY]
