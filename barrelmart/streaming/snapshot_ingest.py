@@ -56,7 +56,9 @@ def land_new_deliveries(deliveries: DeliveryLog, warehouse: Warehouse) -> None:
 def _checked_records(lines: DataFrame) -> DataFrame:
     """Each line's place in its file, and either its values or the ``reason`` why it has none."""
     is_bad = F.col("reason").isNotNull()
-    record = F.when(~is_bad, F.from_csv("value", _FILE_SCHEMA.simpleString(), RFC_4180))
+    # from_csv takes U+FFFF for the end of a line. It can only occur in text, which is not kept.
+    line = F.replace("value", F.lit("\uffff"), F.lit("?"))
+    record = F.when(~is_bad, F.from_csv(line, _FILE_SCHEMA.simpleString(), RFC_4180))
     return (
         lines.withColumn("reason", record_defect("value", _FILE_SCHEMA))
         .withColumn("record", record)

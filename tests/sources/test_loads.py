@@ -2,6 +2,7 @@
 
 import math
 from datetime import date
+from itertools import product
 
 import pytest
 
@@ -79,6 +80,13 @@ def test_delivery_of_only_a_header_empties_the_table(spark, tables):
     assert load_brent_daily(spark, data_dir).collect() == []
 
 
+@pytest.mark.parametrize("alphabet", ['a", \\', 'a",\n\r'])
+def test_every_short_text_is_loaded_as_delivered(spark, tables, alphabet):
+    texts = ["".join(letters) for n in range(1, 5) for letters in product(alphabet, repeat=n)]
+    file = delivery(1, BRENT, "2026-07-20", [quote("2026-07-01", text) for text in texts])
+    assert quotes(load_brent_daily(spark, tables(deliveries=[file]))) == sorted(texts)
+
+
 def test_large_file_is_split_over_tasks_without_losing_rows(warehouse, csv_file, configure):
     configure("spark.sql.files.maxPartitionBytes", 1000)
     lines = [f'2026-07-01,"{number},"' for number in range(500)]

@@ -42,6 +42,12 @@ def test_bad_lines_and_wrong_headers_are_set_aside(ingest, warehouse):
     ]
 
 
+def test_odd_characters_in_text_do_not_cost_a_record(ingest):
+    texts = ["two\nlines", "a\r\nb", "\uffff", "\0"]
+    rows = [price(idempresa=number, direccion=text) for number, text in enumerate(texts)]
+    assert ingest(pump_file(20, rows)).count() == len(texts)
+
+
 def test_older_delivery_that_lands_later_does_not_win(ingest, warehouse):
     newer = pump_file(22, [price(precio=None)])
     older = pump_file(20, [price(precio=7.0), price(precio=8.0), "bad"])
