@@ -27,14 +27,16 @@ def _output_facts(staged: DataFrame, key: str, producer: str) -> DataFrame:
 def province_output_facts(staged: DataFrame) -> DataFrame:
     """Output by province and month, with its share of the month and its rank in it."""
     facts = _output_facts(staged, "produccion_id", "provincia")
-    order = [F.desc_nulls_last(VOLUME), "provincia", "anio", "mes"]
+    # Numbered as they are read, even identical rows can be ranked in different tasks.
+    facts = facts.withColumn("copy", F.monotonically_increasing_id())
+    order = [F.desc_nulls_last(VOLUME), "provincia", "anio", "mes", "copy"]
     ranked = rank_and_total(facts, ["periodo"], order, VOLUME, crowded_groups(staged, ["periodo"]))
     return ranked.withColumns(
         {
             "participacion_pct": divide_or_fail(VOLUME, "total", "a month's total output"),
             "ranking_periodo": F.col("rank"),
         }
-    ).drop("rank", "running_total", "total")
+    ).drop("copy", "rank", "running_total", "total")
 
 
 def company_output_facts(staged: DataFrame) -> DataFrame:
