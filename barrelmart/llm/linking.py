@@ -23,6 +23,8 @@ from barrelmart.workspace import broadcast_counted
 SKETCH_WORDS = 32
 TILE_ROWS = 1024
 
+_WORDS = [f"bits_{i}" for i in range(SKETCH_WORDS)]
+
 
 @dataclass(frozen=True)
 class Likeness:
@@ -106,20 +108,22 @@ def _stray_candidates(
         .where((F.col("n_strays") > 0) & (F.col("n_members") > 1))
     )
     seats = store(seats.join(unsettled, "bucket"))
-    seats = seats.join(store(likeness.sketches(texts.join(seats, "id", "semi"))), "id")
+    sketches = store(likeness.sketches(texts.join(seats, "id", "semi")))
+    # Plain columns that cannot be null keep the test of a pair down to a few instructions each.
+    words = {name: F.coalesce(F.col("bits")[i], F.lit(0)) for i, name in enumerate(_WORDS)}
+    seats = seats.join(sketches.withColumns(words).drop("bits"), "id")
 
-    strays = seats.where("stray").select(
-        "bucket", _own_tile("n_strays"), _every_tile("n_members"), F.struct("*")
-    )
-    fellows = seats.select("bucket", _every_tile("n_strays"), _own_tile("n_members"), F.struct("*"))
-    tile = ["bucket", "row", "column"]
-    x, y = F.col("x"), F.col("y")
-    is_new = ~F.arrays_overlap(x["hubs"], y["hubs"]) & (
-        F.array_min(F.array_intersect(x["buckets"], y["buckets"])) == x["bucket"]
-    )
-    is_close = (~y["stray"] | (x["id"] < y["id"])) & _may_reach(x, y, likeness.threshold)
-    met = strays.toDF(*tile, "x").join(fellows.toDF(*tile, "y"), tile)
-    return store(met.where(F.when(is_close, is_new)).select(x["id"].alias("a"), y["id"].alias("b")))
+    strays = seats.where("stray").withColumn("row", _own_tile("n_strays"))
+    strays = strays.withColumn("column", _every_tile("n_members"))
+    fellows = seats.withColumn("column", _own_tile("n_members"))
+    fellows = fellows.withColumn("row", _every_tile("n_strays"))
+    met = strays.alias("x").join(fellows.alias("y"), ["bucket", "row", "column"])
+
+    is_in_order = ~F.col("y.stray") | (F.col("x.id") < F.col("y.id"))
+    is_close = is_in_order & _may_reach(likeness.threshold)
+    is_first_meeting = F.array_min(F.array_intersect("x.buckets", "y.buckets")) == F.col("bucket")
+    is_new = ~F.arrays_overlap("x.hubs", "y.hubs") & is_first_meeting
+    return store(met.where(F.when(is_close, is_new)).select("x.id", "y.id").toDF("a", "b"))
 
 
 def _own_tile(size: str) -> Column:
@@ -130,15 +134,18 @@ def _every_tile(size: str) -> Column:
     return F.explode(F.sequence(F.lit(0).cast("long"), F.ceil(F.col(size) / TILE_ROWS) - 1))
 
 
-def _may_reach(x: Column, y: Column, threshold: float) -> Column:
-    """False only if the similarity is certainly below the threshold.
+def _may_reach(threshold: float) -> Column:
+    """False only if the similarity of the rows ``x`` and ``y`` is certainly below the threshold.
 
     Each bit that differs stands for at least one shingle that only one text has. If the common
     shingles hold the shares p and q of the two weights, then neither Jaccard nor probability
-    Jaccard exceeds 1 / (1/p + 1/q - 1).
+    Jaccard exceeds 1 / (1/p + 1/q - 1). Solving that for the threshold gives the least weight that
+    x must have in common, and so the most shingles in which the two may differ.
     """
-    flips = (F.bit_count(x["bits"][i].bitwiseXOR(y["bits"][i])) for i in range(SKETCH_WORDS))
-    surplus = x["shingles"] - y["shingles"]
+    flips = (F.bit_count(F.col(f"x.{name}").bitwiseXOR(F.col(f"y.{name}"))) for name in _WORDS)
+    x, y, k = F.col("x.weight"), F.col("y.weight"), 1 + 1 / threshold
+    surplus = F.col("x.shingles") - F.col("y.shingles")
+    gap = k * (y - x + surplus)
+    least_common = (x + y - gap + F.sqrt(F.pow(x + y - gap, 2) + 4 * x * gap)) / (2 * k)
     apart = F.greatest(reduce(operator.add, flips), F.abs(surplus))
-    p, q = 1 - (apart + surplus) / 2 / x["weight"], 1 - (apart - surplus) / 2 / y["weight"]
-    return F.try_divide(F.lit(1), p) + F.try_divide(F.lit(1), q) - 1 <= 1 / threshold + 1e-9
+    return apart <= 2 * (x - least_common) - surplus + 1e-6
