@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barrelmart.functions.periods import month_of
-from barrelmart.functions.text import title_case
+from barrelmart.functions.text import DISPLAY_BREAKS, title_case
 from barrelmart.models.conventions import SERIES, STATION
 from barrelmart.models.intermediate import (
     filed_prices,
@@ -31,7 +31,7 @@ def province_months(history: DataFrame) -> DataFrame:
         filed_prices(history)
         .groupBy(*series, "periodo")
         .agg(*price_totals())
-        .withColumn("provincia", title_case("provincia"))
+        .withColumn("provincia", title_case("provincia", DISPLAY_BREAKS))
         .groupBy(*series, "periodo")
         .agg(*merged_price_totals())
         .select(*series, "periodo", "n_prices", mean_price())

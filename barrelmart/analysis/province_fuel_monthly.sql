@@ -1,6 +1,6 @@
 WITH months AS (
     SELECT provincia, idproducto, periodo, count(*) AS n_prices, avg(precio) AS mean_price
-    FROM (SELECT * REPLACE ({{title_cased_province}} AS provincia) FROM {{filed_prices}})
+    FROM (SELECT * REPLACE ({{display_cased_province}} AS provincia) FROM {{filed_prices}})
     GROUP BY ALL)
 SELECT this.*, this.mean_price / earlier.mean_price - 1 AS yoy_change,
        this.periodo = max(this.periodo) OVER (PARTITION BY this.provincia, this.idproducto)

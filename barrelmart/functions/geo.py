@@ -38,9 +38,11 @@ def chord_length(arc_m: float) -> float:
 def parse_geojson_point(text: ColumnOrName) -> Column:
     """The ``[longitude, latitude]`` of one complete GeoJSON point; null for any other text."""
     # The JSON reader stops after the first value. Reading the text as the first of two array
-    # elements makes it stumble over anything that trails the object.
+    # elements makes it stumble over anything that trails the object. The second element holds a
+    # hash of the text, so the text cannot close the array with one of its own.
+    seal = F.md5(text)
     elements = F.from_json(
-        F.concat(F.lit("["), text, F.lit(",{}]")),
+        F.concat(F.lit("["), text, F.lit(',{"type":"'), seal, F.lit('"}]')),
         "array<struct<type:string,coordinates:array<double>>>",
         {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"},
     )
@@ -48,8 +50,9 @@ def parse_geojson_point(text: ColumnOrName) -> Column:
     def point_of(parsed: Column) -> Column:
         shape = F.get(parsed, 0)
         numbers = shape["coordinates"]
+        is_sealed = F.get(parsed, 1)["type"] == seal
         is_pair = (F.size(numbers) == 2) & F.forall(numbers, lambda number: number.isNotNull())
-        return F.when((F.size(parsed) == 2) & (shape["type"] == "Point") & is_pair, numbers)
+        return F.when(is_sealed & (shape["type"] == "Point") & is_pair, numbers)
 
     # Binding the result to a lambda variable parses the text once instead of once per use.
     return F.transform(F.array(elements), point_of)[0]

@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from barrelmart.functions import ColumnOrName, as_column
 
-# What ends a word, besides the plain space: other white space and ASCII punctuation, except the
-# apostrophe, the backtick and the equals sign.
-_WORD_BREAK = r"[\p{IsWhite_Space}\p{Punct}&&[^ '`=]]"
+# What ends a word, besides the plain space. In the staging views: other white space and ASCII
+# punctuation, except the apostrophe, the backtick and the equals sign.
+STAGING_BREAKS = r"[\p{IsWhite_Space}\p{Punct}&&[^ '`=]]"
+# In the reports over the history and over towns: any white space or punctuation but apostrophes.
+DISPLAY_BREAKS = r"[\p{IsWhite_Space}\p{Punct}\p{P}&&[^ '’]]"
 
 # The Unicode blocks that hold Latin letters with diacritics.
 _ACCENTED_BLOCKS = (range(0x00C0, 0x0250), range(0x1E00, 0x1F00))
@@ -27,14 +29,14 @@ def matches(text: ColumnOrName, pattern: str) -> Column:
     return as_column(text).rlike(rf"\A(?:{pattern})\z")
 
 
-def title_case(text: ColumnOrName) -> Column:
+def title_case(text: ColumnOrName, breaks: str = STAGING_BREAKS) -> Column:
     """Capitalise each word, where punctuation starts a word too: ``Sierra-Lumbre``, ``P.C.D.O.``.
 
     ``initcap`` starts words at spaces only, so a space is slipped in after every other break and
     taken out again. Names of letters and spaces, which are most, skip that detour.
     """
-    spaced = F.regexp_replace(text, f"({_WORD_BREAK})", "$1 ")
-    punctuated = F.regexp_replace(F.initcap(spaced), f"({_WORD_BREAK}) ", "$1")
+    spaced = F.regexp_replace(text, f"({breaks})", "$1 ")
+    punctuated = F.regexp_replace(F.initcap(spaced), f"({breaks}) ", "$1")
     return F.when(matches(text, "[A-Za-z ]*+"), F.initcap(text)).otherwise(punctuated)
 
 

@@ -7,7 +7,7 @@ runs on those few totals instead of on every price.
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from barrelmart.functions.text import title_case
+from barrelmart.functions.text import DISPLAY_BREAKS, title_case
 from barrelmart.models.conventions import STATION
 from barrelmart.models.intermediate import (
     filed_prices,
@@ -74,7 +74,7 @@ def monthly_breakdowns(history: DataFrame) -> DataFrame:
     """National, province and brand figures per month and fuel, from one pass over the history."""
     members = {
         "national": F.lit(None).cast("string"),
-        "province": title_case("provincia"),
+        "province": title_case("provincia", DISPLAY_BREAKS),
         "brand": F.col("empresabandera"),
     }
     breakdowns = [

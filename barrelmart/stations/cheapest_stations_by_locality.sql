@@ -1,5 +1,5 @@
 WITH offers AS (
-    FROM {{stg_precios_surtidor}}
+    FROM (SELECT * REPLACE ({{display_cased_province}} AS provincia) FROM precios_surtidor)
     WHERE idtipohorario = 1 AND isfinite(latitud) AND isfinite(longitud) AND isfinite(precio)
       AND precio > 0 AND provincia IS NOT NULL AND localidad IS NOT NULL
     QUALIFY row_number() OVER (

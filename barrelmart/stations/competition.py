@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barrelmart.functions.geo import cartesian
-from barrelmart.functions.text import title_case
+from barrelmart.functions.text import DISPLAY_BREAKS, title_case
 from barrelmart.models.conventions import (
     DAY_RATE,
     STATION,
@@ -30,7 +30,7 @@ def cheapest_in_town(snapshot: DataFrame, k: int = 3) -> DataFrame:
     """The ``k`` cheapest stations per town and fuel, and how many competed there."""
     market = ("provincia", "localidad", "idproducto")
     placed = _day_rates(snapshot).where(has_position()).dropna(subset=["provincia", "localidad"])
-    tidied = placed.withColumn("provincia", title_case("provincia"))
+    tidied = placed.withColumn("provincia", title_case("provincia", DISPLAY_BREAKS))
     offers = latest_prices(tidied, (*market, *STATION))
     return top_per_group(offers, market, ["precio", *STATION], k).select(
         *market,

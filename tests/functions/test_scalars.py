@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from barrelmart.functions import keys, numbers, periods, text
+from barrelmart.functions import geo, keys, numbers, periods, text
 
 
 @pytest.fixture
@@ -42,6 +42,17 @@ def test_title_case_starts_words_at_punctuation(apply):
     assert apply(text.title_case, expected) == expected
 
 
+def test_display_case_spares_only_apostrophes(apply):
+    expected = {"A=B`C": "A=B`C", "SIERRA–LUMBRE": "Sierra–Lumbre", "D'AL D’AL": "D'al D’al"}
+    assert apply(lambda name: text.title_case(name, text.DISPLAY_BREAKS), expected) == expected
+
+
+def test_no_text_may_trail_a_point(apply):
+    point = '{"type":"Point","coordinates":[1,2]}'
+    expected = {point: [1, 2], f"{point},{{}}] junk": None, f"{point}]": None, None: None}
+    assert apply(geo.parse_geojson_point, expected) == expected
+
+
 def test_folding_ignores_case_accents_and_spacing_but_not_punctuation(apply):
     expected = {
         "PENA ALTA": "PENA ALTA",

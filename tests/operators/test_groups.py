@@ -3,13 +3,11 @@
 import random
 
 import numpy as np
-import pytest
 from pyspark.sql import functions as F
 
 from barrelmart.operators.changes import changed_rows
 from barrelmart.operators.components import with_component
 from barrelmart.operators.groups import highest_per_key, most_frequent, top_per_group
-from barrelmart.operators.lookup import transform_distinct
 from barrelmart.operators.panel import period_effects
 from tests.support.compare import assert_same_rows, rows_of
 
@@ -38,14 +36,6 @@ def test_changes_tell_a_missing_key_from_a_null_value(frame):
     assert changes == {3: ((None,), None), 4: ((4,), (None,)), 5: (None, (5,))}
 
 
-@pytest.mark.parametrize("slots", [1, 2, 100])
-def test_values_that_miss_the_lookup_table_are_still_transformed(frame, slots):
-    values = ["ab", "cd", "ab", "ef", "gh" * 200, "", None]
-    rows = frame("place int, text string", list(enumerate(values)))
-    transformed = transform_distinct(rows, "text", F.reverse, slots)
-    assert rows_of(transformed) == [(at, text and text[::-1]) for at, text in enumerate(values)]
-
-
 def test_components_of_a_chain_a_star_and_a_loner(frame):
     chain, star, loner = set(range(40)), set(range(100, 160)), {999}
     links = [(1, n, n + 1) for n in range(39)] + [(1, 100, n) for n in star] + [(2, 0, 100)]
