@@ -1,18 +1,32 @@
-"""Keeping the one-off price history current by upserting each snapshot into it."""
+"""Keeping the one-off price history current by upserting each snapshot into it.
 
-from pyspark.sql import DataFrame, SparkSession
+A snapshot confirms prices of every age, so merging it in place would rewrite nearly the whole
+history. The history therefore stays as stored, snapshots are upserted into a small overlay, and the
+table is read as the two combined.
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barrelmart.functions.numbers import is_finite
 from barrelmart.models.conventions import REPORT, effective_year, has_position, in_history_years
+from barrelmart.sources.partitions import clustered
 from barrelmart.sources.schemas import HISTORY, SNAPSHOT
 from barrelmart.sources.tables import read_table
-from barrelmart.sources.upserts import upsert
+from barrelmart.sources.upserts import KeyedTable
 from barrelmart.sources.warehouse import Warehouse
+from barrelmart.workspace import broadcast_counted, broadcast_if_small, checkpoint
 
 TABLE = "keyed_price_history"
 
 
+def _merged_offer() -> list[Column]:
+    return [F.max_by("precio", "merge").alias("precio"), F.max("merge").alias("merge")]
+
+
+OVERLAY = KeyedTable("keyed_price_overlay", REPORT, _merged_offer)
+
+
 def _keyed_prices(prices: DataFrame) -> DataFrame:
     """One row per report. Where rows disagree, the highest price counts."""
     usable = prices.where(has_position() & is_finite("precio"))
@@ -22,23 +36,36 @@ def _keyed_prices(prices: DataFrame) -> DataFrame:
 def store_history(warehouse: Warehouse, history: DataFrame) -> None:
     """Start the table from the raw history: one row per report, in yearly partitions."""
     reports = _keyed_prices(in_history_years(history))
-    rows = reports.withColumns({"history_price": F.col("precio"), "outcome": F.lit("kept")})
-    warehouse.commit(warehouse.stage(TABLE, rows, effective_year()))
+    warehouse.create_if_missing(OVERLAY.name, reports.withColumn("merge", F.lit(0)).schema)
+    warehouse.replace(TABLE, clustered(reports, effective_year()), effective_year())
 
 
 def merge_snapshot(warehouse: Warehouse, snapshot: DataFrame) -> None:
-    """Upsert a snapshot into the stored table, deleting nothing.
+    """Upsert a snapshot, deleting nothing. Only prices that no earlier one gave are written."""
+    offered = checkpoint(_keyed_prices(snapshot))
+    standing = OVERLAY.read(warehouse, broadcast_counted(offered, offered.count()))
+    changes = checkpoint(offered.join(standing, offered.columns, "left_anti"))
+    if not changes.isEmpty():
+        number = warehouse.current(OVERLAY.name).notes.get("batch", 0) + 1
+        OVERLAY.upsert(warehouse, number, changes.withColumn("merge", F.lit(number)))
 
-    ``outcome`` always compares with the original history, so merging twice changes no row.
-    """
-    offered, original = F.col("new.precio"), F.col("old.history_price")
+
+def read_merged(warehouse: Warehouse) -> DataFrame:
+    """The history with all snapshots merged in. While they are small, it is not shuffled."""
+    history = warehouse.read(TABLE).withColumnRenamed("precio", "history_price")
+    overlay, keys = broadcast_if_small(OVERLAY.read(warehouse).drop("merge")), list(REPORT)
+    inserted = overlay.join(history.join(overlay, keys, "left_semi"), keys, "left_anti")
+    rows = history.join(overlay, keys, "left").unionByName(inserted, allowMissingColumns=True)
+
+    offered, original = F.col("precio"), F.col("history_price")
     outcome = (
-        F.when(original.isNull(), "inserted")
+        F.when(offered.isNull(), "kept")
+        .when(original.isNull(), "inserted")
         .when(offered == original, "confirmed")
         .otherwise("updated")
     )
-    merged = {"precio": offered, "history_price": original, "outcome": outcome}
-    upsert(warehouse, TABLE, _keyed_prices(snapshot), REPORT, merged, effective_year())
+    price = F.coalesce(offered, original).alias("precio")
+    return rows.select(*REPORT, price, original, outcome.alias("outcome"))
 
 
 def merge_snapshot_into_history(
@@ -54,4 +81,4 @@ def merge_snapshot_into_history(
     if not warehouse.has(TABLE):
         store_history(warehouse, read_table(spark, data_dir, HISTORY))
     merge_snapshot(warehouse, read_table(spark, data_dir, SNAPSHOT))
-    return warehouse.read(TABLE)
+    return read_merged(warehouse)

@@ -1,8 +1,9 @@
 """Monthly price figures kept up to date batch by batch.
 
-The table holds counts, sums and extremes, which can be merged, so a late report corrects its month
-without the earlier batches being read again. The list of applied batches is committed together
-with the rows: a stop can neither lose a batch nor count it twice.
+The table holds each batch's counts, sums and extremes, which can be merged, so a late report
+corrects its month without the other batches being read again. Committed together with the rows is a
+digest of the files behind each batch: a stop can neither lose a batch nor count it twice, and a
+batch whose files have changed is applied anew.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +14,6 @@ from barrelmart.models.conventions import has_price, in_history_years
 from barrelmart.models.intermediate import mean_price, merged_price_totals, price_totals
 from barrelmart.sources.schemas import HISTORY
 from barrelmart.sources.tables import read_table
-from barrelmart.sources.upserts import rows_per_partition
 from barrelmart.sources.warehouse import Warehouse
 from barrelmart.workspace import checkpoint
 
@@ -29,40 +29,54 @@ def batch_totals(history: DataFrame) -> DataFrame:
     ).agg(*price_totals(), F.lit(1).cast("long").alias("n_batches"))
 
 
+def batch_digests(history: DataFrame) -> dict[int, int]:
+    """Per batch, a digest of the names, sizes and times of the files that hold its reports."""
+    file = ("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+    files = in_history_years(history).select("anio", F.xxhash64(*file).alias("file")).distinct()
+    return dict(files.groupBy("anio").agg(F.bit_xor("file")).collect())
+
+
+def applied_digests(warehouse: Warehouse) -> dict[int, int | None]:
+    """The batches that the stored table holds, each with the digest of what it was made from."""
+    notes = warehouse.current(TABLE).notes if warehouse.has(TABLE) else {}
+    return {int(batch): digest for batch, digest in notes.items()}
+
+
 def applied_batches(warehouse: Warehouse) -> list[int]:
     """The batches that the stored table holds."""
-    return warehouse.current(TABLE).notes.get("batches", []) if warehouse.has(TABLE) else []
+    return sorted(applied_digests(warehouse))
 
 
-def apply_batch(warehouse: Warehouse, totals: DataFrame, batch: int) -> None:
-    """Merge one batch out of :func:`batch_totals` into the table, unless it is there already."""
-    applied = applied_batches(warehouse)
-    if batch in applied:
-        return
+def apply_batch(
+    warehouse: Warehouse, totals: DataFrame, batch: int, digest: int | None = None
+) -> None:
+    """Put one batch out of :func:`batch_totals` into the table, in place of its earlier totals."""
     rows = totals.where(F.col("last_batch") == batch)
-    if applied:
-        rows = warehouse.read(TABLE).unionByName(rows)
-    merged = rows.groupBy(*_MONTH).agg(
+    warehouse.put_partition(TABLE, str(batch), rows, **{str(batch): digest})
+
+
+def read_figures(warehouse: Warehouse) -> DataFrame:
+    """The monthly figures over all applied batches."""
+    merged = warehouse.read(TABLE).groupBy(*_MONTH)
+    return merged.agg(
         *merged_price_totals(),
         F.sum("n_batches").alias("n_batches"),
         F.max("last_batch").alias("last_batch"),
-    )
-    warehouse.commit(warehouse.stage(TABLE, merged), batches=[*applied, batch])
+    ).select(*_MONTH, "n_prices", mean_price(), "min_price", "max_price", "n_batches", "last_batch")
 
 
 def catch_up(warehouse: Warehouse, history: DataFrame) -> DataFrame:
-    """Apply the batches that are still due, oldest first, and return the monthly figures.
+    """Apply the batches that are new or have changed, oldest first, and return the figures.
 
     However many are due, their reports are read once.
     """
-    due = history.where(~F.col("anio").isin(applied_batches(warehouse)))
-    totals = checkpoint(batch_totals(due))
+    current, applied = batch_digests(history), applied_digests(warehouse)
+    due = sorted(batch for batch in current | applied if current.get(batch) != applied.get(batch))
+    totals = checkpoint(batch_totals(history.where(F.col("anio").isin(due))))
     warehouse.create_if_missing(TABLE, totals.schema)
-    for batch in sorted(map(int, rows_per_partition(totals, F.col("last_batch")))):
-        apply_batch(warehouse, totals, batch)
-    return warehouse.read(TABLE).select(
-        *_MONTH, "n_prices", mean_price(), "min_price", "max_price", "n_batches", "last_batch"
-    )
+    for batch in due:
+        apply_batch(warehouse, totals, batch, current.get(batch))
+    return read_figures(warehouse)
 
 
 def incremental_monthly_prices(
@@ -71,7 +85,7 @@ def incremental_monthly_prices(
     """Bring the stored monthly price figures up to date, one yearly batch at a time.
 
     Maintains ``monthly_price_totals``, and returns one row per fuel and effective month with the
-    count, mean and extremes of its prices and the batches that they came from. Each filed year is
-    applied once, so rows that are added to an applied year later are not seen.
+    count, mean and extremes of its prices and the batches that they came from. A year whose files
+    have changed since it was applied is applied again, so no late row is missed.
     """
     return catch_up(Warehouse(spark, warehouse_dir), read_table(spark, data_dir, HISTORY))

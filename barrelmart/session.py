@@ -10,15 +10,17 @@ DEFAULT_SETTINGS = {
     # Sketches are kept per fuel and month: a few thousand groups, which fit in memory unsorted.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
 }
+_CLEAN_CHECKPOINTS = "spark.cleaner.referenceTracking.cleanCheckpoints"
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. The defaults only affect speed: results hold in any session.
 
-    They apply where neither ``settings`` nor ``spark-submit`` has chosen a value.
+    They apply where neither ``settings`` nor ``spark-submit`` has chosen a value. A new session
+    also has Spark clean up its checkpoints once nothing refers to them.
     """
-    builder = SparkSession.builder.appName("barrelmart").config(map=dict(settings or {}))
-    spark = builder.getOrCreate()
+    builder = SparkSession.builder.appName("barrelmart").config(_CLEAN_CHECKPOINTS, "true")
+    spark = builder.config(map=dict(settings or {})).getOrCreate()
     chosen = spark.conf.getAll
     for key, value in DEFAULT_SETTINGS.items():
         if key not in chosen:

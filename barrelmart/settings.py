@@ -35,6 +35,12 @@ HUGE_GROUP_ROWS = Setting("spark.barrelmart.hugeGroupRows", 20_000_000)
 # How many independent steps of a job, such as marts, are submitted at once.
 CONCURRENT_STEPS = Setting("spark.barrelmart.concurrentSteps", 8)
 
+# A table that takes upserts is compacted once it consists of more batches than this.
+MAX_UNMERGED = Setting("spark.barrelmart.maxUnmergedBatches", 30)
+
+# The database of Spark's catalog in which the marts are published.
+DATABASE = Setting("spark.barrelmart.database", "default")
+
 # The most files that one streaming batch takes; the rest wait for the next.
 FILES_PER_BATCH = Setting("spark.barrelmart.stream.filesPerBatch", 10_000)
 

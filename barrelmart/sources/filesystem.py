@@ -6,18 +6,24 @@ from pyspark.sql import SparkSession
 
 
 class Folder:
-    """A folder on a Hadoop file system. Paths are relative to it, and nothing is ever deleted."""
+    """A folder on a Hadoop file system. Paths are relative to it."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.root = str(root).rstrip("/")
+        self.own_subfolders: set[str] = set()
+        self._gateway = spark.sparkContext._gateway
+        self._settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        settings = spark._jsparkSession.sessionState().newHadoopConf()
-        self._files = self._hadoop_path(self.root).getFileSystem(settings)
+        self._files = self._hadoop_path(self.root).getFileSystem(self._settings)
 
     def path(self, relative: str) -> str:
         """The full path, as Spark's readers and writers take it."""
         return f"{self.root}/{relative}"
 
+    def uri(self, relative: str) -> str:
+        """The full path with its file system, which means the same to every reader."""
+        return self._files.makeQualified(self._locate(relative)).toString()
+
     def exists(self, relative: str) -> bool:
         """Whether there is a file or folder at the path."""
         return self._files.exists(self._locate(relative))
@@ -54,5 +60,24 @@ class Folder:
         if not self._files.rename(self._locate(source), self._locate(target)):
             raise OSError(f"could not rename {self.path(source)} to {self.path(target)}")
 
+    def put_in_place(self, source: str, target: str) -> None:
+        """Give a file just written its final name, as the new content if the name is taken."""
+        hadoop, path = self._gateway.jvm.org.apache.hadoop.fs, self._hadoop_path(self.uri(target))
+        options = self._gateway.new_array(hadoop.Options.Rename, 1)
+        options[0] = hadoop.Options.Rename.OVERWRITE
+        files = hadoop.FileContext.getFileContext(path.toUri(), self._settings)
+        files.rename(self._hadoop_path(self.uri(source)), path, options)
+
+    def new_subfolder(self, parent: str) -> str:
+        """A fresh path below ``parent``, which this object then counts as its own."""
+        relative = f"{parent}/{uuid.uuid4().hex}"
+        self.own_subfolders.add(relative)
+        return relative
+
+    def remove_own(self, relative: str) -> None:
+        """Remove a folder from :meth:`new_subfolder`. Any other path raises ``KeyError``."""
+        self.own_subfolders.remove(relative)
+        self._files.delete(self._locate(relative), True)
+
     def _locate(self, relative: str):
         return self._hadoop_path(self.path(relative))

@@ -1,74 +1,47 @@
-"""Merging a batch into a partitioned table, as ``MERGE INTO`` would on a table format."""
+"""Tables with one row per key, in which an upsert costs what its batch costs.
 
-from collections.abc import Mapping, Sequence
+Parquet cannot change a row in place, and the keys of a batch are spread all over a table. So each
+batch is stored beside the earlier ones, and the rows of a key are merged when the table is read.
+"""
+
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
+from barrelmart import settings
 from barrelmart.sources.warehouse import Warehouse
-from barrelmart.workspace import broadcast_counted, checkpoint, fetch_at_most
-
-MAX_PARTITIONS = 100_000
-
 
-def rows_per_partition(rows: DataFrame, partition: Column) -> dict[str, int]:
-    """The partitions that ``rows`` fall in, and how many fall in each."""
-    counts = fetch_at_most(rows.groupBy(partition).count(), MAX_PARTITIONS, "partitions")
-    return {str(name): count for name, count in counts}
 
+@dataclass(frozen=True)
+class KeyedTable:
+    """A stored table, its keys, and the aggregates that merge the other columns of a key's rows.
 
-def upsert(
-    warehouse: Warehouse,
-    table: str,
-    batch: DataFrame,
-    keys: Sequence[str],
-    merged: Mapping[str, Column],
-    partition: Column,
-) -> None:
-    """Merge a batch with one row per non-null key into an existing table, deleting nothing.
-
-    ``merged`` gives the table's other columns, in order, from the structs ``new`` and ``old``;
-    ``old`` is null for a key that the table lacks. ``partition`` depends on the keys alone. Only
-    partitions in which a row really changes are rewritten, and while the batch is small enough to
-    broadcast, their other rows are copied without a shuffle.
+    The aggregates must not depend on the order of the rows or on how often one is repeated, as with
+    a maximum. Neither a late batch nor a repeated one can then spoil the table.
     """
-    if not warehouse.current(table).folders:
-        inserted = _merge(batch, warehouse.read(table), keys, merged).drop("_changed")
-        warehouse.append(table, _clustered(inserted, partition), partition)
-        return
-
-    batch = checkpoint(batch)
-    offered = rows_per_partition(batch, partition)
-    # Stored rows are sifted by a hash of the key, which is far cheaper to ship and to look up. One
-    # that only shares a hash with the batch passes through the merge unharmed.
-    hashes = batch.select(F.xxhash64(*keys).alias("_hash"))
-    hashes = broadcast_counted(hashes, sum(offered.values()))
-    is_offered = F.xxhash64(*keys) == F.col("_hash")
-
-    matches = warehouse.read(table, offered).join(hashes, is_offered, "left_semi")
-    results = checkpoint(_merge(batch, matches, keys, merged))
-    rewritten = list(rows_per_partition(results.where("_changed"), partition))
-    if rewritten:
-        results = results.where(partition.cast("string").isin(rewritten)).drop("_changed")
-        others = warehouse.read(table, rewritten).join(hashes, is_offered, "left_anti")
-        rows = others.unionByName(_clustered(results, partition))
-        warehouse.append(table, rows, partition, replacing=rewritten)
-
-
-def _merge(
-    batch: DataFrame, stored: DataFrame, keys: Sequence[str], merged: Mapping[str, Column]
-) -> DataFrame:
-    """One row per key of either side with its values after the merge, and whether they changed."""
-    new = batch.select(*keys, F.struct(*batch.drop(*keys).columns).alias("new"))
-    old = stored.select(*keys, F.struct(*merged).alias("old"))
-    values = F.struct(*[value.alias(name) for name, value in merged.items()])
-    return (
-        new.join(old, list(keys), "full_outer")
-        .withColumn("result", F.when(F.col("new").isNull(), F.col("old")).otherwise(values))
-        .select(*keys, "result.*", (~F.col("result").eqNullSafe(F.col("old"))).alias("_changed"))
-    )
-
 
-def _clustered(rows: DataFrame, partition: Column) -> DataFrame:
-    """Gather a small partition into one task, and so one file, and split a large one."""
-    return rows.withColumn("_target", partition).hint("rebalance", "_target").drop("_target")
+    name: str
+    keys: Sequence[str]
+    merged: Callable[[], Sequence[Column]]
+
+    def upsert(self, warehouse: Warehouse, batch: int, rows: DataFrame) -> None:
+        """Store a batch that has one row per key. After many batches the table is compacted."""
+        warehouse.put_partition(self.name, str(batch), rows, batch=batch)
+        if len(warehouse.current(self.name).folders) > settings.MAX_UNMERGED.get(warehouse.spark):
+            self.compact(warehouse)
+
+    def read(self, warehouse: Warehouse, among: DataFrame | None = None) -> DataFrame:
+        """One row per key, or only per key that occurs ``among`` some other rows."""
+        rows = warehouse.read(self.name)
+        if among is not None:
+            rows = rows.join(among, list(self.keys), "left_semi")
+        if len(warehouse.current(self.name).folders) <= 1:
+            return rows
+        return rows.groupBy(*self.keys).agg(*self.merged())
+
+    def compact(self, warehouse: Warehouse) -> None:
+        """Replace the stored batches by their merged rows."""
+        version = warehouse.current(self.name)
+        if len(version.folders) > 1:
+            warehouse.replace(self.name, self.read(warehouse), **version.notes)

@@ -8,7 +8,6 @@ writer at a time.
 
 import json
 import logging
-import uuid
 from collections import Counter
 from collections.abc import Collection
 from dataclasses import asdict, dataclass, field
@@ -111,17 +110,16 @@ class Warehouse:
         self.commit(self.stage(table, rows, partition), **notes)
         return self.read(table)
 
-    def append(
-        self, table: str, rows: DataFrame, partition: Column, replacing: Collection[str] = ()
-    ) -> None:
-        """Add rows to a table. The partitions in ``replacing`` lose their earlier rows."""
-        self._commit_beside_stored(self.stage(table, rows, partition), replacing)
+    def append(self, table: str, rows: DataFrame, partition: Column, **notes) -> None:
+        """Add rows to a table. Its notes stay, but for those given here."""
+        self._commit_beside(self.stage(table, rows, partition), None, notes)
 
-    def put_partition(self, table: str, name: str, rows: DataFrame) -> None:
+    def put_partition(self, table: str, name: str, rows: DataFrame, **notes) -> None:
         """Store rows as the partition ``name``, so that a repeated step does not double them."""
         folder = f"{self._new_folder(table)}/{_PARTITION_COLUMN}={name}"
         rows.write.parquet(self.folder.path(folder))
-        self._commit_beside_stored(TableVersion(table, rows.schema.jsonValue(), [folder]), [name])
+        staged = TableVersion(table, rows.schema.jsonValue(), [folder])
+        self._commit_beside(staged, name, notes)
 
     def compact(self, table: str) -> None:
         """Rewrite each partition that appends have scattered over several folders into one."""
@@ -131,17 +129,30 @@ class Warehouse:
 
     def unused_folders(self, table: str) -> list[str]:
         """Folders of superseded or abandoned writes, for the owner's retention policy."""
-        used = {folder.split("/")[2] for folder in self.current(table).folders}
-        names = self.folder.names(f"{table}/data")
-        return [self.folder.path(f"{table}/data/{name}") for name in names if name not in used]
+        written = (f"{table}/data/{name}" for name in self.folder.names(f"{table}/data"))
+        used = self._folders_in_use(table)
+        return [self.folder.path(folder) for folder in written if folder not in used]
 
-    def _commit_beside_stored(self, staged: TableVersion, replacing: Collection[str]) -> None:
-        stored = self.current(staged.table).folders if self.has(staged.table) else []
-        kept = [folder for folder in stored if _partition_of(folder) not in replacing]
-        self.commit(TableVersion(staged.table, staged.schema, kept + staged.folders))
+    def remove_superseded(self) -> None:
+        """Remove the versions that this very object wrote and that are no longer current.
+
+        Those of other runs may still have readers, and are only listed by :meth:`unused_folders`.
+        """
+        used = set().union(*map(self._folders_in_use, self.tables()))
+        for folder in self.folder.own_subfolders - used:
+            self.folder.remove_own(folder)
+
+    def _folders_in_use(self, table: str) -> set[str]:
+        return {path.partition(f"/{_PARTITION_COLUMN}=")[0] for path in self.current(table).folders}
+
+    def _commit_beside(self, staged: TableVersion, replaced: str | None, notes: dict) -> None:
+        stored = self.current(staged.table) if self.has(staged.table) else TableVersion("", {}, [])
+        kept = [folder for folder in stored.folders if _partition_of(folder) != replaced]
+        version = TableVersion(staged.table, staged.schema, kept + staged.folders, stored.notes)
+        self.commit(version, **notes)
 
     def _new_folder(self, table: str) -> str:
-        return f"{table}/data/{uuid.uuid4().hex}"
+        return self.folder.new_subfolder(f"{table}/data")
 
     def _commits(self, table: str) -> list[str]:
         return [name for name in self.folder.names(f"{table}/commits") if name.endswith(".json")]

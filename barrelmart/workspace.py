@@ -7,13 +7,15 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barrelmart import settings
 
 Result = TypeVar("Result")
 
+_NARROW_ROW_BYTES = 64
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
@@ -55,18 +57,12 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Compute a narrow lookup table once, count it, and mark it for broadcast if it is small.
 
     Spark cannot know that an aggregate of a huge table is small before it has shuffled the other
-    side of the join.
+    side of the join. Long texts count as the rows that they would fill.
     """
     rows = checkpoint(rows)
-    return broadcast_counted(rows, rows.count())
-
-
-def fetch_at_most(rows: DataFrame, limit: int, what: str) -> list[Row]:
-    """All rows of a small list that steers a job. One that outgrows ``limit`` is an error."""
-    fetched = rows.take(limit + 1)
-    if len(fetched) > limit:
-        raise ValueError(f"there are more than {limit} {what}")
-    return fetched
+    texts = F.concat_ws("", *(name for name, kind in rows.dtypes if kind == "string"))
+    n_rows, text_bytes = rows.agg(F.count("*"), F.sum(F.octet_length(texts))).first()
+    return broadcast_counted(rows, n_rows + (text_bytes or 0) // _NARROW_ROW_BYTES)
 
 
 def spread(scan: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from barrelmart.sources.tables import read_table
 from tests.support.builders import delivery, jurisdiction, price
 from tests.support.compare import rows_of
 from tests.support.stops import Stopped, stopped_before_commit
+from tests.support.writes import stored_rows
 
 
 @pytest.fixture
@@ -22,12 +23,12 @@ def test_merge_survives_a_stop_and_a_repeat_changes_nothing(run, tables, warehou
     def prices(by_operator):
         return [price(precio=amount, idempresa=number) for number, amount in by_operator.items()]
 
-    job, table = keyed_history.merge_snapshot_into_history, keyed_history.TABLE
+    job, table = keyed_history.merge_snapshot_into_history, keyed_history.OVERLAY.name
     history = prices({1: 10.0, 2: 20.0, 3: 30.0})
     data_dir = tables(history=history, snapshot=prices({2: 20.0, 3: 29.0, 4: 40.0}))
     with stopped_before_commit(table, after=1), pytest.raises(Stopped):
         run(job, data_dir)
-    assert rows_of(warehouse.read(table), "outcome") == [("kept",)] * 3
+    assert rows_of(keyed_history.read_merged(warehouse), "outcome") == [("kept",)] * 3
 
     assert rows_of(run(job, data_dir), "precio", "history_price", "outcome") == [
         (10.0, 10.0, "kept"),
@@ -43,6 +44,30 @@ def test_merge_survives_a_stop_and_a_repeat_changes_nothing(run, tables, warehou
     assert rows_of(later, "precio", "outcome")[2:] == [(29.0, "updated"), (41.0, "inserted")]
 
 
+def test_merge_writes_only_the_rows_of_its_snapshot(run, tables, warehouse):
+    history = [price(f"{2016 + number % 10}-01-01", idempresa=number) for number in range(20_000)]
+    run(keyed_history.merge_snapshot_into_history, tables(history=history))
+    before = stored_rows(warehouse)
+    merged = run(keyed_history.merge_snapshot_into_history, tables(snapshot=history[:60]))
+    assert rows_of(merged.groupBy("outcome").count()) == [("confirmed", 60), ("kept", 19_940)]
+    assert stored_rows(warehouse) - before == {keyed_history.OVERLAY.name: 60}
+
+
+def test_reports_added_to_an_applied_year_are_counted(run, tables, warehouse):
+    job, january = monthly_totals.incremental_monthly_prices, price("2026-01-05", 10.0)
+    run(job, tables(history=[january, price("2020-01-01")]))
+    added = [price("2026-02-05", 20.0), price("2025-12-30", 5.0, anio=2026)]
+    later = tables(history=[january, *added])
+    assert rows_of(run(job, later), "periodo", "n_prices", "mean_price") == [
+        (date(2025, 12, 1), 1, 5.0),
+        (date(2026, 1, 1), 1, 10.0),
+        (date(2026, 2, 1), 1, 20.0),
+    ]
+    stored = warehouse.current(monthly_totals.TABLE)
+    run(job, later)
+    assert warehouse.current(monthly_totals.TABLE) == stored
+
+
 def test_monthly_totals_resume_without_skipping_or_doubling(run, tables, warehouse):
     late = price("2020-12-30", 30.0, anio=2021)
     data_dir = tables(history=[price("2020-12-01", 10.0), late, price("2022-01-01", 5.0)])

@@ -5,17 +5,13 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from barrelmart import settings
-from barrelmart.sources.upserts import upsert
+from barrelmart.sources.upserts import KeyedTable
 from barrelmart.sources.warehouse import NoSuchTable, Warehouse
 from barrelmart.workspace import shared_folder
 from tests.support.compare import rows_of
 
 COLUMNS = "year int, name string, value int"
-
-
-def keep_higher(warehouse, batch):
-    merged = {"value": F.greatest("old.value", "new.value")}
-    upsert(warehouse, "facts", batch, ["year", "name"], merged, F.col("year"))
+HIGHEST = KeyedTable("facts", ["year", "name"], lambda: [F.max("value").alias("value")])
 
 
 def test_missing_table_is_an_error(warehouse):
@@ -40,9 +36,10 @@ def test_failed_and_uncommitted_writes_stay_invisible(spark, warehouse):
     assert rows_of(warehouse.read("facts")) == [(0,)]
 
 
-def test_append_adds_to_partitions_unless_told_to_replace_them(frame, warehouse):
-    warehouse.append("facts", frame(COLUMNS, [(1, "a", 1), (2, "a", 1)]), F.col("year"))
-    warehouse.append("facts", frame(COLUMNS, [(1, "b", 1), (2, "b", 1)]), F.col("year"), ["2"])
+def test_append_adds_to_partitions(frame, warehouse):
+    warehouse.append("facts", frame(COLUMNS, [(1, "a", 1)]), F.col("year"), first=1)
+    warehouse.append("facts", frame(COLUMNS, [(1, "b", 1), (2, "b", 1)]), F.col("year"), second=2)
+    assert warehouse.current("facts").notes == {"first": 1, "second": 2}
     assert rows_of(warehouse.read("facts", ["1"]), "name") == [("a",), ("b",)]
     assert rows_of(warehouse.read("facts", ["2"]), "name") == [("b",)]
     assert rows_of(warehouse.read("facts", ["3"])) == []
@@ -63,30 +60,26 @@ def test_putting_a_partition_again_does_not_double_it(spark, warehouse):
     assert warehouse.read("facts").count() == 6
 
 
-@pytest.mark.parametrize("broadcast_rows", [0, 100], ids=["shuffled", "broadcast"])
-def test_upsert_rewrites_only_partitions_that_change(frame, warehouse, configure, broadcast_rows):
-    configure(settings.MAX_BROADCAST_ROWS.key, broadcast_rows)
-    first = frame(COLUMNS, [(1, "a", 5), (2, "a", 5), (3, "a", 5), (3, "b", None)])
-    warehouse.create_if_missing("facts", first.schema)
-    keep_higher(warehouse, first)
-    before = warehouse.current("facts").folders
-
-    second = frame(COLUMNS, [(2, "a", 4), (3, "a", 6), (4, "a", None)])
-    keep_higher(warehouse, second)
-    after = warehouse.current("facts")
-    expected = [(1, "a", 5), (2, "a", 5), (3, "a", 6), (3, "b", None), (4, "a", None)]
-    assert rows_of(warehouse.read("facts")) == expected
-    assert [folder in after.folders for folder in before] == [True, True, False]
-
-    keep_higher(warehouse, second)
-    assert warehouse.current("facts") == after
-
-
-def test_upsert_spares_rows_that_only_share_a_hash(frame, warehouse, monkeypatch):
-    monkeypatch.setattr(F, "xxhash64", lambda *_columns: F.length("name").cast("long"))
-    warehouse.replace("facts", frame(COLUMNS, [(1, "a", 5), (1, "b", 5)]), F.col("year"))
-    keep_higher(warehouse, frame(COLUMNS, [(1, "a", 6)]))
-    assert rows_of(warehouse.read("facts")) == [(1, "a", 6), (1, "b", 5)]
+def test_batches_are_merged_on_reading_and_compacted_when_many(frame, warehouse, configure):
+    configure(settings.MAX_UNMERGED.key, 2)
+    HIGHEST.upsert(warehouse, 0, frame(COLUMNS, [(2, "a", 5), (3, "a", 5), (3, "b", None)]))
+    later = frame(COLUMNS, [(2, "a", 4), (3, "a", 6), (4, "a", None)])
+    for batch, n_stored in [(1, 6), (1, 6), (2, 4), (2, 7)]:
+        HIGHEST.upsert(warehouse, batch, later)
+        merged = rows_of(HIGHEST.read(warehouse))
+        assert merged == [(2, "a", 5), (3, "a", 6), (3, "b", None), (4, "a", None)]
+        assert warehouse.read("facts").count() == n_stored
+
+
+def test_a_run_removes_only_superseded_versions_of_its_own(spark, warehouse):
+    Warehouse(spark, warehouse.folder.root).replace("facts", spark.range(1))
+    for size in (2, 3):
+        warehouse.replace("facts", spark.range(size), F.col("id"))
+    warehouse.remove_superseded()
+    assert spark.read.parquet(*warehouse.unused_folders("facts")).count() == 1
+    assert warehouse.read("facts").count() == 3
+    with pytest.raises(KeyError):
+        warehouse.folder.remove_own("facts")
 
 
 def test_unnamed_warehouse_lies_in_the_shared_folder(spark):

@@ -6,7 +6,7 @@ from unittest.mock import Mock
 import pytest
 
 from barrelmart.session import DEFAULT_SETTINGS, build_session
-from barrelmart.workspace import concurrently, fetch_at_most, shared_folder, spread
+from barrelmart.workspace import concurrently, shared_folder, spread
 
 
 def session_on(master, checkpoint_dir):
@@ -47,12 +47,6 @@ def test_only_a_scan_with_few_splits_is_spread(spark):
     assert spread(spark.range(100, numPartitions=1)).rdd.getNumPartitions() == cores
 
 
-def test_steering_list_is_never_cut_short(spark):
-    assert len(fetch_at_most(spark.range(3), 3, "numbers")) == 3
-    with pytest.raises(ValueError, match="more than 2 numbers"):
-        fetch_at_most(spark.range(3), 2, "numbers")
-
-
 def test_concurrent_steps_keep_their_order_and_their_errors(spark):
     assert concurrently(spark, [spark.range(size).count for size in (3, 1, 2)]) == [3, 1, 2]
     with pytest.raises(ZeroDivisionError):
