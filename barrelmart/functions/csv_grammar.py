@@ -6,6 +6,7 @@ expression per table, so that checking a line is a single pass that allocates no
 """
 
 import re
+from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -45,7 +46,6 @@ _MULTIPLE_OF_FOUR = r"(?:0[48]|[2468][048]|[13579][26])"
 _LEAP_YEAR = rf"(?:\d\d{_MULTIPLE_OF_FOUR}|{_MULTIPLE_OF_FOUR}00)"
 _DATE = rf"(?!0000)(?:\d{{4}}-{_DAY_OF_ANY_YEAR}|{_LEAP_YEAR}-02-29)"
 _ANY_FIELD = r'(?>"(?:[^"]++|"")*+"|[^",\r\n]*+)'
-FILLED_FIELD = r'(?>"(?:[^"]++|"")++"|[^",\r\n]++)'
 
 # How a value of each Spark type is written in a file.
 VALUE_PATTERNS = {
@@ -55,6 +55,12 @@ VALUE_PATTERNS = {
     "date": _DATE,
     "timestamp_ntz": rf"{_DATE} (?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d",
 }
+# A dump of a table may also hold fractions of a second and numbers that are not finite.
+FILE_VALUE_PATTERNS = {
+    **VALUE_PATTERNS,
+    "double": rf"{DECIMAL_NUMBER}|(?i:nan|[+-]?inf(?:inity)?)",
+    "timestamp_ntz": rf"{VALUE_PATTERNS['timestamp_ntz']}(?:\.\d{{1,6}})?",
+}
 
 
 def is_text(field: StructField) -> bool:
@@ -67,10 +73,10 @@ def wrong_type(field: StructField) -> str:
     return f"{field.name} is not a valid {field.dataType.simpleString()}"
 
 
-def _field_pattern(field: StructField) -> str:
+def _field_pattern(field: StructField, values: Mapping[str, str] = VALUE_PATTERNS) -> str:
     if is_text(field):
         return _ANY_FIELD
-    value = VALUE_PATTERNS[field.dataType.simpleString()]
+    value = values[field.dataType.simpleString()]
     return rf'(?>(?:{value}|"(?:{value})?"|)(?=,|\z))'
 
 
@@ -85,9 +91,11 @@ def is_record(line: ColumnOrName) -> Column:
     return matches(line, f"{_ANY_FIELD}(?:,{_ANY_FIELD})*+")
 
 
-def fits_schema(line: ColumnOrName, schema: StructType) -> Column:
+def fits_schema(
+    line: ColumnOrName, schema: StructType, values: Mapping[str, str] = VALUE_PATTERNS
+) -> Column:
     """True if the text is one record with a field per column, each empty or of the right type."""
-    return matches(line, ",".join(map(_field_pattern, schema)))
+    return matches(line, ",".join(_field_pattern(field, values) for field in schema))
 
 
 def record_defect(line: ColumnOrName, schema: StructType) -> Column:
@@ -107,7 +115,8 @@ def record_defect(line: ColumnOrName, schema: StructType) -> Column:
 
 def split_record(record: ColumnOrName) -> Column:
     """The fields of a well-quoted record, each still in its quotes."""
-    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_ANY_FIELD}),"), 1)
+    matched = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_ANY_FIELD}),"), 1)
+    return F.when(as_column(record).contains('"'), matched).otherwise(F.split(record, ","))
 
 
 def unquote(field: ColumnOrName) -> Column:
@@ -115,3 +124,13 @@ def unquote(field: ColumnOrName) -> Column:
     field = as_column(field)
     inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
     return F.when(field.startswith('"'), inner).otherwise(field)
+
+
+def typed_fields(fields: ColumnOrName, schema: StructType) -> dict[str, Column]:
+    """Each column's value from the fields of a record that fits the schema. Empty means null."""
+    values = {}
+    for position, column in enumerate(schema):
+        field = as_column(fields)[position]
+        text = F.when(~field.isin("", '""'), unquote(field))
+        values[column.name] = text.cast(column.dataType).alias(column.name)
+    return values

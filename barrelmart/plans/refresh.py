@@ -47,13 +47,13 @@ class Run:
 
 def newest_successful_run(deliveries: DeliveryLog) -> Run | None:
     """Walk back through the days until one has a good delivery of every required source."""
-    for day, of_day in groupby(deliveries.entries, key=lambda one: one.received.date()):
+    for day, of_day in groupby(deliveries.newest_first(), key=lambda one: one.received.date()):
         required = _required_deliveries(deliveries, list(of_day))
         missing = [table for table, delivery in required.items() if delivery is None]
         if missing:
             log.warning("the run of %s is passed over for lack of %s", day, ", ".join(missing))
             continue
-        quotes = (one for one in deliveries.of_table(BRENT) if one.received.date() <= day)
+        quotes = (one for one in deliveries.newest_first(BRENT) if one.received.date() <= day)
         brent = deliveries.first_good(quotes)
         if brent is None or brent.received.date() < day:
             log.warning("the run of %s has no Brent file and keeps earlier quotes", day)
@@ -95,7 +95,7 @@ def load_run(warehouse: Warehouse, deliveries: DeliveryLog, run: Run) -> None:
 def require_newest_run(report: DataFrame, deliveries: DeliveryLog) -> None:
     """Raise :class:`LoadFailed` unless a refresh's report is that of the last day's run."""
     published = report.first().run_date
-    newest = deliveries.entries[0].received.date() if deliveries.entries else None
+    newest = next((one.received.date() for one in deliveries.newest_first()), None)
     if published != newest:
         raise LoadFailed(f"the run of {newest} failed; the marts hold {published or 'no run'}")
 
@@ -110,7 +110,12 @@ def weekday_refresh(
     its size and repeated keys. Failed key checks are recorded in ``key_checks`` and undo nothing. A
     rerun or a restart ends with the same tables.
     """
-    warehouse = Warehouse(spark, warehouse_dir)
+    return refresh(Warehouse(spark, warehouse_dir), data_dir)
+
+
+def refresh(warehouse: Warehouse, data_dir: str) -> DataFrame:
+    """The steps of :func:`weekday_refresh`, in a warehouse that is already open."""
+    spark = warehouse.spark
     deliveries = DeliveryLog(spark, data_dir)
     run = newest_successful_run(deliveries)
     if run is not None:

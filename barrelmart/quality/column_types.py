@@ -1,17 +1,14 @@
 """What the columns of each downloaded file really hold, whatever its table declares.
 
 Every record counts, not a sample: a single ``.`` among the prices is what would break a typed load.
-Taking a record apart is costly, though, and nearly all are built like a model record from the
-top of their file. One pattern match shows that, so those are merely counted, and only the others
-are examined field by field.
+One pass reduces each field to its type, so only counts per column are shuffled.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barrelmart.functions.csv_grammar import (
     BYTE_ORDER_MARK,
-    FILLED_FIELD,
     VALUE_PATTERNS,
     is_record,
     split_record,
@@ -21,7 +18,6 @@ from barrelmart.functions.text import matches
 from barrelmart.sources.deliveries import all_lines, was_downloaded
 from barrelmart.sources.schemas import DELIVERIES
 from barrelmart.sources.tables import read_table
-from barrelmart.workspace import broadcast_if_small
 
 # How a value of each detectable type is written, narrowest type first.
 _TYPE_PATTERNS = {
@@ -30,48 +26,27 @@ _TYPE_PATTERNS = {
     "date": VALUE_PATTERNS["date"],
     "timestamp": VALUE_PATTERNS["timestamp_ntz"],
 }
-# The model is the usual kind among so many first lines. A long line is no model, which keeps the
-# broadcast small. Both affect only the speed.
-_MODEL_CANDIDATES = 50
-_MAX_MODEL_BYTES = 4096
 
 
-def _pattern_like(field: Column) -> Column:
-    """A pattern for the fields that could not widen a column which already holds this one."""
-    value = unquote(field)
-    pattern = F.when(value == "", "")
-    for spelling in _TYPE_PATTERNS.values():
-        pattern = pattern.when(matches(value, spelling), f'(?:{spelling}|"{spelling}")')
-    return pattern.otherwise(FILLED_FIELD)
-
-
-def _models(lines: DataFrame) -> DataFrame:
-    """Per file: a ``model`` record, and the ``pattern`` of the records that are like it."""
-    first_ids = lines.groupBy("entrega_id").agg(F.min("linea_id").alias("first_id"))
-    fields = F.array_join(F.transform(split_record("texto"), _pattern_like), ",")
-    is_fit = (F.octet_length("texto") <= _MAX_MODEL_BYTES) & is_record("texto")
-    pattern = F.when(is_fit, F.concat(F.lit(r"\A"), fields, F.lit(r"\z")))
-    return (
-        lines.join(broadcast_if_small(first_ids), "entrega_id")
-        .where(F.try_subtract("linea_id", "first_id") < _MODEL_CANDIDATES)
-        .groupBy("entrega_id", pattern.alias("pattern"))
-        .agg(F.count("*").alias("count"), F.min("texto").alias("model"))
-        .groupBy("entrega_id")
-        .agg(F.max_by(F.struct("model", "pattern"), "count").alias("usual"))
-        .select("entrega_id", "usual.*")
-    )
-
-
-def _counted_records(lines: DataFrame) -> DataFrame:
-    """The well-quoted records with a ``count``. A file's model stands for all that are like it."""
-    # Unlike rlike, regexp_instr compiles a pattern from a column only when it changes.
-    is_like_model = F.regexp_instr("texto", F.col("pattern")) > 0
-    stand_in = F.when(is_like_model, F.col("model")).otherwise(F.col("texto"))
+def _column_findings(lines: DataFrame) -> DataFrame:
+    """Per file, record width and position: the number of values, and the types that fit all."""
+    value, kind = F.col("value"), F.col("kind")
+    kinds = [F.when(matches(value, pattern), name) for name, pattern in _TYPE_PATTERNS.items()]
+    own_kind = F.coalesce(*kinds)
+    holds = {name: kind.eqNullSafe(name) for name in _TYPE_PATTERNS}
+    holds["double"] |= holds["bigint"]
     return (
-        lines.join(broadcast_if_small(_models(lines)), "entrega_id", "left")
-        .groupBy("entrega_id", stand_in.alias("texto"))
+        lines.withColumn("fields", F.when(is_record("texto"), split_record("texto")))
+        .select("entrega_id", F.size("fields").alias("width"), F.posexplode_outer("fields"))
+        .withColumn("value", unquote("col"))
+        .where(value != "")
+        .groupBy("entrega_id", "width", F.col("pos").alias("position"), own_kind.alias("kind"))
         .count()
-        .select("entrega_id", "count", F.when(is_record("texto"), F.col("texto")).alias("record"))
+        .groupBy("entrega_id", "width", "position")
+        .agg(
+            F.sum("count").alias("n_values"),
+            *[F.bool_and(fits).alias(name) for name, fits in holds.items()],
+        )
     )
 
 
@@ -84,22 +59,11 @@ def column_types(deliveries: DataFrame, lines: DataFrame) -> DataFrame:
     files = deliveries.where(was_downloaded() & F.col("encabezado").isNotNull()).select(
         "entrega_id", F.split(header, ",").alias("names")
     )
-    whole_fields = F.when(F.size("fields") == F.size("names"), F.col("fields"))
-    fits = [F.bool_and(matches("value", text)).alias(name) for name, text in _TYPE_PATTERNS.items()]
-    found = (
-        _counted_records(lines)
-        .join(files, "entrega_id")
-        .withColumn("fields", split_record("record"))
-        .select("entrega_id", "count", F.posexplode(whole_fields).alias("position", "field"))
-        .withColumn("value", unquote("field"))
-        .where(F.col("value") != "")
-        .groupBy("entrega_id", "position")
-        .agg(F.sum("count").alias("n_values"), *fits)
-    )
     narrowest = F.coalesce(*[F.when(F.col(name), name) for name in _TYPE_PATTERNS], F.lit("string"))
     return (
-        files.select("entrega_id", F.posexplode("names").alias("position", "column_name"))
-        .join(found, ["entrega_id", "position"], "left")
+        files.withColumn("width", F.size("names"))
+        .select("entrega_id", "width", F.posexplode("names").alias("position", "column_name"))
+        .join(_column_findings(lines), ["entrega_id", "width", "position"], "left")
         .select(
             "entrega_id",
             (F.col("position") + 1).alias("column_no"),

@@ -1,23 +1,35 @@
 """Reading CSV against a declared schema."""
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from barrelmart.functions.csv_grammar import is_header, is_record
+from barrelmart import settings
+from barrelmart.functions.csv_grammar import (
+    FILE_VALUE_PATTERNS,
+    fits_schema,
+    is_header,
+    is_record,
+    split_record,
+    typed_fields,
+)
 from barrelmart.operators.ordered import scan_in_order
+from barrelmart.workspace import broadcast_counted, checkpoint
 
 # Spark's default escape character is the backslash; RFC 4180 doubles the quote instead.
 RFC_4180 = {"escape": '"', "encoding": "UTF-8"}
 
+# A quote that stays open for longer than this is taken for a file that was cut off.
+MAX_FIELD_BYTES = 64 << 20
+
 
 class LoadFailed(Exception):
     """A file could not be loaded. The table it was meant for is as it was."""
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType, multi_line: bool) -> DataFrame:
-    """Typed rows of CSV files. Writing them fails on a wrong header, field count, quote or value.
+    """Typed rows of CSV files whose records were checked before they were written.
 
     ``multi_line`` allows line breaks inside quoted fields, at the price of one task per file.
     """
@@ -33,85 +45,125 @@ def read_csv(spark: SparkSession, path: str, schema: StructType, multi_line: boo
     )
 
 
-def read_csv_in_splits(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Like :func:`read_csv`, but even one huge file with quoted line breaks is read in parallel.
+def read_csv_strictly(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Typed rows of CSV files. Writing them fails on a wrong header, field count, quote or value.
 
-    A first pass checks the quoting. Only if it finds a record that spans lines are the lines
-    numbered and put back together.
+    Even one huge file with line breaks inside quoted fields is read in parallel. A line with an odd
+    number of quotes, an *edge*, opens or closes such a field. A first pass notes the edges per
+    block of 64 lines, and only the lines from one edge to the next are shuffled to be rejoined.
     """
-    if not has_quoted_line_breaks(spark, path):
-        return read_csv(spark, path, schema, multi_line=False)
-    is_first = F.col("line") == 1
-    wrong_header = F.raise_error(F.concat(F.lit("wrong header in "), "file"))
-    is_data = F.when(is_first & ~is_header("record", schema), wrong_header).otherwise(~is_first)
-    records = _rejoined_records(spark, path).where(is_data & (F.col("record") != ""))
-    return parse_records(records, "record", schema)
+    lines = _numbered_lines(spark, path)
+    blocks = _blocks_of_note(lines)
+    n_blocks, n_edges = _require_closed_quotes(blocks, path)
+
+    place, edges = F.col("place"), F.col("edges")
+    earlier_in_block = F.bit_count(F.expr("edge_bits & ~shiftleft(-1L, int(place & 63))"))
+    lines = (
+        lines.join(broadcast_counted(blocks, n_blocks), ["file", "split_start", "block"], "left")
+        .withColumn("edges", F.coalesce(F.col("edges_before") + earlier_in_block, F.lit(0)))
+        .withColumn("is_header", place.eqNullSafe(F.col("header_place")))
+    )
+    is_fragment = (F.col("is_edge") | (edges % 2 == 1)) & ~F.col("is_header")
+    records = lines.where(~is_fragment).select("file", "is_header", "value")
+    if n_edges:
+        records = records.unionByName(_rejoined(lines.where(is_fragment)))
+    return parse_records(_checked(records, schema), "record", schema)
 
 
-def _rejoined_records(spark: SparkSession, path: str) -> DataFrame:
-    """Each ``record`` with its ``file`` and the ``line`` on which it starts.
+def parse_records(lines: DataFrame, column: str, schema: StructType) -> DataFrame:
+    """Typed rows from a column of records that are known to fit the schema."""
+    fields = lines.select(split_record(column).alias("fields"))
+    return fields.select(*typed_fields("fields", schema).values())
 
-    A line with an odd number of quotes opens or closes a field, so a running count of such edges
-    tells which lines belong together.
-    """
-    n_quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
-    lines = spark.read.text(path, lineSep="\n").select(
+
+def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    try:
+        lines = spark.read.option("ignoreCorruptFiles", False).text(path, lineSep="\n")
+    except AnalysisException as error:
+        raise LoadFailed(f"{path} cannot be read: {error}") from error
+    n_quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    return lines.select(
         "value",
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.monotonically_increasing_id().alias("place"),
-        (n_quotes % 2).alias("edge"),
+        (n_quotes % 2 == 1).alias("is_edge"),
+    ).withColumn("block", F.shiftright("place", 6))
+
+
+def _blocks_of_note(lines: DataFrame) -> DataFrame:
+    """The blocks that hold a header or part of a record that spans lines."""
+    blocks = checkpoint(
+        lines.groupBy("file", "split_start", "block").agg(
+            F.expr("bit_or(shiftleft(bigint(is_edge), int(place & 63)))").alias("edge_bits"),
+            F.min("place").alias("header_place"),
+            F.sum(F.octet_length("value") + 1).alias("bytes"),
+        )
     )
-    running = {"line": F.lit(1), "edges": "edge"}
-    lines = scan_in_order(lines, ["file"], ["split_start", "place"], split=True, running=running)
-    is_fragment = (F.col("edge") == 1) | (F.col("edges") % 2 == 1)
-    fragments = F.sort_array(F.collect_list(F.struct("line", "value")))["value"]
-    spanning = (
-        lines.where(is_fragment)
-        .groupBy("file", F.ceil(F.col("edges") / 2).alias("edges"))
-        .agg(F.min("line").alias("line"), F.array_join(fragments, "\n").alias("value"))
+    are_many = blocks.count() > settings.SMALL_GROUP_ROWS.get(lines.sparkSession)
+    own_edges, is_first = F.bit_count("edge_bits"), F.col("number") == 1
+    running = {"number": F.lit(1), "edges_before": own_edges}
+    return checkpoint(
+        scan_in_order(blocks, ["file"], ["split_start", "block"], split=are_many, running=running)
+        .withColumn("edges_before", F.col("edges_before") - own_edges)
+        .withColumn("header_place", F.when(is_first, F.col("header_place")))
+        .where(is_first | (own_edges > 0) | (F.col("edges_before") % 2 == 1))
     )
-    records = lines.where(~is_fragment).select(*spanning.columns).unionByName(spanning)
-    return records.select("file", "line", F.regexp_replace("value", r"\r\z", "").alias("record"))
-
 
-def parse_records(lines: DataFrame, column: str, schema: StructType) -> DataFrame:
-    """Typed rows from a column of records. One that does not fit the schema fails the job."""
-    parsed = F.from_csv(column, schema.simpleString(), {**RFC_4180, "mode": "FAILFAST"})
-    # As a generator, the parse runs once per record however many later steps use its fields.
-    return lines.select(F.inline(F.array(parsed)))
 
-
-def require_content(spark: SparkSession, path: str) -> None:
-    """Refuse a path without so much as a header, which would read as a table without rows."""
-    try:
-        lines = spark.read.text(path)
-    except AnalysisException as error:
-        raise LoadFailed(f"{path} cannot be read: {error}") from error
-    if lines.where(F.col("value").rlike(r"\S")).isEmpty():
+def _require_closed_quotes(blocks: DataFrame, path: str) -> tuple[int, int]:
+    """Refuse files that are empty or cut off in a field. Counts the blocks and the edges."""
+    is_inside = (F.col("edge_bits") == 0) & (F.col("edges_before") % 2 == 1)
+    is_cut = (F.sum("edges") % 2 == 1) | (F.max("bytes") > MAX_FIELD_BYTES)
+    n_blocks, n_edges, cut_file = (
+        blocks.groupBy("file", "edges_before")
+        .agg(
+            F.count("*").alias("blocks"),
+            F.sum(F.bit_count("edge_bits")).alias("edges"),
+            F.sum(F.when(is_inside, F.col("bytes"))).alias("bytes"),
+        )
+        .groupBy("file")
+        .agg(F.sum("blocks").alias("blocks"), F.sum("edges").alias("edges"), is_cut.alias("is_cut"))
+        .agg(F.sum("blocks"), F.sum("edges"), F.min(F.when(F.col("is_cut"), F.col("file"))))
+        .first()
+    )
+    if not n_blocks:
         raise LoadFailed(f"{path} is empty")
+    if cut_file:
+        raise LoadFailed(f"{cut_file} has a stray quote or is cut off inside a field")
+    return n_blocks, n_edges
+
+
+def _rejoined(fragments: DataFrame) -> DataFrame:
+    """The records that span lines. An impossible line fails before any is gathered."""
+    value, begins_inside = F.col("value"), F.col("edges") % 2 == 1
+    ends_inside = begins_inside != F.col("is_edge")
+    completed = F.concat_ws("", F.when(begins_inside, '"'), value, F.when(ends_inside, '"'))
+    value = F.when(is_record(_unended(completed)), value).otherwise(_refuse("bad quoting", value))
+    in_order = F.sort_array(F.collect_list(F.struct("split_start", "place", value.alias("value"))))
+    return (
+        fragments.groupBy("file", "is_header", F.shiftright("edges", 1).alias("number"))
+        .agg(F.array_join(in_order["value"], "\n").alias("value"))
+        .drop("number")
+    )
 
 
-def has_quoted_line_breaks(spark: SparkSession, path: str) -> bool:
-    """Whether any record of the files spans lines. Refuses files whose quoting is broken."""
-    line, quote = F.col("value"), F.lit('"')
-    opens_or_closes = is_record(F.concat(line, quote)) | is_record(F.concat(quote, line))
-    kind = (
-        F.when(opens_or_closes, "edge")
-        .when(is_record(F.concat(quote, line, quote)), "middle")
-        .otherwise("broken")
+def _checked(records: DataFrame, schema: StructType) -> DataFrame:
+    """Each ``record`` but headers and empty lines. A wrong header or record fails the job."""
+    record, unended = F.col("record"), _unended(F.col("value"))
+    is_data = (
+        F.when(~F.col("is_header"), record != "")
+        .when(is_header(F.replace(record, F.lit('"')), schema), False)
+        .otherwise(_refuse("wrong header", record))
     )
-    fragments = (
-        spark.read.text(path)
-        .where(line.contains(quote) & ~is_record(line))
-        .groupBy(F.col("_metadata.file_path").alias("file"), kind.alias("kind"))
-        .count()
-    )
-    left_open = (F.col("kind") == "edge") & (F.col("count") % 2 == 1)
-    found = fragments.agg(
-        F.count("*").alias("n_kinds"),
-        F.min(F.when(left_open | (F.col("kind") == "broken"), F.col("file"))).alias("broken_file"),
-    ).first()
-    if found.broken_file:
-        raise LoadFailed(f"{found.broken_file} has a stray quote or is cut off inside a field")
-    return found.n_kinds > 0
+    fitting = F.when(fits_schema(record, schema, FILE_VALUE_PATTERNS), record)
+    fitting = fitting.otherwise(_refuse("bad record", record))
+    return records.withColumn("record", unended).where(is_data).select(fitting.alias("record"))
+
+
+def _unended(line: Column) -> Column:
+    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+
+
+def _refuse(reason: str, line: Column) -> Column:
+    return F.raise_error(F.concat(F.lit(f"{reason} in "), "file", F.lit(": "), line.substr(1, 500)))

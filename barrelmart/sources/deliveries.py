@@ -7,10 +7,9 @@ because a partial copy would silently drop rows from a table that is replaced in
 
 import logging
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from datetime import datetime
-from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,11 +19,10 @@ from barrelmart.sources.csv_files import parse_records
 from barrelmart.sources.filesystem import Folder
 from barrelmart.sources.schemas import BULK_LINES, DELIVERED_IN, DELIVERIES, SCHEMAS, SERIES_LINES
 from barrelmart.sources.tables import read_table
-from barrelmart.workspace import fetch_at_most
 
 log = logging.getLogger(__name__)
 
-MAX_LOGGED_DELIVERIES = 100_000
+PAGE_ROWS = 256
 NOT_DOWNLOADED, UNKNOWN_SOURCE, BAD_HEADER = "not_downloaded", "unknown_source", "bad_header"
 
 # monotonically_increasing_id counts the rows of each task from a multiple of this.
@@ -85,21 +83,22 @@ class DeliveryLog:
         self.data_dir = data_dir
         self._checks: dict[Delivery, LineCheck] = {}
 
-    @cached_property
-    def entries(self) -> list[Delivery]:
-        """Every delivery of a known table, newest first. The log gains four a weekday."""
+    def newest_first(self, *tables: str) -> Iterator[Delivery]:
+        """The deliveries of some tables, or of all. They are fetched by the page, as needed."""
         logged = (
             read_table(self.spark, self.data_dir, DELIVERIES)
-            .where(F.col("fuente").isin(*DELIVERED_IN))
+            .where(F.col("fuente").isin(*(tables or DELIVERED_IN)))
             .select("entrega_id", "fuente", "recibido", "encabezado", refusal())
         )
-        rows = fetch_at_most(logged, MAX_LOGGED_DELIVERIES, "logged deliveries")
-        deliveries = [Delivery(*row) for row in rows]
-        return sorted(deliveries, key=lambda one: (one.received, one.entrega_id), reverse=True)
-
-    def of_table(self, table: str) -> list[Delivery]:
-        """The deliveries of one table, newest first."""
-        return [delivery for delivery in self.entries if delivery.table == table]
+        place, remaining = F.struct("recibido", "entrega_id"), logged
+        while True:
+            page = [Delivery(*row) for row in remaining.orderBy(place.desc()).take(PAGE_ROWS)]
+            yield from page
+            if len(page) < PAGE_ROWS:
+                return
+            time = F.lit(page[-1].received.isoformat()).cast("timestamp_ntz").alias("recibido")
+            number = F.lit(page[-1].entrega_id).cast("long").alias("entrega_id")
+            remaining = logged.where(place < F.struct(time, number))
 
     def lines(self, delivery: Delivery) -> DataFrame:
         """The non-empty lines of a delivery."""
@@ -133,7 +132,7 @@ class DeliveryLog:
 
     def newest_rows(self, table: str) -> DataFrame | None:
         """The rows of the table's newest good delivery, without loading them; None without one."""
-        delivery = self.first_good(self.of_table(table))
+        delivery = self.first_good(self.newest_first(table))
         return parse_records(self.lines(delivery), "texto", SCHEMAS[table]) if delivery else None
 
 

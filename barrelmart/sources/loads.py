@@ -5,14 +5,16 @@ passed, so a refused or stopped load leaves the previous table readable.
 """
 
 import logging
+from collections.abc import Callable
 from dataclasses import replace
+from functools import partial
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from barrelmart.sources.csv_files import LoadFailed, read_csv, read_csv_in_splits, require_content
+from barrelmart.sources.csv_files import LoadFailed, read_csv, read_csv_strictly
 from barrelmart.sources.deliveries import Delivery, DeliveryLog, land
 from barrelmart.sources.filesystem import Folder
 from barrelmart.sources.schemas import (
@@ -30,16 +32,14 @@ log = logging.getLogger(__name__)
 
 
 def _stage_files(
-    warehouse: Warehouse, table: str, path: str, multi_line: bool | None
+    warehouse: Warehouse, table: str, path: str, read: Callable[..., DataFrame]
 ) -> TableVersion:
-    """Parse, validate, count and write the records of CSV files."""
-    spark, schema, written = warehouse.spark, SCHEMAS[table], Observation()
+    """Parse, validate, count and write the records of CSV files. The history is stored by year."""
+    written, partition = Observation(), F.col("anio") if table == HISTORY else None
     try:
-        if multi_line is None:
-            rows = read_csv_in_splits(spark, path, schema)
-        else:
-            rows = read_csv(spark, path, schema, multi_line)
-        version = warehouse.stage(table, rows.observe(written, F.count("*").alias("rows")))
+        rows = read(warehouse.spark, path, SCHEMAS[table])
+        rows = rows.observe(written, F.count("*").alias("rows"))
+        version = warehouse.stage(table, rows, partition)
     except (PySparkException, Py4JJavaError) as error:
         raise LoadFailed(f"{path} was not loaded into {table}: {error}") from error
     return replace(version, notes={"origin": path, "rows": written.get["rows"]})
@@ -57,7 +57,8 @@ def stage_delivery(
     path = land(delivery, deliveries.lines(delivery), landing)
     if warehouse.has(table) and warehouse.current(table).notes.get("origin") == path:
         return warehouse.current(table)
-    return _stage_files(warehouse, table, path, deliveries.check_lines(delivery).has_line_breaks)
+    read = partial(read_csv, multi_line=deliveries.check_lines(delivery).has_line_breaks)
+    return _stage_files(warehouse, table, path, read)
 
 
 def publish_load(warehouse: Warehouse, version: TableVersion) -> int:
@@ -68,15 +69,12 @@ def publish_load(warehouse: Warehouse, version: TableVersion) -> int:
     return rows
 
 
-def load_csv(warehouse: Warehouse, table: str, path: str, multi_line: bool | None = None) -> int:
+def load_csv(warehouse: Warehouse, table: str, path: str) -> int:
     """Replace a raw table with a CSV file, or a folder of them. Returns the row count.
 
-    By default a first pass checks the quoting, and files of any size are split over tasks. A caller
-    who knows whether fields hold line breaks saves that pass with ``multi_line``; if they do, one
-    task then reads each file, which suits a folder of many.
+    Every record must fit the table's schema. Files of any size are split over tasks.
     """
-    require_content(warehouse.spark, path)
-    return publish_load(warehouse, _stage_files(warehouse, table, path, multi_line))
+    return publish_load(warehouse, _stage_files(warehouse, table, path, read_csv_strictly))
 
 
 def history_control_totals(history: DataFrame) -> DataFrame:
@@ -93,13 +91,13 @@ def history_control_totals(history: DataFrame) -> DataFrame:
     )
 
 
-def backfill_history(warehouse: Warehouse, path: str, multi_line: bool | None = None) -> DataFrame:
+def backfill_history(warehouse: Warehouse, path: str) -> DataFrame:
     """The one-off load of the price history from a CSV dump. Returns its control totals.
 
     Nothing is filtered and no precision is lost. Running it again, after a stop or a success,
     replaces the table with the same rows. The weekday refresh never calls it.
     """
-    load_csv(warehouse, HISTORY, path, multi_line)
+    load_csv(warehouse, HISTORY, path)
     return history_control_totals(warehouse.read(HISTORY))
 
 
@@ -112,7 +110,7 @@ def load_newest_delivery(
     """
     warehouse = Warehouse(spark, warehouse_dir)
     deliveries = DeliveryLog(spark, data_dir)
-    delivery = deliveries.first_good(deliveries.of_table(table))
+    delivery = deliveries.first_good(deliveries.newest_first(table))
     if delivery is None:
         log.warning("%s has no good delivery and keeps its rows", table)
     else:

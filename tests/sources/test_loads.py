@@ -6,12 +6,15 @@ from itertools import product
 
 import pytest
 
-from barrelmart.sources.csv_files import LoadFailed, has_quoted_line_breaks
+from barrelmart import settings
+from barrelmart.maintenance.change_feeds import production_revisions, snapshot_change_feed
+from barrelmart.sources import csv_files
+from barrelmart.sources.csv_files import LoadFailed
 from barrelmart.sources.loads import backfill_history, load_brent_daily, load_csv
-from barrelmart.sources.schemas import BRENT, HISTORY, SCHEMAS
+from barrelmart.sources.schemas import BRENT, COMPANY_OUTPUT, HISTORY, SCHEMAS, SNAPSHOT
 from barrelmart.sources.tables import read_table
 from barrelmart.sources.warehouse import Warehouse
-from tests.support.builders import csv_line, delivery, header_of, price, quote
+from tests.support.builders import csv_line, delivery, header_of, output, price, quote
 from tests.support.compare import rows_of
 from tests.support.stops import Stopped, stopped_before_commit
 
@@ -95,8 +98,9 @@ def test_large_file_is_split_over_tasks_without_losing_rows(warehouse, csv_file,
     assert quotes(warehouse.read(BRENT)) == sorted(f"{number}," for number in range(500))
 
 
-@pytest.mark.parametrize("ending", ["\n", "\r\n"])
-def test_records_that_span_splits_are_rejoined(warehouse, csv_file, configure, ending):
+@pytest.mark.parametrize("ending, many", [("\n", 1), ("\r\n", 1000)])
+def test_records_that_span_splits_are_rejoined(warehouse, csv_file, configure, ending, many):
+    configure(settings.SMALL_GROUP_ROWS.key, many)
     configure("spark.sql.files.maxPartitionBytes", 500)
     kinds = ["plain", "two\nlines", "\n\n2026-07-02,like a record\n", 'a\r\n"b"\r\nc', "x\n" * 400]
     texts = [f"{number} {kinds[number % len(kinds)]}" for number in range(40)]
@@ -128,7 +132,7 @@ def test_loaded_warehouse_serves_as_a_data_folder(spark, warehouse, csv_file):
     ],
 )
 def test_bad_file_is_refused_and_leaves_the_table(warehouse, csv_file, text):
-    load_csv(warehouse, BRENT, csv_file(f"{HEADER}\n2026-07-01,good\n", "good.csv"), False)
+    load_csv(warehouse, BRENT, csv_file(f"{HEADER}\n2026-07-01,good\n", "good.csv"))
     with pytest.raises(LoadFailed):
         load_csv(warehouse, BRENT, csv_file(text))
     assert quotes(warehouse.read(BRENT)) == ["good"]
@@ -145,9 +149,39 @@ def test_missing_file_is_a_failed_load(warehouse, tmp_path):
         load_csv(warehouse, BRENT, str(tmp_path / "absent.csv"))
 
 
-def test_line_breaks_inside_quotes_are_detected(spark, csv_file):
-    assert not has_quoted_line_breaks(spark, csv_file('a,b\n1,"x,""y"""\n'))
-    assert has_quoted_line_breaks(spark, csv_file('a,b\n1,"x\nplain\nsay ""y"" now\nz"\n'))
+@pytest.mark.parametrize("cut, reason", [('"cut', "bad quoting"), ('"', "is cut off")])
+def test_two_distant_cut_lines_are_not_gathered(warehouse, csv_file, monkeypatch, cut, reason):
+    if cut == '"':
+        monkeypatch.setattr(csv_files, "MAX_FIELD_BYTES", 1000)
+    lines = [HEADER, f"2026-07-01,{cut}", *["2026-07-02,1"] * 500, f"2026-07-03,{cut}"]
+    with pytest.raises(LoadFailed, match=reason):
+        load_csv(warehouse, BRENT, csv_file("\n".join(lines)))
+
+
+@pytest.mark.parametrize("slip", [{"precio": "1.5d"}, {"fecha_vigencia": "2024"}])
+def test_backfill_refuses_lax_spellings_and_stores_by_year(warehouse, csv_file, slip):
+    def dump(*rows):
+        return csv_file("\n".join([header_of(HISTORY), *(csv_line(HISTORY, row) for row in rows)]))
+
+    backfill_history(warehouse, dump(price("2023-01-01", -math.inf), price(precio=math.nan)))
+    with pytest.raises(LoadFailed, match="bad record"):
+        backfill_history(warehouse, dump(price(**slip)))
+    assert rows_of(warehouse.read(HISTORY, ["2023"]), "precio") == [(-math.inf,)]
+
+
+def test_very_long_log_is_searched_from_its_end(spark, tables):
+    failed = [delivery(n, BRENT, "2026-07-20 10:00", estado_http=503) for n in range(100_500)]
+    failed[100_000] = brent_file(100_000, 20, "found")
+    assert quotes(load_brent_daily(spark, tables(deliveries=failed))) == ["found"]
+
+
+def test_change_feeds_take_any_text_that_a_load_takes(spark, tables):
+    odd = "a\uffffb"
+    prices = delivery(1, SNAPSHOT, "2026-07-20", [price(direccion=odd, idempresa=7)])
+    volumes = delivery(2, COMPANY_OUTPUT, "2026-07-20", [output("2020-01", odd, 1.0)])
+    data_dir = tables(deliveries=[prices, volumes])
+    assert rows_of(snapshot_change_feed(spark, data_dir), "idempresa") == [(7,)]
+    assert [odd in row for row in rows_of(production_revisions(spark, data_dir))] == [True]
 
 
 def test_backfill_loses_nothing_and_can_be_repeated(spark, warehouse, csv_file):

@@ -8,6 +8,7 @@ from barrelmart import settings
 from barrelmart.analysis.pass_through import with_known_quote
 from barrelmart.analysis.price_spells import price_streaks
 from barrelmart.models import marts, staging
+from barrelmart.quality.column_types import detect_column_types
 from barrelmart.reports.pump_prices import monthly_breakdowns
 from barrelmart.sources.schemas import BRENT, COMPANY_OUTPUT, HISTORY, SNAPSHOT
 from barrelmart.sources.tables import read_table
@@ -48,6 +49,23 @@ def test_price_facts_need_no_shuffle(plan, raw):
     assert "Exchange" not in plan(marts.pump_price_facts(staging.snapshot_prices(raw(SNAPSHOT))))
 
 
+def test_history_view_is_one_scan_that_takes_filters(plan, raw):
+    text = plan(staging.history_prices(raw(HISTORY)).where("idempresa = 1"))
+    assert text.count("FileScan") == 1 and "EqualTo(idempresa,1)" in text and "Exchange" not in text
+
+
+def test_type_detection_reads_the_lines_once_and_shuffles_no_text(spark, plan, sample_dir):
+    text = plan(detect_column_types(spark, sample_dir))
+    assert text.count("lineas_csv.parquet") == 1
+    assert not re.search(r"(Exchange|HashAggregate).*(texto|value)#", text)
+
+
+def test_long_texts_count_against_the_broadcast_limit(spark, plan, configure):
+    configure(settings.MAX_BROADCAST_ROWS.key, 10)
+    wide = broadcast_if_small(spark.range(2).selectExpr("id", "repeat('x', 1000) AS text"))
+    assert "Broadcast" not in plan(spark.range(100).join(wide, "id"))
+
+
 def test_reliable_flags_need_no_window_or_join(plan, raw):
     text = plan(marts.company_output_facts(staging.company_output(raw(COMPANY_OUTPUT))))
     assert "Window" not in text and "Join" not in text
