@@ -1,14 +1,17 @@
 """Daily prices per province, in which a report that is sent twice counts once."""
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barrelmart.functions.periods import day_of
 from barrelmart.models.conventions import REPORT, has_price, in_history_years
 from barrelmart.models.intermediate import with_jurisdiction
+from barrelmart.sources.partitions import clustered, rows_per_partition
 from barrelmart.sources.schemas import JURISDICTIONS
 from barrelmart.sources.tables import read_table
-from barrelmart.sources.upserts import rows_per_partition
+from barrelmart.sources.upserts import KeyedTable
 from barrelmart.sources.warehouse import Warehouse
 from barrelmart.streaming.runner import report_stream, run_into_table
 from barrelmart.workspace import broadcast_counted, checkpoint
@@ -16,10 +19,21 @@ from barrelmart.workspace import broadcast_counted, checkpoint
 TABLE = "daily_province_prices"
 SEEN_TABLE = "daily_province_reports"
 
+_DAY = ("fecha", "jurisdiccion_id", "idproducto")
+_FIGURES = ("n_reports", "mean_price", "min_price", "max_price")
+
+
+def _merged_figures() -> list[Column]:
+    """A day only ever gains reports, so the figures that rest on most of them are the newest."""
+    return [F.max(F.struct(*_FIGURES))[name].alias(name) for name in _FIGURES]
+
+
+DAILY_PRICES = KeyedTable(TABLE, _DAY, _merged_figures)
+
 
 def daily_figures(reports: DataFrame) -> DataFrame:
     """Count, mean and extremes of distinct reports per day, province and fuel."""
-    return reports.groupBy("fecha", "jurisdiccion_id", "idproducto").agg(
+    return reports.groupBy(*_DAY).agg(
         F.count("*").alias("n_reports"),
         F.avg("precio").alias("mean_price"),
         F.min("precio").alias("min_price"),
@@ -32,24 +46,26 @@ def _distinct_reports(prices: DataFrame, jurisdictions: DataFrame) -> DataFrame:
     return placed.distinct().withColumn("fecha", day_of("fecha_vigencia"))
 
 
-def _add_batch(warehouse: Warehouse, batch: DataFrame, jurisdictions: DataFrame) -> None:
+def _add_batch(
+    warehouse: Warehouse, jurisdictions: DataFrame, batch: DataFrame, batch_id: int
+) -> None:
     """Append the reports that are new, then recompute the days that the batch touches.
 
-    A copy has the same effective day as its original, so only those days are searched for it.
+    A copy has the same effective day as its original, so only those days are searched for it, in
+    the monthly partitions that hold them.
     """
-    year = F.year("fecha")
+    month = F.year("fecha") * 100 + F.month("fecha")
     days = checkpoint(batch.select(day_of("fecha_vigencia").alias("fecha")).distinct())
-    years = rows_per_partition(days, year)
-    days = broadcast_counted(days, sum(years.values()))
+    months = rows_per_partition(days, month)
+    days = broadcast_counted(days, sum(months.values()))
 
     def seen_on_those_days() -> DataFrame:
-        seen = warehouse.read(SEEN_TABLE, years)
+        seen = warehouse.read(SEEN_TABLE, months)
         return seen.join(days, "fecha", "left_semi").select(*seen.columns)
 
     unseen = _distinct_reports(batch, jurisdictions).subtract(seen_on_those_days())
-    warehouse.append(SEEN_TABLE, unseen, year)
-    other_days = warehouse.read(TABLE).join(days, "fecha", "left_anti")
-    warehouse.replace(TABLE, other_days.unionByName(daily_figures(seen_on_those_days())))
+    warehouse.append(SEEN_TABLE, clustered(unseen, month), month)
+    DAILY_PRICES.upsert(warehouse, batch_id, daily_figures(seen_on_those_days()))
 
 
 def maintain_daily_prices(
@@ -60,11 +76,8 @@ def maintain_daily_prices(
     seen = _distinct_reports(prices, jurisdictions)
     warehouse.create_if_missing(SEEN_TABLE, seen.schema)
     warehouse.create_if_missing(TABLE, daily_figures(seen).schema)
-
-    def update(batch: DataFrame, _batch_id: int) -> None:
-        _add_batch(warehouse, batch, jurisdictions)
-
-    return run_into_table(prices, warehouse, TABLE, update)
+    run_into_table(prices, warehouse, TABLE, partial(_add_batch, warehouse, jurisdictions))
+    return DAILY_PRICES.read(warehouse)
 
 
 def stream_daily_province_prices(
@@ -77,4 +90,4 @@ def stream_daily_province_prices(
     """
     catalogue = read_table(spark, data_dir, JURISDICTIONS)
     warehouse = Warehouse(spark, warehouse_dir)
-    return maintain_daily_prices(report_stream(spark, data_dir), catalogue, warehouse)
+    return maintain_daily_prices(report_stream(data_dir, warehouse), catalogue, warehouse)

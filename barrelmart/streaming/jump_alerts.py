@@ -1,8 +1,9 @@
 """Alerts for reports that more than double or halve a price, which are mostly typing slips.
 
 A report is compared with the one before it in time, not in arrival. While reports come in order,
-each series' latest one is all that this needs. A late report can raise an alert on its successor
-or withdraw one, so its series, and only that, is judged anew from the archive of all reports.
+each series' latest one is all that this needs. A late report can also raise an alert on its
+successor or withdraw one, so its neighbours are fetched from the archive, which is laid out by year
+and station. A batch writes verdicts only for its own reports and their successors.
 """
 
 from functools import partial
@@ -10,76 +11,121 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barrelmart.models.conventions import SERIES, STATION
-from barrelmart.models.intermediate import one_price_per_report, station_prices
-from barrelmart.operators.ordered import crowded_groups, scan_in_order, split_crowded
+from barrelmart.models.conventions import REPORT, SERIES, STATION, effective_year
+from barrelmart.models.intermediate import station_prices
+from barrelmart.operators.ordered import crowded_groups, one_per_time, scan_in_order, split_crowded
+from barrelmart.sources.partitions import clustered, rows_per_partition
+from barrelmart.sources.upserts import KeyedTable
 from barrelmart.sources.warehouse import Warehouse
 from barrelmart.streaming.runner import report_stream, run_into_table
-from barrelmart.workspace import broadcast_if_small
+from barrelmart.workspace import broadcast_if_small, checkpoint
 
 TABLE = "price_jump_alerts"
 ARCHIVE_TABLE = "price_jump_archive"
-# The jumps and each series' latest report share a table, so that they change in one step.
-STATE_TABLE = "price_jump_state"
+# The number of buckets of stations per year is fixed for the life of an archive.
+ARCHIVE_BUCKETS = 8
 JUMP_FACTOR = 2.0
 
+_COMPARED = ("precio", "previous_time", "previous_price")
+
+
+def _merged_verdict() -> list[Column]:
+    newest = F.max(F.struct("batch", *_COMPARED))
+    return [newest[name].alias(name) for name in (*_COMPARED, "batch")]
+
+
+def _merged_series() -> list[Column]:
+    latest = F.max(F.struct("fecha_vigencia", "precio"))
+    years = F.array_distinct(F.flatten(F.collect_set("years"))).alias("years")
+    return [*(latest[name].alias(name) for name in ("fecha_vigencia", "precio")), years]
+
+
+# An alert is withdrawn by a later verdict on the same report that is no jump.
+VERDICTS = KeyedTable(TABLE, REPORT, _merged_verdict)
+# Each series' latest report, and the years in which it has any.
+KNOWN_SERIES = KeyedTable("price_jump_series", SERIES, _merged_series)
+
+
+def read_alerts(warehouse: Warehouse) -> DataFrame:
+    """The alerts that stand."""
+    ratio = F.col("precio") / F.col("previous_price")
+    return VERDICTS.read(warehouse).where(_is_jump()).drop("batch").withColumn("ratio", ratio)
+
 
 def _is_jump() -> Column:
     price, previous = F.col("precio"), F.col("previous_price")
     return (price > previous * JUMP_FACTOR) | (price < previous / JUMP_FACTOR)
 
 
-def _jumps_and_latest(prices: DataFrame, *, split: bool) -> DataFrame:
-    """The reports that jump or end their series, each beside the report before it."""
+def _archive_partition(year: Column) -> Column:
+    return year * ARCHIVE_BUCKETS + F.pmod(F.xxhash64(*STATION), F.lit(ARCHIVE_BUCKETS))
+
+
+def _series_of(prices: DataFrame) -> DataFrame:
+    dated = prices.withColumn("years", F.array(effective_year()))
+    return dated.groupBy(*SERIES).agg(*_merged_series(), F.min("fecha_vigencia").alias("earliest"))
+
+
+def _offers(prices: DataFrame, *, is_new: bool) -> DataFrame:
+    return prices.select(*REPORT, F.struct("precio", F.lit(is_new).alias("is_new")).alias("offer"))
+
+
+def _changed_comparisons(offers: DataFrame, *, split: bool) -> DataFrame:
+    """Each report that is new or follows a new one, beside the report before it."""
     compared = scan_in_order(
-        one_price_per_report(prices, split=split),
+        one_per_time(offers, SERIES, "fecha_vigencia", "offer", highest=True, split=split),
         SERIES,
         ["fecha_vigencia"],
         split=split,
-        previous={"previous_time": "fecha_vigencia", "previous_price": "precio"},
-        following={"next_time": "fecha_vigencia"},
+        previous={"previous_time": "fecha_vigencia", "previous": "offer"},
     )
-    flagged = compared.withColumn("is_latest", F.col("next_time").isNull()).drop("next_time")
-    return flagged.where(_is_jump() | F.col("is_latest"))
+    changed = compared.where(F.col("offer.is_new") | F.col("previous.is_new"))
+    values = changed.select(*REPORT, "offer.precio", "previous_time", "previous.precio")
+    return values.toDF(*REPORT, *_COMPARED)
 
 
-def _alerts(state: DataFrame) -> DataFrame:
-    ratio = F.col("precio") / F.col("previous_price")
-    return state.where(_is_jump()).drop("is_latest").withColumn("ratio", ratio)
-
-
-def _series_with_late_reports(arrived: DataFrame, latest: DataFrame) -> DataFrame:
-    earliest = arrived.groupBy(*SERIES).agg(F.min("fecha_vigencia").alias("earliest"))
-    overlapping = F.col("earliest") <= F.col("fecha_vigencia")
-    return earliest.join(latest, list(SERIES)).where(overlapping).select(*SERIES)
+def _archived_neighbours(warehouse: Warehouse, late: DataFrame) -> DataFrame:
+    """The reports of the series with a late one, from their last year before it onwards."""
+    earlier = F.filter("years", lambda year: year < F.year("earliest"))
+    since = F.coalesce(F.array_max(earlier), F.year("earliest"))
+    wanted = late.withColumn("year", F.explode("years")).where(F.col("year") >= since)
+    partitions = rows_per_partition(wanted, _archive_partition(F.col("year")))
+    series = broadcast_if_small(late.select(*SERIES))
+    return warehouse.read(ARCHIVE_TABLE, partitions).join(series, list(SERIES), "left_semi")
 
 
 def _add_batch(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
-    warehouse.put_partition(ARCHIVE_TABLE, str(batch_id), batch)
-    arrived = warehouse.read(ARCHIVE_TABLE, [str(batch_id)])
-    state = warehouse.read(STATE_TABLE)
-    latest = state.where("is_latest").select(*arrived.columns)
-    standing = state.where(_is_jump()).withColumn("is_latest", F.lit(False))
-
-    prices = arrived.unionByName(latest)
-    reopened = broadcast_if_small(_series_with_late_reports(arrived, latest))
-    if not reopened.isEmpty():
-        archived = warehouse.read(ARCHIVE_TABLE).join(reopened, list(SERIES), "left_semi")
-        prices = prices.unionByName(archived)
-        standing = standing.join(reopened, list(SERIES), "left_anti")
+    touched = checkpoint(_series_of(batch))
+    known = checkpoint(KNOWN_SERIES.read(warehouse, broadcast_if_small(touched.select(*SERIES))))
+    is_late = F.col("earliest") <= F.col("fecha_vigencia")
+    late = known.join(touched.select(*SERIES, "earliest"), list(SERIES)).where(is_late)
+    earlier = known.drop("years").unionByName(_archived_neighbours(warehouse, late))
+
+    offers = _offers(batch, is_new=True).unionByName(_offers(earlier, is_new=False))
+    compared = split_crowded(_changed_comparisons, offers, crowded_groups(offers, STATION))
+    judged_until = broadcast_if_small(late.select(*SERIES, F.col("fecha_vigencia").alias("until")))
+    verdicts = (
+        compared.join(judged_until, list(SERIES), "left")
+        .where(_is_jump() | (F.col("fecha_vigencia") <= F.col("until")))
+        .select(*REPORT, *_COMPARED, F.lit(batch_id).cast("long").alias("batch"))
+    )
 
-    judged = split_crowded(_jumps_and_latest, prices, crowded_groups(prices, STATION))
-    state = warehouse.replace(STATE_TABLE, standing.unionByName(judged))
-    warehouse.replace(TABLE, _alerts(state))
+    if warehouse.current(ARCHIVE_TABLE).notes.get("batch") != batch_id:
+        partition = _archive_partition(effective_year())
+        warehouse.append(ARCHIVE_TABLE, clustered(batch, partition), partition, batch=batch_id)
+    VERDICTS.upsert(warehouse, batch_id, verdicts)
+    KNOWN_SERIES.upsert(warehouse, batch_id, touched.drop("earliest"))
 
 
 def maintain_jump_alerts(reports: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Keep the table of alerts for a stream of reports that may come in any order."""
     prices = station_prices(reports)
-    state = _jumps_and_latest(prices, split=False)
-    warehouse.create_if_missing(STATE_TABLE, state.schema)
-    warehouse.create_if_missing(TABLE, _alerts(state).schema)
-    return run_into_table(prices, warehouse, TABLE, partial(_add_batch, warehouse))
+    compared = _changed_comparisons(_offers(prices, is_new=True), split=False)
+    warehouse.create_if_missing(ARCHIVE_TABLE, prices.schema)
+    warehouse.create_if_missing(KNOWN_SERIES.name, _series_of(prices).drop("earliest").schema)
+    warehouse.create_if_missing(TABLE, compared.withColumn("batch", F.lit(0).cast("long")).schema)
+    run_into_table(prices, warehouse, TABLE, partial(_add_batch, warehouse))
+    return read_alerts(warehouse)
 
 
 def stream_price_jump_alerts(
@@ -90,4 +136,5 @@ def stream_price_jump_alerts(
     Maintains and returns ``price_jump_alerts``: each report above twice or below half the one
     before it in its series, with that report and their ratio. A late report may withdraw an alert.
     """
-    return maintain_jump_alerts(report_stream(spark, data_dir), Warehouse(spark, warehouse_dir))
+    warehouse = Warehouse(spark, warehouse_dir)
+    return maintain_jump_alerts(report_stream(data_dir, warehouse), warehouse)

@@ -29,11 +29,13 @@ def maintain_petrol_months(reports: DataFrame, warehouse: Warehouse) -> DataFram
     def update(all_months: DataFrame, _batch_id: int) -> None:
         warehouse.replace(TABLE, with_yearly_change(all_months, PETROL_MEAN))
 
-    return run_into_table(means, warehouse, TABLE, update, output_mode="complete")
+    run_into_table(means, warehouse, TABLE, update, output_mode="complete")
+    return warehouse.read(TABLE)
 
 
 def stream_nafta_monthly(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Bring the monthly petrol mart up to date with the reports that have arrived."""
-    return maintain_petrol_months(report_stream(spark, data_dir), Warehouse(spark, warehouse_dir))
+    warehouse = Warehouse(spark, warehouse_dir)
+    return maintain_petrol_months(report_stream(data_dir, warehouse), warehouse)

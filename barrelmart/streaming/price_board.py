@@ -3,45 +3,42 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barrelmart.models.conventions import SERIES, STATION
+from barrelmart.models.conventions import SERIES
 from barrelmart.models.intermediate import station_prices
-from barrelmart.sources.upserts import upsert
+from barrelmart.sources.upserts import KeyedTable
 from barrelmart.sources.warehouse import Warehouse
 from barrelmart.streaming.runner import report_stream, run_into_table
 
 TABLE = "current_prices"
-# A batch rewrites only the buckets in which a row changes. The number is fixed for a table's life.
-BUCKETS = 16
 
 
-def _board_entries(prices: DataFrame) -> DataFrame:
-    newest = F.max(F.struct("fecha_vigencia", "precio")).alias("newest")
-    board = prices.groupBy(*SERIES).agg(newest, F.min("fecha_vigencia").alias("first_time"))
-    return board.select(*SERIES, "newest.*", "first_time")
+def _merged_entry() -> list[Column]:
+    newest = F.max(F.struct("fecha_vigencia", "precio"))
+    return [
+        newest["fecha_vigencia"].alias("fecha_vigencia"),
+        newest["precio"].alias("precio"),
+        F.min("first_time").alias("first_time"),
+    ]
+
 
+BOARD = KeyedTable(TABLE, SERIES, _merged_entry)
 
-def _merged_entry() -> dict[str, Column]:
-    """Extremes only, so neither the order of arrival nor a repeated batch can matter."""
-    newest = F.greatest(
-        F.struct("old.fecha_vigencia", "old.precio"), F.struct("new.fecha_vigencia", "new.precio")
-    )
-    return {
-        "fecha_vigencia": newest["fecha_vigencia"],
-        "precio": newest["precio"],
-        "first_time": F.least("old.first_time", "new.first_time"),
-    }
+
+def _board_entries(prices: DataFrame) -> DataFrame:
+    entries = prices.withColumn("first_time", F.col("fecha_vigencia"))
+    return entries.groupBy(*SERIES).agg(*_merged_entry())
 
 
 def maintain_price_board(reports: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Upsert a stream of reports into one row per series. A late report never beats a newer one."""
     prices = station_prices(reports)
     warehouse.create_if_missing(TABLE, _board_entries(prices).schema)
-    bucket = F.pmod(F.xxhash64(*STATION), F.lit(BUCKETS))
 
-    def update(batch: DataFrame, _batch_id: int) -> None:
-        upsert(warehouse, TABLE, _board_entries(batch), SERIES, _merged_entry(), bucket)
+    def update(batch: DataFrame, batch_id: int) -> None:
+        BOARD.upsert(warehouse, batch_id, _board_entries(batch))
 
-    return run_into_table(prices, warehouse, TABLE, update)
+    run_into_table(prices, warehouse, TABLE, update)
+    return BOARD.read(warehouse)
 
 
 def stream_current_prices(
@@ -52,4 +49,5 @@ def stream_current_prices(
     Maintains and returns ``current_prices``: per station, fuel and rate, the latest effective time,
     the highest price at that time, and the time of the first report. A series never expires.
     """
-    return maintain_price_board(report_stream(spark, data_dir), Warehouse(spark, warehouse_dir))
+    warehouse = Warehouse(spark, warehouse_dir)
+    return maintain_price_board(report_stream(data_dir, warehouse), warehouse)

@@ -6,16 +6,23 @@ nor doubles rows. Reports can be months late, so none of them sets a watermark:
 remember about single reports lies in stored tables instead of executor state.
 """
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from barrelmart import settings
-from barrelmart.sources.filesystem import Folder
 from barrelmart.sources.schemas import HISTORY, SCHEMAS
 from barrelmart.sources.warehouse import NoSuchTable, Warehouse
 
+REPORT_INBOX = f"inbox/{HISTORY}"
+_FIRST_HISTORY = "streamed_history.json"
+
+
+class HistoryReplaced(Exception):
+    """The history that a warehouse's streams started from has been loaded anew."""
+
 
 def arriving_files(spark: SparkSession) -> DataStreamReader:
     """A stream reader that takes a bounded number of new files per batch, however old they are.
@@ -26,13 +33,23 @@ def arriving_files(spark: SparkSession) -> DataStreamReader:
     return spark.readStream.options(maxFilesPerTrigger=per_batch, maxFileAge="36500d")
 
 
-def report_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The price history of a data folder, file by file as the files arrive."""
-    folder, name = Folder(spark, data_dir), f"{HISTORY}.parquet"
-    if not folder.exists(name):
-        raise NoSuchTable(f"reports are expected to arrive in {folder.path(name)}")
-    # A pattern, unlike a plain path, may match a single file as well as a folder of files.
-    return arriving_files(spark).schema(SCHEMAS[HISTORY]).parquet(folder.path(f"{{{name}}}"))
+def report_stream(data_dir: str, warehouse: Warehouse) -> DataFrame:
+    """The price history of a data folder, and then the Parquet files that arrive in its inbox.
+
+    As in a batch job, a backfilled history goes before a plain extract. A stream cannot take rows
+    back, so it refuses to go on after another backfill, whose rows it would count again.
+    """
+    spark, source = warehouse.spark, Warehouse(warehouse.spark, data_dir)
+    history = source.current(HISTORY).folders if source.has(HISTORY) else [f"{HISTORY}.parquet"]
+    if not all(map(source.folder.exists, history)):
+        raise NoSuchTable(f"no table {HISTORY} and no {HISTORY}.parquet in {data_dir}")
+    if not warehouse.folder.exists(_FIRST_HISTORY):
+        warehouse.folder.create_text(_FIRST_HISTORY, json.dumps(history))
+    if json.loads(warehouse.folder.read_text(_FIRST_HISTORY)) != history:
+        raise HistoryReplaced(f"start the streams of {warehouse.folder.root} in a new warehouse")
+    # A pattern, unlike a plain path, may match single files as well as folders of files.
+    pattern = source.folder.path(f"{{{','.join([*history, REPORT_INBOX])}}}")
+    return arriving_files(spark).schema(SCHEMAS[HISTORY]).parquet(pattern)
 
 
 def run_into_table(
@@ -41,9 +58,17 @@ def run_into_table(
     table: str,
     update: Callable[[DataFrame, int], object],
     output_mode: str = "append",
-) -> DataFrame:
-    """Call ``update`` for each batch that ``table`` has not seen yet, then return the table."""
-    interval = settings.STREAM_INTERVAL.get(warehouse.spark)
+    fetch: Callable[[], object] | None = None,
+) -> None:
+    """Call ``update`` for each batch that ``table`` has not seen yet.
+
+    ``fetch`` brings new input to where the stream looks: before the start, and then once per
+    interval for as long as the stream keeps running.
+    """
+    spark = warehouse.spark
+    interval = settings.STREAM_INTERVAL.get(spark)
+    if fetch:
+        fetch()
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     query = (
         stream.writeStream.outputMode(output_mode)
@@ -53,7 +78,10 @@ def run_into_table(
         .start()
     )
     try:
+        if fetch and interval:
+            pause = spark.sql(f"SELECT INTERVAL '{interval}'").first()[0].total_seconds()
+            while not query.awaitTermination(max(pause, 1)):
+                fetch()
         query.awaitTermination()
     finally:
         query.stop()
-    return warehouse.read(table)

@@ -5,20 +5,20 @@ This stream reads the same deliveries and keeps them all. As it adds rows instea
 table, a bad line costs only itself and not its whole delivery.
 """
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from barrelmart.functions.csv_grammar import is_header, record_defect
-from barrelmart.models.conventions import REPORT, effective_year
-from barrelmart.sources.csv_files import RFC_4180
+from barrelmart.functions.csv_grammar import is_header, record_defect, split_record, typed_fields
+from barrelmart.models.conventions import REPORT
 from barrelmart.sources.deliveries import BAD_HEADER, NOT_DOWNLOADED, DeliveryLog, land
 from barrelmart.sources.filesystem import Folder
 from barrelmart.sources.schemas import DELIVERIES, SCHEMAS, SNAPSHOT
 from barrelmart.sources.tables import read_table
-from barrelmart.sources.upserts import upsert
+from barrelmart.sources.upserts import KeyedTable
 from barrelmart.sources.warehouse import Warehouse
 from barrelmart.streaming.runner import arriving_files, run_into_table
 from barrelmart.workspace import broadcast_if_small, checkpoint, concurrently
@@ -45,9 +45,11 @@ def land_new_deliveries(deliveries: DeliveryLog, warehouse: Warehouse) -> None:
     after it. A line feed inside a record therefore travels as a carriage return.
     """
     one_line = F.replace("texto", F.lit("\n"), F.lit("\r")).alias("texto")
+    landed = set(inbox(warehouse).names(""))
     landings = [
         partial(land, delivery, deliveries.lines(delivery).select(one_line), inbox(warehouse))
-        for delivery in deliveries.of_table(SNAPSHOT)
+        for delivery in deliveries.newest_first(SNAPSHOT)
+        if f"{delivery.entrega_id}.csv" not in landed
         if delivery.refusal != NOT_DOWNLOADED and delivery.header is not None
     ]
     concurrently(warehouse.spark, landings)
@@ -56,19 +58,17 @@ def land_new_deliveries(deliveries: DeliveryLog, warehouse: Warehouse) -> None:
 def _checked_records(lines: DataFrame) -> DataFrame:
     """Each line's place in its file, and either its values or the ``reason`` why it has none."""
     is_bad = F.col("reason").isNotNull()
-    # from_csv takes U+FFFF for the end of a line. It can only occur in text, which is not kept.
-    line = F.replace("value", F.lit("\uffff"), F.lit("?"))
-    record = F.when(~is_bad, F.from_csv(line, _FILE_SCHEMA.simpleString(), RFC_4180))
+    values = typed_fields("fields", _FILE_SCHEMA)
     return (
         lines.withColumn("reason", record_defect("value", _FILE_SCHEMA))
-        .withColumn("record", record)
+        .withColumn("fields", F.when(~is_bad, split_record("value")))
         .select(
             "file",
             # A task reads its split of a file in order, so the lowest of these is the first line.
             F.when(F.col("split_start") == 0, F.monotonically_increasing_id()).alias("place"),
             "reason",
             F.when(is_bad, F.col("value")).alias("texto"),
-            *[f"record.{name}" for name in (*REPORT, "precio")],
+            *[values[name] for name in (*REPORT, "precio")],
         )
     )
 
@@ -97,18 +97,23 @@ def _sightings(records: DataFrame) -> DataFrame:
     )
 
 
-def _merged_sightings() -> dict[str, Column]:
+def _merged_sightings() -> list[Column]:
     """The deliveries, one a weekday, are kept as a set, so seeing one twice changes nothing."""
-    newest = F.greatest(
-        F.struct("old.last_seen", "old.precio"), F.struct("new.last_seen", "new.precio")
-    )
-    deliveries = F.array_union(F.coalesce("old.deliveries", "new.deliveries"), "new.deliveries")
-    return {
-        "precio": newest["precio"],
-        "first_seen": F.least("old.first_seen", "new.first_seen"),
-        "last_seen": newest["last_seen"],
-        "deliveries": F.sort_array(deliveries),
-    }
+    return [
+        F.max(F.struct("last_seen", "precio"))["precio"].alias("precio"),
+        F.min("first_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen"),
+        F.array_distinct(F.flatten(F.collect_list("deliveries"))).alias("deliveries"),
+    ]
+
+
+SIGHTINGS = KeyedTable(TABLE, REPORT, _merged_sightings)
+
+
+def read_reports(warehouse: Warehouse) -> DataFrame:
+    """The fact table: one row per report that any delivery has held."""
+    n_deliveries = F.size("deliveries").cast("long")
+    return SIGHTINGS.read(warehouse).withColumn("n_deliveries", n_deliveries).drop("deliveries")
 
 
 def _add_batch(warehouse: Warehouse, data_dir: str, lines: DataFrame, batch_id: int) -> None:
@@ -125,10 +130,12 @@ def _add_batch(warehouse: Warehouse, data_dir: str, lines: DataFrame, batch_id:
     warehouse.put_partition(BAD_LINES_TABLE, str(batch_id), quarantined)
 
     sightings = _sightings(records.where(accepted & reason.isNull()))
-    upsert(warehouse, TABLE, sightings, REPORT, _merged_sightings(), effective_year())
+    SIGHTINGS.upsert(warehouse, batch_id, sightings)
 
 
-def ingest_landed_files(warehouse: Warehouse, data_dir: str) -> DataFrame:
+def ingest_landed_files(
+    warehouse: Warehouse, data_dir: str, fetch: Callable[[], object] | None = None
+) -> DataFrame:
     """Upsert the files that are new in the inbox into the fact table, and return the table."""
     warehouse.create_if_missing(TABLE, StructType.fromDDL(_TABLE_COLUMNS))
     lines = (
@@ -137,8 +144,8 @@ def ingest_landed_files(warehouse: Warehouse, data_dir: str) -> DataFrame:
         .where(F.col("value") != "")
         .selectExpr("value", "_metadata.file_path file", "_metadata.file_block_start split_start")
     )
-    stored = run_into_table(lines, warehouse, TABLE, partial(_add_batch, warehouse, data_dir))
-    return stored.withColumn("n_deliveries", F.size("deliveries").cast("long")).drop("deliveries")
+    run_into_table(lines, warehouse, TABLE, partial(_add_batch, warehouse, data_dir), fetch=fetch)
+    return read_reports(warehouse)
 
 
 def stream_snapshot_ingest(
@@ -151,5 +158,5 @@ def stream_snapshot_ingest(
     Bad lines and the headers of refused files go to ``quarantine_streamed_lines``.
     """
     warehouse = Warehouse(spark, warehouse_dir)
-    land_new_deliveries(DeliveryLog(spark, data_dir), warehouse)
-    return ingest_landed_files(warehouse, data_dir)
+    fetch = partial(land_new_deliveries, DeliveryLog(spark, data_dir), warehouse)
+    return ingest_landed_files(warehouse, data_dir, fetch)

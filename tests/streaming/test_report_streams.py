@@ -12,13 +12,16 @@ from pyspark.errors import StreamingQueryException
 
 from barrelmart import settings
 from barrelmart.crosscheck import duckdb_sql
+from barrelmart.sources.loads import backfill_history
 from barrelmart.sources.schemas import HISTORY, JURISDICTIONS
-from barrelmart.sources.warehouse import NoSuchTable
+from barrelmart.sources.warehouse import NoSuchTable, Warehouse
 from barrelmart.streaming import daily_prices, jump_alerts, petrol_months, price_board
+from barrelmart.streaming.runner import REPORT_INBOX, HistoryReplaced
 from tests.support import awkward
-from tests.support.builders import price, write_parquet
+from tests.support.builders import csv_line, header_of, price, write_parquet
 from tests.support.compare import assert_matches_sql, rows_of
 from tests.support.stops import stopped_before_commit
+from tests.support.writes import stored_rows
 
 STREAMS = {
     price_board.stream_current_prices: price_board.TABLE,
@@ -88,6 +91,61 @@ def test_alerts_span_batches_and_late_reports_correct_them(feed, catch_up):
     assert alerts_after((5, 300.0)) == {}
 
 
+@pytest.mark.parametrize("job", STREAMS)
+def test_stream_reads_a_backfill_and_then_the_inbox(spark, job, feed, tables, tmp_path):
+    folder, dump, reports = str(feed.folder), tmp_path / "dump.csv", [price("2023-05-01", 10.0)]
+    dump.write_text(f"{header_of(HISTORY)}\n{csv_line(HISTORY, reports[0])}\n")
+    backfill_history(Warehouse(spark, folder), str(dump))
+    job(spark, folder, folder)
+    write_parquet(feed.folder / REPORT_INBOX / "new.parquet", HISTORY, [price()])
+    both = tables(history=[*reports, price()], jurisdictions=awkward.JURISDICTIONS)
+    assert_matches_sql(job(spark, folder, folder), duckdb_sql(job.__name__), both)
+
+    backfill_history(Warehouse(spark, folder), str(dump))
+    with pytest.raises(HistoryReplaced):
+        job(spark, folder, folder)
+
+
+def many_reports():
+    return [price(f"{year}-06-01", idempresa=n) for year in range(2016, 2026) for n in range(1000)]
+
+
+@pytest.mark.parametrize("job", STREAMS)
+def test_small_batch_writes_few_rows_into_large_tables(job, feed, catch_up, warehouse):
+    feed.send(many_reports())
+    catch_up(job)
+    before = stored_rows(warehouse)
+    feed.send([price("2026-06-01", 900.0, idempresa=number) for number in range(60)])
+    catch_up(job)
+    assert 0 < max((stored_rows(warehouse) - before).values()) <= 60
+
+
+@pytest.mark.parametrize(
+    "job, memory, n_written",
+    [
+        (jump_alerts.stream_price_jump_alerts, jump_alerts.ARCHIVE_TABLE, 2),
+        (daily_prices.stream_daily_province_prices, daily_prices.SEEN_TABLE, 1),
+    ],
+)
+def test_one_late_report_reads_and_writes_little(
+    job, memory, n_written, feed, catch_up, warehouse, monkeypatch
+):
+    feed.send(many_reports())
+    catch_up(job)
+    before, opened, read = stored_rows(warehouse), set(), Warehouse.read
+
+    def watched(self, table, partitions=None):
+        rows = read(self, table, partitions)
+        opened.update(rows.inputFiles() if table == memory else [])
+        return rows
+
+    monkeypatch.setattr(Warehouse, "read", watched)
+    feed.send([price("2024-06-01", 900.0)])
+    catch_up(job)
+    assert 0 < len(opened) <= len(warehouse.current(memory).folders) / 5
+    assert (stored_rows(warehouse) - before)[STREAMS[job]] == n_written
+
+
 def test_file_copied_in_with_an_old_timestamp_still_counts(feed, catch_up):
     feed.send([price()])
     catch_up(price_board.stream_current_prices)

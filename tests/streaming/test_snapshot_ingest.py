@@ -1,6 +1,9 @@
 """The stream over pump-price files. The corrupted lines are made up for the tests."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -8,7 +11,7 @@ from pyspark.errors import StreamingQueryException
 from barrelmart import settings
 from barrelmart.functions.csv_grammar import BROKEN_QUOTING, WRONG_FIELD_COUNT
 from barrelmart.sources.deliveries import BAD_HEADER
-from barrelmart.sources.schemas import SNAPSHOT
+from barrelmart.sources.schemas import BULK_LINES, DELIVERIES, SNAPSHOT
 from barrelmart.streaming import snapshot_ingest
 from tests.support.builders import csv_line, delivery, header_of, price
 from tests.support.compare import rows_of
@@ -60,6 +63,35 @@ def test_older_delivery_that_lands_later_does_not_win(ingest, warehouse):
     assert warehouse.read(snapshot_ingest.BAD_LINES_TABLE).count() == 1
 
 
+def test_running_stream_sees_deliveries_logged_later(spark, tables, warehouse, configure, tmp_path):
+    def log_delivery(day):
+        given = Path(tables(deliveries=[pump_file(day, [price(idempresa=day)])]))
+        for name in (f"{BULK_LINES}.parquet", f"{DELIVERIES}.parquet"):
+            (tmp_path / name).mkdir(exist_ok=True)
+            (given / name).rename(tmp_path / name / f"{day}.parquet")
+
+    def wait_for_batches(number):
+        deadline, table = time.monotonic() + 120, snapshot_ingest.TABLE
+        while not (warehouse.has(table) and len(warehouse.current(table).folders) == number):
+            assert time.monotonic() < deadline and not running.done()
+            time.sleep(0.2)
+
+    configure(settings.STREAM_INTERVAL.key, "1 second")
+    log_delivery(20)
+    with ThreadPoolExecutor() as pool:
+        job = snapshot_ingest.stream_snapshot_ingest
+        running = pool.submit(job, spark, str(tmp_path), warehouse.folder.root)
+        try:
+            wait_for_batches(1)
+            log_delivery(21)
+            wait_for_batches(2)
+        finally:
+            for query in spark.streams.active:
+                query.processAllAvailable()
+                query.stop()
+    assert rows_of(running.result(), "idempresa") == [(20,), (21,)]
+
+
 def test_delivery_cut_over_tasks_and_batches_counts_once(spark, tables, warehouse, configure):
     configure(settings.FILES_PER_BATCH.key, 1)
     configure("spark.sql.files.maxPartitionBytes", 2000)
