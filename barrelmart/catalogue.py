@@ -20,7 +20,7 @@ from barrelmart.analysis import (
 from barrelmart.learning import company_names, expected_prices, nowcast, provinces, year_repair
 from barrelmart.maintenance import change_feeds, dimensions, keyed_history, monthly_totals
 from barrelmart.models import jobs as models
-from barrelmart.plans import key_checks, rebuild, refresh, run_log
+from barrelmart.plans import exports, key_checks, publication, rebuild, refresh, run_log
 from barrelmart.quality import (
     column_types,
     delivered_files,
@@ -28,6 +28,7 @@ from barrelmart.quality import (
     output_totals,
     positions,
     price_reports,
+    profiles,
 )
 from barrelmart.reports import brent, output, pump_prices
 from barrelmart.sources import loads
@@ -49,6 +50,8 @@ GROUPS: dict[str, tuple[Job, ...]] = {
         key_checks.check_mart_keys,
         key_checks.mart_key_violations,
         run_log.refresh_run_log,
+        publication.publish_marts,
+        exports.export_monthly_marts,
     ),
     "Loads": (
         loads.load_pump_snapshot,
@@ -89,6 +92,7 @@ GROUPS: dict[str, tuple[Job, ...]] = {
         pump_prices.price_page_by_month,
     ),
     "Data quality": (
+        profiles.profile_raw_tables,
         delivered_files.audit_deliveries,
         column_types.detect_column_types,
         freshness.source_freshness,
@@ -153,6 +157,22 @@ GROUPS: dict[str, tuple[Job, ...]] = {
 }
 JOBS = {job.__name__: job for group in GROUPS.values() for job in group}
 
+# The tables that are stored batch by batch, and how to read those whose batches must be merged.
+KEYED_TABLES = (
+    keyed_history.OVERLAY,
+    snapshot_ingest.SIGHTINGS,
+    price_board.BOARD,
+    daily_prices.DAILY_PRICES,
+    jump_alerts.VERDICTS,
+    jump_alerts.KNOWN_SERIES,
+)
+TABLE_READERS = {table.name: table.read for table in KEYED_TABLES} | {
+    keyed_history.TABLE: keyed_history.read_merged,
+    monthly_totals.TABLE: monthly_totals.read_figures,
+    snapshot_ingest.TABLE: snapshot_ingest.read_reports,
+    jump_alerts.TABLE: jump_alerts.read_alerts,
+}
+
 _PAGE_HEAD = """\
 # Jobs
 

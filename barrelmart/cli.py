@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 
 from barrelmart import catalogue
 from barrelmart.models.graph import STAGING_MODELS, BuildFailed, build_models
+from barrelmart.plans.exports import MONTHLY_MARTS
 from barrelmart.plans.key_checks import (
     CHECKED_KEYS,
     ChecksFailed,
@@ -16,6 +17,7 @@ from barrelmart.plans.key_checks import (
     record_key_checks,
     require_passed,
 )
+from barrelmart.plans.publication import publish
 from barrelmart.plans.refresh import require_newest_run, weekday_refresh
 from barrelmart.session import build_session
 from barrelmart.sources.csv_files import LoadFailed
@@ -23,6 +25,7 @@ from barrelmart.sources.deliveries import DeliveryLog
 from barrelmart.sources.loads import backfill_history, load_csv
 from barrelmart.sources.schemas import DELIVERED_IN
 from barrelmart.sources.warehouse import NoSuchTable, Warehouse
+from barrelmart.streaming.runner import HistoryReplaced
 
 log = logging.getLogger(__name__)
 
@@ -49,7 +52,8 @@ def run_job(args: Arguments) -> None:
     if options and not args.warehouse:
         log.warning("no --warehouse is given, so this trial run writes to a scratch folder")
     result = job(spark, args.data_dir, **options)
-    _present(result, args)
+    is_shown_by_month = "periodo" in result.columns and not args.output
+    _present(result.orderBy("periodo") if is_shown_by_month else result, args)
     if job is check_mart_keys:
         require_passed(result)
     elif job is weekday_refresh:
@@ -58,12 +62,12 @@ def run_job(args: Arguments) -> None:
 
 def load_file(args: Arguments) -> None:
     """Replace one raw table with a CSV file."""
-    print(load_csv(_warehouse(args), args.table, args.path, args.multi_line))
+    print(load_csv(_warehouse(args), args.table, args.path))
 
 
 def backfill(args: Arguments) -> None:
     """Load the price history from its CSV dump, once, and show control totals."""
-    totals = backfill_history(_warehouse(args), args.path, args.multi_line)
+    totals = backfill_history(_warehouse(args), args.path)
     _present(totals.orderBy("anio", "mes"), args)
 
 
@@ -75,6 +79,17 @@ def check_keys(args: Arguments) -> None:
     require_passed(results)
 
 
+def publish_stored_marts(args: Arguments) -> None:
+    """Make the stored marts the tables of the same names in Spark's catalog."""
+    publish(_warehouse(args))
+
+
+def show_months(args: Arguments) -> None:
+    """Show all months of a stored monthly mart, oldest first."""
+    months = _warehouse(args).read(args.mart)
+    months.orderBy("periodo").show(months.count(), truncate=False)
+
+
 def list_tables(args: Arguments) -> None:
     """List the stored tables with the Parquet folders that hold their rows."""
     warehouse = _warehouse(args)
@@ -87,6 +102,9 @@ def list_tables(args: Arguments) -> None:
 def compact_tables(args: Arguments) -> None:
     """Merge the small files that streams have appended. Stop the streams first."""
     warehouse = _warehouse(args)
+    for keyed in catalogue.KEYED_TABLES:
+        if warehouse.has(keyed.name):
+            keyed.compact(warehouse)
     for table in warehouse.tables():
         warehouse.compact(table)
 
@@ -95,7 +113,8 @@ def run_sql(args: Arguments) -> None:
     """Query the stored tables, and with --data-dir the staging views too."""
     warehouse = _warehouse(args)
     for table in warehouse.tables():
-        warehouse.read(table).createOrReplaceTempView(table)
+        read = catalogue.TABLE_READERS.get(table)
+        (read(warehouse) if read else warehouse.read(table)).createOrReplaceTempView(table)
     if args.data_dir:
         build_models(warehouse, args.data_dir, STAGING_MODELS)
     _present(warehouse.spark.sql(args.statement), args)
@@ -127,11 +146,6 @@ def build_parser() -> argparse.ArgumentParser:
     shown.add_argument("--rows", type=int, default=20, help="rows to print without --output")
     csv = argparse.ArgumentParser(add_help=False)
     csv.add_argument("path", help="a CSV file with a header, or a folder of them")
-    csv.add_argument(
-        "--multi-line",
-        action=argparse.BooleanOptionalAction,
-        help="whether quoted fields hold line breaks; saves the pass that finds out",
-    )
 
     parser = argparse.ArgumentParser(prog="barrelmart", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -152,6 +166,8 @@ def build_parser() -> argparse.ArgumentParser:
     add("load", load_file, csv, stored).add_argument("--table", required=True, choices=DELIVERED_IN)
     add("backfill", backfill, csv, stored, shown)
     add("check", check_keys, stored, shown)
+    add("publish", publish_stored_marts, stored)
+    add("months", show_months, stored).add_argument("mart", choices=MONTHLY_MARTS)
     tables = add("tables", list_tables, stored)
     tables.add_argument("--unused", action="store_true", help="list superseded folders instead")
     add("compact", compact_tables, stored)
@@ -168,7 +184,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("barrelmart").setLevel(logging.INFO)
     try:
         args.handler(args)
-    except (LoadFailed, BuildFailed, ChecksFailed, NoSuchTable) as failure:
+    except (LoadFailed, BuildFailed, ChecksFailed, HistoryReplaced, NoSuchTable) as failure:
         log.error("%s: %s", type(failure).__name__, failure)
         return 1
     return 0

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from barrelmart.models import marts, staging
 from barrelmart.sources.schemas import BRENT, COMPANY_OUTPUT, HISTORY, PROVINCE_OUTPUT, SNAPSHOT
-from barrelmart.sources.tables import read_newest
+from barrelmart.sources.tables import read_newest, read_table
 from barrelmart.sources.warehouse import Warehouse
 from barrelmart.workspace import concurrently
 
@@ -62,6 +62,7 @@ TIERS = (
 )
 MODELS = {model.name: model for tier in TIERS for model in tier}
 STAGING_MODELS = tuple(name for name, model in MODELS.items() if model.layer == "staging")
+MARTS = tuple(name for name in MODELS if name not in STAGING_MODELS)
 
 
 class BuildFailed(Exception):
@@ -81,16 +82,21 @@ def with_upstream(names: Collection[str]) -> set[str]:
 
 
 def build_models(
-    warehouse: Warehouse, data_dir: str, targets: Collection[str] = tuple(MODELS)
+    warehouse: Warehouse,
+    data_dir: str,
+    targets: Collection[str] = tuple(MODELS),
+    ignore_loads: bool = False,
 ) -> dict[str, DataFrame]:
     """Build the target models and return them by name.
 
     Staging models become views of the session, over the raw tables that were loaded into the
     warehouse or else those in ``data_dir``. Target marts replace their tables in full, and their
     dependants read those tables. A mart that is needed but is no target is computed on the way and
-    not stored. A failure stops only what depends on it, and is raised at the end.
+    not stored. A failure stops only what depends on it, and is raised at the end. With
+    ``ignore_loads`` all raw tables come from ``data_dir``.
     """
-    raw = partial(read_newest, warehouse, data_dir)
+    given = partial(read_table, warehouse.spark, data_dir)
+    raw = given if ignore_loads else partial(read_newest, warehouse, data_dir)
     built: dict[str, DataFrame] = {}
     errors: dict[str, Exception] = {}
 

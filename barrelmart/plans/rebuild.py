@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barrelmart.functions.periods import day_of
@@ -14,9 +14,14 @@ from barrelmart.sources.warehouse import Warehouse
 _DATE_COLUMNS = ("periodo", "fecha", "fecha_vigencia")
 
 
-def _marked_rows(number: int, rows: DataFrame) -> DataFrame:
+def row_time(rows: DataFrame) -> Column:
+    """The month, day or moment that dates a table's rows; null if nothing does."""
     dated_by = next((column for column in _DATE_COLUMNS if column in rows.columns), "NULL")
-    return rows.selectExpr(f"{number} AS number", f"{dated_by}::timestamp_ntz AS time", "1 AS row")
+    return F.expr(f"{dated_by}::timestamp_ntz")
+
+
+def _marked_rows(number: int, rows: DataFrame) -> DataFrame:
+    return rows.select(F.lit(number), row_time(rows), F.lit(1)).toDF("number", "time", "row")
 
 
 def describe_tables(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:

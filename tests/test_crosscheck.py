@@ -8,7 +8,9 @@ from barrelmart.crosscheck import duckdb_sql, statement_names
 from tests.support.compare import assert_matches_sql
 
 STATED = [name for name in JOBS if name in statement_names()]
-UNSTATED = [name for name in JOBS if name not in STATED]
+# These two describe empty tables too, which their own tests cover.
+INVENTORIES = ["profile_raw_tables", "publish_marts"]
+UNSTATED = [name for name in JOBS if name not in STATED + INVENTORIES]
 
 # The jobs that take another way when a group is crowded or a lookup table is large.
 ADAPTIVE = [
