@@ -37,14 +37,20 @@ def spark():
     session.stop()
 
 
+def _sample(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder of the samples")
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return _sample("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_sample_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+    return _sample("sf0.1")
 
 
 @pytest.fixture(scope="session")
