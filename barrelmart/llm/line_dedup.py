@@ -7,20 +7,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barrelmart.llm.frames import bind, has_word, row_key, settled, whole_text, with_lookup
-from barrelmart.llm.linking import SKETCH_WORDS, Likeness, similar_classes
+from barrelmart.llm.linking import SKETCH_WORDS, Likeness, find_candidates, similar_classes
 from barrelmart.llm.scratch import Store, scratch_tables
 from barrelmart.llm.spans import BYTES_PER_CHAR, fixed_width
 from barrelmart.workspace import broadcast_counted, checkpoint
 
 # The minima of this many shingles are taken within a row, which is cheaper than in the aggregate.
-_SHINGLES_PER_ROW = 8
+_SHINGLES_PER_ROW = 24
 
 
 def dedup_lines(
     docs: DataFrame,
     threshold: float = 0.8,
     shingle_chars: int = 10,
-    bands: int = 12,
+    bands: int = 16,
     band_rows: int = 4,
 ) -> DataFrame:
     """Keep one line of every group of similar lines: the first by ``doc_id`` and position.
@@ -46,14 +46,28 @@ def dedup_lines(
     )
     with scratch_tables(docs.sparkSession, "line-dedup") as store:
         signatures = store(_signatures(lines, shingle_chars, bands, band_rows))
-        classes = similar_classes(signatures, lines.select("id", "text"), likeness, store)
-        groups = store(_repeating_lines(signatures, classes))
-        surplus = store(_all_but_first(lines, groups, store))
+        candidates = find_candidates(signatures, store)
+        suspects = _suspects(lines, candidates.ids(), signatures.where("copies > 1"), store)
+        texts = suspects.select("id", "text").dropna()
+        classes = similar_classes(candidates, texts, likeness, store)
+        surplus = store(_all_but_first(suspects, classes, store))
         removals = surplus.groupBy("key").agg(F.sort_array(F.collect_set("position")).alias("at"))
         removals = broadcast_counted(checkpoint(removals), surplus.count())
     return with_lookup(docs, row_key(), removals, lambda found: _without(found["at"]))
 
 
+def band_layout(bands: int, band_rows: int) -> list[list[int]]:
+    """Which minima make up each band.
+
+    Minima are the costly part, so each serves two bands, and no two bands share more than one.
+    Sixteen bands over 32 minima then find as many pairs as twelve separate bands over 48.
+    """
+    return [
+        [row // 2 * bands + (band + row % 2 * row) % bands for row in range(band_rows)]
+        for band in range(bands)
+    ]
+
+
 def _last_start(chars: Column, width: int) -> Column:
     return F.greatest(F.length(chars) - BYTES_PER_CHAR * width + 1, F.lit(1))
 
@@ -84,13 +98,12 @@ def _signatures(lines: DataFrame, width: int, bands: int, band_rows: int) -> Dat
         .withColumn("start", F.explode(F.sequence(F.lit(1), last, stride)))
         .withColumns({name: F.shiftright(own, 32).cast("int") for name, own in hashes.items()})
     )
-    random = Random(0)
 
-    def minimum() -> Column:
-        mask = random.getrandbits(32) - 2**31
-        return F.min(F.least(*(F.col(name).bitwiseXOR(mask) for name in hashes)))
+    def minimum(number: int) -> Column:
+        mask = Random(number).getrandbits(32) - 2**31
+        return F.expr(f"min(least({', '.join(f'{name} ^ {mask}' for name in hashes)}))")
 
-    buckets = [F.xxhash64(*(minimum() for _ in range(band_rows))) for _ in range(bands)]
+    buckets = [F.xxhash64(*map(minimum, band)) for band in band_layout(bands, band_rows)]
     copies = F.count_if(start == 1)
     return shingles.groupBy("id").agg(F.array(*buckets).alias("buckets"), copies.alias("copies"))
 
@@ -116,21 +129,22 @@ def _sketches(lines: DataFrame, width: int) -> DataFrame:
     )
 
 
-def _repeating_lines(signatures: DataFrame, classes: DataFrame) -> DataFrame:
-    """The ``id`` and ``root`` of every line that has a copy or a similar line."""
-    copied = signatures.where(F.col("copies") > 1).select("id", "id")
-    listed = classes.union(classes.select("root", "root")).union(copied)
-    return listed.groupBy("id").agg(F.min("root").alias("root"))
+def _suspects(lines: DataFrame, alike: DataFrame, copied: DataFrame, store: Store) -> DataFrame:
+    """Where the lines occur that have a candidate or a copy. Only the former keep their text."""
+    listed = alike.select("id", F.lit(True).alias("alike")).union(copied.select("id", F.lit(False)))
+    listed = store(listed.groupBy("id").agg(F.bool_or("alike").alias("alike")))
+    found = lines.join(broadcast_counted(listed, listed.count()), "id")
+    return store(found.withColumn("text", F.when(F.col("alike"), F.col("text"))))
 
 
-def _all_but_first(lines: DataFrame, groups: DataFrame, store: Store) -> DataFrame:
-    """The document ``key`` and ``position`` of every line that is not the first of its group."""
-    n_lines = groups.count()
+def _all_but_first(lines: DataFrame, classes: DataFrame, store: Store) -> DataFrame:
+    """The document ``key`` and ``position`` of every line that is not the first of its class."""
     place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "key", "position")
-    places = lines.join(broadcast_counted(groups, n_lines), "id")
-    places = store(places.select("root", place.alias("place")))
-    firsts = places.groupBy("root").agg(F.min("place").alias("first"))
-    later = places.join(broadcast_counted(firsts, n_lines), "root").where("place != first")
+    places = lines.join(broadcast_counted(classes, classes.count()), "id", "left").select(
+        F.coalesce("root", "id").alias("root"), place.alias("place")
+    )
+    firsts = store(places.groupBy("root").agg(F.min("place").alias("first")))
+    later = places.join(broadcast_counted(firsts, firsts.count()), "root").where("place != first")
     return later.select("place.key", "place.position")
 
 

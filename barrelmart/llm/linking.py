@@ -41,14 +41,20 @@ class Likeness:
     threshold: float
 
 
-def similar_classes(
-    signatures: DataFrame, texts: DataFrame, likeness: Likeness, store: Store
-) -> DataFrame:
-    """``id`` and ``root``, the lowest id of its class, for every text that is not that lowest.
+@dataclass(frozen=True)
+class Candidates:
+    """The ``members`` of crowded buckets with their hubs, and the first pairs to verify."""
 
-    ``signatures`` is a stored table with one row per ``id`` and its ``buckets``, one per band.
-    ``texts`` has ``id`` and ``text``; it may repeat rows and is read once.
-    """
+    members: DataFrame
+    spokes: DataFrame
+
+    def ids(self) -> DataFrame:
+        """The ``id`` of every text that shares a bucket with another."""
+        return self.spokes.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+
+
+def find_candidates(signatures: DataFrame, store: Store) -> Candidates:
+    """Search a stored table with one row per ``id`` and its ``buckets``, one per band."""
     entries = signatures.select("id", F.explode("buckets").alias("bucket"))
     shared = store(
         entries.groupBy("bucket")
@@ -57,14 +63,19 @@ def similar_classes(
     )
     members = _around_hubs(entries, shared.where(F.col("size") > 2).drop("a", "b"), store)
     couples = shared.where(F.col("size") == 2).select("a", "b")
-    spokes = store(couples.union(members.select("id", "hub")).distinct())
+    return Candidates(members, store(couples.union(members.select("id", "hub")).distinct()))
+
 
-    involved = spokes.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    involved = broadcast_counted(involved, 2 * spokes.count())
-    texts = store(texts.join(involved, "id", "semi").distinct())
+def similar_classes(
+    candidates: Candidates, texts: DataFrame, likeness: Likeness, store: Store
+) -> DataFrame:
+    """``id`` and ``root``, the lowest id of its class, for every text that is not that lowest.
 
-    links = store(_verified(spokes, texts, likeness))
-    doubtful = _stray_candidates(members, links, texts, likeness, store)
+    ``texts`` has the ``id`` and ``text`` of all candidates, and may repeat rows.
+    """
+    texts = store(texts.distinct())
+    links = store(_verified(candidates.spokes, texts, likeness))
+    doubtful = _stray_candidates(candidates.members, links, texts, likeness, store)
     return find_roots(links.union(_verified(doubtful, texts, likeness)), store)
 
 

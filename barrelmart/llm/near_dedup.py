@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from barrelmart.llm import arrays
 from barrelmart.llm.frames import row_key, whole_text, with_lookup
-from barrelmart.llm.linking import SKETCH_WORDS, Likeness, similar_classes
+from barrelmart.llm.linking import SKETCH_WORDS, Likeness, find_candidates, similar_classes
 from barrelmart.llm.prob_minhash import probability_jaccard, signatures, weighted_shingles
-from barrelmart.llm.scratch import scratch_tables
+from barrelmart.llm.scratch import Store, scratch_tables
 from barrelmart.workspace import broadcast_counted, broadcast_if_small
 
 
@@ -43,10 +43,11 @@ def near_duplicates(
     )
     with scratch_tables(docs.sparkSession, "near-dedup") as store:
         signed = store(texts.withColumn("buckets", buckets).drop("text"))
-        different = store(signed.select("id", "buckets").distinct())
-        by_id = texts.select("id", whole_text().alias("text"))
-        classes = similar_classes(different, by_id, likeness, store)
-        verdicts = broadcast_if_small(_members_of_groups(signed, classes))
+        candidates = find_candidates(store(signed.select("id", "buckets").distinct()), store)
+        ids = broadcast_counted(candidates.ids(), 2 * candidates.spokes.count())
+        needed = texts.join(ids, "id").select("id", whole_text().alias("text"))
+        classes = similar_classes(candidates, needed, likeness, store)
+        verdicts = broadcast_if_small(_members_of_groups(signed, classes, store))
     return with_lookup(docs, row_key(), verdicts, _verdict)
 
 
@@ -103,9 +104,9 @@ def _sketches(texts: DataFrame, width: int) -> DataFrame:
     return texts.mapInArrow(sketch, "id long, shingles long, weight double, bits array<long>")
 
 
-def _members_of_groups(signed: DataFrame, classes: DataFrame) -> DataFrame:
+def _members_of_groups(signed: DataFrame, classes: DataFrame, store: Store) -> DataFrame:
     """A row per document whose class has two rows or more."""
-    members = (
+    members = store(
         signed.join(broadcast_counted(classes, classes.count()), "id", "left")
         .groupBy("key", "doc_id", F.coalesce("root", "id").alias("root"))
         .agg(F.count("*").alias("n_repeats"))
@@ -114,7 +115,8 @@ def _members_of_groups(signed: DataFrame, classes: DataFrame) -> DataFrame:
     groups = members.groupBy("root").agg(
         F.min(order).alias("first"), F.sum("n_repeats").alias("size")
     )
-    return members.join(groups.where(F.col("size") > 1), "root").drop("root", "doc_id")
+    groups = store(groups.where(F.col("size") > 1))
+    return members.join(broadcast_counted(groups, groups.count()), "root").drop("root", "doc_id")
 
 
 def _verdict(member: Column) -> Column:

@@ -3,10 +3,11 @@
 from functools import cache
 from random import Random
 
+import numpy as np
 import pytest
 
 from barrelmart.llm import linking
-from barrelmart.llm.line_dedup import dedup_lines
+from barrelmart.llm.line_dedup import band_layout, dedup_lines
 from tests.llm.texts import components, edited, prose
 
 
@@ -19,6 +20,12 @@ def similar(one, other):
     return len(shingles(one) & shingles(other)) / len(shingles(one) | shingles(other)) >= 0.8
 
 
+def test_bands_that_share_minima_find_as_many_pairs_as_twelve_separate_ones():
+    agree = np.random.default_rng(0).random((400_000, 32)) < 0.8
+    found = agree[:, band_layout(16, 4)].all(axis=2).any(axis=1)
+    assert found.mean() == pytest.approx(1 - (1 - 0.8**4) ** 12, abs=0.0003)
+
+
 # Bands of a single row put unlike lines into every bucket, so that the strays carry the links.
 @pytest.mark.parametrize("banding", [{}, {"bands": 6, "band_rows": 1}])
 def test_the_first_line_of_each_component_stays(corpus, configure, monkeypatch, banding):
