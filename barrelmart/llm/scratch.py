@@ -16,6 +16,7 @@ _STEP_SETTINGS = {
     # Split a hot join key even where that costs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 @contextmanager
@@ -44,6 +45,12 @@ def scratch_tables(spark: SparkSession, purpose: str) -> Iterator[Store]:
         files.delete(own, True)
 
 
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Keep the batches of long texts that go to Python small, unless the session sets a size."""
+    if _BATCH_BYTES not in spark.conf.getAll:
+        spark.conf.set(_BATCH_BYTES, "4m")
+
+
 def qualified(spark: SparkSession, folder: str) -> str:
     """The full URI of a folder, for tasks that reach it without Spark's readers."""
     files, path = _locate(spark, folder)
