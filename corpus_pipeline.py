@@ -15,13 +15,18 @@ from barrelmart.llm.jobs import read_documents, standard_mix, toxicity_model
 from barrelmart.llm.line_dedup import dedup_lines
 from barrelmart.llm.mixing import mixed_corpus
 from barrelmart.llm.near_dedup import drop_near_duplicates
+from barrelmart.llm.scratch import limit_arrow_batches
 from barrelmart.llm.toxicity import drop_toxic
 from barrelmart.session import build_session
 from barrelmart.workspace import scratch_folder
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a model learned from the folder's labels takes for toxic."""
+    """Drop the documents that a model learned from the folder's labels takes for toxic.
+
+    Null and empty texts stay, and so do repeated rows and further columns.
+    """
+    limit_arrow_batches(spark)
     return drop_toxic(docs, toxicity_model(docs, sf_dir))
 
 
@@ -40,17 +45,27 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, of the lowest id, from each group of equal or similar documents."""
+    """Keep one row, of the lowest id, from each group of equal or similar documents.
+
+    Repeated rows become one, and null, empty and blank texts are one group.
+    """
     return drop_near_duplicates(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """List each document as often as the standard mix takes it: never, once or twice."""
+    """List each document as often as the standard mix takes it: never, once or twice.
+
+    A null source is a source of its own, and a null text has no words.
+    """
     return mixed_corpus(docs, standard_mix(docs))
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Per row, ``doc_id``, the token ``ids``, their number, and whether they decode to the text."""
+    """Per row, ``doc_id``, the token ``ids``, their number, and whether they decode to the text.
+
+    A null text counts as empty and has no tokens.
+    """
+    limit_arrow_batches(spark)
     coded = Tokenizer.from_file().round_trip(docs.select("doc_id", "text"))
     is_exact = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
     n_tokens = F.size("ids").cast("long")
