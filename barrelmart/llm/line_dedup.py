@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from barrelmart.llm.frames import bind, has_word, row_key, settled, whole_text, with_lookup
 from barrelmart.llm.linking import SKETCH_WORDS, Likeness, find_candidates, similar_classes
 from barrelmart.llm.scratch import Store, scratch_tables
-from barrelmart.llm.spans import BYTES_PER_CHAR, fixed_width
 from barrelmart.workspace import broadcast_counted, checkpoint
 
+# In this encoding a shingle is cut out without counting the characters before it.
+_ENCODING, _BYTES_PER_CHAR = "UTF-16BE", 2
 # The minima of this many shingles are taken within a row, which is cheaper than in the aggregate.
 _SHINGLES_PER_ROW = 24
 
@@ -30,6 +31,9 @@ def dedup_lines(
     pairs (by default over 99.5% of those at the threshold and 99.99% at 0.9), exact Jaccard
     verifies them, and union-find closes them into groups.
 
+    Verification counts a character beyond Unicode's basic plane, such as an emoji, as two. The
+    signatures slide their window over every UTF-8 byte, which spares decoding the corpus.
+
     Replaces ``text`` by the remaining lines and adds ``removed_lines``, the positions of the
     others, counted from 0. Blank lines always stay, so null and empty texts are unchanged. Null
     ids come last. Rows that agree in id and text are one document and get the same result.
@@ -68,34 +72,30 @@ def band_layout(bands: int, band_rows: int) -> list[list[int]]:
     ]
 
 
-def _last_start(chars: Column, width: int) -> Column:
-    return F.greatest(F.length(chars) - BYTES_PER_CHAR * width + 1, F.lit(1))
-
-
-def _shingle(chars: Column, start: Column, width: int) -> Column:
-    return F.xxhash64(F.substring(chars, start, BYTES_PER_CHAR * width))
+def _last_start(data: Column, n_bytes: int) -> Column:
+    return F.greatest(F.length(data) - n_bytes + 1, F.lit(1))
 
 
 def _shingles(line: str, width: int) -> Column:
-    def hashes(chars: Column) -> Column:
-        starts = F.sequence(F.lit(1), _last_start(chars, width), F.lit(BYTES_PER_CHAR))
-        return F.transform(starts, lambda start: _shingle(chars, start, width))
+    def hashes(data: Column) -> Column:
+        n_bytes = _BYTES_PER_CHAR * width
+        starts = F.sequence(F.lit(1), _last_start(data, n_bytes), F.lit(_BYTES_PER_CHAR))
+        return F.transform(starts, lambda start: F.xxhash64(F.substring(data, start, n_bytes)))
 
-    return bind(fixed_width(F.col(line)), hashes)
+    return bind(F.encode(line, _ENCODING), hashes)
 
 
 def _signatures(lines: DataFrame, width: int, bands: int, band_rows: int) -> DataFrame:
     """The ``buckets`` and ``copies`` of each different line. Only its minima are shuffled."""
-    chars, start, last = F.col("chars"), F.col("start"), F.col("last")
+    data, start, last = F.col("data"), F.col("start"), F.col("last")
     hashes = {
-        f"hash_{i}": _shingle(chars, F.least(start + i * BYTES_PER_CHAR, last), width)
+        f"hash_{i}": F.xxhash64(F.substring(data, F.least(start + i, last), width))
         for i in range(_SHINGLES_PER_ROW)
     }
-    stride = F.lit(_SHINGLES_PER_ROW * BYTES_PER_CHAR)
     shingles = (
-        settled(lines.select("id", fixed_width(F.col("text")).alias("chars")))
-        .withColumn("last", _last_start(chars, width))
-        .withColumn("start", F.explode(F.sequence(F.lit(1), last, stride)))
+        settled(lines.select("id", F.col("text").cast("binary").alias("data")))
+        .withColumn("last", _last_start(data, width))
+        .withColumn("start", F.explode(F.sequence(F.lit(1), last, F.lit(_SHINGLES_PER_ROW))))
         .withColumns({name: F.shiftright(own, 32).cast("int") for name, own in hashes.items()})
     )
 
@@ -116,15 +116,15 @@ def _compare(pairs: DataFrame, width: int) -> DataFrame:
 
 def _sketches(lines: DataFrame, width: int) -> DataFrame:
     hashes = F.explode(F.array_distinct(_shingles("text", width))).alias("hash")
-    flips = lines.select("id", hashes).select(
-        "id",
-        F.pmod(F.shiftright("hash", 6), F.lit(SKETCH_WORDS)).alias("word"),
-        F.expr("shiftleft(1L, int(hash & 63))").alias("bit"),
+    words = (
+        lines.select("id", hashes)
+        .groupBy("id", F.pmod(F.shiftright("hash", 6), F.lit(SKETCH_WORDS)).alias("word"))
+        .agg(F.count("*").alias("n"), F.expr("bit_xor(shiftleft(1L, int(hash & 63)))").alias("own"))
     )
-    bits = [F.when(F.col("word") == i, F.col("bit")).otherwise(0) for i in range(SKETCH_WORDS)]
-    return flips.groupBy("id").agg(
-        F.count("*").alias("shingles"),
-        F.count("*").alias("weight"),
+    bits = [F.when(F.col("word") == i, F.col("own")).otherwise(0) for i in range(SKETCH_WORDS)]
+    return words.groupBy("id").agg(
+        F.sum("n").alias("shingles"),
+        F.sum("n").alias("weight"),
         F.array(*map(F.bit_xor, bits)).alias("bits"),
     )
 
