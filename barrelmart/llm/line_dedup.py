@@ -13,7 +13,8 @@ from barrelmart.llm.spans import BYTES_PER_CHAR, fixed_width
 from barrelmart.workspace import broadcast_counted, checkpoint
 
 # The minima of this many shingles are taken within a row, which is cheaper than in the aggregate.
-_SHINGLES_PER_ROW = 24
+# As it is a power of two, a bitwise or gives their places, without the overflow check of a sum.
+_SHINGLES_PER_ROW = 16
 
 
 def dedup_lines(
@@ -88,7 +89,7 @@ def _signatures(lines: DataFrame, width: int, bands: int, band_rows: int) -> Dat
     """The ``buckets`` and ``copies`` of each different line. Only its minima are shuffled."""
     chars, start, last = F.col("chars"), F.col("start"), F.col("last")
     hashes = {
-        f"hash_{i}": _shingle(chars, F.least(start + i * BYTES_PER_CHAR, last), width)
+        f"hash_{i}": _shingle(chars, F.least(start.bitwiseOR(i * BYTES_PER_CHAR), last), width)
         for i in range(_SHINGLES_PER_ROW)
     }
     stride = F.lit(_SHINGLES_PER_ROW * BYTES_PER_CHAR)

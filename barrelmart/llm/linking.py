@@ -7,10 +7,8 @@ in tiles of bounded size, where a bitmap rules out, without error, nearly all pa
 reach the threshold. The classes are thus those that verifying every candidate pair would give.
 """
 
-import operator
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -120,9 +118,7 @@ def _stray_candidates(
     )
     seats = store(seats.join(unsettled, "bucket"))
     sketches = store(likeness.sketches(texts.join(seats, "id", "semi")))
-    # Plain columns that cannot be null keep the test of a pair down to a few instructions each.
-    words = {name: F.coalesce(F.col("bits")[i], F.lit(0)) for i, name in enumerate(_WORDS)}
-    seats = seats.join(sketches.withColumns(words).drop("bits"), "id")
+    seats = seats.join(_unpacked(sketches), "id")
 
     strays = seats.where("stray").withColumn("row", _own_tile("n_strays"))
     strays = strays.withColumn("column", _every_tile("n_members"))
@@ -137,6 +133,13 @@ def _stray_candidates(
     return store(met.where(F.when(is_close, is_new)).select("x.id", "y.id").toDF("a", "b"))
 
 
+def _unpacked(sketches: DataFrame) -> DataFrame:
+    """Plain columns that cannot be null or overflow, so that the test of a pair needs no checks."""
+    words = (F.coalesce(F.col("bits")[i], F.lit(0)).alias(name) for i, name in enumerate(_WORDS))
+    sizes = (F.coalesce(name, F.lit(0.0)).alias(name) for name in ("shingles", "weight"))
+    return sketches.select("id", *sizes, *words)
+
+
 def _own_tile(size: str) -> Column:
     return F.pmod(F.col("id"), F.ceil(F.col(size) / TILE_ROWS))
 
@@ -153,10 +156,16 @@ def _may_reach(threshold: float) -> Column:
     Jaccard exceeds 1 / (1/p + 1/q - 1). Solving that for the threshold gives the least weight that
     x must have in common, and so the most shingles in which the two may differ.
     """
-    flips = (F.bit_count(F.col(f"x.{name}").bitwiseXOR(F.col(f"y.{name}"))) for name in _WORDS)
     x, y, k = F.col("x.weight"), F.col("y.weight"), 1 + 1 / threshold
     surplus = F.col("x.shingles") - F.col("y.shingles")
     gap = k * (y - x + surplus)
     least_common = (x + y - gap + F.sqrt(F.pow(x + y - gap, 2) + 4 * x * gap)) / (2 * k)
-    apart = F.greatest(reduce(operator.add, flips), F.abs(surplus))
+    apart = F.greatest(_differing_bits(_WORDS), F.abs(surplus))
     return apart <= 2 * (x - least_common) - surplus + 1e-6
+
+
+def _differing_bits(words: list[str]) -> Column:
+    """Summed as doubles, because every addition of integers would be checked for overflow."""
+    if middle := len(words) // 2:
+        return _differing_bits(words[:middle]) + _differing_bits(words[middle:])
+    return F.expr(f"double(bit_count(x.{words[0]} ^ y.{words[0]}))")
