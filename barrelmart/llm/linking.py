@@ -28,7 +28,8 @@ _WORDS = [f"bits_{i}" for i in range(SKETCH_WORDS)]
 class Likeness:
     """When two texts are linked: if their exact similarity is ``threshold`` or more.
 
-    ``compare`` adds that ``similarity`` to rows with ``text_a`` and ``text_b``.
+    ``compare`` adds that ``similarity`` to rows with ``text_a`` and ``text_b``; it may be null
+    where it is certain to be below the threshold.
     ``sketches`` maps rows of ``id`` and ``text`` to ``id``, ``shingles`` (how many different ones),
     ``weight`` (their total, each weighing 1 or more) and ``bits``: ``SKETCH_WORDS`` longs in which
     every different shingle has flipped one bit.
@@ -111,12 +112,12 @@ def _stray_candidates(
             F.collect_list("bucket").over(own).alias("buckets"),
         )
     )
-    unsettled = (
+    unsettled = store(
         seats.groupBy("bucket")
         .agg(F.count("*").alias("n_members"), F.count_if("stray").alias("n_strays"))
         .where((F.col("n_strays") > 0) & (F.col("n_members") > 1))
     )
-    seats = store(seats.join(unsettled, "bucket"))
+    seats = store(seats.join(broadcast_counted(unsettled, unsettled.count()), "bucket"))
     sketches = store(likeness.sketches(texts.join(seats, "id", "semi")))
     seats = seats.join(_unpacked(sketches), "id")
 
