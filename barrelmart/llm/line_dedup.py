@@ -42,9 +42,8 @@ def dedup_lines(
         .where(has_word(F.col("text")))
         .withColumn("id", F.xxhash64("text"))
     )
-    likeness = Likeness(
-        partial(_compare, width=shingle_chars), partial(_sketches, width=shingle_chars), threshold
-    )
+    compare = partial(_compare, width=shingle_chars, threshold=threshold)
+    likeness = Likeness(compare, partial(_sketches, width=shingle_chars), threshold)
     with scratch_tables(docs.sparkSession, "line-dedup") as store:
         signatures = store(_signatures(lines, shingle_chars, bands, band_rows))
         candidates = find_candidates(signatures, store)
@@ -109,10 +108,13 @@ def _signatures(lines: DataFrame, width: int, bands: int, band_rows: int) -> Dat
     return shingles.groupBy("id").agg(F.array(*buckets).alias("buckets"), copies.alias("copies"))
 
 
-def _compare(pairs: DataFrame, width: int) -> DataFrame:
+def _compare(pairs: DataFrame, width: int, threshold: float) -> DataFrame:
+    """Exact Jaccard, or null where the size of the union alone rules out the threshold."""
     sets = pairs.withColumns({"x": _shingles("text_a", width), "y": _shingles("text_b", width)})
-    jaccard = F.size(F.array_intersect("x", "y")) / F.size(F.array_union("x", "y"))
-    return sets.withColumn("similarity", jaccard)
+    sets = sets.withColumn("n_either", F.size(F.array_union("x", "y")))
+    at_most = (F.size("x") + F.size("y") - F.col("n_either")) / F.col("n_either")
+    jaccard = F.size(F.array_intersect("x", "y")) / F.col("n_either")
+    return sets.withColumn("similarity", F.when(at_most >= threshold, jaccard))
 
 
 def _sketches(lines: DataFrame, width: int) -> DataFrame:
