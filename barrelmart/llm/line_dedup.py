@@ -1,7 +1,6 @@
 """Removing lines that repeat across a corpus, exactly or nearly, with built-in functions only."""
 
 from functools import partial
-from random import Random
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,9 +11,10 @@ from barrelmart.llm.scratch import Store, scratch_tables
 from barrelmart.llm.spans import BYTES_PER_CHAR, fixed_width
 from barrelmart.workspace import broadcast_counted, checkpoint
 
-# The minima of this many shingles are taken within a row, which is cheaper than in the aggregate.
-# As it is a power of two, a bitwise or gives their places, without the overflow check of a sum.
-_SHINGLES_PER_ROW = 16
+# A line is signed in blocks of this many shingles, whose hashes are sorted within a row.
+_BLOCK_SHINGLES = 32
+# Successive minima start this many origins apart, so that those of a band seldom coincide.
+_ORIGIN_STEP = 5
 
 
 def dedup_lines(
@@ -28,7 +28,7 @@ def dedup_lines(
 
     Two lines are linked if the Jaccard similarity of their sets of character shingles reaches
     ``threshold``; a line shorter than a shingle is its own only shingle. MinHash bands propose the
-    pairs (by default over 99.5% of those at the threshold and 99.99% at 0.9), exact Jaccard
+    pairs (by default about 99.8% of those at the threshold, and more above it), exact Jaccard
     verifies them, and union-find closes them into groups.
 
     Replaces ``text`` by the remaining lines and adds ``removed_lines``, the positions of the
@@ -45,7 +45,7 @@ def dedup_lines(
     compare = partial(_compare, width=shingle_chars, threshold=threshold)
     likeness = Likeness(compare, partial(_sketches, width=shingle_chars), threshold)
     with scratch_tables(docs.sparkSession, "line-dedup") as store:
-        signatures = store(_signatures(lines, shingle_chars, bands, band_rows))
+        signatures = store(line_signatures(lines, shingle_chars, bands, band_rows))
         candidates = find_candidates(signatures, store)
         suspects = _suspects(lines, candidates.ids(), signatures.where("copies > 1"), store)
         texts = suspects.select("id", "text").dropna()
@@ -72,40 +72,72 @@ def _last_start(chars: Column, width: int) -> Column:
     return F.greatest(F.length(chars) - BYTES_PER_CHAR * width + 1, F.lit(1))
 
 
-def _shingle(chars: Column, start: Column, width: int) -> Column:
-    return F.xxhash64(F.substring(chars, start, BYTES_PER_CHAR * width))
-
-
 def _shingles(line: str, width: int) -> Column:
     def hashes(chars: Column) -> Column:
         starts = F.sequence(F.lit(1), _last_start(chars, width), F.lit(BYTES_PER_CHAR))
-        return F.transform(starts, lambda start: _shingle(chars, start, width))
+        n_bytes = BYTES_PER_CHAR * width
+        return F.transform(starts, lambda start: F.xxhash64(F.substring(chars, start, n_bytes)))
 
     return bind(fixed_width(F.col(line)), hashes)
 
 
-def _signatures(lines: DataFrame, width: int, bands: int, band_rows: int) -> DataFrame:
-    """The ``buckets`` and ``copies`` of each different line. Only its minima are shuffled."""
+def line_signatures(lines: DataFrame, width: int, bands: int, band_rows: int) -> DataFrame:
+    """The ``buckets`` and ``copies`` of each ``id`` and ``text``. Only minima are shuffled.
+
+    Every shingle is hashed once. The permutations are rotations of that hash by evenly spaced
+    origins, so a minimum is the first hash from its origin on, wrapping around at the end
+    (one permutation hashing with rotation: Shrivastava and Li, 2014). A line of a single block has
+    few different minima, so it also enters buckets of half bands, which keeps up its recall.
+    """
+    layout = band_layout(bands, band_rows)
+    names = [f"minimum_{number}" for number in range(1 + max(map(max, layout)))]
+    in_order = sorted(range(len(names)), key=lambda number: number * _ORIGIN_STEP % len(names))
+    minima = [
+        _minimum_from(2**32 * place // len(names) - 2**31).alias(names[number])
+        for place, number in enumerate(in_order)
+    ]
+    counts = F.count("*").alias("blocks"), F.count_if(F.col("start") == 1).alias("copies")
+    signed = _hashed_blocks(lines, width).groupBy("id").agg(*counts, *minima)
+    signed = signed.withColumns({name: F.coalesce(name, names[0], F.lit(0)) for name in names})
+
+    def buckets(chosen: list[list[int]], first_salt: int) -> Column:
+        keys = ([F.lit(i), *(names[n] for n in band)] for i, band in enumerate(chosen, first_salt))
+        return F.array(*(F.xxhash64(*key) for key in keys))
+
+    halves = buckets([band[: (band_rows + 1) // 2] for band in layout[::2]], bands)
+    halves = F.when(F.col("blocks") == F.col("copies"), halves).otherwise(F.array())
+    return signed.select("id", F.concat(buckets(layout, 0), halves).alias("buckets"), "copies")
+
+
+def _hashed_blocks(lines: DataFrame, width: int) -> DataFrame:
+    """The ``start`` and sorted ``hashes`` of each block. The last shingle fills a short one."""
     chars, start, last = F.col("chars"), F.col("start"), F.col("last")
-    hashes = {
-        f"hash_{i}": _shingle(chars, F.least(start.bitwiseOR(i * BYTES_PER_CHAR), last), width)
-        for i in range(_SHINGLES_PER_ROW)
-    }
-    stride = F.lit(_SHINGLES_PER_ROW * BYTES_PER_CHAR)
-    shingles = (
+    stride, shingle_bytes = _BLOCK_SHINGLES * BYTES_PER_CHAR, width * BYTES_PER_CHAR
+    blocks = (
         settled(lines.select("id", fixed_width(F.col("text")).alias("chars")))
         .withColumn("last", _last_start(chars, width))
-        .withColumn("start", F.explode(F.sequence(F.lit(1), last, stride)))
-        .withColumns({name: F.shiftright(own, 32).cast("int") for name, own in hashes.items()})
+        .withColumn("start", F.explode(F.sequence(F.lit(1), last, F.lit(stride))))
+        .withColumn("chars", F.substring(chars, start, stride + shingle_bytes))
+        .withColumn("last", last - start + 1)
     )
+    hashes = [
+        F.hash(F.substring(chars, F.least(F.lit(at), last), shingle_bytes))
+        for at in range(1, stride, BYTES_PER_CHAR)
+    ]
+    return blocks.select("id", "start", F.sort_array(F.array(*hashes)).alias("hashes"))
+
+
+def _minimum_from(origin: int) -> Column:
+    """The least hash not below ``origin``, or null, by bisecting each block's sorted hashes."""
 
-    def minimum(number: int) -> Column:
-        mask = Random(number).getrandbits(32) - 2**31
-        return F.expr(f"min(least({', '.join(f'{name} ^ {mask}' for name in hashes)}))")
+    def place(low: int, high: int) -> str:
+        if low == high:
+            return str(low)
+        middle = (low + high) // 2
+        before, after = place(low, middle), place(middle + 1, high)
+        return f"if(get(hashes, {middle}) >= {origin}, {before}, {after})"
 
-    buckets = [F.xxhash64(*map(minimum, band)) for band in band_layout(bands, band_rows)]
-    copies = F.count_if(start == 1)
-    return shingles.groupBy("id").agg(F.array(*buckets).alias("buckets"), copies.alias("copies"))
+    return F.expr(f"min(get(hashes, {place(0, _BLOCK_SHINGLES)}))")
 
 
 def _compare(pairs: DataFrame, width: int, threshold: float) -> DataFrame:

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from barrelmart.llm import linking
-from barrelmart.llm.line_dedup import band_layout, dedup_lines
+from barrelmart.llm.line_dedup import band_layout, dedup_lines, line_signatures
 from tests.llm.texts import components, edited, prose
 
 
@@ -26,6 +26,21 @@ def test_bands_that_share_minima_find_as_many_pairs_as_twelve_separate_ones():
     assert found.mean() == pytest.approx(1 - (1 - 0.8**4) ** 12, abs=0.0003)
 
 
+def test_lines_of_any_length_share_a_bucket_at_the_threshold(frame):
+    random, sizes, n_pairs = Random(0), (5, 10, 20, 35, 65, 300), 1000
+    lines = []
+    for n_shingles in sizes:
+        for _ in range(n_pairs):
+            line = "".join(random.choices("abcdefghij é漢😀", k=n_shingles + 9))
+            lines += [line, line[n_shingles // 5 :]]
+    signed = line_signatures(frame("id long, text string", list(enumerate(lines))), 10, 16, 4)
+    buckets = [set(row.buckets) for row in sorted(signed.collect())]
+    met = np.array([bool(one & other) for one, other in zip(buckets[::2], buckets[1::2])])
+    assert met.reshape(len(sizes), n_pairs).mean(axis=1).min() >= 0.98
+    assert met.mean() >= 0.995
+    assert not any(one & other for one, other in zip(buckets[1::2], buckets[2::2]))
+
+
 # Bands of a single row put unlike lines into every bucket, so that the strays carry the links.
 @pytest.mark.parametrize("banding", [{}, {"bands": 6, "band_rows": 1}])
 def test_the_first_line_of_each_component_stays(corpus, configure, monkeypatch, banding):
