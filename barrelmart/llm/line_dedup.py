@@ -151,15 +151,13 @@ def _compare(pairs: DataFrame, width: int, threshold: float) -> DataFrame:
 
 def _sketches(lines: DataFrame, width: int) -> DataFrame:
     hashes = F.explode(F.array_distinct(_shingles("text", width))).alias("hash")
-    flips = lines.select("id", hashes).select(
-        "id",
-        F.pmod(F.shiftright("hash", 6), F.lit(SKETCH_WORDS)).alias("word"),
-        F.expr("shiftleft(1L, int(hash & 63))").alias("bit"),
-    )
-    bits = [F.when(F.col("word") == i, F.col("bit")).otherwise(0) for i in range(SKETCH_WORDS)]
-    return flips.groupBy("id").agg(
-        F.count("*").alias("shingles"),
-        F.count("*").alias("weight"),
+    word = F.pmod(F.shiftright("hash", 6), F.lit(SKETCH_WORDS)).alias("word")
+    flipped = F.expr("bit_xor(shiftleft(1L, int(hash & 63)))").alias("bits")
+    words = lines.select("id", hashes).groupBy("id", word).agg(F.count("*").alias("n"), flipped)
+    bits = [F.when(F.col("word") == i, F.col("bits")).otherwise(0) for i in range(SKETCH_WORDS)]
+    return words.groupBy("id").agg(
+        F.sum("n").alias("shingles"),
+        F.sum("n").alias("weight"),
         F.array(*map(F.bit_xor, bits)).alias("bits"),
     )
 
