@@ -28,8 +28,8 @@ def dedup_lines(
 
     Two lines are linked if the Jaccard similarity of their sets of character shingles reaches
     ``threshold``; a line shorter than a shingle is its own only shingle. MinHash bands propose the
-    pairs (by default about 99.8% of those at the threshold, and more above it), exact Jaccard
-    verifies them, and union-find closes them into groups.
+    pairs (by default about 99.8% of those at the threshold; fewer where a long line repeats only a
+    handful of shingles), exact Jaccard verifies them, and union-find closes them into groups.
 
     Replaces ``text`` by the remaining lines and adds ``removed_lines``, the positions of the
     others, counted from 0. Blank lines always stay, so null and empty texts are unchanged. Null
