@@ -1,9 +1,11 @@
 """A trigram model of a whole corpus, in shards of Elias-Fano tries, and the scoring of texts.
 
 The model grows with the corpus, so it is never in one place. Trigrams travel in compressed parcels
-to the shard of their middle word: first to be counted, later to be looked up.
+to the shard of their middle word: first to be counted, later to be looked up. A frequent word's
+trigrams lie in several shards, so its pairs are added up, and looked up, in a step of their own.
 """
 
+from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -17,8 +19,18 @@ from pyspark.sql import functions as F
 
 from barrelmart.llm import arrays, parcels
 from barrelmart.llm.frames import row_key
-from barrelmart.llm.ngram_trie import STEPS_PER_DECADE, Trie, build_trie, quantise, write_trie
-from barrelmart.llm.scratch import qualified, scratch_tables
+from barrelmart.llm.ngram_trie import (
+    STEPS_PER_DECADE,
+    Counts,
+    PairTable,
+    Trie,
+    build_pairs,
+    build_trie,
+    pair_costs,
+    quantise,
+    write_sections,
+)
+from barrelmart.llm.scratch import qualified, scratch_files, scratch_tables
 from barrelmart.llm.vocabulary import HASHED, Vocabulary, tokens_of
 from barrelmart.workspace import scratch_folder
 
@@ -29,6 +41,9 @@ _LOOKUP_ROWS = 1 << 18
 _FOLD_ROWS = 1 << 21
 _ROSTER = -1
 _MESSAGE = "block long, shard long, parcel binary, doc_ids array<long>"
+# Open pairs are addressed to their shard, and finished sums to the complement of their block.
+_ADDRESSED = f"{_MESSAGE}, address long"
+_NOTE = "shard long, kind string, parcel binary"
 _SUMS = "doc_id long, n_tokens long, n_known long, log_counts double, cost long"
 
 
@@ -37,7 +52,7 @@ class Routing:
     """Which lane and shard a trigram belongs to.
 
     A word with more than ``lane_tokens`` occurrences has several lanes, chosen by the word before
-    it, so that no frequent word fills a shard. Each lane backs off to its own successor counts.
+    it, so that no frequent word fills a shard. All back off to the same successor counts.
     """
 
     vocabulary: Vocabulary
@@ -48,24 +63,41 @@ class Routing:
         """The lane, the older word and the word itself for each token. Ends pad each beginning."""
         previous, older = np.roll(codes, 1), np.roll(codes, 2)
         older[arrays.bounds(sizes)[:-1]] = codes[-1]
-        counts = self.vocabulary.common_counts(previous)
-        hot = np.flatnonzero(counts > self.lane_tokens)
-        split = _scramble(older[hot]) % (counts[hot] // self.lane_tokens + 1)
-        previous[hot] += split * self.vocabulary.n_common
-        return [previous, older, codes]
+        return [self._lanes(previous, older), older, codes]
 
     def shards(self, lanes: np.ndarray) -> np.ndarray:
         """The shard of each lane."""
         return _scramble(lanes) % self.n_shards
 
+    def pair_shards(self, previous: np.ndarray, words: np.ndarray) -> np.ndarray:
+        """The shard that has the whole count of each pair."""
+        return self.shards(self._lanes(previous, words))
+
+    def split_words(self, lanes: np.ndarray) -> np.ndarray:
+        """The word of each lane if it has several, or -1."""
+        words = np.where(lanes < HASHED, lanes % max(self.vocabulary.n_common, 1), lanes)
+        return np.where(self.vocabulary.common_counts(words) > self.lane_tokens, words, -1)
+
+    def _lanes(self, previous: np.ndarray, neighbours: np.ndarray) -> np.ndarray:
+        lanes, counts = previous.copy(), self.vocabulary.common_counts(previous)
+        hot = np.flatnonzero(counts > self.lane_tokens)
+        split = _scramble(neighbours[hot]) % (counts[hot] // self.lane_tokens + 1)
+        lanes[hot] += split * self.vocabulary.n_common
+        return lanes
+
 
 @dataclass(frozen=True)
 class TrigramModel:
-    """A routing, and the folder with a trie for each shard that got any trigram."""
+    """A routing, and the folder with a trie and a pair table for each shard that needs them.
+
+    ``split_totals`` has each split word's number of successors and sum of their continuations.
+    """
 
     routing: Routing
     folder: str
     shard_bytes: np.ndarray
+    has_pairs: np.ndarray
+    split_totals: np.ndarray
 
 
 def fit_trigrams(
@@ -77,24 +109,39 @@ def fit_trigrams(
 ) -> TrigramModel:
     """Count every trigram of every text, and write the tries into a folder that executors share.
 
-    Nothing is sampled or pruned. ``shard_tokens`` sets the size of a shard and has no effect on the
-    scores. ``common_words`` bounds the one table that all tasks hold; see :class:`Vocabulary`.
+    Nothing is sampled or pruned. ``shard_tokens`` and ``lane_tokens`` set the size of a shard and
+    of a lane, and have no effect on the scores. ``common_words`` bounds the one table that all
+    tasks hold; see :class:`Vocabulary`.
     A null text counts as empty, and a repeated row as often as it is listed.
     """
     spark = docs.sparkSession
     folder = qualified(spark, folder or scratch_folder(spark, "trigrams"))
-    with scratch_tables(spark, "trigram-counts") as store:
+    with scratch_tables(spark, "trigram-counts") as store, scratch_files(spark, "drafts") as drafts:
         vocabulary = Vocabulary.count(docs, common_words, store)
         routing = Routing(vocabulary, lane_tokens, vocabulary.n_tokens // shard_tokens + 1)
-        built = store(
+        counted = store(
             docs.select("text")
             .mapInArrow(partial(_count_trigrams, routing), "shard long, parcel binary")
             .groupBy("shard")
-            .applyInArrow(_shard_builder(vocabulary, folder), "shard long, size long")
+            .applyInArrow(_per_group(_draft_shard, routing, drafts), _NOTE)
+        )
+        to_pool, is_total = F.col("kind").startswith("pair"), F.col("kind") == "totals"
+        pooled = store(
+            counted.where(to_pool)
+            .groupBy("shard")
+            .applyInArrow(_per_group(_pool_pairs, routing, folder), _NOTE)
+        )
+        has_pairs, totals = _split_totals(routing, pooled.where(is_total).toArrow())
+        finish = _per_group(_finish_shard, routing, totals, drafts, folder)
+        built = store(
+            counted.where(~to_pool)
+            .union(pooled.where(~is_total))
+            .groupBy("shard")
+            .applyInArrow(finish, "shard long, size long")
         ).toArrow()
     sizes = np.zeros(routing.n_shards, np.int64)
     sizes[built["shard"].to_numpy()] = built["size"].to_numpy()
-    return TrigramModel(routing, folder, sizes)
+    return TrigramModel(routing, folder, sizes, has_pairs, totals)
 
 
 def score_texts(docs: DataFrame, model: TrigramModel) -> DataFrame:
@@ -110,7 +157,9 @@ def score_texts(docs: DataFrame, model: TrigramModel) -> DataFrame:
         ordered.mapInArrow(partial(_ask, model.routing), _MESSAGE)
         .hint("rebalance", "shard")
         .sortWithinPartitions("shard")
-        .mapInArrow(partial(_answer, model), _MESSAGE)
+        .mapInArrow(partial(_answer, model), _ADDRESSED)
+        .groupBy("address")
+        .applyInArrow(_per_group(_settle, model), _MESSAGE)
         .groupBy("block")
         .applyInArrow(_add_up, _SUMS)
     )
@@ -126,8 +175,17 @@ def score_texts(docs: DataFrame, model: TrigramModel) -> DataFrame:
     )
 
 
-def _shard_uri(folder: str, shard: int) -> str:
-    return f"{folder}/shard-{shard}.trie"
+def _shard_uri(folder: str, shard: int, kind: str = "trie") -> str:
+    return f"{folder}/shard-{shard}.{kind}"
+
+
+def _per_group(work: Callable[..., Batches], *settings) -> Callable:
+    """``work(*settings, key, rows)`` with the signature by which Spark streams a group to it."""
+
+    def apply(key: tuple[pa.Scalar, ...], rows: Batches) -> Batches:
+        yield from work(*settings, key[0].as_py(), rows)
+
+    return apply
 
 
 def _scramble(codes: np.ndarray) -> np.ndarray:
@@ -154,13 +212,62 @@ def _merge_equal(counted: Sequence[np.ndarray]) -> list[np.ndarray]:
     return [*(column[firsts] for column in trigrams), np.add.reduceat(counts[order], firsts)]
 
 
-def _shard_builder(vocabulary: Vocabulary, folder: str) -> Callable:
-    def build(key: tuple[pa.Scalar, ...], rows: Batches) -> Batches:
-        sections = build_trie(*_all_counts(rows), vocabulary.unigrams)
-        write_trie(sections, _shard_uri(folder, key[0].as_py()))
-        yield pa.record_batch({"shard": [key[0]], "size": [sum(map(len, sections))]})
+def _notes(kind: str, shards: np.ndarray, columns: Sequence[np.ndarray]) -> Batches:
+    if len(shards):
+        shards, packed = parcels.deal(shards, columns)
+        yield pa.record_batch({"shard": shards, "kind": [kind] * len(packed), "parcel": packed})
+
+
+def _by_kind(notes: Batches) -> dict[str, np.ndarray]:
+    arrived = defaultdict(list)
+    for batch in notes:
+        for kind, parcel in zip(batch["kind"].to_pylist(), batch["parcel"].to_pylist()):
+            arrived[kind].append(parcels.unpack(parcel))
+    return {kind: np.hstack(own) for kind, own in arrived.items()}
+
+
+def _draft_shard(routing: Routing, drafts: str, shard: int, rows: Batches) -> Batches:
+    """Put a shard's counts aside, and send the pairs of its split words to be added up."""
+    counts = Counts.of(*_all_counts(rows))
+    counts.write(_shard_uri(drafts, shard, "counts"))
+    # This note has the shard finished even if no other one reaches it.
+    yield from _notes("drafted", np.array([shard]), [np.array([shard])])
+
+    previous = routing.split_words(counts.lane_keys)[counts.successor_lane]
+    node = np.flatnonzero(previous >= 0)
+    pairs = previous[node], counts.vocabulary[counts.successor_word[node]]
+    columns = [*pairs, counts.continuations()[node], np.full_like(node, shard), node]
+    yield from _notes("pairs", routing.pair_shards(*pairs), columns)
 
-    return build
+
+def _pool_pairs(routing: Routing, folder: str, shard: int, rows: Batches) -> Batches:
+    """Write a shard's pair table, and tell each lane the whole counts of its successors."""
+    notes = _by_kind(rows)
+    previous, words, continuations, sender, node = notes["pairs"]
+    sections, sums, totals = build_pairs(previous, words, continuations)
+    write_sections(sections, _shard_uri(folder, shard, "pairs"))
+    yield from _notes("totals", np.full_like(totals[0], shard), totals)
+    grown = sums > continuations
+    yield from _notes("sums", sender[grown], [node[grown], sums[grown]])
+
+
+def _split_totals(routing: Routing, notes: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Which shards have a pair table, and the totals of each split word over all of them."""
+    words, *shares = _by_kind(notes.to_batches()).get("totals", np.zeros((3, 0), np.int64))
+    totals = np.stack([np.bincount(words, share) for share in shares]).astype(np.int64)
+    return np.isin(np.arange(routing.n_shards), notes["shard"].to_numpy()), totals
+
+
+def _finish_shard(
+    routing: Routing, totals: np.ndarray, drafts: str, folder: str, shard: int, rows: Batches
+) -> Batches:
+    counts, notes = Counts.read(_shard_uri(drafts, shard, "counts")), _by_kind(rows)
+    continuations, split_words = counts.continuations(), routing.split_words(counts.lane_keys)
+    if "sums" in notes:
+        continuations.put(*notes["sums"])
+    sections = build_trie(counts, continuations, split_words, totals, routing.vocabulary.unigrams)
+    write_sections(sections, _shard_uri(folder, shard))
+    yield pa.record_batch({"shard": [shard], "size": [sum(map(len, sections))]})
 
 
 def _all_counts(rows: Batches) -> np.ndarray:
@@ -194,30 +301,83 @@ def _ask(routing: Routing, rows: Batches) -> Batches:
             )
 
 
-def _answer(model: TrigramModel, rows: Batches) -> Batches:
-    """Replace each parcel of trigrams by its sums per text."""
-    for batch in rows:
-        replies = []
-        messages = zip(batch["shard"].to_pylist(), batch["parcel"])
-        for shard, own in groupby(messages, key=lambda message: message[0]):
-            packed = (parcel.as_py() for _, parcel in own)
-            replies.extend(packed if shard == _ROSTER else _look_up(model, shard, packed))
-        yield batch.set_column(2, "parcel", pa.array(replies, pa.binary()))
+def _messages(blocks: Sequence[int], shard: int, packed: Sequence[bytes]) -> pa.RecordBatch:
+    return pa.record_batch(
+        {
+            "block": pa.array(blocks, pa.int64()),
+            "shard": np.full(len(blocks), shard),
+            "parcel": pa.array(packed, pa.binary()),
+            "doc_ids": pa.nulls(len(blocks), pa.list_(pa.int64())),
+        }
+    )
 
 
-def _look_up(model: TrigramModel, shard: int, packed: Iterator[bytes]) -> Iterator[bytes]:
-    unigrams = model.routing.vocabulary.unigrams
+def _answer(model: TrigramModel, rows: Batches) -> Batches:
+    """Replace each parcel of trigrams by its sums per text, and pass on the pairs left open."""
+    for batch in rows:
+        start = 0
+        for shard, run in groupby(batch["shard"].to_pylist()):
+            own = batch.slice(start, len(list(run)))
+            start += len(own)
+            if shard == _ROSTER:
+                addresses = ~own["block"].to_numpy()
+            else:
+                blocks, addresses, packed = zip(*_look_up(model, shard, own))
+                own = _messages(blocks, shard, packed)
+            columns = [*own.columns[:3], own["doc_ids"].cast(pa.list_(pa.int64()))]
+            columns.append(pa.array(addresses, pa.int64()))
+            yield pa.record_batch(columns, [*own.schema.names, "address"])
+
+
+def _look_up(
+    model: TrigramModel, shard: int, messages: pa.RecordBatch
+) -> Iterator[tuple[int, int, bytes]]:
+    """The block, address and parcel of each reply."""
+    routing, unigrams = model.routing, model.routing.vocabulary.unigrams
     trie = Trie(_shard_uri(model.folder, shard)) if model.shard_bytes[shard] else None
-    for asked in parcels.gathered(packed, _LOOKUP_ROWS):
+    blocks = iter(messages["block"].to_pylist())
+    for asked in parcels.gathered((own.as_py() for own in messages["parcel"]), _LOOKUP_ROWS):
         lanes, older, words, text = np.hstack(asked)
+        zeros = np.zeros_like(text)
         if trie:
-            costs, counts = trie.look_up(lanes, older, words, unigrams)
+            costs, counts, followed = trie.look_up(lanes, older, words, unigrams)
         else:
-            costs, counts = quantise(unigrams(words)), np.zeros_like(words)
+            costs, counts, followed = quantise(unigrams(words)), zeros, zeros
         # Every token is the middle word of one trigram. The roster has counted the common ones.
-        answers = np.stack([text, np.zeros_like(text), counts * (lanes >= HASHED), costs])
-        for own in np.hsplit(answers, np.cumsum([parcel.shape[1] for parcel in asked])[:-1]):
-            yield _tally(*own)
+        counts = counts * (lanes >= HASHED)
+        open_after = np.where(followed, -1, routing.split_words(lanes))
+        for own in _per_parcel([text, zeros, counts, costs, open_after, words], asked):
+            block = next(blocks)
+            yield block, ~block, _tally(*own[:4])
+            pairs = own[:, own[4] >= 0][[4, 5, 0]]
+            if pairs.size:
+                for address, parcel in zip(*parcels.deal(routing.pair_shards(*pairs[:2]), pairs)):
+                    yield block, address, parcel
+
+
+def _settle(model: TrigramModel, address: int, rows: Batches) -> Batches:
+    """Answer the open pairs of a shard, or merge the sums that a block has so far."""
+    if address < 0:
+        doc_ids, *sums, log_counts, costs = _add_up(pa.Table.from_batches(rows)).columns
+        sums = (own.to_numpy() for own in (*sums, costs, log_counts))
+        parcel = _pack_sums(np.arange(len(doc_ids)), *sums)
+        roster = pa.array([doc_ids.to_pylist()], pa.list_(pa.int64()))
+        yield _messages([~address], _ROSTER, [parcel]).set_column(3, "doc_ids", roster)
+        return
+    unigrams, uri = model.routing.vocabulary.unigrams, _shard_uri(model.folder, address, "pairs")
+    table = PairTable(uri) if model.has_pairs[address] else None
+    for batch in rows:
+        replies = []
+        for asked in parcels.gathered((own.as_py() for own in batch["parcel"]), _LOOKUP_ROWS):
+            previous, words, text = np.hstack(asked)
+            costs = pair_costs(table, previous, words, model.split_totals, unigrams)
+            zeros = np.zeros_like(text)
+            replies.extend(_tally(*own) for own in _per_parcel([text, zeros, zeros, costs], asked))
+        yield _messages(batch["block"].to_pylist(), address, replies)
+
+
+def _per_parcel(columns: Sequence[np.ndarray], asked: Sequence[np.ndarray]) -> list[np.ndarray]:
+    return np.hsplit(np.stack(columns), np.cumsum([parcel.shape[1] for parcel in asked])[:-1])
 
 
 def _tally(text: np.ndarray, tokens: np.ndarray, counts: np.ndarray, costs: np.ndarray) -> bytes:
@@ -225,7 +385,13 @@ def _tally(text: np.ndarray, tokens: np.ndarray, counts: np.ndarray, costs: np.n
     firsts = np.flatnonzero(np.diff(text, prepend=-1))
     sums = (np.add.reduceat(values, firsts) for values in (tokens, np.sign(counts), costs))
     log_counts = np.add.reduceat(np.log10(counts + 1), firsts)
-    return parcels.pack([text[firsts], *sums, log_counts.view(np.int64)])
+    return _pack_sums(text[firsts], *sums, log_counts)
+
+
+def _pack_sums(*columns: np.ndarray) -> bytes:
+    """A part of a cost may be negative, so its sign moves into the lowest bit."""
+    *counts, costs, log_counts = columns
+    return parcels.pack([*counts, (costs << 1) ^ (costs >> 63), log_counts.view(np.int64)])
 
 
 def _add_up(replies: pa.Table) -> pa.Table:
@@ -240,6 +406,6 @@ def _add_up(replies: pa.Table) -> pa.Table:
             "n_tokens": np.bincount(text, tokens).astype(np.int64),
             "n_known": np.bincount(text, known).astype(np.int64),
             "log_counts": np.bincount(text, log_counts.view(np.float64)),
-            "cost": np.bincount(text, costs).astype(np.int64),
+            "cost": np.bincount(text, (costs >> 1) ^ -(costs & 1)).astype(np.int64),
         }
     )

@@ -8,17 +8,21 @@ Everything that predicts the word hangs below that root::
 
 A trigram is labelled by the word's rank among the lane's successors, which is far smaller than a
 word id. Probabilities are interpolated Kneser-Ney, stored in back-off form at one byte each.
+
+A frequent word is *split* into several lanes, which share one P(word | previous). Each holds it for
+the successors that it saw itself; the pair tables hold it for all.
 """
 
 import uuid
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyarrow import fs
 
-from barrelmart.llm import arrays
+from barrelmart.llm import arrays, parcels
 from barrelmart.llm.elias_fano import EliasFano, encode
 
 DISCOUNT = 0.75
@@ -32,36 +36,113 @@ def quantise(probabilities: np.ndarray) -> np.ndarray:
     return np.rint(-np.log10(probabilities) * STEPS_PER_DECADE).astype(np.int64)
 
 
+@dataclass(frozen=True)
+class Counts:
+    """The nodes of a shard in the trie's order, and how often each trigram occurs."""
+
+    vocabulary: np.ndarray
+    lane_keys: np.ndarray
+    context_lane: np.ndarray
+    successor_lane: np.ndarray
+    trigram_context: np.ndarray
+    context_word: np.ndarray
+    successor_word: np.ndarray
+    trigram_rank: np.ndarray
+    occurrences: np.ndarray
+
+    @classmethod
+    def of(
+        cls, lanes: np.ndarray, older: np.ndarray, words: np.ndarray, counts: np.ndarray
+    ) -> "Counts":
+        """Arrange counted trigrams. A trigram may be listed repeatedly."""
+        lane, lane_keys = pd.factorize(lanes, sort=True)
+        local, vocabulary = pd.factorize(np.concatenate([older, words]), sort=True)
+        context, context_lane, context_word = _children(lane, local[: len(lane)])
+        successor, successor_lane, successor_word = _children(lane, local[len(lane) :])
+        trigram, trigram_context, trigram_successor = _children(context, successor)
+        rank = arrays.places(np.bincount(successor_lane))[trigram_successor]
+        parents = context_lane, successor_lane, trigram_context
+        occurrences = np.bincount(trigram, counts).astype(np.int64)
+        return cls(vocabulary, lane_keys, *parents, context_word, successor_word, rank, occurrences)
+
+    @classmethod
+    def read(cls, uri: str) -> "Counts":
+        """What :meth:`write` stored."""
+        sections = list(_read_sections(uri))
+        others = (parcels.unpack(section.tobytes())[0] for section in sections[5:])
+        return cls(*map(_decode, sections[:5]), *others)
+
+    def write(self, uri: str) -> None:
+        """Store the fields, of which the first five are monotone."""
+        fields = list(vars(self).values())
+        others = (parcels.pack([field]) for field in fields[5:])
+        write_sections([*map(encode, fields[:5]), *others], uri)
+
+    def trigram_successor(self) -> np.ndarray:
+        """The successor that each trigram ends in."""
+        firsts = arrays.bounds(np.bincount(self.successor_lane))
+        return firsts[self.context_lane[self.trigram_context]] + self.trigram_rank
+
+    def continuations(self) -> np.ndarray:
+        """Kneser-Ney counts a successor once per different word before its lane."""
+        return np.bincount(self.trigram_successor())
+
+    def lane_counts(self) -> np.ndarray:
+        """The number of tokens in each lane."""
+        lanes = self.context_lane[self.trigram_context]
+        return np.bincount(lanes, self.occurrences).astype(np.int64)
+
+
 def build_trie(
-    lanes: np.ndarray, older: np.ndarray, words: np.ndarray, counts: np.ndarray, unigrams: Unigrams
+    counts: Counts,
+    continuations: np.ndarray,
+    split_words: np.ndarray,
+    split_totals: np.ndarray,
+    unigrams: Unigrams,
 ) -> list[bytes]:
-    """The sections of a shard's file, from counted trigrams. A trigram may be listed repeatedly."""
-    lane, lane_keys = pd.factorize(lanes, sort=True)
-    local, vocabulary = pd.factorize(np.concatenate([older, words]), sort=True)
-    context, context_lane, context_word = _children(lane, local[: len(lane)])
-    successor, successor_lane, successor_word = _children(lane, local[len(lane) :])
-    trigram, trigram_context, trigram_successor = _children(context, successor)
-
-    # Kneser-Ney counts a pair once per different word before it.
-    pair_probability, lane_backoff = _interpolate(
-        successor_lane, np.bincount(trigram_successor), unigrams(vocabulary)[successor_word]
+    """The sections of a shard's file, given each successor's continuations over all lanes.
+
+    ``split_words`` has each lane's word if that is split, or -1. For those words, ``split_totals``
+    has the number of successors and the sum of their continuations.
+    """
+    lane, context, is_split = counts.successor_lane, counts.trigram_context, split_words >= 0
+    lane_totals, context_totals = _totals(lane, continuations), _totals(context, counts.occurrences)
+    lane_totals[:, is_split] = split_totals[:, split_words[is_split]]
+    shorter = unigrams(counts.vocabulary)[counts.successor_word]
+    pair_probability = _interpolate(continuations, lane_totals[:, lane], shorter)
+    probability = _interpolate(
+        counts.occurrences, context_totals[:, context], pair_probability[counts.trigram_successor()]
     )
-    probability, context_backoff = _interpolate(
-        trigram_context, np.bincount(trigram, counts), pair_probability[trigram_successor]
-    )
-    rank = arrays.places(np.bincount(successor_lane))[trigram_successor]
     return [
-        encode(vocabulary),
-        encode(lane_keys),
-        encode(arrays.bounds(np.bincount(lane, counts).astype(np.int64))),
-        _one_byte_each(lane_backoff),
-        *_level(successor_lane, successor_word, pair_probability),
-        *_level(context_lane, context_word, context_backoff),
-        *_level(trigram_context, rank, probability),
+        encode(counts.vocabulary),
+        encode(counts.lane_keys),
+        encode(arrays.bounds(counts.lane_counts())),
+        # Only the pair table can tell whether a split word has to back off.
+        _one_byte_each(np.where(is_split, 1, _backoff(lane_totals))),
+        *_level(lane, counts.successor_word, pair_probability),
+        *_level(counts.context_lane, counts.context_word, _backoff(context_totals)),
+        *_level(context, counts.trigram_rank, probability),
     ]
 
 
-def write_trie(sections: list[bytes], uri: str) -> None:
+def build_pairs(
+    previous: np.ndarray, words: np.ndarray, continuations: np.ndarray
+) -> tuple[list[bytes], np.ndarray, list[np.ndarray]]:
+    """Add up what the lanes counted of each pair.
+
+    Gives the sections of a pair table, the sum for each given row, and the different previous
+    words with their number of successors and of continuations.
+    """
+    local, vocabulary = pd.factorize(words, sort=True)
+    pair, pair_previous, pair_word = _children(previous, local)
+    sums = np.bincount(pair, continuations).astype(np.int64)
+    keys = pair_previous * len(vocabulary) + pair_word
+    owner, owners = pd.factorize(pair_previous)
+    sections = [encode(vocabulary), encode(keys), encode(arrays.bounds(sums))]
+    return sections, sums[pair], [owners, *_totals(owner, sums)]
+
+
+def write_sections(sections: list[bytes], uri: str) -> None:
     """Store a shard so that it appears whole. A retried task writes the same bytes again."""
     files, path = fs.FileSystem.from_uri(uri)
     files.create_dir(path.rpartition("/")[0])
@@ -76,20 +157,18 @@ class Trie:
     """A shard, mapped into memory from a mounted folder or fetched whole from any other store."""
 
     def __init__(self, uri: str):
-        files, path = fs.FileSystem.from_uri(uri)
-        is_mounted = isinstance(files, fs.LocalFileSystem)
-        with pa.memory_map(path) if is_mounted else files.open_input_file(path) as file:
-            data = np.frombuffer(file.read_buffer(), np.uint8)
-        start = 8 + 8 * int(data[:8].view("<i8")[0])
-        sections = iter(np.split(data[start:], np.cumsum(data[8:start].view("<i8"))))
+        sections = _read_sections(uri)
         self._vocabulary, self._lanes, self._totals = (EliasFano(next(sections)) for _ in range(3))
         self._lane_backoff = next(sections)
         self._successors, self._contexts, self._trigrams = (_Level(sections) for _ in range(3))
 
     def look_up(
         self, lanes: np.ndarray, older: np.ndarray, words: np.ndarray, unigrams: Unigrams
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """The cost of each word after its two predecessors, and the training count of its lane."""
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each word's cost after its predecessors, its lane's count, and whether it followed there.
+
+        Where it did not and the lane is that of a split word, :func:`pair_costs` is still to add.
+        """
         lane = _find_each_once(self._lanes, lanes)
         local = _find_each_once(self._vocabulary, np.concatenate([older, words]))
         context, _ = self._contexts.child(lane, local[: len(lane)])
@@ -101,7 +180,40 @@ class Trie:
         cost += np.where(context >= 0, self._contexts.costs[context], 0)
         cost = np.where(trigram >= 0, self._trigrams.costs[trigram], cost)
         counts = np.diff(self._totals[np.arange(self._totals.size)])
-        return cost, np.where(lane >= 0, counts[lane], 0)
+        return cost, np.where(lane >= 0, counts[lane], 0), successor >= 0
+
+
+class PairTable:
+    """A shard of the pairs that begin with a split word, counted over all its lanes."""
+
+    def __init__(self, uri: str):
+        self._vocabulary, self._keys, self._sums = map(EliasFano, _read_sections(uri))
+
+    def look_up(self, previous: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The places of the pairs that were seen, and their continuations."""
+        local = _find_each_once(self._vocabulary, words)
+        known = np.flatnonzero(local >= 0)
+        pair = self._keys.find(previous[known] * self._vocabulary.size + local[known])
+        seen, pair = known[pair >= 0], pair[pair >= 0]
+        return seen, self._sums[pair + 1] - self._sums[pair]
+
+
+def pair_costs(
+    table: PairTable | None,
+    previous: np.ndarray,
+    words: np.ndarray,
+    split_totals: np.ndarray,
+    unigrams: Unigrams,
+) -> np.ndarray:
+    """What each word costs after a split word, beyond what it costs alone."""
+    totals = split_totals[:, previous]
+    costs = _byte_costs(_backoff(totals))
+    if table:
+        seen, continuations = table.look_up(previous, words)
+        shorter = unigrams(words[seen])
+        probability = _interpolate(continuations, totals[:, seen], shorter)
+        costs[seen] = _byte_costs(probability) - quantise(shorter)
+    return costs
 
 
 class _Level:
@@ -136,17 +248,41 @@ def _children(parents: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.n
     return node, pairs >> 32, pairs & 0xFFFFFFFF
 
 
-def _interpolate(
-    parents: np.ndarray, counts: np.ndarray, shorter: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """Each child's probability, and the weight that each parent leaves to a shorter history."""
-    totals = np.bincount(parents, counts)
-    backoff = DISCOUNT * np.bincount(parents) / totals
-    return (counts - DISCOUNT) / totals[parents] + backoff[parents] * shorter, backoff
+def _totals(parents: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Two rows: each parent's number of children, and the sum of their counts."""
+    return np.stack([np.bincount(parents), np.bincount(parents, counts).astype(np.int64)])
+
+
+def _backoff(totals: np.ndarray) -> np.ndarray:
+    """The weight that each parent leaves to a shorter history."""
+    return DISCOUNT * totals[0] / totals[1]
+
+
+def _interpolate(counts: np.ndarray, totals: np.ndarray, shorter: np.ndarray) -> np.ndarray:
+    """Each child's probability, given the totals of its parent."""
+    return (counts - DISCOUNT) / totals[1] + _backoff(totals) * shorter
+
+
+def _byte_costs(probabilities: np.ndarray) -> np.ndarray:
+    return np.minimum(quantise(probabilities), 255)
 
 
 def _one_byte_each(probabilities: np.ndarray) -> bytes:
-    return np.minimum(quantise(probabilities), 255).astype(np.uint8).tobytes()
+    return _byte_costs(probabilities).astype(np.uint8).tobytes()
+
+
+def _read_sections(uri: str) -> Iterator[np.ndarray]:
+    files, path = fs.FileSystem.from_uri(uri)
+    is_mounted = isinstance(files, fs.LocalFileSystem)
+    with pa.memory_map(path) if is_mounted else files.open_input_file(path) as file:
+        data = np.frombuffer(file.read_buffer(), np.uint8)
+    start = 8 + 8 * int(data[:8].view("<i8")[0])
+    return iter(np.split(data[start:], np.cumsum(data[8:start].view("<i8"))[:-1]))
+
+
+def _decode(section: np.ndarray) -> np.ndarray:
+    sequence = EliasFano(section)
+    return sequence[np.arange(sequence.size)]
 
 
 def _find_each_once(sequence: EliasFano, keys: np.ndarray) -> np.ndarray:

@@ -45,6 +45,17 @@ def scratch_tables(spark: SparkSession, purpose: str) -> Iterator[Store]:
         files.delete(own, True)
 
 
+@contextmanager
+def scratch_files(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """Yield the URI of a new folder for tasks to write in. It is removed when the block ends."""
+    folder = scratch_folder(spark, purpose)
+    try:
+        yield qualified(spark, folder)
+    finally:
+        files, own = _locate(spark, folder)
+        files.delete(own, True)
+
+
 def limit_arrow_batches(spark: SparkSession) -> None:
     """Keep the batches of long texts that go to Python small, unless the session sets a size."""
     if _BATCH_BYTES not in spark.conf.getAll:

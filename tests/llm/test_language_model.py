@@ -15,7 +15,7 @@ from barrelmart.llm import parcels
 from barrelmart.llm.elias_fano import EliasFano, encode
 from barrelmart.llm.jobs import language_model_scores
 from barrelmart.llm.language_model import fit_trigrams, score_texts
-from barrelmart.llm.ngram_trie import DISCOUNT, STEPS_PER_DECADE, Trie
+from barrelmart.llm.ngram_trie import DISCOUNT, STEPS_PER_DECADE, PairTable, Trie, pair_costs
 from barrelmart.llm.vocabulary import HASHED
 from tests.llm.texts import ODD_ROWS, words_of
 
@@ -89,11 +89,25 @@ def test_split_lanes_and_hashed_words_keep_counts_exact_and_probabilities_whole(
     trie, vocabulary = Trie(f"{model.folder}/shard-0.trie"), model.routing.vocabulary
     words = np.append(np.arange(vocabulary.n_common), HASHED + 1)
     lanes, older, _ = model.routing.trigrams(np.array([0, 0, 2, 0, 40, 3, 1]), np.array([7]))
-    for history in zip(lanes, older):
-        costs, _ = trie.look_up(*np.broadcast_arrays(*history, words), vocabulary.unigrams)
+    pairs, unigrams = PairTable(f"{model.folder}/shard-0.pairs"), vocabulary.unigrams
+    for *history, split_word in zip(lanes, older, model.routing.split_words(lanes)):
+        costs, _, followed = trie.look_up(*np.broadcast_arrays(*history, words), unigrams)
+        if split_word >= 0:
+            rest = np.broadcast_arrays(split_word, words[~followed])
+            costs[~followed] += pair_costs(pairs, *rest, model.split_totals, unigrams)
         assert np.sum(10 ** (-costs / STEPS_PER_DECADE)) == pytest.approx(1, abs=0.08)
 
 
+def test_scores_do_not_depend_on_the_size_of_lanes(corpus):
+    texts = [babble(seed) for seed in range(900)]
+    train, docs = corpus(enumerate(texts[:600])), corpus(enumerate(texts))
+    whole, split = (
+        {row.doc_id: row.score for row in score_texts(docs, fit_trigrams(train, **sizes)).collect()}
+        for sizes in ({}, {"lane_tokens": 5, "shard_tokens": 20})
+    )
+    assert split == whole
+
+
 def test_held_out_texts_are_likelier_than_under_unigrams(spark, sample_dir):
     held_out = language_model_scores(spark, sample_dir).where("held_out")
     score, base_score = held_out.groupBy().sum("score", "base_score").first()
