@@ -11,27 +11,24 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barrelmart.llm.frames import TERM_CHAR, bind, distinct_terms, row_key, whole_text, with_lookup
+from barrelmart.llm.frames import TERM_CHAR, distinct_terms, row_key, whole_text, with_lookup
 from barrelmart.llm.identifiers import identifier_spans, identity
 from barrelmart.llm.scratch import Store, scratch_tables
-from barrelmart.llm.spans import excerpt, fixed_width, matches, replace_spans
+from barrelmart.llm.spans import matches, replace_spans
 from barrelmart.workspace import broadcast_counted, checkpoint
 
-_WHOLE_TERM = f"(?s)(?<=.)(?<!{TERM_CHAR}){TERM_CHAR}++(?=.)"
-
 
 @dataclass(frozen=True)
 class Disclosure:
     """When a term gives an entity away.
 
-    The two co-occur where the term lies within ``reach`` characters of a mention. They must do so
-    in ``min_texts`` different texts, and the term must disclose ``max_share`` or more of the
+    The two co-occur in every text that has both, however far apart. They must do so in
+    ``min_texts`` different texts, and the term must disclose ``max_share`` or more of the
     entity's information. It is then cut to its first ``stem_chars`` characters if that stem is too
     common to disclose as much, and removed otherwise.
     """
 
     max_share: float = 0.9
-    reach: int = 200
     min_texts: int = 2
     stem_chars: int = 3
 
@@ -41,7 +38,7 @@ def sanitise(docs: DataFrame, rules: Disclosure = Disclosure()) -> DataFrame:
 
     A span has a ``kind``, a ``start`` and an exclusive ``end`` in code points. The protected
     entities are the identifiers (``email``, ``ip``, ``card``, ``phone``), which are always masked.
-    In a text that mentions one beside a revealing term, every occurrence of that term outside the
+    In a text that mentions one, every occurrence of a term that reveals it and lies outside the
     identifiers follows with kind ``term``. Texts without identifiers are left alone.
 
     A null text has no spans and stays null. Repeated rows get the same result; they count towards
@@ -50,8 +47,8 @@ def sanitise(docs: DataFrame, rules: Disclosure = Disclosure()) -> DataFrame:
     with scratch_tables(docs.sparkSession, "sanitise") as store:
         holders = store(_with_identifiers(docs))
         edits = _revealing_terms(docs, holders, rules, store)
-        done = holders.join(edits, "key", "left").select("key", "text", _all_spans().alias("spans"))
-        done = checkpoint(done.drop("text"))
+        done = holders.join(edits, "key", "left").select("key", _all_spans().alias("spans"))
+        done = checkpoint(done)
     n_spans = done.agg(F.sum(F.size("spans"))).first()[0] or 0
     return with_lookup(docs, row_key(), broadcast_counted(done, n_spans), _sanitised)
 
@@ -63,43 +60,37 @@ def _with_identifiers(docs: DataFrame) -> DataFrame:
     return found.groupBy("key", "text", "spans").agg(F.count("*").alias("rows"))
 
 
-def _contexts(holders: DataFrame, reach: int) -> DataFrame:
-    """A row per mention, with the ``entity`` and the whole ``terms`` within reach of it."""
-
-    def mentions(chars: Column) -> Column:
-        def terms(start: Column, end: Column) -> Column:
-            # One more character on each side shows whether a term at the edge is cut off.
-            return F.regexp_extract_all(excerpt(chars, start, end + 2), F.lit(_WHOLE_TERM), 0)
+def _mentions(holders: DataFrame, store: Store) -> DataFrame:
+    """A row per document and ``entity``, with ``n_entity``, the rows of the corpus that have it.
 
-        def mention(span: Column) -> Column:
-            start, end = span["start"], span["end"]
-            near = F.concat(terms(start - reach, start), terms(end, end + reach))
-            return F.struct(identity(span).alias("entity"), near.alias("terms"))
+    Entities that occur in exactly the same documents have the same counts and are judged as one,
+    so a list of addresses does not pair each of them with each of its words.
+    """
+    spans = holders.select(
+        "key", "rows", F.xxhash64("text").alias("content"), F.explode("spans").alias("span")
+    )
+    found = store(
+        spans.select("key", "rows", "content", identity(F.col("span")).alias("identity")).distinct()
+    )
+    entities = found.groupBy("identity").agg(
+        F.bit_xor("key").alias("entity"), F.sum("rows").alias("n_entity")
+    )
+    return found.join(store(entities), "identity").drop("identity").distinct()
 
-        return F.transform("spans", mention)
 
-    padded = fixed_width(F.concat(F.lit(" "), "text", F.lit(" ")))
-    content = F.xxhash64("text").alias("content")
-    return holders.select("key", "rows", content, F.inline(bind(padded, mentions)))
+def _occurrences(holders: DataFrame) -> DataFrame:
+    """A row per document and ``term``, with all its ``places`` there."""
+    found = holders.select("key", F.inline(matches(F.col("text"), F.lit(f"{TERM_CHAR}+"))))
+    return found.groupBy("key", F.lower("value").alias("term")).agg(
+        F.collect_list(F.struct("start", "end")).alias("places")
+    )
 
 
 def _revealing_terms(
     docs: DataFrame, holders: DataFrame, rules: Disclosure, store: Store
 ) -> DataFrame:
-    """Per document ``key``, ``edits``: a map from each revealing term to its safe stem or null."""
-    n_docs, rows = docs.count(), F.sum("rows")
-    contexts = _contexts(holders, rules.reach)
-    sightings = store(
-        contexts.select("key", "rows", "content", "entity", F.explode_outer("terms").alias("term"))
-        .withColumn("term", F.lower("term"))
-        .distinct()
-    )
-    entities = sightings.drop("term").distinct().groupBy("entity").agg(rows.alias("n_entity"))
-    pairs = (
-        sightings.groupBy("entity", "term")
-        .agg(rows.alias("n_both"), F.count_distinct("content").alias("n_texts"))
-        .where(F.col("n_texts") >= rules.min_texts)
-    )
+    """Per document ``key``, ``edits``: the spans of revealing terms, with a safe stem or null."""
+    n_docs = docs.count()
     terms = store(
         docs.select(F.explode(distinct_terms(whole_text())).alias("term"))
         .groupBy("term")
@@ -111,21 +102,33 @@ def _revealing_terms(
     information = F.log(n_docs / F.col("n_entity"))
     disclosed = information + F.log(F.col("n_both") / F.col("n_term"))
     allowed = rules.max_share * information
+    # Rules out terms too common to disclose enough even if they stood in all the entity's rows.
+    may_reveal = information + F.log(F.col("n_entity") / F.col("n_term")) >= allowed
+    counted = store(store(_occurrences(holders)).join(terms.drop("stem"), "term"))
+    sightings = store(
+        store(_mentions(holders, store)).join(counted, "key").where((information > 0) & may_reveal)
+    )
+    pairs = (
+        sightings.groupBy("entity", "term", "n_entity", "n_term")
+        .agg(F.sum("rows").alias("n_both"), F.count_distinct("content").alias("n_texts"))
+        .where(F.col("n_texts") >= rules.min_texts)
+    )
+    stem = F.substring("term", 1, rules.stem_chars)
     stem_is_safe = (F.col("stem") != F.col("term")) & (F.log(n_docs / F.col("n_stem")) < allowed)
     revealing = store(
-        pairs.join(entities, "entity")
-        .join(terms, "term")
-        .where((information > 0) & (disclosed >= allowed))
+        pairs.where(disclosed >= allowed)
+        .withColumn("stem", stem)
         .join(stems, "stem")
         .select("entity", "term", stem_is_safe.alias("safe"))
     )
-    stem = F.when(F.bool_and("safe"), F.substring("term", 1, rules.stem_chars))
+    edit = F.struct(F.lit("term").alias("kind"), "start", "end", "stem")
     return (
         sightings.join(revealing, ["entity", "term"])
         .groupBy("key", "term")
-        .agg(stem.alias("stem"))
+        .agg(F.when(F.bool_and("safe"), stem).alias("stem"), F.first("places").alias("places"))
+        .select("key", "stem", F.inline("places"))
         .groupBy("key")
-        .agg(F.map_from_entries(F.collect_list(F.struct("term", "stem"))).alias("edits"))
+        .agg(F.sort_array(F.collect_list(edit)).alias("edits"))
     )
 
 
@@ -133,22 +136,15 @@ def _all_spans() -> Column:
     """The identifiers and then the revealing terms, each with the ``stem`` that may stay."""
     identifiers, edits = F.col("spans"), F.col("edits")
 
-    def described(kind: Column, span: Column, stem: Column) -> Column:
-        start, end = span["start"].alias("start"), span["end"].alias("end")
-        return F.struct(kind.alias("kind"), start, end, stem.cast("string").alias("stem"))
+    def described(span: Column) -> Column:
+        return span.dropFields("value").withField("stem", F.lit(None).cast("string"))
 
     def is_free(term: Column) -> Column:
         return ~F.exists(
             identifiers, lambda own: (own["start"] < term["end"]) & (term["start"] < own["end"])
         )
 
-    choices = F.array_join(F.map_keys(edits), "|")
-    pattern = F.concat(F.lit(f"(?iu)(?<!{TERM_CHAR})(?:"), choices, F.lit(f")(?!{TERM_CHAR})"))
-    terms = F.transform(
-        F.filter(matches(F.col("text"), pattern), is_free),
-        lambda span: described(F.lit("term"), span, edits[F.lower(span["value"])]),
-    )
-    masked = F.transform(identifiers, lambda span: described(span["kind"], span, F.lit(None)))
+    masked, terms = F.transform(identifiers, described), F.filter(edits, is_free)
     return F.when(edits.isNull(), masked).otherwise(F.concat(masked, terms))
 
 

@@ -65,6 +65,24 @@ def test_terms_that_reveal_an_entity_are_generalised_or_removed(corpus):
     assert rows[1].spans == [("email", 21, 34), ("term", 4, 11), ("term", 12, 19)]
 
 
+def test_a_revealing_term_goes_however_far_it_stands_from_the_entity(corpus):
+    filler = prose(0, 100)
+    texts = [
+        f"Quixley {filler} q@example.org",
+        f"q@example.org {filler} Quixley",
+        f"{filler} Quixley {filler} q@example.org",
+        f"Quixley {filler}",
+        *(f"{filler} {i}" for i in range(100)),
+    ]
+    rows = sanitise(corpus(enumerate(texts))).orderBy("doc_id").collect()
+    assert [row.sanitised_text for row in rows] == [
+        f"[TERM] {filler} [EMAIL]",
+        f"[EMAIL] {filler} [TERM]",
+        f"{filler} [TERM] {filler} [EMAIL]",
+        *texts[3:],
+    ]
+
+
 def test_odd_rows(odd_results):
     def with_an_address(docs):
         return sanitise(docs.withColumn("text", F.concat("text", F.lit(" 10.0.0.1\ufeff"))))
