@@ -22,14 +22,17 @@ from barrelmart.workspace import broadcast_counted, checkpoint
 class Disclosure:
     """When a term gives an entity away.
 
-    The two co-occur in every text that has both, however far apart. They must do so in
-    ``min_texts`` different texts, and the term must disclose ``max_share`` or more of the
-    entity's information. It is then cut to its first ``stem_chars`` characters if that stem is too
-    common to disclose as much, and removed otherwise.
+    The two co-occur in every text that has both, however far apart, and the term must disclose
+    ``max_share`` or more of the entity's information. It is then cut to its first ``stem_chars``
+    characters if that stem is too common to disclose as much, and removed otherwise.
+
+    Every rare word has to stand in some text, so the count of a pair that only one text attests
+    is smoothed: its first row counts half as much for every ``half_chars`` characters between the
+    two, and each further copy counts in full. With infinite ``half_chars`` nothing is smoothed.
     """
 
     max_share: float = 0.9
-    min_texts: int = 2
+    half_chars: float = 40.0
     stem_chars: int = 3
 
 
@@ -61,7 +64,7 @@ def _with_identifiers(docs: DataFrame) -> DataFrame:
 
 
 def _mentions(holders: DataFrame, store: Store) -> DataFrame:
-    """A row per document and ``entity``, with ``n_entity``, the rows of the corpus that have it.
+    """A row per document and ``entity``, with its ``mentions`` and its rows in all, ``n_entity``.
 
     Entities that occur in exactly the same documents have the same counts and are judged as one,
     so a list of addresses does not pair each of them with each of its words.
@@ -70,12 +73,18 @@ def _mentions(holders: DataFrame, store: Store) -> DataFrame:
         "key", "rows", F.xxhash64("text").alias("content"), F.explode("spans").alias("span")
     )
     found = store(
-        spans.select("key", "rows", "content", identity(F.col("span")).alias("identity")).distinct()
+        spans.groupBy("key", "rows", "content", identity(F.col("span")).alias("identity")).agg(
+            F.collect_list(F.struct("span.start", "span.end")).alias("mentions")
+        )
     )
     entities = found.groupBy("identity").agg(
         F.bit_xor("key").alias("entity"), F.sum("rows").alias("n_entity")
     )
-    return found.join(store(entities), "identity").drop("identity").distinct()
+    return (
+        found.join(store(entities), "identity")
+        .groupBy("key", "rows", "content", "entity", "n_entity")
+        .agg(F.flatten(F.collect_list("mentions")).alias("mentions"))
+    )
 
 
 def _occurrences(holders: DataFrame) -> DataFrame:
@@ -86,6 +95,18 @@ def _occurrences(holders: DataFrame) -> DataFrame:
     )
 
 
+def _gap(places: Column, mentions: Column) -> Column:
+    """The fewest characters between any place and any mention, and 0 if two overlap."""
+
+    def nearest(place: Column) -> Column:
+        def between(own: Column) -> Column:
+            return F.greatest(own["start"] - place["end"], place["start"] - own["end"], F.lit(0))
+
+        return F.array_min(F.transform(mentions, between))
+
+    return F.array_min(F.transform(places, nearest))
+
+
 def _revealing_terms(
     docs: DataFrame, holders: DataFrame, rules: Disclosure, store: Store
 ) -> DataFrame:
@@ -106,12 +127,16 @@ def _revealing_terms(
     may_reveal = information + F.log(F.col("n_entity") / F.col("n_term")) >= allowed
     counted = store(store(_occurrences(holders)).join(terms.drop("stem"), "term"))
     sightings = store(
-        store(_mentions(holders, store)).join(counted, "key").where((information > 0) & may_reveal)
+        store(_mentions(holders, store))
+        .join(counted, "key")
+        .where((information > 0) & may_reveal)
+        .withColumn("gap", _gap(F.col("places"), F.col("mentions")))
+        .drop("mentions")
     )
-    pairs = (
-        sightings.groupBy("entity", "term", "n_entity", "n_term")
-        .agg(F.sum("rows").alias("n_both"), F.count_distinct("content").alias("n_texts"))
-        .where(F.col("n_texts") >= rules.min_texts)
+    in_one_text = F.min("content") == F.max("content")
+    first_row = F.when(in_one_text, F.pow(0.5, F.min("gap") / rules.half_chars)).otherwise(1)
+    pairs = sightings.groupBy("entity", "term", "n_entity", "n_term").agg(
+        (F.sum("rows") - 1 + first_row).alias("n_both")
     )
     stem = F.substring("term", 1, rules.stem_chars)
     stem_is_safe = (F.col("stem") != F.col("term")) & (F.log(n_docs / F.col("n_stem")) < allowed)

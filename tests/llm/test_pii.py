@@ -57,12 +57,12 @@ def test_terms_that_reveal_an_entity_are_generalised_or_removed(corpus):
     rows = sanitise(corpus(enumerate(texts))).orderBy("doc_id").collect()
     assert [row.sanitised_text for row in rows] == [
         f"😀 Ask [TERM] the har* at [EMAIL] now. {prose(0, 80)} [TERM]!",
-        "The har* [TERM], [EMAIL], unique",
-        "alone [EMAIL][IP] here",
-        "alone [EMAIL][IP] here",
+        "The har* [TERM], [EMAIL], [TERM]",
+        "[TERM] [EMAIL][IP] [TERM]",
+        "[TERM] [EMAIL][IP] [TERM]",
         *texts[4:],
     ]
-    assert rows[1].spans == [("email", 21, 34), ("term", 4, 11), ("term", 12, 19)]
+    assert rows[1].spans == [("email", 21, 34), ("term", 4, 11), ("term", 12, 19), ("term", 36, 42)]
 
 
 def test_a_revealing_term_goes_however_far_it_stands_from_the_entity(corpus):
@@ -83,6 +83,21 @@ def test_a_revealing_term_goes_however_far_it_stands_from_the_entity(corpus):
     ]
 
 
+def test_an_entity_of_a_single_text_is_judged_too(corpus):
+    filler = prose(0, 100)
+    texts = [
+        f"Vorn {filler} quagmire {filler} Zabrith vorn@example.org",
+        *[f"Plimsk {filler} p@example.org"] * 10,
+        *(f"{filler} {i}" for i in range(100)),
+    ]
+    rows = sanitise(corpus(enumerate(texts))).orderBy("doc_id").collect()
+    assert [row.sanitised_text for row in rows] == [
+        f"[TERM] {filler} quagmire {filler} [TERM] [EMAIL]",
+        *[f"[TERM] {filler} [EMAIL]"] * 10,
+        *texts[11:],
+    ]
+
+
 def test_odd_rows(odd_results):
     def with_an_address(docs):
         return sanitise(docs.withColumn("text", F.concat("text", F.lit(" 10.0.0.1\ufeff"))))
