@@ -3,6 +3,10 @@
 A sentence offends with probability sigmoid(bias + the weights of its features), and a document
 offends if any sentence does: P = 1 - Π(1 - p). Features are words and their first few bytes, so
 that inflected forms share evidence. Weights are never negative: nothing excuses an insult.
+
+Clean sentences have a hazard too, from the bias and from chance hits of weak features, which would
+add up with length alone. So a document is scored by its worst passage, of any length: the bias
+counts once, and each further sentence adds only what its features give beyond a clean sentence.
 """
 
 from dataclasses import dataclass
@@ -69,18 +73,27 @@ def find_features(sentences: Sentences, known: np.ndarray) -> tuple[np.ndarray,
 
 @dataclass(frozen=True)
 class NoisyOr:
-    """The sorted hashes of the features that count, their weights, and the bias."""
+    """The sorted hashes of the features that count, their weights, and the bias.
+
+    ``background`` is the mean hazard of the sentences of clean texts.
+    """
 
     features: np.ndarray
     weights: np.ndarray
     bias: float
+    background: float = 0.0
 
     def probabilities(self, sentences: Sentences) -> tuple[np.ndarray, np.ndarray]:
         """The probability that each text offends, and that each sentence does."""
         sentence, place = find_features(sentences, self.features)
         logits = self.bias + np.bincount(sentence, self.weights[place], len(sentences.text))
-        hazards = np.logaddexp(0, logits)
-        text_hazards = np.bincount(sentences.text, hazards, sentences.n_texts)
+        hazards, leak = np.logaddexp(0, logits), np.logaddexp(0, self.bias)
+        text_hazards = leak * (np.bincount(sentences.text, minlength=sentences.n_texts) > 0)
+        marked, passage, last, last_text = np.unique(sentence), 0.0, 0, -1
+        for at, text, hazard in zip(marked, sentences.text[marked], hazards[marked]):
+            carried = passage - leak - self.background * (at - last) if text == last_text else 0
+            passage, last, last_text = hazard + max(carried, 0), at, text
+            text_hazards[text] = max(text_hazards[text], passage)
         return 1 - np.exp(-text_hazards), 1 - np.exp(-hazards)
 
 
@@ -121,5 +134,9 @@ def fit_noisy_or(bags: Bags, features: np.ndarray, penalties: np.ndarray) -> Noi
         mean, square = 0.9 * mean + 0.1 * slope, 0.9 * square + 0.1 * slope**2
         stride = _STEP_SIZE * (1 - step / _STEPS)
         values = np.maximum(values - stride * mean / (np.sqrt(square) + 1e-9), floor)
-    used = values[:-1] > 0
-    return NoisyOr(features[used], values[:-1][used], float(values[-1]))
+    weights, bias, is_clean = values[:-1], float(values[-1]), np.logical_not(bags.label)
+    logits = bias + np.bincount(sentence, weights[bags.hit_feature], len(marked))
+    clean_hazard = np.logaddexp(0, logits[is_clean[document]]).sum()
+    clean_hazard += np.logaddexp(0, bias) * n_plain[is_clean].sum()
+    background = float(clean_hazard / max(bags.n_sentences[is_clean].sum(), 1))
+    return NoisyOr(features[weights > 0], weights[weights > 0], bias, background)

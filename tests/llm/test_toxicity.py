@@ -1,6 +1,10 @@
 """Learning sentence scores from document labels. The insults are made up for the test."""
 
+import numpy as np
+import pyarrow as pa
+
 from barrelmart.llm.jobs import toxicity_scores
+from barrelmart.llm.noisy_or import NoisyOr, split_sentences
 from barrelmart.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
 from tests.llm.texts import prose
 
@@ -20,6 +24,25 @@ def test_offending_sentences_are_located(corpus, frame):
     assert [row.doc_id for row in drop_toxic(new, model).collect()] == [2]
 
 
+def test_length_alone_does_not_make_a_text_toxic(corpus, frame):
+    insults = [" you wretch." if i % 5 == 0 else " you too." for i in range(200)]
+    docs = corpus((i, prose(i, 60) + own) for i, own in enumerate(insults))
+    model = fit_toxicity(docs, frame(LABELS, [(i, int(i % 5 == 0)) for i in range(200)]))
+
+    book = prose(1, 200_000)
+    new = corpus(enumerate(["A fine day.", "A fine day.\n" * 20_000, book, book + insults[0]], 1))
+    short, repeated, *_ = score_toxicity(new, model).orderBy("doc_id").collect()
+    assert repeated.score == short.score
+    assert sorted(row.doc_id for row in drop_toxic(new, model).collect()) == [1, 2, 3]
+
+
+def test_weak_evidence_adds_up_only_where_it_is_denser_than_in_clean_texts():
+    model = NoisyOr(split_sentences(pa.array(["bah"])).features, np.array([6.0]), -9.0, 2e-4)
+    texts = ["Bah.", ("Bah. " + "Fine. " * 999) * 20, ("Bah. " + "Fine. " * 99) * 200]
+    (once, sparse, dense), _ = model.probabilities(split_sentences(pa.array(texts)))
+    assert sparse == once < 0.3 < dense
+
+
 def test_held_out_accuracy(spark, large_sample_dir):
     labels = spark.read.parquet(f"{large_sample_dir}/labels.parquet")
     rows = toxicity_scores(spark, large_sample_dir).where("held_out").join(labels, "doc_id")
