@@ -28,6 +28,8 @@ from barrelmart.llm.ngram_trie import (
     build_trie,
     pair_costs,
     quantise,
+    rare_counts_of,
+    rebate,
     write_sections,
 )
 from barrelmart.llm.scratch import qualified, scratch_files, scratch_tables
@@ -44,6 +46,7 @@ _MESSAGE = "block long, shard long, parcel binary, doc_ids array<long>"
 # Open pairs are addressed to their shard, and finished sums to the complement of their block.
 _ADDRESSED = f"{_MESSAGE}, address long"
 _NOTE = "shard long, kind string, parcel binary"
+_NO_WORDS = np.zeros((2, 0), np.int64)
 _SUMS = "doc_id long, n_tokens long, n_known long, log_counts double, cost long"
 
 
@@ -110,8 +113,8 @@ def fit_trigrams(
     """Count every trigram of every text, and write the tries into a folder that executors share.
 
     Nothing is sampled or pruned. ``shard_tokens`` and ``lane_tokens`` set the size of a shard and
-    of a lane, and have no effect on the scores. ``common_words`` bounds the one table that all
-    tasks hold; see :class:`Vocabulary`.
+    of a lane, and ``common_words`` that of the one table that all tasks hold; see
+    :class:`Vocabulary`. None of them has any effect on the scores.
     A null text counts as empty, and a repeated row as often as it is listed.
     """
     spark = docs.sparkSession
@@ -239,16 +242,25 @@ def _draft_shard(routing: Routing, drafts: str, shard: int, rows: Batches) -> Ba
     columns = [*pairs, counts.continuations()[node], np.full_like(node, shard), node]
     yield from _notes("pairs", routing.pair_shards(*pairs), columns)
 
+    # A rare word's contexts are the words that it follows, whose shards need its count.
+    words, n = counts.lane_keys[counts.context_lane], counts.lane_counts()[counts.context_lane]
+    before, repeated = counts.vocabulary[counts.context_word], (words >= HASHED) & (n > 1)
+    is_split = routing.split_words(before) >= 0
+    for kind, own in (("pair words", repeated & is_split), ("words", repeated & ~is_split)):
+        yield from _notes(kind, routing.pair_shards(before[own], words[own]), [words[own], n[own]])
+
 
 def _pool_pairs(routing: Routing, folder: str, shard: int, rows: Batches) -> Batches:
     """Write a shard's pair table, and tell each lane the whole counts of its successors."""
     notes = _by_kind(rows)
     previous, words, continuations, sender, node = notes["pairs"]
-    sections, sums, totals = build_pairs(previous, words, continuations)
+    repeated = notes.get("pair words", _NO_WORDS)
+    sections, sums, totals = build_pairs(previous, words, continuations, repeated)
     write_sections(sections, _shard_uri(folder, shard, "pairs"))
     yield from _notes("totals", np.full_like(totals[0], shard), totals)
-    grown = sums > continuations
-    yield from _notes("sums", sender[grown], [node[grown], sums[grown]])
+    rare_counts = rare_counts_of(words, repeated)
+    grown = (sums > continuations) | (rare_counts > 1)
+    yield from _notes("sums", sender[grown], [node[grown], sums[grown], rare_counts[grown]])
 
 
 def _split_totals(routing: Routing, notes: pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -263,9 +275,12 @@ def _finish_shard(
 ) -> Batches:
     counts, notes = Counts.read(_shard_uri(drafts, shard, "counts")), _by_kind(rows)
     continuations, split_words = counts.continuations(), routing.split_words(counts.lane_keys)
+    rare_counts = rare_counts_of(counts.vocabulary, notes.get("words", _NO_WORDS))
     if "sums" in notes:
-        continuations.put(*notes["sums"])
-    sections = build_trie(counts, continuations, split_words, totals, routing.vocabulary.unigrams)
+        node, sums, word_counts = notes["sums"]
+        continuations[node], rare_counts[counts.successor_word[node]] = sums, word_counts
+    unigrams = routing.vocabulary.unigrams
+    sections = build_trie(counts, continuations, rare_counts, split_words, totals, unigrams)
     write_sections(sections, _shard_uri(folder, shard))
     yield pa.record_batch({"shard": [shard], "size": [sum(map(len, sections))]})
 
@@ -345,6 +360,7 @@ def _look_up(
             costs, counts, followed = quantise(unigrams(words)), zeros, zeros
         # Every token is the middle word of one trigram. The roster has counted the common ones.
         counts = counts * (lanes >= HASHED)
+        costs -= rebate(lanes, counts, unigrams)
         open_after = np.where(followed, -1, routing.split_words(lanes))
         for own in _per_parcel([text, zeros, counts, costs, open_after, words], asked):
             block = next(blocks)

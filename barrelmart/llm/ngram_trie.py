@@ -11,6 +11,9 @@ word id. Probabilities are interpolated Kneser-Ney, stored in back-off form at o
 
 A frequent word is *split* into several lanes, which share one P(word | previous). Each holds it for
 the successors that it saw itself; the pair tables hold it for all.
+
+A shard knows the counts of its own rare words only. So every cost is given without the word's
+:func:`rebate`, which the shard of that word takes off.
 """
 
 import uuid
@@ -28,7 +31,7 @@ from barrelmart.llm.elias_fano import EliasFano, encode
 DISCOUNT = 0.75
 STEPS_PER_DECADE = 24
 
-Unigrams = Callable[[np.ndarray], np.ndarray]
+Unigrams = Callable[..., np.ndarray]
 
 
 def quantise(probabilities: np.ndarray) -> np.ndarray:
@@ -36,6 +39,11 @@ def quantise(probabilities: np.ndarray) -> np.ndarray:
     return np.rint(-np.log10(probabilities) * STEPS_PER_DECADE).astype(np.int64)
 
 
+def rebate(words: np.ndarray, rare_counts: np.ndarray, unigrams: Unigrams) -> np.ndarray:
+    """How much less each rare word costs alone than an unseen one, and 0 for a common word."""
+    return quantise(unigrams(words)) - quantise(unigrams(words, rare_counts))
+
+
 @dataclass(frozen=True)
 class Counts:
     """The nodes of a shard in the trie's order, and how often each trigram occurs."""
@@ -96,6 +104,7 @@ class Counts:
 def build_trie(
     counts: Counts,
     continuations: np.ndarray,
+    rare_counts: np.ndarray,
     split_words: np.ndarray,
     split_totals: np.ndarray,
     unigrams: Unigrams,
@@ -103,12 +112,13 @@ def build_trie(
     """The sections of a shard's file, given each successor's continuations over all lanes.
 
     ``split_words`` has each lane's word if that is split, or -1. For those words, ``split_totals``
-    has the number of successors and the sum of their continuations.
+    has the number of successors and the sum of their continuations. ``rare_counts`` goes with the
+    shard's vocabulary.
     """
     lane, context, is_split = counts.successor_lane, counts.trigram_context, split_words >= 0
     lane_totals, context_totals = _totals(lane, continuations), _totals(context, counts.occurrences)
     lane_totals[:, is_split] = split_totals[:, split_words[is_split]]
-    shorter = unigrams(counts.vocabulary)[counts.successor_word]
+    shorter = unigrams(counts.vocabulary, rare_counts)[counts.successor_word]
     pair_probability = _interpolate(continuations, lane_totals[:, lane], shorter)
     probability = _interpolate(
         counts.occurrences, context_totals[:, context], pair_probability[counts.trigram_successor()]
@@ -117,6 +127,7 @@ def build_trie(
         encode(counts.vocabulary),
         encode(counts.lane_keys),
         encode(arrays.bounds(counts.lane_counts())),
+        encode(arrays.bounds(rebate(counts.vocabulary, rare_counts, unigrams))),
         # Only the pair table can tell whether a split word has to back off.
         _one_byte_each(np.where(is_split, 1, _backoff(lane_totals))),
         *_level(lane, counts.successor_word, pair_probability),
@@ -126,12 +137,13 @@ def build_trie(
 
 
 def build_pairs(
-    previous: np.ndarray, words: np.ndarray, continuations: np.ndarray
+    previous: np.ndarray, words: np.ndarray, continuations: np.ndarray, repeated: np.ndarray
 ) -> tuple[list[bytes], np.ndarray, list[np.ndarray]]:
     """Add up what the lanes counted of each pair.
 
     Gives the sections of a pair table, the sum for each given row, and the different previous
-    words with their number of successors and of continuations.
+    words with their number of successors and of continuations. For ``repeated``, see
+    :func:`rare_counts_of`.
     """
     local, vocabulary = pd.factorize(words, sort=True)
     pair, pair_previous, pair_word = _children(previous, local)
@@ -139,9 +151,16 @@ def build_pairs(
     keys = pair_previous * len(vocabulary) + pair_word
     owner, owners = pd.factorize(pair_previous)
     sections = [encode(vocabulary), encode(keys), encode(arrays.bounds(sums))]
+    sections.append(encode(arrays.bounds(rare_counts_of(vocabulary, repeated))))
     return sections, sums[pair], [owners, *_totals(owner, sums)]
 
 
+def rare_counts_of(words: np.ndarray, repeated: np.ndarray) -> np.ndarray:
+    """The counts of words seen in training: 1, unless the two rows of ``repeated`` give more."""
+    known, firsts = np.unique(repeated[0], return_index=True)
+    return np.append(repeated[1, firsts], 1)[pd.Index(known).get_indexer(words)]
+
+
 def write_sections(sections: list[bytes], uri: str) -> None:
     """Store a shard so that it appears whole. A retried task writes the same bytes again."""
     files, path = fs.FileSystem.from_uri(uri)
@@ -159,6 +178,7 @@ class Trie:
     def __init__(self, uri: str):
         sections = _read_sections(uri)
         self._vocabulary, self._lanes, self._totals = (EliasFano(next(sections)) for _ in range(3))
+        self._rebates = np.diff(_decode(next(sections)))
         self._lane_backoff = next(sections)
         self._successors, self._contexts, self._trigrams = (_Level(sections) for _ in range(3))
 
@@ -179,6 +199,7 @@ class Trie:
         cost = np.where(successor >= 0, self._successors.costs[successor], cost)
         cost += np.where(context >= 0, self._contexts.costs[context], 0)
         cost = np.where(trigram >= 0, self._trigrams.costs[trigram], cost)
+        cost += np.where(successor >= 0, self._rebates[local[len(lane) :]], 0)
         counts = np.diff(self._totals[np.arange(self._totals.size)])
         return cost, np.where(lane >= 0, counts[lane], 0), successor >= 0
 
@@ -187,15 +208,17 @@ class PairTable:
     """A shard of the pairs that begin with a split word, counted over all its lanes."""
 
     def __init__(self, uri: str):
-        self._vocabulary, self._keys, self._sums = map(EliasFano, _read_sections(uri))
+        sections = map(EliasFano, _read_sections(uri))
+        self._vocabulary, self._keys, self._sums, self._counts = sections
 
     def look_up(self, previous: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The places of the pairs that were seen, and their continuations."""
+        """The places of the pairs that were seen, their continuations and rare words' counts."""
         local = _find_each_once(self._vocabulary, words)
         known = np.flatnonzero(local >= 0)
         pair = self._keys.find(previous[known] * self._vocabulary.size + local[known])
         seen, pair = known[pair >= 0], pair[pair >= 0]
-        return seen, self._sums[pair + 1] - self._sums[pair]
+        rare_counts = self._counts[local[seen] + 1] - self._counts[local[seen]]
+        return seen, self._sums[pair + 1] - self._sums[pair], rare_counts
 
 
 def pair_costs(
@@ -209,8 +232,8 @@ def pair_costs(
     totals = split_totals[:, previous]
     costs = _byte_costs(_backoff(totals))
     if table:
-        seen, continuations = table.look_up(previous, words)
-        shorter = unigrams(words[seen])
+        seen, continuations, rare_counts = table.look_up(previous, words)
+        shorter = unigrams(words[seen], rare_counts)
         probability = _interpolate(continuations, totals[:, seen], shorter)
         costs[seen] = _byte_costs(probability) - quantise(shorter)
     return costs

@@ -29,6 +29,7 @@ class Vocabulary:
     """Totals of the training tokens, and the commonest of them by falling count.
 
     A common token's code is its rank, and that of any other its hash, so no word is left out.
+    The end of a text is always common. The counts of the rare words lie in the model's shards.
     """
 
     def __init__(self, n_tokens: int, n_types: int, common: np.ndarray, counts: np.ndarray):
@@ -36,7 +37,6 @@ class Vocabulary:
         self.add_one_total = n_tokens + n_types + 1
         self._index = pd.Index(common)
         self._counts = np.append(counts, 0)
-        self._mean_rare_count = (n_tokens - counts.sum()) / (n_types - len(counts) + 1)
 
     @classmethod
     def count(cls, docs: DataFrame, n_common: int, store: Store) -> "Vocabulary":
@@ -48,7 +48,8 @@ class Vocabulary:
             .agg(F.sum("n").alias("n"))
         )
         n_tokens, n_types = counts.agg(F.sum("n"), F.count("*")).first()
-        top = store(counts.orderBy(F.desc("n"), "token").limit(n_common)).toArrow()
+        ranked = counts.orderBy(F.col("token") != END, F.desc("n"), "token")
+        top = store(ranked.limit(max(n_common, 1))).toArrow()
         top = top.sort_by([("n", "descending"), ("token", "ascending")])
         return cls(n_tokens or 0, n_types, top["token"].to_numpy(), top["n"].to_numpy())
 
@@ -61,9 +62,9 @@ class Vocabulary:
         """The count of each common token, and 0 for the others."""
         return self._counts.take(codes, mode="clip")
 
-    def unigrams(self, codes: np.ndarray) -> np.ndarray:
-        """Add-one probabilities, where the rare words and the unknown word count as their mean."""
-        counts = np.where(codes < HASHED, self.common_counts(codes), self._mean_rare_count)
+    def unigrams(self, codes: np.ndarray, rare_counts: np.ndarray | int = 0) -> np.ndarray:
+        """Add-one probabilities. A rare word counts as unseen unless its count is given."""
+        counts = np.where(codes < HASHED, self.common_counts(codes), rare_counts)
         return (counts + 1) / self.add_one_total
 
 

@@ -108,6 +108,20 @@ def test_scores_do_not_depend_on_the_size_of_lanes(corpus):
     assert split == whole
 
 
+def test_scores_do_not_depend_on_the_number_of_common_words(corpus):
+    texts = [babble(seed) for seed in range(900)]
+    train, docs = corpus(enumerate(texts[:600])), corpus(enumerate(texts))
+    whole, *hashed = (
+        {row.doc_id: row.score for row in score_texts(docs, fit_trigrams(train, **sizes)).collect()}
+        for sizes in (
+            {},
+            {"common_words": 1},
+            {"common_words": 4, "lane_tokens": 100, "shard_tokens": 400},
+        )
+    )
+    assert hashed == [whole, whole]
+
+
 def test_held_out_texts_are_likelier_than_under_unigrams(spark, sample_dir):
     held_out = language_model_scores(spark, sample_dir).where("held_out")
     score, base_score = held_out.groupBy().sum("score", "base_score").first()
