@@ -1,12 +1,14 @@
 """NumPy helpers for tasks that treat a batch of texts as one array of bytes."""
 
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 MAX_SLICE_ROWS = 4096
+_SLICE_BYTES = 1 << 19
 
 # The increment and the two multipliers of the SplitMix64 generator.
 GOLDEN_GAMMA = np.uint64(0x9E3779B97F4A7C15)
@@ -14,7 +16,7 @@ _MIX_FIRST, _MIX_SECOND = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133
 _GAMMA_INVERSE = np.uint64(pow(int(GOLDEN_GAMMA), -1, 2**64))
 
 
-def slices(texts: pa.Array, max_bytes: int = 1 << 19) -> Iterator[slice]:
+def slices(texts: pa.Array, max_bytes: int = _SLICE_BYTES) -> Iterator[slice]:
     """Cut a batch into runs of whole texts, to bound the memory of the work on each."""
     ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(), dtype=np.int64)
     start = 0
@@ -60,6 +62,18 @@ def lists(sizes: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(bounds(sizes), pa.int32()), values)
 
 
+def sort_with_order(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Non-negative integers in rising order, and the place that each had. Ties keep their order."""
+    place_bits = len(keys).bit_length()
+    if int(keys.max(initial=0)).bit_length() + place_bits > 63:
+        order = np.argsort(keys, kind="stable")
+        return keys[order], order
+    # Sorting keys that carry their place is several times faster than argsort.
+    marked = keys << place_bits | np.arange(len(keys))
+    marked.sort()
+    return marked >> place_bits, marked & ((1 << place_bits) - 1)
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble 64-bit integers one to one."""
     values = (values ^ (values >> np.uint64(30))) * _MIX_FIRST
@@ -69,20 +83,37 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values
 
 
-def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each ``values[start:end]``, from one running polynomial sum."""
+def _powers(size: int) -> list[np.ndarray]:
+    """The first powers of the hash's base, and those of its inverse."""
+    return [np.cumprod(np.broadcast_to(base, size)) for base in (GOLDEN_GAMMA, _GAMMA_INVERSE)]
+
+
+@cache
+def _powers_for_a_slice() -> list[np.ndarray]:
+    return _powers(_SLICE_BYTES + MAX_SLICE_ROWS + 1)
+
+
+def span_hashes(
+    values: np.ndarray, starts: np.ndarray, ends: np.ndarray, keep_powers: bool = False
+) -> np.ndarray:
+    """A 64-bit hash of each ``values[start:end]``, from one running polynomial sum.
+
+    ``keep_powers`` saves time over many slices, and holds 8 MB for the life of the process.
+    """
+    is_kept = keep_powers and len(values) <= _SLICE_BYTES + MAX_SLICE_ROWS
+    weights, shifts = _powers_for_a_slice() if is_kept else _powers(len(values) + 1)
     sums = np.zeros(len(values) + 1, np.uint64)
-    np.cumsum(np.cumprod(np.broadcast_to(GOLDEN_GAMMA, len(values))) * values, out=sums[1:])
-    shifts = np.cumprod(np.broadcast_to(_GAMMA_INVERSE, len(values) + 1))
+    np.multiply(weights[: len(values)], values, out=sums[1:])
+    np.cumsum(sums, out=sums)
     lengths = (ends - starts).astype(np.uint64)
     return mix((sums[ends] - sums[starts]) * shifts[starts] + lengths * _MIX_FIRST)
 
 
-def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(texts: pa.Array, keep_powers: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """The hash of every word between ASCII white space, and the number of words of each text."""
     data, offsets = joined_bytes(texts)
     starts, ends = runs((data != 0x20) & ((data < 0x09) | (data > 0x0D)))
-    return span_hashes(data, starts, ends), np.diff(np.searchsorted(starts, offsets))
+    return span_hashes(data, starts, ends, keep_powers), np.diff(np.searchsorted(starts, offsets))
 
 
 def blank_foreign_signs(texts: pa.Array) -> pa.Array:

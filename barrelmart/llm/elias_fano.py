@@ -1,9 +1,14 @@
 """Elias-Fano sequences that are read in place, many positions at a time."""
 
+from functools import cached_property
+
 import numpy as np
 
 _HEADER_BYTES = 16
 _MAX_LOW_BITS = 56
+_SKIP_BITS = 3
+# The working arrays of this many searches stay in the processor's cache.
+_SEARCHES_AT_ONCE = 1 << 13
 
 
 def encode(values: np.ndarray) -> bytes:
@@ -26,7 +31,7 @@ def encode(values: np.ndarray) -> bytes:
 
 
 class EliasFano:
-    """A view of an encoded sequence. Only the select index of its high bits is kept in memory."""
+    """A view of an encoded sequence. Only its select index and skip values are kept in memory."""
 
     def __init__(self, data: np.ndarray):
         self.size, self._width = (int(field) for field in data[:_HEADER_BYTES].view("<i8"))
@@ -42,26 +47,36 @@ class EliasFano:
 
     def successor(self, targets: np.ndarray) -> np.ndarray:
         """The position of the first value that is not below each target, or the size."""
-        bucket = np.minimum(targets >> self._width, len(self._zeros) - 2)
-        first, end = self._zeros[bucket] + 1 - bucket, self._zeros[bucket + 1] - bucket
-        wanted = targets & ((1 << self._width) - 1)
-        searching = np.flatnonzero(first < end)
-        while len(searching):
-            left, right = first[searching], end[searching]
-            middle = (left + right) >> 1
-            below = self._low(middle) < wanted[searching]
-            first[searching] = left = np.where(below, middle + 1, left)
-            end[searching] = right = np.where(below, right, middle)
-            searching = searching[left < right]
-        return first
+        return self._search(targets)[0]
 
     def find(self, targets: np.ndarray) -> np.ndarray:
-        """The position of each target, or -1."""
-        positions = self.successor(targets)
-        found = positions < self.size
-        found[found] = self[positions[found]] == targets[found]
+        """The position of each target, or -1. Rising targets are found fastest."""
+        positions, found = self._search(targets)
         return np.where(found, positions, -1)
 
+    @cached_property
+    def _skips(self) -> np.ndarray:
+        """The last value of each full run of ``2 ** _SKIP_BITS``."""
+        return self[np.arange((1 << _SKIP_BITS) - 1, self.size, 1 << _SKIP_BITS)]
+
+    def _search(self, targets: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The successor of each target, and whether it equals the target."""
+        shares = np.array_split(targets, len(targets) // _SEARCHES_AT_ONCE + 1)
+        return tuple(map(np.concatenate, zip(*map(self._bisect, shares))))
+
+    def _bisect(self, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        bucket = np.minimum(targets >> self._width, len(self._zeros) - 2)
+        first, end = self._zeros[bucket] + 1 - bucket, self._zeros[bucket + 1] - bucket
+        wanted = targets & ((1 << self._width) - 1)
+        # Clustered values share their high part by the thousand. The skips narrow that to one run.
+        crowded = np.flatnonzero(end - first >= 1 << _SKIP_BITS)
+        run = np.searchsorted(self._skips, targets[crowded])
+        first[crowded] = np.maximum(first[crowded], run << _SKIP_BITS)
+        for bit in reversed(range(_SKIP_BITS)):
+            probe = np.minimum(first + ((1 << bit) - 1), end)
+            first += ((probe < end) & (self._low(probe) < wanted)) << bit
+        return first, (first < end) & (self._low(first) == wanted)
+
     def _low(self, positions: np.ndarray) -> np.ndarray:
         bits = positions * self._width
         return (self._words[bits >> 3] >> (bits & 7)) & ((1 << self._width) - 1)

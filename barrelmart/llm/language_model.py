@@ -42,12 +42,15 @@ _BLOCK_BYTES = 1 << 22
 _LOOKUP_ROWS = 1 << 18
 _FOLD_ROWS = 1 << 21
 _ROSTER = -1
+_MANY_BLOCKS = -1
 _MESSAGE = "block long, shard long, parcel binary, doc_ids array<long>"
 # Open pairs are addressed to their shard, and finished sums to the complement of their block.
 _ADDRESSED = f"{_MESSAGE}, address long"
 _NOTE = "shard long, kind string, parcel binary"
 _NO_WORDS = np.zeros((2, 0), np.int64)
-_SUMS = "doc_id long, n_tokens long, n_known long, log_counts double, cost long"
+_SUMS = (
+    "block long, text long, doc_id long, n_tokens long, n_known long, log_counts double, cost long"
+)
 
 
 @dataclass(frozen=True)
@@ -162,9 +165,12 @@ def score_texts(docs: DataFrame, model: TrigramModel) -> DataFrame:
         .sortWithinPartitions("shard")
         .mapInArrow(partial(_answer, model), _ADDRESSED)
         .groupBy("address")
-        .applyInArrow(_per_group(_settle, model), _MESSAGE)
-        .groupBy("block")
-        .applyInArrow(_add_up, _SUMS)
+        .applyInArrow(_per_group(_settle, model), _SUMS)
+        .groupBy("block", "text")
+        .agg(
+            F.max("doc_id").alias("doc_id"),
+            *(F.sum(name).alias(name) for name in ("n_tokens", "n_known", "log_counts", "cost")),
+        )
     )
     vocabulary = model.routing.vocabulary
     base_score = F.col("log_counts") - F.col("n_tokens") * F.log10(F.lit(vocabulary.add_one_total))
@@ -208,11 +214,17 @@ def _count_trigrams(routing: Routing, rows: Batches) -> Batches:
 def _merge_equal(counted: Sequence[np.ndarray]) -> list[np.ndarray]:
     """Add up the counts of equal trigrams, which a hash of their words brings side by side."""
     lanes, older, words, counts = counted
-    order = np.argsort(_scramble(_scramble(lanes + 1) ^ older) ^ words)
-    trigrams = lanes[order], older[order], words[order]
-    changes = [np.diff(column, prepend=-1) != 0 for column in trigrams]
-    firsts = np.flatnonzero(np.logical_or.reduce(changes))
-    return [*(column[firsts] for column in trigrams), np.add.reduceat(counts[order], firsts)]
+    hashes = _scramble(_scramble(_scramble(lanes + 1) ^ older) ^ words)
+    hashes, order = arrays.sort_with_order(hashes >> len(hashes).bit_length())
+    is_first = np.diff(hashes, prepend=-1) != 0
+    alike = np.flatnonzero(~is_first)
+    own, before = order[alike], order[alike - 1]
+    is_first[alike] = np.logical_or.reduce([word[own] != word[before] for word in counted[:3]])
+    firsts = np.flatnonzero(is_first)
+    totals = np.zeros_like(counts)
+    totals[order[firsts]] = np.add.reduceat(counts[order], firsts)
+    kept = np.flatnonzero(totals > 0)
+    return [column[kept] for column in (lanes, older, words, totals)]
 
 
 def _notes(kind: str, shards: np.ndarray, columns: Sequence[np.ndarray]) -> Batches:
@@ -316,84 +328,99 @@ def _ask(routing: Routing, rows: Batches) -> Batches:
             )
 
 
-def _messages(blocks: Sequence[int], shard: int, packed: Sequence[bytes]) -> pa.RecordBatch:
+def _addressed(
+    blocks: np.ndarray, shard: int, packed: Sequence[bytes], addresses: np.ndarray
+) -> pa.RecordBatch:
     return pa.record_batch(
         {
-            "block": pa.array(blocks, pa.int64()),
+            "block": blocks,
             "shard": np.full(len(blocks), shard),
             "parcel": pa.array(packed, pa.binary()),
             "doc_ids": pa.nulls(len(blocks), pa.list_(pa.int64())),
+            "address": addresses,
         }
     )
 
 
-def _answer(model: TrigramModel, rows: Batches) -> Batches:
-    """Replace each parcel of trigrams by its sums per text, and pass on the pairs left open."""
+def _runs_of_shards(rows: Batches) -> Batches:
+    """Cut the batches where the shard changes."""
     for batch in rows:
         start = 0
-        for shard, run in groupby(batch["shard"].to_pylist()):
+        for _, run in groupby(batch["shard"].to_pylist()):
             own = batch.slice(start, len(list(run)))
             start += len(own)
-            if shard == _ROSTER:
-                addresses = ~own["block"].to_numpy()
-            else:
-                blocks, addresses, packed = zip(*_look_up(model, shard, own))
-                own = _messages(blocks, shard, packed)
-            columns = [*own.columns[:3], own["doc_ids"].cast(pa.list_(pa.int64()))]
-            columns.append(pa.array(addresses, pa.int64()))
-            yield pa.record_batch(columns, [*own.schema.names, "address"])
-
-
-def _look_up(
-    model: TrigramModel, shard: int, messages: pa.RecordBatch
-) -> Iterator[tuple[int, int, bytes]]:
-    """The block, address and parcel of each reply."""
+            yield own
+
+
+def _answer(model: TrigramModel, rows: Batches) -> Batches:
+    """Replace each parcel of trigrams by its sums per text, and pass on the pairs left open."""
+    for shard, messages in groupby(_runs_of_shards(rows), lambda own: own["shard"][0].as_py()):
+        if shard != _ROSTER:
+            yield from _look_up(model, shard, messages)
+            continue
+        for own in messages:
+            blocks, doc_ids = own["block"].to_numpy(), own["doc_ids"].cast(pa.list_(pa.int64()))
+            rosters = _addressed(blocks, shard, own["parcel"].to_pylist(), ~blocks)
+            yield rosters.set_column(3, "doc_ids", doc_ids)
+
+
+def _look_up(model: TrigramModel, shard: int, messages: Batches) -> Batches:
+    """The replies of a shard. The open pairs of many blocks share a parcel, as each has few."""
     routing, unigrams = model.routing, model.routing.vocabulary.unigrams
     trie = Trie(_shard_uri(model.folder, shard)) if model.shard_bytes[shard] else None
-    blocks = iter(messages["block"].to_pylist())
-    for asked in parcels.gathered((own.as_py() for own in messages["parcel"]), _LOOKUP_ROWS):
+    senders = []
+
+    def arriving() -> Iterator[bytes]:
+        for batch in messages:
+            senders.extend(batch["block"].to_pylist())
+            yield from (own.as_py() for own in batch["parcel"])
+
+    for asked in parcels.gathered(arriving(), _LOOKUP_ROWS):
+        blocks, sizes = np.array(senders[: len(asked)]), [parcel.shape[1] for parcel in asked]
+        del senders[: len(asked)]
         lanes, older, words, text = np.hstack(asked)
         zeros = np.zeros_like(text)
         if trie:
             costs, counts, followed = trie.look_up(lanes, older, words, unigrams)
         else:
-            costs, counts, followed = quantise(unigrams(words)), zeros, zeros
+            costs, counts, followed = quantise(unigrams(words)), zeros, zeros.astype(bool)
         # Every token is the middle word of one trigram. The roster has counted the common ones.
         counts = counts * (lanes >= HASHED)
-        costs -= rebate(lanes, counts, unigrams)
-        open_after = np.where(followed, -1, routing.split_words(lanes))
-        for own in _per_parcel([text, zeros, counts, costs, open_after, words], asked):
-            block = next(blocks)
-            yield block, ~block, _tally(*own[:4])
-            pairs = own[:, own[4] >= 0][[4, 5, 0]]
-            if pairs.size:
-                for address, parcel in zip(*parcels.deal(routing.pair_shards(*pairs[:2]), pairs)):
-                    yield block, address, parcel
+        rare = np.flatnonzero(counts > 0)
+        costs[rare] -= rebate(lanes[rare], counts[rare], unigrams)
+        shares = (np.split(own, np.cumsum(sizes)[:-1]) for own in (text, zeros, counts, costs))
+        yield _addressed(blocks, shard, list(map(_tally, *shares)), ~blocks)
+
+        left_open = np.flatnonzero(~followed)
+        left_open = left_open[routing.split_words(lanes[left_open]) >= 0]
+        if len(left_open):
+            pairs = routing.split_words(lanes[left_open]), words[left_open]
+            columns = [*pairs, np.repeat(blocks, sizes)[left_open], text[left_open]]
+            addresses, packed = parcels.deal(routing.pair_shards(*pairs), columns)
+            yield _addressed(np.full_like(addresses, _MANY_BLOCKS), shard, packed, addresses)
 
 
 def _settle(model: TrigramModel, address: int, rows: Batches) -> Batches:
-    """Answer the open pairs of a shard, or merge the sums that a block has so far."""
+    """Shares of the sums per text: what a block has so far, or the costs of a shard's pairs."""
     if address < 0:
-        doc_ids, *sums, log_counts, costs = _add_up(pa.Table.from_batches(rows)).columns
-        sums = (own.to_numpy() for own in (*sums, costs, log_counts))
-        parcel = _pack_sums(np.arange(len(doc_ids)), *sums)
-        roster = pa.array([doc_ids.to_pylist()], pa.list_(pa.int64()))
-        yield _messages([~address], _ROSTER, [parcel]).set_column(3, "doc_ids", roster)
+        yield _add_up(~address, pa.Table.from_batches(rows))
         return
     unigrams, uri = model.routing.vocabulary.unigrams, _shard_uri(model.folder, address, "pairs")
     table = PairTable(uri) if model.has_pairs[address] else None
-    for batch in rows:
-        replies = []
-        for asked in parcels.gathered((own.as_py() for own in batch["parcel"]), _LOOKUP_ROWS):
-            previous, words, text = np.hstack(asked)
-            costs = pair_costs(table, previous, words, model.split_totals, unigrams)
-            zeros = np.zeros_like(text)
-            replies.extend(_tally(*own) for own in _per_parcel([text, zeros, zeros, costs], asked))
-        yield _messages(batch["block"].to_pylist(), address, replies)
-
-
-def _per_parcel(columns: Sequence[np.ndarray], asked: Sequence[np.ndarray]) -> list[np.ndarray]:
-    return np.hsplit(np.stack(columns), np.cumsum([parcel.shape[1] for parcel in asked])[:-1])
+    packed = (parcel.as_py() for batch in rows for parcel in batch["parcel"])
+    for asked in parcels.gathered(packed, _LOOKUP_ROWS):
+        previous, words, blocks, text = np.hstack(asked)
+        yield pa.record_batch(
+            {
+                "block": blocks,
+                "text": text,
+                "doc_id": pa.nulls(len(text), pa.int64()),
+                "n_tokens": np.zeros_like(text),
+                "n_known": np.zeros_like(text),
+                "log_counts": np.zeros(len(text)),
+                "cost": pair_costs(table, previous, words, model.split_totals, unigrams),
+            }
+        )
 
 
 def _tally(text: np.ndarray, tokens: np.ndarray, counts: np.ndarray, costs: np.ndarray) -> bytes:
@@ -410,14 +437,16 @@ def _pack_sums(*columns: np.ndarray) -> bytes:
     return parcels.pack([*counts, (costs << 1) ^ (costs >> 63), log_counts.view(np.int64)])
 
 
-def _add_up(replies: pa.Table) -> pa.Table:
+def _add_up(block: int, replies: pa.Table) -> pa.RecordBatch:
     replies = replies.sort_by("shard")
     doc_ids = replies["doc_ids"][0].values
     text, tokens, known, costs, log_counts = np.hstack(
         [parcels.unpack(parcel) for parcel in replies["parcel"].to_pylist()]
     )
-    return pa.table(
+    return pa.record_batch(
         {
+            "block": np.full(len(doc_ids), block),
+            "text": np.arange(len(doc_ids)),
             "doc_id": doc_ids,
             "n_tokens": np.bincount(text, tokens).astype(np.int64),
             "n_known": np.bincount(text, known).astype(np.int64),

@@ -177,8 +177,8 @@ class Trie:
 
     def __init__(self, uri: str):
         sections = _read_sections(uri)
-        self._vocabulary, self._lanes, self._totals = (EliasFano(next(sections)) for _ in range(3))
-        self._rebates = np.diff(_decode(next(sections)))
+        self._vocabulary, self._lanes = (EliasFano(next(sections)) for _ in range(2))
+        self._lane_counts, self._rebates = (np.diff(_decode(next(sections))) for _ in range(2))
         self._lane_backoff = next(sections)
         self._successors, self._contexts, self._trigrams = (_Level(sections) for _ in range(3))
 
@@ -195,13 +195,13 @@ class Trie:
         successor, rank = self._successors.child(lane, local[len(lane) :])
         trigram, _ = self._trigrams.child(context, rank)
 
-        cost = quantise(unigrams(words)) + np.where(lane >= 0, self._lane_backoff[lane], 0)
-        cost = np.where(successor >= 0, self._successors.costs[successor], cost)
-        cost += np.where(context >= 0, self._contexts.costs[context], 0)
-        cost = np.where(trigram >= 0, self._trigrams.costs[trigram], cost)
-        cost += np.where(successor >= 0, self._rebates[local[len(lane) :]], 0)
-        counts = np.diff(self._totals[np.arange(self._totals.size)])
-        return cost, np.where(lane >= 0, counts[lane], 0), successor >= 0
+        cost = self._trigrams.costs[trigram].astype(np.int64)
+        shorter, alone = np.flatnonzero(trigram < 0), np.flatnonzero(successor < 0)
+        cost[shorter] = self._successors.costs[successor[shorter]]
+        cost += self._rebates[local[len(lane) :]]
+        cost[alone] = quantise(unigrams(words[alone])) + _or_zero(self._lane_backoff, lane[alone])
+        cost[shorter] += _or_zero(self._contexts.costs, context[shorter])
+        return cost, _or_zero(self._lane_counts, lane), successor >= 0
 
 
 class PairTable:
@@ -250,10 +250,13 @@ class _Level:
         """The node with each label below each parent, and its rank there. -1 stands for none."""
         nodes, ranks = np.full(len(parents), -1), np.full(len(parents), -1)
         asked = np.flatnonzero((parents >= 0) & (labels >= 0))
-        first = self._pointers[parents[asked]]
-        node = self._labels.find(self._labels[first] + labels[asked] + 1) - 1
-        found = (node >= 0) & (node < self._pointers[parents[asked] + 1])
-        nodes[asked[found]], ranks[asked[found]] = node[found], (node - first)[found]
+        pair, parents, labels = _children(parents[asked], labels[asked])
+        parent, parents = _number_runs(parents)
+        first, end = self._pointers[parents], self._pointers[parents + 1]
+        node = self._labels.find(self._labels[first][parent] + labels + 1) - 1
+        found = (node >= 0) & (node < end[parent])
+        nodes[asked] = np.where(found, node, -1)[pair]
+        ranks[asked] = np.where(found, node - first[parent], -1)[pair]
         return nodes, ranks
 
 
@@ -267,8 +270,21 @@ def _level(parents: np.ndarray, labels: np.ndarray, probabilities: np.ndarray) -
 
 def _children(parents: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Number the different pairs in order: each row's node, and each node's parent and label."""
-    pairs, node = np.unique(parents << 32 | labels, return_inverse=True)
-    return node, pairs >> 32, pairs & 0xFFFFFFFF
+    width = int(labels.max(initial=0)).bit_length()
+    pairs, order = arrays.sort_with_order(parents << width | labels)
+    node = np.empty_like(order)
+    node[order], pairs = _number_runs(pairs)
+    return node, pairs >> width, pairs & ((1 << width) - 1)
+
+
+def _number_runs(rising: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each value's place among the different values, and those values."""
+    firsts = np.flatnonzero(np.diff(rising, prepend=-1) != 0)
+    return arrays.owners(np.diff(firsts, append=len(rising))), rising[firsts]
+
+
+def _or_zero(values: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+    return np.where(nodes >= 0, values[nodes], 0)
 
 
 def _totals(parents: np.ndarray, counts: np.ndarray) -> np.ndarray:

@@ -7,6 +7,7 @@ import pyarrow as pa
 
 _ESCAPE = 2**24 - 1
 _HEADER_BYTES = 24
+_MIN_FRAME_BYTES = 256
 
 
 def pack(columns: Sequence[np.ndarray]) -> bytes:
@@ -15,9 +16,10 @@ def pack(columns: Sequence[np.ndarray]) -> bytes:
     planes = np.minimum(values, _ESCAPE).astype("<u4").view(np.uint8).reshape(-1, 4).T[:3]
     large = values[values >= _ESCAPE]
     header = np.array([len(columns), len(values), len(large)], "<i8")
-    # Each byte of each column has statistics of its own, and so gets its own frame.
+    # Each byte of each column has statistics of its own, and so gets its own frame if that pays.
     codec = pa.Codec("zstd", 1)
-    frames = np.ascontiguousarray(planes).reshape(3 * len(columns), -1)
+    n_frames = 3 * len(columns) if len(columns[0]) >= _MIN_FRAME_BYTES else 1
+    frames = np.ascontiguousarray(planes).reshape(n_frames, -1)
     return b"".join([header, large, *(codec.compress(frame, asbytes=True) for frame in frames)])
 
 

@@ -19,7 +19,8 @@ END = HASHED
 
 def tokens_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of the words, with A-Z in lower case, and one end per text; and how many each."""
-    parts = [arrays.word_hashes(pc.ascii_lower(texts[part])) for part in arrays.slices(texts)]
+    lowered = (pc.ascii_lower(texts[part]) for part in arrays.slices(texts))
+    parts = [arrays.word_hashes(own, keep_powers=True) for own in lowered]
     hashes, sizes = map(np.concatenate, zip(*parts))
     words = (hashes >> np.uint64(2)).view(np.int64) | HASHED
     return np.insert(words, np.cumsum(sizes), END), sizes + 1

@@ -7,11 +7,12 @@ from math import log10
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from barrelmart.llm import parcels
+from barrelmart.llm import arrays, language_model, parcels
 from barrelmart.llm.elias_fano import EliasFano, encode
 from barrelmart.llm.jobs import language_model_scores
 from barrelmart.llm.language_model import fit_trigrams, score_texts
@@ -30,6 +31,24 @@ def test_elias_fano_gives_values_and_successors(values, targets):
     assert found.tolist() == [bisect_left(values, target) for target in targets + values]
 
 
+def test_elias_fano_reads_few_values_where_they_cluster(monkeypatch):
+    values = np.append(np.arange(0, 60_000, 3).repeat(2), [HASHED, HASHED + 5])
+    sequence, targets = EliasFano(np.frombuffer(encode(values), np.uint8)), np.arange(60_010)
+    assert (sequence.successor(targets) == np.searchsorted(values, targets)).all()
+
+    reads, read = [], sequence._low
+    monkeypatch.setattr(sequence, "_low", lambda places: reads.append(len(places)) or read(places))
+    expected = np.where(np.isin(targets, values), np.searchsorted(values, targets), -1)
+    assert (sequence.find(targets) == expected).all()
+    assert sum(reads) <= 4 * len(targets)
+
+
+@given(NUMBERS)
+def test_sorting_with_order_is_stable(values):
+    keys, order = arrays.sort_with_order(np.array(values, np.int64))
+    assert list(zip(keys, order)) == sorted(zip(values, range(len(values))))
+
+
 @given(NUMBERS.filter(len))
 def test_parcels_round_trip(values):
     columns = np.array([values, values[::-1]], np.int64)
@@ -122,6 +141,18 @@ def test_scores_do_not_depend_on_the_number_of_common_words(corpus):
     assert hashed == [whole, whole]
 
 
+def test_a_shard_is_opened_once_and_sends_open_pairs_together(corpus, monkeypatch):
+    model = fit_trigrams(corpus(enumerate(map(babble, range(300)))), lane_tokens=20)
+    unseen_pair = model.routing.trigrams(np.array([0, HASHED + 1, 1]), np.array([3]))
+    parcel = parcels.pack([*unseen_pair, np.zeros(3, np.int64)])
+    asked = (pa.record_batch({"block": [n], "shard": [0], "parcel": [parcel]}) for n in range(50))
+    opened = []
+    monkeypatch.setattr(language_model, "Trie", lambda uri: opened.append(uri) or Trie(uri))
+    replies = pa.Table.from_batches(language_model._answer(model, asked))
+    assert sorted(replies["address"].to_pylist()) == [*range(-50, 0), 0]
+    assert len(opened) == 1
+
+
 def test_held_out_texts_are_likelier_than_under_unigrams(spark, sample_dir):
     held_out = language_model_scores(spark, sample_dir).where("held_out")
     score, base_score = held_out.groupBy().sum("score", "base_score").first()
