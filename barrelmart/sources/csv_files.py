@@ -73,7 +73,8 @@ def read_csv_strictly(spark: SparkSession, path: str, schema: StructType) -> Dat
 def parse_records(lines: DataFrame, column: str, schema: StructType) -> DataFrame:
     """Typed rows from a column of records that are known to fit the schema."""
     fields = lines.select(split_record(column).alias("fields"))
-    return fields.select(*typed_fields("fields", schema).values())
+    # Spark would copy a plain projection, parsing and all, into each condition of a later filter.
+    return fields.select(F.inline(F.array(F.struct(*typed_fields("fields", schema).values()))))
 
 
 def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -7,6 +7,7 @@ import pytest
 from barrelmart import settings
 from barrelmart.analysis.pass_through import with_known_quote
 from barrelmart.analysis.price_spells import price_streaks
+from barrelmart.maintenance.change_feeds import production_revisions, snapshot_change_feed
 from barrelmart.models import marts, staging
 from barrelmart.quality.column_types import detect_column_types
 from barrelmart.reports.pump_prices import monthly_breakdowns
@@ -14,6 +15,7 @@ from barrelmart.sources.schemas import BRENT, COMPANY_OUTPUT, HISTORY, SNAPSHOT
 from barrelmart.sources.tables import read_table
 from barrelmart.stations.competition import rival_prices
 from barrelmart.workspace import broadcast_if_small
+from tests.support.builders import delivery, output, price
 
 
 @pytest.fixture
@@ -60,6 +62,13 @@ def test_type_detection_reads_the_lines_once_and_shuffles_no_text(spark, plan, s
     assert not re.search(r"(Exchange|HashAggregate).*(texto|value)#", text)
 
 
+@pytest.mark.parametrize("feed", [snapshot_change_feed, production_revisions])
+def test_change_feeds_split_each_delivered_line_once(spark, plan, tables, feed):
+    prices = delivery(1, SNAPSHOT, "2026-07-20", [price()])
+    volumes = delivery(2, COMPANY_OUTPUT, "2026-07-20", [output("2020-01", "a", 1.0)])
+    assert plan(feed(spark, tables(deliveries=[prices, volumes]))).count("split(texto") == 1
+
+
 def test_long_texts_count_against_the_broadcast_limit(spark, plan, configure):
     configure(settings.MAX_BROADCAST_ROWS.key, 10)
     wide = broadcast_if_small(spark.range(2).selectExpr("id", "repeat('x', 1000) AS text"))
