@@ -45,7 +45,8 @@ _DAY_OF_ANY_YEAR = (
 _MULTIPLE_OF_FOUR = r"(?:0[48]|[2468][048]|[13579][26])"
 _LEAP_YEAR = rf"(?:\d\d{_MULTIPLE_OF_FOUR}|{_MULTIPLE_OF_FOUR}00)"
 _DATE = rf"(?!0000)(?:\d{{4}}-{_DAY_OF_ANY_YEAR}|{_LEAP_YEAR}-02-29)"
-_ANY_FIELD = r'(?>"(?:[^"]++|"")*+"|[^",\r\n]*+)'
+# Java scans a greedy class faster than a possessive one. The groups around them never backtrack.
+_ANY_FIELD = r'(?>"(?:[^"]+|"")*+"|[^",\r\n]*)'
 
 # How a value of each Spark type is written in a file.
 VALUE_PATTERNS = {
@@ -134,3 +135,20 @@ def typed_fields(fields: ColumnOrName, schema: StructType) -> dict[str, Column]:
         text = F.when(~field.isin("", '""'), unquote(field))
         values[column.name] = text.cast(column.dataType).alias(column.name)
     return values
+
+
+def field_texts(record: ColumnOrName, schema: StructType) -> Column:
+    """A struct with the text of each column of a record that fits the schema. Empty means null.
+
+    Spark's parser is the quicker one, but it takes NUL, U+FFFF and a leading byte order mark for
+    signals. Records with one of these go to :func:`split_record`.
+    """
+    record = as_column(record)
+    texts = StructType([StructField(name, StringType()) for name in schema.names])
+    by_parser = F.from_csv(record, texts.toDDL(), {"escape": '"', "mode": "FAILFAST"})
+    by_pattern = F.transform(
+        F.array(split_record(record)),
+        lambda fields: F.struct(*typed_fields(fields, texts).values()),
+    )[0]
+    misleads = record.contains("\0") | record.contains("\uffff")
+    return F.when(misleads | record.startswith(BYTE_ORDER_MARK), by_pattern).otherwise(by_parser)

@@ -8,11 +8,10 @@ from pyspark.sql.types import StructType
 from barrelmart import settings
 from barrelmart.functions.csv_grammar import (
     FILE_VALUE_PATTERNS,
+    field_texts,
     fits_schema,
     is_header,
     is_record,
-    split_record,
-    typed_fields,
 )
 from barrelmart.operators.ordered import scan_in_order
 from barrelmart.workspace import broadcast_counted, checkpoint
@@ -72,9 +71,10 @@ def read_csv_strictly(spark: SparkSession, path: str, schema: StructType) -> Dat
 
 def parse_records(lines: DataFrame, column: str, schema: StructType) -> DataFrame:
     """Typed rows from a column of records that are known to fit the schema."""
-    fields = lines.select(split_record(column).alias("fields"))
+    fields = lines.select(field_texts(column, schema).alias("fields"))
+    values = (F.col("fields")[own.name].cast(own.dataType).alias(own.name) for own in schema)
     # Spark would copy a plain projection, parsing and all, into each condition of a later filter.
-    return fields.select(F.inline(F.array(F.struct(*typed_fields("fields", schema).values()))))
+    return fields.select(F.inline(F.array(F.struct(*values))))
 
 
 def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -101,7 +101,13 @@ def _blocks_of_note(lines: DataFrame) -> DataFrame:
             F.sum(F.octet_length("value") + 1).alias("bytes"),
         )
     )
-    are_many = blocks.count() > settings.SMALL_GROUP_ROWS.get(lines.sparkSession)
+    n_blocks, any_edges = blocks.agg(F.count("*"), F.bit_or("edge_bits")).first()
+    if not any_edges:
+        first = F.min(F.struct("split_start", "block", "edge_bits", "header_place", "bytes"))
+        firsts = blocks.groupBy("file").agg(first.alias("first"))
+        return checkpoint(firsts.select("file", "first.*", F.lit(0).alias("edges_before")))
+
+    are_many = n_blocks > settings.SMALL_GROUP_ROWS.get(lines.sparkSession)
     own_edges, is_first = F.bit_count("edge_bits"), F.col("number") == 1
     running = {"number": F.lit(1), "edges_before": own_edges}
     return checkpoint(

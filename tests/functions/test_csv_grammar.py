@@ -89,3 +89,16 @@ def test_written_records_read_back_unchanged(spark, records):
     assert [tuple(fields) for (fields,) in split.collect()] == records
     parsed = parse_records(lines, "line", StructType.fromDDL("a string, b string, c string"))
     assert parsed.collect() == [tuple(field or None for field in record) for record in records]
+
+
+def test_every_short_text_is_parsed_exactly_quoted_or_not(frame):
+    signs = 'a ",\\\n\r#\t\0\N{BYTE ORDER MARK}\uffff'
+    texts = ["".join(own) for size in range(5) for own in product(signs, repeat=size)]
+    texts += map("".join, product('a ",', repeat=6))
+    fields = [(text, '"' + text.replace('"', '""') + '"') for text in texts]
+    fields += [(text, text) for text in texts if text and not set(text) & set('",\r\n')]
+    for ddl in ("a string", "a string, b string, c string"):
+        schema = StructType.fromDDL(ddl)
+        lines = frame("line string", [(",".join([field] * len(schema)),) for _, field in fields])
+        expected = [(text or None,) * len(schema) for text, _ in fields]
+        assert parse_records(lines, "line", schema).collect() == expected

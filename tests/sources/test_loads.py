@@ -109,6 +109,18 @@ def test_records_that_span_splits_are_rejoined(warehouse, csv_file, configure, e
     assert quotes(warehouse.read(BRENT)) == sorted(texts)
 
 
+def test_files_without_quoted_line_breaks_need_no_ordered_scan(
+    warehouse, csv_file, tmp_path, configure, monkeypatch
+):
+    configure("spark.sql.files.maxPartitionBytes", 1500)
+    monkeypatch.delattr(csv_files, "scan_in_order")
+    for name in "ab":
+        lines = [HEADER, *(f'2026-07-01,"{name},{number}"' for number in range(200))]
+        csv_file("\n".join(lines), f"{name}.csv")
+    assert load_csv(warehouse, BRENT, str(tmp_path / "*.csv")) == 400
+    assert quotes(warehouse.read(BRENT)) == sorted(f"{a},{n}" for a, n in product("ab", range(200)))
+
+
 def test_loaded_warehouse_serves_as_a_data_folder(spark, warehouse, csv_file):
     load_csv(warehouse, BRENT, csv_file(f"\N{BYTE ORDER MARK}{HEADER.upper()}\n2026-07-01,.\n"))
     assert rows_of(read_table(spark, warehouse.folder.root, BRENT)) == [(date(2026, 7, 1), ".")]

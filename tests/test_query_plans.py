@@ -11,7 +11,8 @@ from barrelmart.maintenance.change_feeds import production_revisions, snapshot_c
 from barrelmart.models import marts, staging
 from barrelmart.quality.column_types import detect_column_types
 from barrelmart.reports.pump_prices import monthly_breakdowns
-from barrelmart.sources.schemas import BRENT, COMPANY_OUTPUT, HISTORY, SNAPSHOT
+from barrelmart.sources.csv_files import parse_records
+from barrelmart.sources.schemas import BRENT, COMPANY_OUTPUT, HISTORY, SCHEMAS, SNAPSHOT
 from barrelmart.sources.tables import read_table
 from barrelmart.stations.competition import rival_prices
 from barrelmart.workspace import broadcast_if_small
@@ -69,6 +70,11 @@ def test_change_feeds_split_each_delivered_line_once(spark, plan, tables, feed):
     assert plan(feed(spark, tables(deliveries=[prices, volumes]))).count("split(texto") == 1
 
 
+def test_records_go_through_sparks_parser_once(spark, plan):
+    lines = spark.range(1).selectExpr("string(id) AS line")
+    assert plan(parse_records(lines, "line", SCHEMAS[HISTORY])).count("from_csv(") == 1
+
+
 def test_long_texts_count_against_the_broadcast_limit(spark, plan, configure):
     configure(settings.MAX_BROADCAST_ROWS.key, 10)
     wide = broadcast_if_small(spark.range(2).selectExpr("id", "repeat('x', 1000) AS text"))
