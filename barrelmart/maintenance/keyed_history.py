@@ -10,15 +10,18 @@ from pyspark.sql import functions as F
 
 from barrelmart.functions.numbers import is_finite
 from barrelmart.models.conventions import REPORT, effective_year, has_position, in_history_years
-from barrelmart.sources.partitions import clustered
+from barrelmart.operators.joins import full_join_with_few
 from barrelmart.sources.schemas import HISTORY, SNAPSHOT
 from barrelmart.sources.tables import read_table
 from barrelmart.sources.upserts import KeyedTable
 from barrelmart.sources.warehouse import Warehouse
-from barrelmart.workspace import broadcast_counted, broadcast_if_small, checkpoint
+from barrelmart.workspace import broadcast_counted, checkpoint
 
 TABLE = "keyed_price_history"
 
+# One task reduces and writes about this many reports, which fit in its memory.
+REPORTS_PER_TASK = 500_000
+
 
 def _merged_offer() -> list[Column]:
     return [F.max_by("precio", "merge").alias("precio"), F.max("merge").alias("merge")]
@@ -27,22 +30,36 @@ def _merged_offer() -> list[Column]:
 OVERLAY = KeyedTable("keyed_price_overlay", REPORT, _merged_offer)
 
 
-def _keyed_prices(prices: DataFrame) -> DataFrame:
+def _usable(prices: DataFrame) -> DataFrame:
+    return prices.where(has_position() & is_finite("precio"))
+
+
+def _keyed_prices(usable: DataFrame) -> DataFrame:
     """One row per report. Where rows disagree, the highest price counts."""
-    usable = prices.where(has_position() & is_finite("precio"))
     return usable.groupBy(*REPORT).agg(F.max("precio").alias("precio"))
 
 
+def _in_time_slices(prices: DataFrame) -> DataFrame:
+    """One shuffle that brings the rows of a report together, and leaves few years to a task.
+
+    Coordinates stay out of it, since Spark regroups rows that were partitioned by a double.
+    """
+    n_tasks = prices.count() // REPORTS_PER_TASK + 1
+    return prices.repartitionByRange(
+        n_tasks, "fecha_vigencia", "idempresa", "idproducto", "idtipohorario"
+    )
+
+
 def store_history(warehouse: Warehouse, history: DataFrame) -> None:
     """Start the table from the raw history: one row per report, in yearly partitions."""
-    reports = _keyed_prices(in_history_years(history))
+    reports = _keyed_prices(_in_time_slices(_usable(in_history_years(history))))
     warehouse.create_if_missing(OVERLAY.name, reports.withColumn("merge", F.lit(0)).schema)
-    warehouse.replace(TABLE, clustered(reports, effective_year()), effective_year())
+    warehouse.replace(TABLE, reports, effective_year())
 
 
 def merge_snapshot(warehouse: Warehouse, snapshot: DataFrame) -> None:
     """Upsert a snapshot, deleting nothing. Only prices that no earlier one gave are written."""
-    offered = checkpoint(_keyed_prices(snapshot))
+    offered = checkpoint(_keyed_prices(_usable(snapshot)))
     standing = OVERLAY.read(warehouse, broadcast_counted(offered, offered.count()))
     changes = checkpoint(offered.join(standing, offered.columns, "left_anti"))
     if not changes.isEmpty():
@@ -51,11 +68,9 @@ def merge_snapshot(warehouse: Warehouse, snapshot: DataFrame) -> None:
 
 
 def read_merged(warehouse: Warehouse) -> DataFrame:
-    """The history with all snapshots merged in. While they are small, it is not shuffled."""
+    """The history with all snapshots merged in. Few reports that they leave alone are shuffled."""
     history = warehouse.read(TABLE).withColumnRenamed("precio", "history_price")
-    overlay, keys = broadcast_if_small(OVERLAY.read(warehouse).drop("merge")), list(REPORT)
-    inserted = overlay.join(history.join(overlay, keys, "left_semi"), keys, "left_anti")
-    rows = history.join(overlay, keys, "left").unionByName(inserted, allowMissingColumns=True)
+    rows = full_join_with_few(history, OVERLAY.read(warehouse).drop("merge"), REPORT)
 
     offered, original = F.col("precio"), F.col("history_price")
     outcome = (

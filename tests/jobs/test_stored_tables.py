@@ -4,6 +4,7 @@ from datetime import date
 
 import pytest
 
+from barrelmart import settings
 from barrelmart.maintenance import dimensions, keyed_history, monthly_totals
 from barrelmart.quality import delivered_files, price_reports
 from barrelmart.sources.schemas import BRENT, HISTORY
@@ -11,7 +12,7 @@ from barrelmart.sources.tables import read_table
 from tests.support.builders import delivery, jurisdiction, price
 from tests.support.compare import rows_of
 from tests.support.stops import Stopped, stopped_before_commit
-from tests.support.writes import stored_rows
+from tests.support.writes import shuffled_rows, stored_rows
 
 
 @pytest.fixture
@@ -53,6 +54,30 @@ def test_merge_writes_only_the_rows_of_its_snapshot(run, tables, warehouse):
     assert stored_rows(warehouse) - before == {keyed_history.OVERLAY.name: 60}
 
 
+def test_merge_shuffles_the_history_once_even_for_a_large_snapshot(spark, run, tables, configure):
+    configure(settings.MAX_BROADCAST_ROWS.key, 50)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    history = [price(f"{2016 + number % 10}-01-01", idempresa=number) for number in range(10_000)]
+    data_dir, rows = tables(history=history, snapshot=history[:100]), []
+
+    def merge():
+        rows.extend(rows_of(run(keyed_history.merge_snapshot_into_history, data_dir), "outcome"))
+
+    assert shuffled_rows(spark, merge) < 1.1 * len(history)
+    assert rows == [("confirmed",)] * 100 + [("kept",)] * 9_900
+
+
+def test_history_stored_by_many_tasks_has_each_report_once(run, tables, monkeypatch):
+    monkeypatch.setattr(keyed_history, "REPORTS_PER_TASK", 20)
+    history = [
+        price(f"{2016 + number % 3}-01-01", amount, idempresa=number)
+        for amount in (1.0, 3.0, 2.0)
+        for number in range(40)
+    ]
+    merged = run(keyed_history.merge_snapshot_into_history, tables(history=history))
+    assert rows_of(merged, "idempresa", "precio") == [(number, 3.0) for number in range(40)]
+
+
 def test_reports_added_to_an_applied_year_are_counted(run, tables, warehouse):
     job, january = monthly_totals.incremental_monthly_prices, price("2026-01-05", 10.0)
     run(job, tables(history=[january, price("2020-01-01")]))

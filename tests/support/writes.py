@@ -1,5 +1,6 @@
 """Measuring how much a job writes."""
 
+import uuid
 from collections import Counter
 from pathlib import Path
 
@@ -12,3 +13,18 @@ def stored_rows(warehouse):
     for file in root.glob("*/data/**/*.parquet"):
         rows[file.relative_to(root).parts[0]] += pq.read_metadata(file).num_rows
     return rows
+
+
+def shuffled_rows(spark, action):
+    """How many rows the jobs of ``action`` write to shuffles."""
+    context, tag = spark.sparkContext, uuid.uuid4().hex
+    context.addJobTag(tag)
+    try:
+        action()
+    finally:
+        context.removeJobTag(tag)
+    status, tracker = context._jsc.sc(), context.statusTracker()
+    status.listenerBus().waitUntilEmpty()
+    jobs = map(tracker.getJobInfo, status.statusTracker().getJobIdsForTag(tag))
+    stages = {stage for job in jobs for stage in job.stageIds if tracker.getStageInfo(stage)}
+    return sum(status.statusStore().lastStageAttempt(own).shuffleWriteRecords() for own in stages)
