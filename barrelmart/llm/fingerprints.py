Fingerprints (op5): look up eight terms per row to stop spilling

Symptom: Fingerprinting 0.51 GB of documents spilled 452 MB to disk, and 0.10 GB spilled 44 MB.
Evidence: All of it came from the aggregate that regroups each text's terms. It sorted 115 million rows, each with four keys around a single term, and its largest task held 520 MB of execution memory.
Fix: Deal terms and lexicon into eight lanes by hash, so that a row carries up to eight terms through the joins. The same lexicon is broadcast in eight shares; one too large to broadcast is still joined once. Digests are unchanged.
Effect: at 0.6 GB of input CPU 747 -> 677 s, shuffle 1.05 -> 1.05 GB, spill 1.18 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 38 -> 32 s, peak JVM execution memory of a task 108 -> 108 MB; at 6 GB of input CPU 5359 -> 5024 s, shuffle 10.16 -> 10.16 GB, spill 14.22 -> 0.00 GB, read 12.09 -> 12.09 GB, longest task 45 -> 44 s, peak JVM execution memory of a task 142 -> 142 MB; with hot keys, at 0.6 GB of input CPU 414 -> 427 s, shuffle 0.45 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 17 -> 17 s, peak JVM execution memory of a task 42 -> 42 MB.

@@ -5,21 +5,25 @@ nothing about a text and very rare ones are often slips, so only terms of middli
 An edit changes a lexicon's digest only if it touches a term of that lexicon.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from random import Random
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barrelmart import settings
 from barrelmart.llm.frames import bind, distinct_terms, whole_text
 from barrelmart.llm.scratch import scratch_tables
-from barrelmart.workspace import broadcast_if_small
+from barrelmart.workspace import broadcast_counted, broadcast_if_small
 
 # How often each further lexicon halves the full one. Thin lexicons outlast heavy edits.
 HALVINGS = (1, 1, 2, 2, 3, 3, 4, 4, 5, 5, 5, 6, 6, 6, 7, 7, 7, 8, 8)
 
 _NO_TERMS = "-"
 
+# How many terms of a text share a row while they are looked up. A power of two.
+_LANES = 8
+
 
 def idf_lexicon(
     docs: DataFrame, min_idf: float = 2.0, max_idf: float = 8.5, min_docs: int = 2
@@ -56,25 +60,13 @@ def fingerprint(
     """
     others = [name for name in docs.columns if name.lower() not in ("text", "fingerprint")]
     groups = [f"key_{i}" for i in range(len(keys))]
-    is_first = F.coalesce(F.col("position"), F.lit(0)) == 0
     named = docs.select(
         F.xxhash64(whole_text()).alias("content"),
         *(F.col(key).alias(name) for key, name in zip(keys, groups)),
         F.struct(*(F.col(f"`{name}`") for name in others)).alias("row"),
-        # Binding takes this step out of the generated loop below, which would redo it per term.
-        bind(whole_text(), distinct_terms).alias("words"),
-    )
-    terms = named.select("*", F.posexplode_outer("words").alias("position", "word"))
-    gathered = (
-        terms.join(lexicon, F.xxhash64("word") == F.col("term"), "left")
-        .where(is_first | F.col("term").isNotNull())
-        .withColumn("row", F.when(is_first, F.col("row")))
-        .groupBy("content", *groups)
-        .agg(
-            F.first("row", ignorenulls=True).alias("row"),
-            F.sort_array(F.collect_list("term")).alias("terms"),
-        )
+        F.transform(distinct_terms(whole_text()), lambda word: F.xxhash64(word)).alias("terms"),
     )
+    gathered = _known_terms(named, lexicon, ["content", *groups])
     own, random = F.col("terms"), Random(seed)
     full = F.when(F.size(own) >= min_terms, F.xxhash64(own)).otherwise(F.col("content"))
     thinned = [bind(_subset(own, n, random), _digest) for n in halvings]
@@ -91,6 +83,42 @@ def likeness(left: Column, right: Column) -> Column:
     return bind(votes, lambda cast: F.size(F.array_remove(cast, False)) / F.size(cast))
 
 
+def _known_terms(docs: DataFrame, lexicon: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per key, its ``row`` and those of its ``terms`` that the lexicon holds, sorted.
+
+    To put its texts together again, a task sorts all the rows that leave the join, and a row's keys
+    weigh far more than a term. So terms and lexicon are dealt into lanes by hash, and a row carries
+    one term per lane. A lexicon too large to broadcast gets one lane, as each would cost a shuffle.
+    """
+    n_terms = lexicon.count()
+    n_lanes = _LANES if n_terms <= settings.MAX_BROADCAST_ROWS.get(docs.sparkSession) else 1
+    found = [f"term_{lane}" for lane in range(n_lanes)]
+
+    def is_in(lane: int) -> Callable[[Column], Column]:
+        return lambda term: term.bitwiseAND(n_lanes - 1) == lane
+
+    def abreast(terms: Column) -> Column:
+        return F.arrays_zip(*(F.filter(terms, is_in(lane)) for lane in range(n_lanes)))
+
+    dealt = docs.withColumn("terms", bind(F.col("terms"), abreast))
+    rows = dealt.select(*keys, "row", F.posexplode_outer("terms").alias("position", "lanes"))
+    for lane, name in enumerate(found):
+        share = lexicon.where(is_in(lane)(F.col("term"))).select(F.col("term").alias(name))
+        is_known = F.col("lanes")[str(lane)] == F.col(name)
+        rows = rows.join(broadcast_counted(share, n_terms), is_known, "left")
+
+    is_first = F.coalesce(F.col("position"), F.lit(0)) == 0
+    return (
+        rows.where(is_first | F.coalesce(*found).isNotNull())
+        .withColumn("row", F.when(is_first, F.col("row")))
+        .groupBy(*keys)
+        .agg(
+            F.first("row", ignorenulls=True).alias("row"),
+            F.sort_array(F.concat(*map(F.collect_list, found))).alias("terms"),
+        )
+    )
+
+
 def _subset(terms: Column, n_halvings: int, random: Random) -> Column:
     """The terms whose hash shows a random pattern in some randomly chosen bits."""
     mask = sum(1 << bit for bit in random.sample(range(63), n_halvings))

@@ -1,7 +1,9 @@
 """The lexicon of middling terms and the digests over it."""
 
+import pytest
 from pyspark.sql import functions as F
 
+from barrelmart import settings
 from barrelmart.llm.fingerprints import fingerprint, idf_lexicon, likeness
 from tests.llm.texts import ODD_ROWS, prose
 
@@ -38,3 +40,57 @@ def test_odd_rows(odd_docs):
     assert len(pairs) == len(dict(pairs)) == len({digests for _, digests in pairs})
     assert dict(pairs)[prose(7, 40)].count(":") == 19
     assert fingerprint(docs.limit(0), idf_lexicon(docs.limit(0))).collect() == []
+
+
+def most_rows(plan):
+    """The largest number of rows that any step of an executed plan has made."""
+    own, children = plan.metrics().get("numOutputRows"), plan.children()
+    below = [most_rows(children.apply(i)) for i in range(children.size())]
+    return max([own.get().value() if own.isDefined() else 0, *below])
+
+
+@pytest.fixture
+def lexicon_of(corpus):
+    return lambda terms: corpus(enumerate(terms)).select(F.xxhash64("text").alias("term"))
+
+
+def test_a_text_is_gathered_from_far_fewer_rows_than_it_has_terms(corpus, lexicon_of, configure):
+    configure("spark.sql.adaptive.enabled", False)
+    terms = topic(1, 400)
+    prints = fingerprint(corpus((i, " ".join(terms)) for i in range(20)), lexicon_of(terms))
+    assert len(prints.collect()) == 20
+    assert most_rows(prints._jdf.queryExecution().executedPlan()) < 20 * len(terms) / 4
+
+
+@pytest.mark.parametrize("broadcast_limit", [0, 1000])
+def test_full_digest_takes_every_known_term(spark, corpus, lexicon_of, configure, broadcast_limit):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure(settings.MAX_BROADCAST_ROWS.key, broadcast_limit)
+    known, unknown = topic(1), topic(2)
+
+    def of_terms(terms):
+        return F.sort_array(F.transform(F.lit(terms), lambda term: F.xxhash64(term)))
+
+    hashed = {
+        (1, " ".join(known + unknown)): of_terms(known),
+        (1, " ".join(known[:9])): of_terms(known[:9]),
+        (None, " ".join(unknown + known[:4])): of_terms(known[:4]),
+        (2, " ".join(known[:3])): F.lit(" ".join(known[:3])),
+        (3, " ".join(unknown)): F.lit(" ".join(unknown)),
+        (4, ""): F.lit(""),
+        (None, None): F.lit(""),
+        # This row comes twice, and its copies pool their terms.
+        (5, " ".join(known[:5])): of_terms(2 * known[:5]),
+    }
+    prints = fingerprint(corpus([*hashed, list(hashed)[-1]]), lexicon_of(known), halvings=())
+    digests = spark.range(1).select(*(F.hex(F.xxhash64(own)) for own in hashed.values())).first()
+    expected = [(doc_id, digest) for (doc_id, _), digest in zip(hashed, digests)]
+    assert sorted(map(tuple, prints.collect()), key=str) == sorted(expected, key=str)
+
+
+def test_lexicon_too_large_to_broadcast_is_joined_once(corpus, lexicon_of, configure, capsys):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure(settings.MAX_BROADCAST_ROWS.key, 10)
+    fingerprint(corpus([(1, "text")]), lexicon_of(topic(1))).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Join") == 1 and "Broadcast" not in plan
