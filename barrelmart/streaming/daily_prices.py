@@ -43,7 +43,13 @@ def daily_figures(reports: DataFrame) -> DataFrame:
 
 def _distinct_reports(prices: DataFrame, jurisdictions: DataFrame) -> DataFrame:
     placed = with_jurisdiction(prices, jurisdictions).select(*REPORT, "precio", "jurisdiccion_id")
-    return placed.distinct().withColumn("fecha", day_of("fecha_vigencia"))
+    dated = placed.withColumn("fecha", day_of("fecha_vigencia"))
+    # Unlike distinct, this fixes the order of the keys, on which the last digit of a mean depends.
+    return dated.groupBy(*dated.columns).agg({})
+
+
+def _month(time: str) -> Column:
+    return F.year(time) * 100 + F.month(time)
 
 
 def _add_batch(
@@ -54,8 +60,8 @@ def _add_batch(
     A copy has the same effective day as its original, so only those days are searched for it, in
     the monthly partitions that hold them.
     """
-    month = F.year("fecha") * 100 + F.month("fecha")
-    days = checkpoint(batch.select(day_of("fecha_vigencia").alias("fecha")).distinct())
+    day, month = day_of("fecha_vigencia"), _month("fecha")
+    days = checkpoint(batch.select(day.alias("fecha")).distinct())
     months = rows_per_partition(days, month)
     days = broadcast_counted(days, sum(months.values()))
 
@@ -63,8 +69,11 @@ def _add_batch(
         seen = warehouse.read(SEEN_TABLE, months)
         return seen.join(days, "fecha", "left_semi").select(*seen.columns)
 
-    unseen = _distinct_reports(batch, jurisdictions).subtract(seen_on_those_days())
-    warehouse.append(SEEN_TABLE, clustered(unseen, month), month)
+    # The reports are distinct already; subtract would shuffle them again to make sure.
+    reports, earlier = _distinct_reports(batch, jurisdictions).drop("fecha"), seen_on_those_days()
+    is_copy = [reports[name].eqNullSafe(earlier[name]) for name in reports.columns]
+    unseen = clustered(reports.join(earlier, is_copy, "left_anti"), _month("fecha_vigencia"))
+    warehouse.append(SEEN_TABLE, unseen.withColumn("fecha", day), month)
     DAILY_PRICES.upsert(warehouse, batch_id, daily_figures(seen_on_those_days()))
 
 
