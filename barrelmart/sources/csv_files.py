@@ -1,7 +1,7 @@
 """Reading CSV against a declared schema."""
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -62,10 +62,11 @@ def read_csv_strictly(spark: SparkSession, path: str, schema: StructType) -> Dat
         .withColumn("edges", F.coalesce(F.col("edges_before") + earlier_in_block, F.lit(0)))
         .withColumn("is_header", place.eqNullSafe(F.col("header_place")))
     )
-    is_fragment = (F.col("is_edge") | (edges % 2 == 1)) & ~F.col("is_header")
-    records = lines.where(~is_fragment).select("file", "is_header", "value")
+    records = lines.select("file", "is_header", "value")
     if n_edges:
-        records = records.unionByName(_rejoined(lines.where(is_fragment)))
+        is_fragment = (F.col("is_edge") | (edges % 2 == 1)) & ~F.col("is_header")
+        whole = lines.where(~is_fragment).select(*records.columns)
+        records = whole.unionByName(_rejoined(lines.where(is_fragment)))
     return parse_records(_checked(records, schema), "record", schema)
 
 
@@ -94,20 +95,20 @@ def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def _blocks_of_note(lines: DataFrame) -> DataFrame:
     """The blocks that hold a header or part of a record that spans lines."""
-    blocks = checkpoint(
-        lines.groupBy("file", "split_start", "block").agg(
-            F.expr("bit_or(shiftleft(bigint(is_edge), int(place & 63)))").alias("edge_bits"),
-            F.min("place").alias("header_place"),
-            F.sum(F.octet_length("value") + 1).alias("bytes"),
-        )
+    blocks = lines.groupBy("file", "split_start", "block").agg(
+        F.expr("bit_or(shiftleft(bigint(is_edge), int(place & 63)))").alias("edge_bits"),
+        F.min("place").alias("header_place"),
+        F.sum(F.octet_length("value") + 1).alias("bytes"),
     )
-    n_blocks, any_edges = blocks.agg(F.count("*"), F.bit_or("edge_bits")).first()
-    if not any_edges:
+    noted = Observation()
+    totals = F.count("*").alias("n_blocks"), F.bit_or("edge_bits").alias("any_edges")
+    blocks = checkpoint(blocks.observe(noted, *totals))
+    if not noted.get["any_edges"]:
         first = F.min(F.struct("split_start", "block", "edge_bits", "header_place", "bytes"))
         firsts = blocks.groupBy("file").agg(first.alias("first"))
         return checkpoint(firsts.select("file", "first.*", F.lit(0).alias("edges_before")))
 
-    are_many = n_blocks > settings.SMALL_GROUP_ROWS.get(lines.sparkSession)
+    are_many = noted.get["n_blocks"] > settings.SMALL_GROUP_ROWS.get(lines.sparkSession)
     own_edges, is_first = F.bit_count("edge_bits"), F.col("number") == 1
     running = {"number": F.lit(1), "edges_before": own_edges}
     return checkpoint(
@@ -121,17 +122,16 @@ def _blocks_of_note(lines: DataFrame) -> DataFrame:
 def _require_closed_quotes(blocks: DataFrame, path: str) -> tuple[int, int]:
     """Refuse files that are empty or cut off in a field. Counts the blocks and the edges."""
     is_inside = (F.col("edge_bits") == 0) & (F.col("edges_before") % 2 == 1)
-    is_cut = (F.sum("edges") % 2 == 1) | (F.max("bytes") > MAX_FIELD_BYTES)
+    is_cut = (F.col("edges") % 2 == 1) | (F.col("bytes") > MAX_FIELD_BYTES)
+    # The blocks inside one field form a group, and so does the rest of a file with all its edges.
     n_blocks, n_edges, cut_file = (
-        blocks.groupBy("file", "edges_before")
+        blocks.groupBy("file", F.when(is_inside, F.col("edges_before")).alias("field"))
         .agg(
             F.count("*").alias("blocks"),
             F.sum(F.bit_count("edge_bits")).alias("edges"),
             F.sum(F.when(is_inside, F.col("bytes"))).alias("bytes"),
         )
-        .groupBy("file")
-        .agg(F.sum("blocks").alias("blocks"), F.sum("edges").alias("edges"), is_cut.alias("is_cut"))
-        .agg(F.sum("blocks"), F.sum("edges"), F.min(F.when(F.col("is_cut"), F.col("file"))))
+        .agg(F.sum("blocks"), F.sum("edges"), F.min(F.when(is_cut, F.col("file"))))
         .first()
     )
     if not n_blocks:

@@ -1,6 +1,7 @@
 """Loading deliveries and CSV files. The corrupted files are made up for the tests."""
 
 import math
+from collections import Counter
 from datetime import date
 from itertools import product
 
@@ -9,7 +10,7 @@ import pytest
 from barrelmart import settings
 from barrelmart.maintenance.change_feeds import production_revisions, snapshot_change_feed
 from barrelmart.sources import csv_files
-from barrelmart.sources.csv_files import LoadFailed
+from barrelmart.sources.csv_files import LoadFailed, read_csv_strictly
 from barrelmart.sources.loads import backfill_history, load_brent_daily, load_csv
 from barrelmart.sources.schemas import BRENT, COMPANY_OUTPUT, HISTORY, SCHEMAS, SNAPSHOT
 from barrelmart.sources.tables import read_table
@@ -17,6 +18,7 @@ from barrelmart.sources.warehouse import Warehouse
 from tests.support.builders import csv_line, delivery, header_of, output, price, quote
 from tests.support.compare import rows_of
 from tests.support.stops import Stopped, stopped_before_commit
+from tests.support.writes import stages_of
 
 HEADER = header_of(BRENT)
 
@@ -121,6 +123,32 @@ def test_files_without_quoted_line_breaks_need_no_ordered_scan(
     assert quotes(warehouse.read(BRENT)) == sorted(f"{a},{n}" for a, n in product("ab", range(200)))
 
 
+def test_quotes_of_a_file_without_quoted_line_breaks_are_counted_once(spark, csv_file, capsys):
+    path = csv_file(f'{HEADER}\n2026-07-01,"1,5"\n')
+    read_csv_strictly(spark, path, SCHEMAS[BRENT]).explain()
+    assert "octet_length" not in capsys.readouterr().out
+
+
+def test_first_pass_is_summed_up_without_reading_it_back(spark, csv_file, configure):
+    configure("spark.sql.adaptive.enabled", False)
+    path = csv_file(f"{HEADER}\n2026-07-01,1\n")
+    assert len(stages_of(spark, lambda: read_csv_strictly(spark, path, SCHEMAS[BRENT]))) <= 7
+
+
+@pytest.mark.parametrize("text", ["one line", "two\nlines"])
+def test_null_and_repeated_records_stay_and_empty_lines_go(warehouse, csv_file, text):
+    lines = [HEADER, ",", "", ',""', *[f',"{text}"'] * 2, ""]
+    assert load_csv(warehouse, BRENT, csv_file("\n".join(lines))) == 4
+    assert Counter(warehouse.read(BRENT).collect()) == {(None, None): 2, (None, text): 2}
+
+
+def test_open_quotes_of_two_files_do_not_close_each_other(warehouse, csv_file, tmp_path):
+    for name in "ab":
+        csv_file(f'{HEADER}\n2026-07-01,"two\nlines"\n2026-07-02,"cut' + "\nx" * 200, f"{name}.csv")
+    with pytest.raises(LoadFailed, match="a.csv has a stray quote"):
+        load_csv(warehouse, BRENT, str(tmp_path / "*.csv"))
+
+
 def test_loaded_warehouse_serves_as_a_data_folder(spark, warehouse, csv_file):
     load_csv(warehouse, BRENT, csv_file(f"\N{BYTE ORDER MARK}{HEADER.upper()}\n2026-07-01,.\n"))
     assert rows_of(read_table(spark, warehouse.folder.root, BRENT)) == [(date(2026, 7, 1), ".")]

@@ -15,8 +15,8 @@ def stored_rows(warehouse):
     return rows
 
 
-def shuffled_rows(spark, action):
-    """How many rows the jobs of ``action`` write to shuffles."""
+def stages_of(spark, action):
+    """The ids of the stages in the jobs of ``action``."""
     context, tag = spark.sparkContext, uuid.uuid4().hex
     context.addJobTag(tag)
     try:
@@ -26,5 +26,10 @@ def shuffled_rows(spark, action):
     status, tracker = context._jsc.sc(), context.statusTracker()
     status.listenerBus().waitUntilEmpty()
     jobs = map(tracker.getJobInfo, status.statusTracker().getJobIdsForTag(tag))
-    stages = {stage for job in jobs for stage in job.stageIds if tracker.getStageInfo(stage)}
-    return sum(status.statusStore().lastStageAttempt(own).shuffleWriteRecords() for own in stages)
+    return {stage for job in jobs for stage in job.stageIds if tracker.getStageInfo(stage)}
+
+
+def shuffled_rows(spark, action):
+    """How many rows the jobs of ``action`` write to shuffles."""
+    stages, store = stages_of(spark, action), spark.sparkContext._jsc.sc().statusStore()
+    return sum(store.lastStageAttempt(own).shuffleWriteRecords() for own in stages)
